@@ -29,6 +29,17 @@ def normalise_name(name: Column) -> Column:
     return F.trim(F.regexp_replace(ascii_lower(name), r"[\x00-\x7F&&[^a-z0-9]]+", " "))
 
 
+def drop_suffix(text: Column, suffix: str) -> Column:
+    """The text without one final ``suffix``. Cutting bytes spares counting the characters."""
+    kept = F.substring(text.cast("binary"), 1, F.octet_length(text) - len(suffix.encode()))
+    return F.when(text.endswith(suffix), kept.cast("string")).otherwise(text)
+
+
+def captured(text: Column, pattern: str, group: int = 1) -> Column:
+    """What a group of the pattern matches, or null if it matches nothing."""
+    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
+
+
 def split_code(code: Column, separator: str) -> tuple[Column, Column]:
     """The text before and after the first separator.
 

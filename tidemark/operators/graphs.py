@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.skew import salted_join
-from tidemark.sources.scratch import materialize, materialize_counting
+from tidemark.sources.scratch import materialize
 
 _JUMPS_PER_PASS = 3
 
@@ -44,12 +44,11 @@ def follow_to_root(links: DataFrame) -> DataFrame:
                 (F.col("depth") + F.coalesce("ahead.depth", F.lit(0))).alias("depth"),
                 F.coalesce("ahead.arrived", F.lit(True)).alias("arrived"),
             )
-        jumped, counts = materialize_counting(
-            pending, nodes=F.count("*"), arrived=F.count_if("arrived")
-        )
+        jumped = materialize(pending)
+        nodes, arrived = jumped.agg(F.count("*"), F.count_if("arrived")).first()
         finished.append(jumped.where("arrived"))
         pending = jumped.where("not arrived")
-        if counts["arrived"] in (0, counts["nodes"]):
+        if arrived in (0, nodes):
             break
     return reduce(DataFrame.unionByName, finished, pending).select(
         "node", "parent", *[F.when(F.col("arrived"), F.col(c)).alias(c) for c in ("root", "depth")]
@@ -62,8 +61,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). The number of edges never grows.
     """
-    edges, counts = materialize_counting(edges, moved=F.count("*"))
-    while counts["moved"]:
+    edges = materialize(edges.withColumn("moved", F.lit(True)))
+    while not edges.where("moved").isEmpty():
         lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
         shortened = salted_join(edges.select("high", "low"), lowest, ["low"], "left").select(
             "high", F.coalesce("lowest", "low").alias("low"), F.isnotnull("lowest").alias("moved")
@@ -74,10 +73,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.col("lowest").alias("low"),
             (F.col("moved") | forked).alias("moved"),
         )
-        edges, counts = materialize_counting(
-            merged.groupBy("high", "low").agg(F.max("moved").alias("moved")),
-            moved=F.count_if("moved"),
-        )
+        edges = materialize(merged.groupBy("high", "low").agg(F.max("moved").alias("moved")))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

@@ -14,17 +14,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.sources.scratch import materialize, materialize_counting
+from tidemark.sources.scratch import materialize
 
 HASHED_FEATURES = 1 << 14
 
 
 def predict_class(training: DataFrame, rows: DataFrame, features: str, label: str) -> DataFrame:
     """Add the naive Bayes ``predicted`` label and its ``confidence``; null with no training rows."""
-    examples, counts = materialize_counting(
-        training.groupBy(features, label).count(), examples=F.count("*")
-    )
-    if not counts["examples"]:
+    examples = materialize(training.groupBy(features, label).count())
+    if examples.isEmpty():
         nothing = F.lit(None)
         return rows.withColumns(
             {"predicted": nothing.cast("string"), "confidence": nothing.cast("double")}
@@ -45,12 +43,10 @@ def predict_risk(training: DataFrame, rows: DataFrame, features: str, label: str
 
     Unless training holds both outcomes, every row gets the same smoothed base rate.
     """
-    examples, counts = materialize_counting(
-        training.groupBy(features, F.col(label).cast("double").alias("_label")).count(),
-        true=F.sum(F.when(F.col("_label") == 1, F.col("count"))),
-        all=F.sum("count"),
-    )
-    true, everything = counts["true"] or 0, counts["all"] or 0
+    outcome = F.col(label).cast("double").alias("_label")
+    examples = materialize(training.groupBy(features, outcome).count())
+    totals = examples.agg(F.sum(F.col("_label") * F.col("count")), F.sum("count")).first()
+    true, everything = (total or 0 for total in totals)
     if true in (0, everything):
         return rows.withColumn("risk", F.lit((true + 1) / (everything + 2)))
     model = LogisticRegression(

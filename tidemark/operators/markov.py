@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tidemark.sources.scratch import materialize, materialize_counting
+from tidemark.sources.scratch import materialize
 
 # Up to this many distinct moves the chain is one small linear system; beyond, Spark iterates.
 MAX_DIRECT_MOVES = 2_000
@@ -50,12 +50,9 @@ def _iterate(moves: DataFrame, goal: str) -> DataFrame:
     """Close in on every chance from below and above until the two bounds meet."""
     start = moves.sparkSession.range(1, numPartitions=1).select(F.lit(goal).alias("state"))
     hopeful, known = start, 0
-    while True:
+    while known < (found := hopeful.count()):
         before = moves.join(hopeful.toDF("next_state"), "next_state").select("state").distinct()
-        hopeful, counts = materialize_counting(before.union(start), states=F.count("*"))
-        if counts["states"] == known:
-            break
-        known = counts["states"]
+        hopeful, known = materialize(before.union(start)), found
 
     def widest(states: DataFrame) -> DataFrame:
         at_goal = (F.col("state") == goal).cast("double")
@@ -68,8 +65,6 @@ def _iterate(moves: DataFrame, goal: str) -> DataFrame:
             .groupBy("state")
             .agg(*[F.sum(F.col("share") * F.col(side)).alias(side) for side in ("low", "high")])
         )
-        bounds, spread = materialize_counting(
-            stepped.unionByName(widest(start)), gap=F.max(F.col("high") - F.col("low"))
-        )
-        gap = spread["gap"]
+        bounds = materialize(stepped.unionByName(widest(start)))
+        (gap,) = bounds.agg(F.max(F.col("high") - F.col("low"))).first()
     return bounds.select("state", F.least("high", F.lit(1.0)).alias("chance"))

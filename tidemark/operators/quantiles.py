@@ -18,8 +18,9 @@ def values_at_ranks(
 ) -> DataFrame:
     """Per key, the integer values at the named ascending ranks. Nulls are ignored.
 
-    A rank counts from 1 and is a function of the number of values. Spark's exact ``percentile``
-    holds a whole group in memory; this counts each distinct value and adds up the counts by block.
+    A rank counts from 1 and is a function of the number of values; a fractional one stands for the
+    next whole one. Spark's exact ``percentile`` holds a whole group in memory, whereas this counts
+    each distinct value and adds up the counts block by block.
     """
     counts = (
         rows.where(F.isnotnull(value))

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.sources.scratch import materialize, materialize_counting
+from tidemark.sources.scratch import materialize
 
 BUCKET_ROWS = 500
 # A bucket that is still crowded after this many pieces is compared in tiles on many tasks.
@@ -104,9 +104,9 @@ def _buckets(entries: DataFrame) -> DataFrame:
     settled = []
     for depth in range(1, MAX_DEPTH + 1):
         sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / BUCKET_ROWS).alias("tiles"))
-        crowded, counts = materialize_counting(sizes.where("tiles > 1"), buckets=F.count("*"))
+        crowded = materialize(sizes.where("tiles > 1"))
         members = members.join(crowded, "bucket", "left").fillna(1, ["tiles"])
-        if depth == MAX_DEPTH or not counts["buckets"]:
+        if depth == MAX_DEPTH or crowded.isEmpty():
             break
         # Very short texts can be similar without sharing one more piece, so they also meet here.
         too_short = F.col("size") - F.col("slack") <= depth

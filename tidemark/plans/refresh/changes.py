@@ -51,11 +51,14 @@ def narrow_to_recent(tables: Tables, since: datetime | None) -> Tables:
     The others keep their whole history: judged by its recent rows alone, a freshly edited old
     version would pass for the latest.
     """
-    if since is None:
-        return tables
+    return tables if since is None else narrow_to_persons(tables, recent_persons(tables, since))
+
+
+def recent_persons(tables: Tables, since: datetime) -> DataFrame:
+    """The ids with any recent person or attribute row: every changed business, and some more."""
     recent = changed_since(since, "modifiedon")
-    touched = [tables[name].where(recent).select("per_id") for name in ("person", "person_attr")]
-    return narrow_to_persons(tables, touched[0].union(touched[1]))
+    own, attributes = (tables[n].where(recent).select("per_id") for n in ("person", "person_attr"))
+    return own.union(attributes).distinct()
 
 
 def narrow_to_persons(tables: Tables, ids: DataFrame) -> Tables:

@@ -11,7 +11,7 @@ from tidemark.plans.staging.quality import unreadable_values
 from tidemark.sources.deliveries import LEDGER, pending_delivery
 from tidemark.sources.extracts import read_extract
 from tidemark.sources.schemas import SCHEMAS
-from tidemark.sources.scratch import materialize, materialize_counting
+from tidemark.sources.scratch import materialize
 from tidemark.sources.store import Append, Replace, Store, Upsert
 from tidemark.sources.tables import read_tables
 
@@ -73,10 +73,10 @@ def assign_party_keys(spark: SparkSession, source: str, output: str) -> Store:
     tables = read_tables(spark, source, "person", "party")
     store = Store(spark, output)
     party = store.read("party") if "party" in store else tables["party"]
-    added, counts = materialize_counting(new_parties(tables["person"], party), rows=F.count("*"))
+    added = materialize(new_parties(tables["person"], party))
     if "party" not in store:
         store.commit({"party": Append(party.unionByName(added)), "assigned": Append(added)})
-    elif counts["rows"]:
+    elif not added.isEmpty():
         store.commit({"party": Append(added), "assigned": Append(added)})
     return store
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.sources.scratch import materialize_counting
+from tidemark.sources.scratch import materialize
 from tidemark.sources.store import Store
 
 # The table in which a store remembers the files it has taken in.
@@ -45,5 +45,6 @@ def pending_delivery(store: Store, folder: str, *, reload_resized: bool = False)
     if LEDGER in store:
         identity = ["file", "size"] if reload_resized else ["file"]
         files = files.join(store.read(LEDGER), identity, "left_anti")
-    files, found = materialize_counting(files, count=F.count("*"), oldest=F.min("modified_millis"))
-    return Delivery(files, found["count"], found["oldest"] or 0)
+    files = materialize(files)
+    count, oldest = files.agg(F.count("*"), F.min("modified_millis")).first()
+    return Delivery(files, count, oldest or 0)

@@ -6,7 +6,7 @@ import re
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.sources.files import SharedPath
 
@@ -29,13 +29,13 @@ def fresh_location(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table and read them back.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute rows once into a scratch table and read them back, in another session if given.
 
     Later steps read only the columns they need, and the planner sees the true size, so it
     broadcasts the table exactly when it is small.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = SharedPath(spark, shared_folder(spark)).temporary_child("scratch")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
@@ -45,10 +45,3 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage. Cheaper than a table when the size is of no use."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-def materialize_counting(rows: DataFrame, /, **counts: Column) -> tuple[DataFrame, dict]:
-    """Materialize rows and compute the named aggregates over them in the same pass."""
-    observation = Observation()
-    saved = materialize(rows.observe(observation, *[c.alias(name) for name, c in counts.items()]))
-    return saved, observation.get
