@@ -35,6 +35,11 @@ def drop_suffix(text: Column, suffix: str) -> Column:
     return F.when(text.endswith(suffix), kept.cast("string")).otherwise(text)
 
 
+def skip_bytes(text: Column, count: Column | int) -> Column:
+    """The text after its first ``count`` bytes, which must end with a whole character."""
+    return F.substr(text.cast("binary"), F.lit(count) + 1).cast("string")
+
+
 def captured(text: Column, pattern: str, group: int = 1) -> Column:
     """What a group of the pattern matches, or null if it matches nothing."""
     return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))

@@ -11,6 +11,8 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DAY_MILLIS = 86_400_000
+
 
 def local_time(moment: datetime) -> Column:
     """A ``timestamp_ntz`` literal."""
@@ -19,14 +21,19 @@ def local_time(moment: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
 
 
-def time_on(day: Column, millis: Column) -> Column:
-    """The time that many milliseconds after the start of a day."""
-    return day.cast("timestamp_ntz") + F.expr("INTERVAL '0.001' SECOND") * millis
+def epoch_millis(day: Column, time_ms: Column) -> Column:
+    """Milliseconds since 1970 of the time that is ``time_ms`` into a day."""
+    return F.unix_date(day).cast("bigint") * DAY_MILLIS + time_ms
+
+
+def from_epoch_millis(millis: Column) -> Column:
+    """The time that many milliseconds after the start of 1970."""
+    return local_time(datetime(1970, 1, 1)) + F.expr("INTERVAL '0.001' SECOND") * millis
 
 
 def hour_start(time: Column) -> Column:
     """The time cut down to the full hour."""
-    return time_on(time.cast("date"), F.hour(time) * 3_600_000)
+    return from_epoch_millis(epoch_millis(time.cast("date"), F.hour(time) * 3_600_000))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -7,11 +7,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.skew import salted_join
-from tidemark.sources.scratch import materialize
+from tidemark.sources.scratch import checkpoint, materialize
 
 _JUMPS_PER_PASS = 3
 
@@ -56,45 +56,64 @@ def follow_to_root(links: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Rewire ``(high, low)`` edges, high > low, until each node points at its component's least.
+    """For each ``node`` of the ``(a, b)`` edges, the least node of its ``component``.
 
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). The number of edges never grows.
+    Each pass merges every node with a nearby one of lower hash and drops the edges that become
+    loops, so the graph shrinks by a constant factor whatever its shape (Bögeholz et al.,
+    "In-database Connected Component Analysis", 2020).
     """
-    edges = materialize(edges.withColumn("moved", F.lit(True)))
-    while not edges.where("moved").isEmpty():
-        lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-        shortened = salted_join(edges.select("high", "low"), lowest, ["low"], "left").select(
-            "high", F.coalesce("lowest", "low").alias("low"), F.isnotnull("lowest").alias("moved")
-        )
-        forked = F.col("low") != F.col("lowest")
-        merged = salted_join(shortened, _lowest_neighbours(shortened), ["high"]).select(
-            F.when(forked, F.col("low")).otherwise(F.col("high")).alias("high"),
-            F.col("lowest").alias("low"),
-            (F.col("moved") | forked).alias("moved"),
-        )
-        edges = materialize(merged.groupBy("high", "low").agg(F.max("moved").alias("moved")))
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    edges = _both_ways(edges)
+    merged_into = edges.select(F.col("a").alias("node"), F.col("a").alias("label")).distinct()
+    while not edges.isEmpty():
+        labels = _nearby_labels(edges)
+        for end in ("a", "b"):
+            edges = _relabel(edges, end, labels)
+        edges, merged_into = _both_ways(edges), _relabel(merged_into, "label", labels)
+    merged_into = checkpoint(merged_into)
+    least = merged_into.groupBy("label").agg(F.min("node").alias("component"))
+    return salted_join(merged_into, least, ["label"]).drop("label")
 
 
 def cluster_by_shared_tokens(holdings: DataFrame) -> DataFrame:
     """For each member of ``(member, token)`` rows, the least member it is linked to by tokens.
 
     The holders of a token are tied to the least of them, never to each other. Only the members
-    that tie two such anchors together enter the iterative part.
+    that tie two such anchors together enter the iterative part. Unlinked members are left out.
     """
-    holdings = materialize(holdings.select("member", "token").distinct())
-    anchors = holdings.groupBy("token").agg(F.min("member").alias("anchor"))
-    ties = materialize(salted_join(holdings, anchors, ["token"]).drop("token").distinct())
-    homes = ties.groupBy("member").agg(F.min("anchor").alias("node"))
-    bridges = salted_join(ties, homes, ["member"]).where(F.col("anchor") != F.col("node"))
-    components = connected_components(
-        bridges.select(F.col("anchor").alias("high"), F.col("node").alias("low")).distinct()
+    holdings = materialize(holdings.select("member", "token"))
+    anchors = (
+        holdings.groupBy("token")
+        .agg(F.min("member").alias("anchor"), F.count("*").alias("holders"))
+        .where(F.col("holders") > 1)
     )
-    return homes.join(components, "node", "left").select(
+    ties = materialize(salted_join(holdings, anchors, ["token"]).select("member", "anchor"))
+    homes = ties.groupBy("member").agg(F.min("anchor").alias("node"))
+    bridges = salted_join(ties, homes, ["member"]).select("anchor", "node").toDF("a", "b")
+    return homes.join(connected_components(bridges), "node", "left").select(
         "member", F.coalesce("component", "node").alias("cluster")
     )
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
+def _both_ways(edges: DataFrame) -> DataFrame:
+    back = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    proper = edges.where(F.col("a") != F.col("b"))
+    return materialize(proper.select(F.inline(F.array(F.struct("a", "b"), back))).distinct())
+
+
+def _nearby_labels(edges: DataFrame) -> DataFrame:
+    """Per node, the lowest by hash of itself, its lowest neighbour, that one's lowest, and so on."""
+
+    def ranked(end: str) -> Column:
+        return F.struct(F.xxhash64(end).alias("rank"), F.col(end).alias("node"))
+
+    lowest = checkpoint(edges.groupBy("a").agg(F.min(ranked("b")).alias("next")))
+    walks = lowest.select(F.col("a").alias("node"), ranked("a").alias("best"), "next")
+    for _ in range(_JUMPS_PER_PASS):
+        best = F.least("best", "next").alias("best")
+        walks = walks.select("node", best, F.col("next.node").alias("a")).join(lowest, "a")
+    return checkpoint(walks.select("node", F.least("best", "next")["node"].alias("label")))
+
+
+def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    relabelled = rows.join(labels.toDF(column, "_label"), column, "left")
+    return relabelled.withColumn(column, F.coalesce("_label", column)).drop("_label")

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.sources.scratch import materialize
+from tidemark.sources.scratch import checkpoint
 
 # At eight bytes a key, a list of this length is safe to broadcast.
 MAX_FILTER_KEYS = 4_000_000
@@ -35,7 +35,7 @@ def key_prefilter(keys: DataFrame) -> Callable[[DataFrame, Column], DataFrame]:
     It only saves work and may let other rows through: the keys travel as hashes, and where there
     are too many to broadcast nothing is dropped. Callers still apply their exact conditions.
     """
-    hashes = materialize(keys.select(F.xxhash64(keys.columns[0]).alias("_wanted")).distinct())
+    hashes = checkpoint(keys.select(F.xxhash64(keys.columns[0]).alias("_wanted")).distinct())
     if hashes.count() > MAX_FILTER_KEYS:
         return lambda rows, _: rows
     return lambda rows, key: rows.join(

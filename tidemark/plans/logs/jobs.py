@@ -31,7 +31,7 @@ def ingest_logs(
     if delivery.count or LEDGER not in store:
         log_file = log_name(relative_name(spark, F.col("log_file"), folder))
         lines = delivery.rows_of(read_lines(spark, folder)).withColumnRenamed("file", "log_file")
-        records = with_detail(fold(classified(lines), RECORD_FIELDS)).drop("position", "layout")
+        records = with_detail(fold(classified(lines), RECORD_FIELDS)).drop("position")
         loaded = delivery.files.withColumnRenamed("file", "log_file")
         store.commit(
             {

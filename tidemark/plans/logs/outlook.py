@@ -57,7 +57,7 @@ def unusual_runs(server_log: DataFrame) -> DataFrame:
     A run is measured by its rarest kind of message, its share of severe records, its size, its
     length and its start-up time. Each measure is compared with its median, in units of its spread.
     """
-    records = fold(classified(in_blocks(server_log)), ["level", "logger", "message"])
+    records = fold(classified(in_blocks(server_log)), ["layout", "level", "logger", "message"])
     records = materialize(records.drop("lines", "line_no"))
     severe = F.count_if(F.col("level") == "SEVERE").alias("severe_count")
     runs = materialize(summarise_runs(records, severe))

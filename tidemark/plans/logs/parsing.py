@@ -2,34 +2,53 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import drop_suffix
+from tidemark.functions.text import drop_suffix, skip_bytes
 
 MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
-_DATE = rf"[0-9]{{2}}-(?:{MONTHS})-(?!0000)[0-9]{{4}}"
-_CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_MILLIS = "[0-9]{3}"
-_LEVEL = "(?<level>[A-Z]+)"
-_THREAD = r"\[(?<thread>[^\]]+)\]"
-_LOGGER = "(?<logger>[^ ]+)"
-
-# The header layouts. The message is whatever follows.
+_DATE = rf"\d\d-(?:{MONTHS})-(?!0000)\d\d\d\d"
+_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_FIELDS = {"level": "[A-Z]+", "thread": r"[^\]]+", "logger": "[^ ]+"}
+
+
+@dataclass(frozen=True)
+class Header:
+    """A pattern of fixed ``width``, then fields, each ended by a fixed text. The rest is message."""
+
+    start: str
+    width: int
+    clock_at: int | None
+    fields: dict[str, str]
+
+    @property
+    def pattern(self) -> str:
+        ended = (_FIELDS[name] + re.escape(end) for name, end in self.fields.items())
+        return f"^{self.start}{''.join(ended)}"
+
+
 HEADERS = {
-    "dated": rf"^{_DATE} {_CLOCK}\.{_MILLIS} {_LEVEL} {_THREAD} {_LOGGER} ",
-    "timed": rf"^{_CLOCK}\.{_MILLIS} {_THREAD} {_LEVEL} {_LOGGER} - ",
-    "status": rf"^{_CLOCK},{_MILLIS} \|-{_LEVEL} in {_LOGGER} - ",
-    "untimed": rf"^log4j:{_LEVEL} ",
+    # 17-Jun-2024 23:03:34.001 INFO [main] boot.Loader message
+    "dated": Header(
+        rf"{_DATE} {_CLOCK}\.\d\d\d ", 25, 13, {"level": " [", "thread": "] ", "logger": " "}
+    ),
+    # 23:03:37.982 [main] INFO app.Settings - message
+    "timed": Header(
+        rf"{_CLOCK}\.\d\d\d \[", 14, 1, {"thread": "] ", "level": " ", "logger": " - "}
+    ),
+    # 23:03:37,842 |-INFO in journal.Sink - message
+    "status": Header(rf"{_CLOCK},\d\d\d \|-", 15, 1, {"level": " in ", "logger": " - "}),
+    # log4j:WARN message
+    "untimed": Header("log4j:", 6, None, {"level": " "}),
 }
-CONTINUATION_STARTS = (" ", "\t", "Caused by: ")
+CONTINUATION_STARTS = ("\t", " ", "Caused by: ")
 BANNER_START = "#"
-
-PARSED_COLUMNS = ("layout", "log_date", "time_ms", "level", "thread", "logger", "message")
-_FIELDS = ("level", "thread", "logger")
-# No header field can hold this, as a thread has no bracket and a logger no space.
-_SEPARATOR = "] "
-_CLOCK_OFFSETS = {"dated": 13, "timed": 1, "status": 1}
+LAYOUTS = (*HEADERS, "blank", "continuation", "banner", "bare")
 
 
 def line_text(line: Column) -> Column:
@@ -38,44 +57,70 @@ def line_text(line: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Put the ``PARSED_COLUMNS`` in place of ``line``.
+    """Put layout, log_date, time_ms, level, thread, logger and message in place of ``line``.
 
     ``layout`` is one of the ``HEADERS``, or else blank, continuation, banner or bare, and then the
     message is the whole text. A header with an impossible date or time is no header.
     """
-    text, layout = F.col("_text"), F.col("layout")
     others = [name for name in lines.columns if name != "line"]
-
-    kind = F.when(F.isnotnull("log_date"), "dated").when(text == "", "blank")
-    for start in CONTINUATION_STARTS:
-        kind = kind.when(text.startswith(start), "continuation")
-    for name in ("timed", "status", "untimed"):
-        kind = kind.when(text.rlike(HEADERS[name]), name)
-    kind = kind.when(text.startswith(BANNER_START), "banner").otherwise("bare")
-
-    # One rewrite of the header and one split cost far less than a pattern match for each field.
-    rewritten = [F.when(layout == name, _separated(text, head)) for name, head in HEADERS.items()]
-    fields = F.split(F.coalesce(*rewritten), _SEPARATOR, len(_FIELDS) + 1)
-    clock = [F.when(layout == n, F.substring(text, at, 12)) for n, at in _CLOCK_OFFSETS.items()]
-    return (
-        lines.withColumn("_text", line_text(F.col("line")))
-        .withColumn("log_date", F.when(text.rlike(HEADERS["dated"]), _date(text)))
-        .withColumn("layout", kind)
-        .withColumns({"_fields": fields, "_clock": F.coalesce(*clock)})
-        .select(
-            *others,
-            "layout",
-            "log_date",
-            _millis(F.col("_clock")).alias("time_ms"),
-            *[F.nullif(F.col("_fields")[at], F.lit("")).alias(n) for at, n in enumerate(_FIELDS)],
-            F.coalesce(F.col("_fields")[len(_FIELDS)], text).alias("message"),
-        )
+    text = F.col("message")
+    clock = _by_layout(lambda header: header.clock_at and F.substring(text, header.clock_at, 12))
+    parsed = (
+        lines.select(*others, line_text(F.col("line")).alias("message"))
+        .withColumn("log_date", F.when(text.rlike(HEADERS["dated"].pattern), _date(text)))
+        .withColumn("_layout", _layout_number(text))
+        .withColumn("_clock", clock)
+        .withColumn("message", skip_bytes(text, _by_layout(lambda header: header.width, 0)))
     )
+    # The layout is known to fit, so its fields can be cut off one by one at their endings. That
+    # is several times cheaper than a pattern match for each of them.
+    for number in range(len(_FIELDS)):
+        parsed = _cut_field(parsed, number)
+    return parsed.select(
+        *others,
+        F.lit(list(LAYOUTS))[F.col("_layout")].alias("layout"),
+        "log_date",
+        _millis(F.col("_clock")).alias("time_ms"),
+        *map(_named_field, _FIELDS),
+        "message",
+    )
+
+
+def _layout_number(text: Column) -> Column:
+    """The index in ``LAYOUTS``. No line fits two, so the cheap tests come first."""
+    tests = [
+        ("dated", F.isnotnull("log_date")),
+        *[("continuation", text.startswith(start)) for start in CONTINUATION_STARTS],
+        ("blank", text == ""),
+        ("banner", text.startswith(BANNER_START)),
+        *[(name, text.rlike(HEADERS[name].pattern)) for name in ("timed", "status", "untimed")],
+    ]
+    fitting = [F.when(fits, LAYOUTS.index(name)) for name, fits in tests]
+    return F.coalesce(*fitting, F.lit(LAYOUTS.index("bare")))
+
+
+def _by_layout(value_of: Callable[[Header], object], default: object = None) -> Column:
+    chosen = F.when(F.col("_layout") >= len(HEADERS), default)
+    for number, header in enumerate(HEADERS.values()):
+        value = value_of(header)
+        chosen = chosen.when(F.col("_layout") == number, default if value is None else value)
+    return chosen
+
+
+def _cut_field(parsed: DataFrame, number: int) -> DataFrame:
+    ending = _by_layout(lambda header: dict(enumerate(header.fields.values())).get(number), "")
+    field = f"_field{number}"
+    length = F.octet_length(field) + F.octet_length(ending)
+    cut = parsed.withColumn(field, F.call_function("substring_index", "message", ending, F.lit(1)))
+    return cut.withColumn("message", skip_bytes(F.col("message"), length))
+
 
+def _named_field(name: str) -> Column:
+    def column(header: Header) -> Column | None:
+        names = list(header.fields)
+        return F.col(f"_field{names.index(name)}") if name in names else None
 
-def _separated(text: Column, header: str) -> Column:
-    values = [f"${{{name}}}" if f"<{name}>" in header else "" for name in _FIELDS]
-    return F.regexp_replace(text, header, _SEPARATOR.join([*values, ""]))
+    return _by_layout(column).alias(name)
 
 
 def _date(text: Column) -> Column:

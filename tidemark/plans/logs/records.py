@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidemark.functions.times import time_on
+from tidemark.functions.arrays import fill_stretches, map_stretches, stretch_starts
+from tidemark.functions.times import DAY_MILLIS, epoch_millis, from_epoch_millis
 from tidemark.plans.logs.parsing import line_text, parse_lines
 
 # A block holds the lines that start within 2**20 bytes of a file.
@@ -21,7 +22,7 @@ BOOT_LINE = "VM launch:"
 RECORD_FIELDS = ("level", "thread", "logger", "message")
 
 _BLOCK = ["log_file", "block"]
-_NEVER_OPENS = ("continuation", "blank", "banner")
+_FOLDING_FIELDS = ("opens", "banner", "boot", "dated_ms", "time_ms")
 
 
 def in_blocks(server_log: DataFrame) -> DataFrame:
@@ -53,46 +54,38 @@ def distinct_lines(server_log: DataFrame) -> DataFrame:
 
 
 def classified(lines: DataFrame) -> DataFrame:
-    """Parsed lines with the flags that folding needs: ``opens`` a record for certain, and ``boot``."""
-    flagged = lines.withColumn("boot", F.col("line").startswith(BOOT_LINE))
-    return parse_lines(flagged).withColumn("opens", ~F.col("layout").isin(*_NEVER_OPENS))
+    """Parsed lines with what folding needs. One that ``opens`` a record does so wherever it is."""
+    layout = F.col("layout")
+    return parse_lines(lines.withColumn("boot", F.col("line").startswith(BOOT_LINE))).withColumns(
+        {
+            "opens": ~layout.isin("continuation", "blank", "banner"),
+            "banner": layout == "banner",
+            "dated_ms": epoch_millis(F.col("log_date"), F.col("time_ms")),
+        }
+    )
 
 
 def fold(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per record of ``classified`` lines. Only the named fields of a line are shuffled.
 
     A record is a line with the continuation and blank lines after it; banner lines in a row stay
-    together. It has its first line's ``position``, ``line_no``, ``layout`` and fields, all its
-    ``lines``, its ``ts``, and as ``run_no`` the number of boots up to it.
+    together. It has its first line's ``position``, ``line_no`` and fields, all its ``lines``, its
+    ``ts``, and as ``run_no`` the number of boots up to it.
     """
-    own = ["layout", "log_date", "time_ms", "opens", "boot"]
-    blocks = _gather(lines, [*own, *fields])
+    gathered = _gather(lines, [*_FOLDING_FIELDS, *fields])
     from_first_opening = F.slice("lines", _lead_in_size() + 1, F.size("lines"))
-    whole_records = blocks.join(_context(blocks), _BLOCK).withColumn(
-        "lines", F.concat("orphaned", from_first_opening, "overflow")
+    blocks = gathered.join(_context(gathered), _BLOCK).select(
+        "log_file", "before", F.concat("orphaned", from_first_opening, "overflow").alias("lines")
     )
-    records = whole_records.select(
-        *_BLOCK, "before", F.explode(_split(F.col("lines"))).alias("lines")
-    ).select("*", *[F.col("lines")[0][name].alias(name) for name in ("position", *own, *fields)])
-
-    so_far = Window.partitionBy(*_BLOCK).orderBy("position")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    dated = time_on(F.col("log_date"), F.col("time_ms"))
-    size = F.size("lines")
-    return records.withColumns(
-        {
-            "line_no": F.col("before.lines") + F.sum(size).over(so_far) - size + 1,
-            "run_no": F.col("before.boots") + F.count_if("boot").over(so_far),
-            "last_dated": F.coalesce(F.last(dated, True).over(so_far), "before.dated"),
-        }
-    ).select(
+    first = F.col("lines")[0]
+    last_dated = F.coalesce("dated_ms", "before.dated_ms")
+    return _split(blocks).select(
         "log_file",
-        "position",
-        "line_no",
-        "run_no",
-        "layout",
-        _nearest_time(F.col("last_dated"), F.col("time_ms")).alias("ts"),
-        *fields,
+        first["position"].alias("position"),
+        (F.col("before.lines") + F.col("start") + 1).alias("line_no"),
+        (F.col("before.boots") + F.col("boots")).alias("run_no"),
+        from_epoch_millis(_nearest(last_dated, first["time_ms"])).alias("ts"),
+        *[first[name].alias(name) for name in fields],
         "lines",
     )
 
@@ -112,27 +105,29 @@ def dated_messages(server_log: DataFrame, *phrases: str) -> DataFrame:
     wanted = F.col("line").startswith(BOOT_LINE)
     for phrase in phrases:
         wanted |= F.col("line").contains(phrase)
-    records = fold(classified(in_blocks(server_log.where(wanted))), ["message"])
-    return records.where(F.col("layout") == "dated").select(
+    records = fold(classified(in_blocks(server_log.where(wanted))), ["log_date", "message"])
+    return records.where(F.isnotnull("log_date")).select(
         "log_file", F.col("position").alias("byte_pos"), "run_no", "ts", "message"
     )
 
 
 def _gather(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per block with its distinct ``lines`` in order. Copies merge before the shuffle."""
-    line = F.struct("position", *fields)
-    placed = lines.where(F.isnotnull("log_file") & F.isnotnull("block"))
-    return placed.groupBy(*_BLOCK).agg(F.sort_array(F.collect_set(line)).alias("lines"))
+    # Exploding keeps the parsing in generated code; inside collect_set it would be interpreted.
+    line = F.explode(F.array(F.struct("position", *fields))).alias("line")
+    placed = lines.where(F.isnotnull("log_file") & F.isnotnull("block")).select(*_BLOCK, line)
+    return placed.groupBy(*_BLOCK).agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
 def _lead_in_size() -> Column:
-    """How many of a block's lines come before the first that opens a record for certain."""
+    """How many of a block's lines come before the first that ``opens`` a record."""
     first = F.array_position("lines.opens", True)
     return F.when(first == 0, F.size("lines")).otherwise(first - 1).cast("int")
 
 
-def _earlier_blocks() -> Window:
-    return Window.partitionBy("log_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+def _earlier_blocks() -> WindowSpec:
+    in_order = Window.partitionBy("log_file").orderBy("block")
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _sum_before(value: Column) -> Column:
@@ -140,68 +135,78 @@ def _sum_before(value: Column) -> Column:
 
 
 def _context(blocks: DataFrame) -> DataFrame:
-    """For each block in which a record starts, what it needs from the others.
+    """For each block that is home to a record, what it needs from the others.
 
     ``before`` sums up the earlier lines, and ``overflow`` holds the lead-ins that follow the block.
     A file's first block keeps its own lead-in, as ``orphaned``.
     """
-    last = F.try_element_at(F.filter("lines", lambda line: line["log_date"].isNotNull()), F.lit(-1))
-    edges = blocks.select(*_BLOCK, "lines", _lead_in_size().alias("lead"), last.alias("last")).select(
+    last_dated = F.try_element_at(F.array_compact("lines.dated_ms"), F.lit(-1))
+    edges = blocks.select(
         *_BLOCK,
-        F.slice("lines", 1, F.col("lead")).alias("lead_in"),
+        F.slice("lines", 1, _lead_in_size()).alias("lead_in"),
         F.size("lines").alias("size"),
         F.size(F.array_remove("lines.boot", False)).alias("boots"),
-        time_on(F.col("last.log_date"), F.col("last.time_ms")).alias("dated"),
-    )
-    edges = edges.withColumns(
+        last_dated.alias("dated_ms"),
+    ).withColumns(
         {
             "lines_before": _sum_before(F.col("size")),
             "boots": _sum_before(F.col("boots")),
-            "dated": F.last("dated", True).over(_earlier_blocks()),
+            "dated_ms": F.last("dated_ms", ignorenulls=True).over(_earlier_blocks()),
         }
     )
     is_first = F.col("lines_before") == 0
-    is_home = is_first | (F.size("lead_in") < F.col("size"))
+    as_home = F.when(is_first | (F.size("lead_in") < F.col("size")), F.col("block"))
     skipped = F.when(is_first, 0).otherwise(F.col("lines_before") + F.size("lead_in"))
-    owner = F.last(F.when(is_home, F.col("block")), True).over(_earlier_blocks())
+    before = F.struct(skipped.alias("lines"), "boots", "dated_ms")
 
-    # Each block reports twice: about itself, and to the block that owns its lead-in.
-    reports = edges.withColumn("owner", owner).withColumn(
-        "home", F.explode(F.array_compact(F.array(F.when(is_home, F.col("block")), "owner")))
-    )
+    # Each block reports twice: about itself, and to the earlier block that owns its lead-in.
     itself = F.col("home") == F.col("block")
     handed_on = F.collect_list(F.when(~itself, F.struct("block", "lead_in")))
-    return reports.groupBy("log_file", "home").agg(
-        F.max(F.when(itself, F.struct(skipped.alias("lines"), "boots", "dated"))).alias("before"),
-        F.flatten(F.collect_list(F.when(is_first, F.col("lead_in")))).alias("orphaned"),
-        F.flatten(F.sort_array(handed_on)["lead_in"]).alias("overflow"),
-    ).withColumnRenamed("home", "block")
-
+    return (
+        edges.withColumn("owner", F.last(as_home, ignorenulls=True).over(_earlier_blocks()))
+        .withColumn("home", F.explode(F.array_compact(F.array(as_home, "owner"))))
+        .groupBy("log_file", "home")
+        .agg(
+            F.max(F.when(itself, before)).alias("before"),
+            F.flatten(F.collect_list(F.when(is_first, F.col("lead_in")))).alias("orphaned"),
+            F.flatten(F.sort_array(handed_on)["lead_in"]).alias("overflow"),
+        )
+        .withColumnRenamed("home", "block")
+    )
 
-def _split(lines: Column) -> Column:
-    """An array of lines that begins with a record, as an array of records."""
 
-    def starts_record(line: Column, index: Column) -> Column:
-        after_banner = F.get(lines, index - 1)["layout"] == "banner"
-        return (index == 0) | line["opens"] | ((line["layout"] == "banner") & ~after_banner)
+def _split(blocks: DataFrame) -> DataFrame:
+    """One row per record, with its ``start`` and the ``boots`` and last ``dated_ms`` in its block."""
+    lines = F.col("lines")
 
-    def cut(starts: Column) -> Column:
-        def record(start: Column, number: Column) -> Column:
-            stop = F.coalesce(F.get(starts, number + 1), F.size(lines))
-            return F.slice(lines, start + 1, stop - start)
+    def starts_record(at: Column) -> Column:
+        return lines[at]["opens"] | (lines[at]["banner"] & ~F.get(lines, at - 1)["banner"])
 
-        return F.transform(starts, record)
+    def record(_: Column, start: Column, length: Column) -> Column:
+        carried = [F.col(name)[start].alias(name) for name in ("boots", "dated_ms")]
+        own = F.slice(lines, start + 1, length).alias("lines")
+        return F.struct(start.alias("start"), *carried, own)
 
-    starts = F.array_compact(F.transform(lines, lambda line, i: F.when(starts_record(line, i), i)))
-    return F.transform(F.array(starts), cut)[0]
+    marked = blocks.withColumns(
+        {
+            "records": stretch_starts(lines, starts_record),
+            "runs": stretch_starts(lines, lambda at: lines[at]["boot"]),
+            "dates": stretch_starts(lines, lambda at: lines[at]["dated_ms"].isNotNull()),
+        }
+    )
+    opening_boots = lines[0]["boot"].cast("int")
+    filled = marked.withColumns(
+        {
+            "boots": fill_stretches(lines, F.col("runs"), lambda run, _: run + opening_boots),
+            "dated_ms": fill_stretches(lines, F.col("dates"), lambda _, at: lines[at]["dated_ms"]),
+        }
+    )
+    records = F.inline(map_stretches(lines, F.col("records"), record))
+    return filled.select("log_file", "before", records)
 
 
-def _nearest_time(last_dated: Column, time_ms: Column) -> Column:
+def _nearest(dated_ms: Column, time_ms: Column) -> Column:
     """The time of day on whichever date puts it within twelve hours of the last dated record."""
-    same_day = time_on(last_dated.cast("date"), time_ms)
-    half_day, day = F.expr("INTERVAL 12 HOURS"), F.expr("INTERVAL 1 DAY")
-    return (
-        F.when(same_day < last_dated - half_day, same_day + day)
-        .when(same_day > last_dated + half_day, same_day - day)
-        .otherwise(same_day)
-    )
+    ahead = time_ms - F.pmod(dated_ms, F.lit(DAY_MILLIS))
+    days = F.when(ahead < -DAY_MILLIS // 2, 1).when(ahead > DAY_MILLIS // 2, -1).otherwise(0)
+    return dated_ms + ahead + days * DAY_MILLIS

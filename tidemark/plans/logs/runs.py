@@ -27,7 +27,7 @@ def server_runs(server_log: DataFrame) -> DataFrame:
     telling = F.col("line").contains(READY) | F.col("line").contains(STOPPING)
     lines = classified(in_blocks(server_log).withColumn("telling", telling))
     kept = F.when(F.col("telling"), F.col("message"))
-    return summarise_runs(fold(lines.withColumn("message", kept), ["message"]))
+    return summarise_runs(fold(lines.withColumn("message", kept), ["layout", "message"]))
 
 
 def summarise_runs(records: DataFrame, *measures: Column) -> DataFrame:

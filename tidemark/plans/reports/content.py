@@ -28,12 +28,11 @@ def only_mappings(tables: Tables, ids: DataFrame | None) -> Tables:
     """The tables for reporting on just the mappings in the ``map_id`` column of ``ids``."""
     if ids is None:
         return tables
-    ids = ids.select(F.col("map_id").cast("bigint")).distinct()
+    ids = materialize(ids.select(F.col("map_id").cast("bigint")).distinct())
     keep = key_prefilter(ids)
-    details = keep(tables["mapping_details"], F.col("map_id"))
     return {
         **tables,
-        "mapping_details": salted_join(details, ids, ["map_id"], "left_semi"),
+        "mapping_details": tables["mapping_details"].join(ids, "map_id", "left_semi"),
         "workflow_status": keep(tables["workflow_status"], F.col("object_id")),
         "object_history": keep(tables["object_history"], F.col("objectid")),
     }

@@ -49,19 +49,22 @@ def insolvency_cases(person_child: DataFrame) -> DataFrame:
 
 def insolvency_dates(case_attr: DataFrame) -> DataFrame:
     """Each distinct date text at a case's highest live sequence number, read as a time."""
-    dates = case_attr.where((F.col("char_type_cd") == codes.INSOLVENCY_DATE) & is_live())
-    texts = dates.select("case_id", "adhoc_char_val", "seq_num")
-    current = at_latest_version(texts, ["case_id"], "seq_num").distinct()
-    return current.withColumn("liquidationdate", parse_timestamp(F.col("adhoc_char_val")))
+    return at_latest_version(_date_versions(case_attr), ["case_id"], "seq_num").distinct()
 
 
 def liquidations(person_child: DataFrame, case_attr: DataFrame) -> DataFrame:
-    """The insolvency cases that have a readable date, each with its greatest one."""
-    readable = insolvency_dates(case_attr).where(F.isnotnull("liquidationdate"))
-    dates = readable.groupBy("case_id").agg(F.max("liquidationdate").alias("liquidationdate"))
+    """The insolvency cases whose current date is readable, each with the greatest if it has ties."""
+    versions = _date_versions(case_attr).drop("adhoc_char_val")
+    dates = last_per_key(versions, ["case_id"], ["seq_num", "liquidationdate"]).dropna()
     cases = salted_join(insolvency_cases(person_child), dates, ["case_id"])
     return cases.select("per_id", "case_id", "liquidationdate")
 
 
+def _date_versions(case_attr: DataFrame) -> DataFrame:
+    dates = case_attr.where((F.col("char_type_cd") == codes.INSOLVENCY_DATE) & is_live())
+    time = parse_timestamp(F.col("adhoc_char_val")).alias("liquidationdate")
+    return dates.select("case_id", "adhoc_char_val", "seq_num", time)
+
+
 def _live_children(person_child: DataFrame, kind: str) -> DataFrame:
     return person_child.where((F.col("kind") == kind) & is_live() & F.isnotnull("per_id"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.times import minute_number, time_on
+from tidemark.functions.times import epoch_millis, from_epoch_millis, minute_number
 from tidemark.operators.sequences import following, previous, scan
 from tidemark.plans.logs.parsing import parse_lines
 from tidemark.plans.logs.records import classified, fold, in_blocks, with_detail
@@ -28,6 +28,7 @@ def keep_records(server_log: DataFrame, output: str, every: str | None = None) -
     """
 
     def step(store: Store, batch: DataFrame) -> dict[str, Change]:
+        batch = materialize(batch, store.spark)
         lines, reopened = batch.withColumn("stays_first", F.lit(False)), None
         if _LINES in store:
             saved = store.read(_LINES)
@@ -35,7 +36,7 @@ def keep_records(server_log: DataFrame, output: str, every: str | None = None) -
             lines = _with_lines_of(reopened, saved, batch)
         lines = classified(in_blocks(lines).withColumn("raw", F.col("line")))
         lines = lines.withColumn("opens", F.col("opens") | F.col("stays_first"))
-        folded = fold(lines, ["level", "message", "raw"])
+        folded = fold(lines, ["layout", "level", "message", "raw"])
         folded = materialize(folded.drop("line_no", "run_no", "ts", "raw"))
 
         members = folded.select("log_file", "position", F.explode("lines").alias("line"))
@@ -88,8 +89,9 @@ def keep_error_bursts(
             F.max("ts").alias("last_ts"),
             F.count("*").alias("error_count"),
         )
+        pieces = materialize(pieces, store.spark)
         if BURSTS in store:
-            files = errors.select("log_file").distinct()
+            files = pieces.select("log_file").distinct()
             saved = store.read(BURSTS).join(files, "log_file", "left_semi")
             pieces = pieces.unionByName(saved, allowMissingColumns=True)
         touched = materialize(_touched_bursts(pieces, quiet_minutes))
@@ -104,7 +106,7 @@ def keep_error_bursts(
 
 def _distinct_dated(server_log: DataFrame) -> DataFrame:
     dated = parse_lines(server_log).where(F.isnotnull("log_date"))
-    ts = time_on(F.col("log_date"), F.col("time_ms")).alias("ts")
+    ts = from_epoch_millis(epoch_millis(F.col("log_date"), F.col("time_ms"))).alias("ts")
     return dated.select(*_LINE, ts, "level").dropDuplicates(_LINE)
 
 

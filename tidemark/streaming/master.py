@@ -42,8 +42,8 @@ def keep_master_refreshed(
         unpack_codes(streams["ref_data"]).select("code_id"),
     ]
 
-    def step(store: Store, announced: DataFrame) -> dict[str, Change]:
-        announced = announced.distinct()
+    def step(store: Store, batch: DataFrame) -> dict[str, Change]:
+        announced = materialize(batch.distinct(), store.spark)
         tables = read_tables(store.spark, source, *REFRESH_TABLES)
         parties = announced.toDF("partyidentifier")
         tables["party"] = tables["party"].join(parties, "partyidentifier", "left_semi")
@@ -65,9 +65,9 @@ def keep_current_attributes(
     """
 
     def step(store: Store, batch: DataFrame) -> dict[str, Change]:
-        versions = PERSON_ATTRIBUTES.versions(batch)
+        versions = materialize(PERSON_ATTRIBUTES.versions(batch), store.spark)
         if _VERSIONS in store:
-            persons = batch.select("per_id").distinct()
+            persons = versions.select("per_id").distinct()
             known = store.read(_VERSIONS).join(persons, "per_id", "left_semi")
             versions = PERSON_ATTRIBUTES.merge_versions(versions.unionByName(known))
         versions = materialize(PERSON_ATTRIBUTES.drop_superseded(versions))

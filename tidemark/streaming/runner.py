@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.sources.schemas import SCHEMAS
-from tidemark.sources.scratch import materialize
 from tidemark.sources.store import Change, Store
 
 BatchStep = Callable[[Store, DataFrame], Mapping[str, Change]]
 
+# Without a watermark state only grows, so it must not live on the executors' heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -29,17 +38,33 @@ def maintain(
 
     The batch number is committed with the tables, so a batch that Spark replays after a stop is
     recognised and changes nothing. The query ends when it has caught up, unless it is told to look
-    for more ``every`` so often, such as ``"1 minute"``.
+    for more ``every`` so often, such as ``"1 minute"``. A step that needs its batch more than once
+    should materialize it into the store's session.
     """
     spark = stream.sparkSession
 
     def take(batch: DataFrame, number: int) -> None:
-        # A replayed batch is computed too, or Spark's own state would miss it.
-        rows = materialize(batch, spark)
         store = Store(spark, output)
         if number > store.notes.get("batch", -1):
-            store.commit(step(store, rows), batch=number)
+            store.commit(step(store, batch), batch=number)
+        else:
+            # The tables have this batch already, but Spark's own state still has to see it.
+            batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(take).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{output}/_progress").start()
+    with _defaults(spark, STATE_ON_DISK):
+        return writer.option("checkpointLocation", f"{output}/_progress").start()
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a moment, those settings that the session has not chosen itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
