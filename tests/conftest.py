@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -8,6 +10,7 @@ import pytest
 from tests.odd_data import odd_tables
 from tests.support import write_tables
 from tidemark.session import build_session
+from tidemark.sources.files import SharedPath
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -67,3 +70,25 @@ def empty_dir(tmp_path_factory) -> str:
 def tiny_limits(monkeypatch) -> None:
     for name, value in TINY_LIMITS.items():
         monkeypatch.setattr(name, value)
+
+
+@pytest.fixture
+def stopped(monkeypatch):
+    """Expect the enclosed job to be cut short just before, or just after, its n-th commit."""
+
+    @contextmanager
+    def at_commit(number: int = 1, *, after: bool = False):
+        create_text, commits = SharedPath.create_text, count(1)
+
+        def failing(path: SharedPath, text: str) -> None:
+            due = next(commits) == number
+            if after or not due:
+                create_text(path, text)
+            if due:
+                raise OSError("power cut")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
+            patch.setattr(SharedPath, "create_text", failing)
+            yield
+
+    return at_commit

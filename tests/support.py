@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.sources.schemas import SCHEMAS
 
@@ -83,3 +84,30 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
         f"unexpected {list(found - wanted)[:3]}, missing {list(wanted - found)[:3]}"
     )
     return len(rows)
+
+
+def pdf_pages(document: bytes) -> list[str]:
+    """The text printed on each page of a PDF."""
+
+    def printed(match: re.Match) -> str:
+        if not match["font"]:
+            return "\n"
+        encoding = "cp1252" if match["font"] == b"Western" else "utf-16-be"
+        return bytes.fromhex(match["text"].decode()).decode(encoding)
+
+    operators = re.compile(rb"/(?P<font>\w+) 9 Tf [^<]*<(?P<text>\w*)> Tj|T\*")
+    streams = re.findall(rb"stream\n(.*?)\nendstream", document, re.DOTALL)
+    return ["".join(map(printed, operators.finditer(stream))) for stream in streams]
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the shared session for a while."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

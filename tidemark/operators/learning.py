@@ -55,8 +55,8 @@ def predict_risk(training: DataFrame, rows: DataFrame, features: str, label: str
         weightCol="count",
         regParam=1 / everything,
         standardization=False,
-        maxIter=30,
-        tol=1e-3,
+        maxIter=15,
+        tol=1e-2,
     ).fit(_hashed(examples, features))
     return model.transform(_hashed(rows, features)).select(
         *rows.columns, vector_to_array(F.col("probability"))[1].alias("risk")

@@ -61,15 +61,19 @@ def unusual_runs(server_log: DataFrame) -> DataFrame:
     records = materialize(records.drop("lines", "line_no"))
     severe = F.count_if(F.col("level") == "SEVERE").alias("severe_count")
     runs = materialize(summarise_runs(records, severe))
-    messages = assign_templates(records.select(*RUN, "logger", "message"))
+    # A file may begin in the middle of a run or of a record, which says nothing about the run.
+    whole = F.col("run_no") > 0
+    messages = records.where(whole | F.isnotnull("level")).select(*RUN, "logger", "message")
+    lasted = millis_between(F.col("first_ts"), F.col("last_ts"))
     measures = {
         "rare message": F.log(runs.count() / F.col("rarest.runs")),
-        "severe errors": F.log((F.col("severe_count") + 1) / (F.col("record_count") + 1)),
-        "record count": F.log("record_count"),
-        "duration": F.log1p(millis_between(F.col("first_ts"), F.col("last_ts"))),
+        "severe errors": F.log1p(100 * F.col("severe_count") / F.col("record_count")),
+        "record count": F.when(whole, F.log("record_count")),
+        "duration": F.when(whole, F.log1p(lasted)),
         "start-up time": F.log1p("startup_ms"),
     }
-    measured = materialize(runs.join(_rarest_templates(messages), RUN).withColumns(measures))
+    rarest = _rarest_templates(assign_templates(messages))
+    measured = materialize(runs.join(rarest, RUN, "left").withColumns(measures))
     scored = _ranked(_scored(measured, list(measures)))
     return scored.select(
         "rank", *RUN, "outcome", "score", "reason", F.col("rarest.template").alias("rarest_template")

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,27 +63,41 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     message is the whole text. A header with an impossible date or time is no header.
     """
     others = [name for name in lines.columns if name != "line"]
+    for step in _steps():
+        lines = lines.withColumns(step)
+    return lines.select(*others, "layout", "log_date", "time_ms", *_FIELDS, "message")
+
+
+@cache
+def _steps() -> list[dict[str, Column]]:
+    """Columns to compute one after the other; ``message`` is whatever is still unread."""
     text = F.col("message")
-    clock = _by_layout(lambda header: header.clock_at and F.substring(text, header.clock_at, 12))
-    parsed = (
-        lines.select(*others, line_text(F.col("line")).alias("message"))
-        .withColumn("log_date", F.when(text.rlike(HEADERS["dated"].pattern), _date(text)))
-        .withColumn("_layout", _layout_number(text))
-        .withColumn("_clock", clock)
-        .withColumn("message", skip_bytes(text, _by_layout(lambda header: header.width, 0)))
-    )
+    headers = list(HEADERS.values())
+    steps = [
+        {"message": line_text(F.col("line"))},
+        {"log_date": F.when(text.rlike(HEADERS["dated"].pattern), _date(text))},
+        {"_layout": _layout_number(text)},
+        {
+            "_clock": F.substring(text, _of_header([h.clock_at for h in headers], None), 12),
+            "message": skip_bytes(text, _of_header([h.width for h in headers], 0)),
+        },
+    ]
     # The layout is known to fit, so its fields can be cut off one by one at their endings. That
     # is several times cheaper than a pattern match for each of them.
-    for number in range(len(_FIELDS)):
-        parsed = _cut_field(parsed, number)
-    return parsed.select(
-        *others,
-        F.lit(list(LAYOUTS))[F.col("_layout")].alias("layout"),
-        "log_date",
-        _millis(F.col("_clock")).alias("time_ms"),
-        *map(_named_field, _FIELDS),
-        "message",
-    )
+    cuts = [f"_cut{number}" for number in range(len(_FIELDS))]
+    for cut in cuts:
+        ending = _of_header([dict(zip(cuts, h.fields.values())).get(cut, "") for h in headers], "")
+        steps.append({cut: F.call_function("substring_index", text, ending, F.lit(1))})
+        steps.append({"message": skip_bytes(text, F.octet_length(cut) + F.octet_length(ending))})
+    places = [dict(zip(header.fields, cuts)) for header in headers]
+    fields = {
+        name: F.coalesce(
+            *[F.expr(f"if(_layout = {n}, {at.get(name, 'NULL')}, NULL)") for n, at in enumerate(places)]
+        )
+        for name in _FIELDS
+    }
+    layout = F.lit(list(LAYOUTS))[F.col("_layout")]
+    return [*steps, {"layout": layout, "time_ms": _millis(F.col("_clock")), **fields}]
 
 
 def _layout_number(text: Column) -> Column:
@@ -99,28 +113,9 @@ def _layout_number(text: Column) -> Column:
     return F.coalesce(*fitting, F.lit(LAYOUTS.index("bare")))
 
 
-def _by_layout(value_of: Callable[[Header], object], default: object = None) -> Column:
-    chosen = F.when(F.col("_layout") >= len(HEADERS), default)
-    for number, header in enumerate(HEADERS.values()):
-        value = value_of(header)
-        chosen = chosen.when(F.col("_layout") == number, default if value is None else value)
-    return chosen
-
-
-def _cut_field(parsed: DataFrame, number: int) -> DataFrame:
-    ending = _by_layout(lambda header: dict(enumerate(header.fields.values())).get(number), "")
-    field = f"_field{number}"
-    length = F.octet_length(field) + F.octet_length(ending)
-    cut = parsed.withColumn(field, F.call_function("substring_index", "message", ending, F.lit(1)))
-    return cut.withColumn("message", skip_bytes(F.col("message"), length))
-
-
-def _named_field(name: str) -> Column:
-    def column(header: Header) -> Column | None:
-        names = list(header.fields)
-        return F.col(f"_field{names.index(name)}") if name in names else None
-
-    return _by_layout(column).alias(name)
+def _of_header(values: list, default: object) -> Column:
+    """The value that is listed for the line's header, or the default if it has none."""
+    return F.lit(values + [default] * (len(LAYOUTS) - len(values)))[F.col("_layout")]
 
 
 def _date(text: Column) -> Column:

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidemark.functions.arrays import fill_stretches, map_stretches, stretch_starts
 from tidemark.functions.times import DAY_MILLIS, epoch_millis, from_epoch_millis
 from tidemark.plans.logs.parsing import line_text, parse_lines
 
@@ -23,6 +22,8 @@ RECORD_FIELDS = ("level", "thread", "logger", "message")
 
 _BLOCK = ["log_file", "block"]
 _FOLDING_FIELDS = ("opens", "banner", "boot", "dated_ms", "time_ms")
+# A block's lead-in is its lines before the first that opens a record wherever it stands.
+_LEAD_IN_SIZE = "int(array_position(array_append(lines.opens, true), true) - 1)"
 
 
 def in_blocks(server_log: DataFrame) -> DataFrame:
@@ -73,19 +74,19 @@ def fold(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     ``ts``, and as ``run_no`` the number of boots up to it.
     """
     gathered = _gather(lines, [*_FOLDING_FIELDS, *fields])
-    from_first_opening = F.slice("lines", _lead_in_size() + 1, F.size("lines"))
-    blocks = gathered.join(_context(gathered), _BLOCK).select(
-        "log_file", "before", F.concat("orphaned", from_first_opening, "overflow").alias("lines")
+    blocks = gathered.join(_context(gathered), _BLOCK).selectExpr(
+        "log_file",
+        "before",
+        f"concat(orphaned, slice(lines, {_LEAD_IN_SIZE} + 1, size(lines)), overflow) AS lines",
     )
-    first = F.col("lines")[0]
-    last_dated = F.coalesce("dated_ms", "before.dated_ms")
+    time = _nearest(F.coalesce("dated_ms", "before.dated_ms"), F.expr("lines[0].time_ms"))
     return _split(blocks).select(
         "log_file",
-        first["position"].alias("position"),
-        (F.col("before.lines") + F.col("start") + 1).alias("line_no"),
-        (F.col("before.boots") + F.col("boots")).alias("run_no"),
-        from_epoch_millis(_nearest(last_dated, first["time_ms"])).alias("ts"),
-        *[first[name].alias(name) for name in fields],
+        F.expr("lines[0].position AS position"),
+        F.expr("before.lines + start + 1 AS line_no"),
+        F.expr("before.boots + boots AS run_no"),
+        from_epoch_millis(time).alias("ts"),
+        *[F.expr(f"lines[0].{name} AS {name}") for name in fields],
         "lines",
     )
 
@@ -119,12 +120,6 @@ def _gather(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     return placed.groupBy(*_BLOCK).agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
-def _lead_in_size() -> Column:
-    """How many of a block's lines come before the first that ``opens`` a record."""
-    first = F.array_position("lines.opens", True)
-    return F.when(first == 0, F.size("lines")).otherwise(first - 1).cast("int")
-
-
 def _earlier_blocks() -> WindowSpec:
     in_order = Window.partitionBy("log_file").orderBy("block")
     return in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -140,69 +135,67 @@ def _context(blocks: DataFrame) -> DataFrame:
     ``before`` sums up the earlier lines, and ``overflow`` holds the lead-ins that follow the block.
     A file's first block keeps its own lead-in, as ``orphaned``.
     """
-    last_dated = F.try_element_at(F.array_compact("lines.dated_ms"), F.lit(-1))
-    edges = blocks.select(
+    edges = blocks.selectExpr(
         *_BLOCK,
-        F.slice("lines", 1, _lead_in_size()).alias("lead_in"),
-        F.size("lines").alias("size"),
-        F.size(F.array_remove("lines.boot", False)).alias("boots"),
-        last_dated.alias("dated_ms"),
-    ).withColumns(
-        {
-            "lines_before": _sum_before(F.col("size")),
-            "boots": _sum_before(F.col("boots")),
-            "dated_ms": F.last("dated_ms", ignorenulls=True).over(_earlier_blocks()),
-        }
+        f"slice(lines, 1, {_LEAD_IN_SIZE}) AS lead_in",
+        "size(lines) AS size",
+        "size(array_remove(lines.boot, false)) AS boots",
+        "try_element_at(array_compact(lines.dated_ms), -1) AS dated_ms",
     )
-    is_first = F.col("lines_before") == 0
-    as_home = F.when(is_first | (F.size("lead_in") < F.col("size")), F.col("block"))
-    skipped = F.when(is_first, 0).otherwise(F.col("lines_before") + F.size("lead_in"))
-    before = F.struct(skipped.alias("lines"), "boots", "dated_ms")
-
-    # Each block reports twice: about itself, and to the earlier block that owns its lead-in.
-    itself = F.col("home") == F.col("block")
-    handed_on = F.collect_list(F.when(~itself, F.struct("block", "lead_in")))
+    inherited = {
+        "lines_before": _sum_before(F.col("size")),
+        "boots": _sum_before(F.col("boots")),
+        "dated_ms": F.last("dated_ms", ignorenulls=True).over(_earlier_blocks()),
+    }
+    skipped = F.expr("if(lines_before = 0, 0, lines_before + size(lead_in)) AS lines")
     return (
-        edges.withColumn("owner", F.last(as_home, ignorenulls=True).over(_earlier_blocks()))
-        .withColumn("home", F.explode(F.array_compact(F.array(as_home, "owner"))))
+        edges.withColumns(inherited)
+        .withColumn("before", F.struct(skipped, "boots", "dated_ms"))
+        .withColumn("home", F.expr("if(lines_before = 0 OR size(lead_in) < size, block, NULL)"))
+        .withColumn("owner", F.last("home", ignorenulls=True).over(_earlier_blocks()))
+        # Each block reports twice: about itself, and to the earlier block that owns its lead-in.
+        .withColumn("home", F.explode(F.array_compact(F.array("home", "owner"))))
         .groupBy("log_file", "home")
         .agg(
-            F.max(F.when(itself, before)).alias("before"),
-            F.flatten(F.collect_list(F.when(is_first, F.col("lead_in")))).alias("orphaned"),
-            F.flatten(F.sort_array(handed_on)["lead_in"]).alias("overflow"),
+            F.expr("max(before) FILTER (WHERE home = block) AS before"),
+            F.expr("flatten(collect_list(lead_in) FILTER (WHERE lines_before = 0)) AS orphaned"),
+            F.expr("collect_list(struct(block, lead_in)) FILTER (WHERE home <> block) AS handed_on"),
         )
+        .withColumn("overflow", F.expr("flatten(sort_array(handed_on).lead_in)"))
         .withColumnRenamed("home", "block")
     )
 
 
 def _split(blocks: DataFrame) -> DataFrame:
-    """One row per record, with its ``start`` and the ``boots`` and last ``dated_ms`` in its block."""
-    lines = F.col("lines")
-
-    def starts_record(at: Column) -> Column:
-        return lines[at]["opens"] | (lines[at]["banner"] & ~F.get(lines, at - 1)["banner"])
+    """One row per record, with its ``start`` and the ``boots`` and last ``dated_ms`` in its block.
 
-    def record(_: Column, start: Column, length: Column) -> Column:
-        carried = [F.col(name)[start].alias(name) for name in ("boots", "dated_ms")]
-        own = F.slice(lines, start + 1, length).alias("lines")
-        return F.struct(start.alias("start"), *carried, own)
+    Carried values are spread along the array in linear time, which spares sorting for a window.
+    """
 
-    marked = blocks.withColumns(
-        {
-            "records": stretch_starts(lines, starts_record),
-            "runs": stretch_starts(lines, lambda at: lines[at]["boot"]),
-            "dates": stretch_starts(lines, lambda at: lines[at]["dated_ms"].isNotNull()),
-        }
-    )
-    opening_boots = lines[0]["boot"].cast("int")
-    filled = marked.withColumns(
-        {
-            "boots": fill_stretches(lines, F.col("runs"), lambda run, _: run + opening_boots),
-            "dated_ms": fill_stretches(lines, F.col("dates"), lambda _, at: lines[at]["dated_ms"]),
-        }
-    )
-    records = F.inline(map_stretches(lines, F.col("records"), record))
-    return filled.select("log_file", "before", records)
+    def cuts(condition: str) -> Column:
+        return F.expr(f"filter(sequence(0, size(lines)), i -> i IN (0, size(lines)) OR {condition})")
+
+    def between(name: str, value: str) -> Column:
+        """The value for the ``n``-th stretch of lines, which runs from cut ``n`` up to ``stop``."""
+        return F.expr(f"transform(slice({name}, 2, size({name})), (stop, n) -> {value})")
+
+    def along(name: str, value: str) -> Column:
+        return F.flatten(between(name, f"array_repeat({value}, stop - {name}[n])"))
+
+    marks = {
+        "records": cuts("lines[i].opens OR lines[i].banner AND NOT lines[i - 1].banner"),
+        "runs": cuts("lines[i].boot"),
+        "dates": cuts("lines[i].dated_ms IS NOT NULL"),
+    }
+    carried = {
+        "boots": along("runs", "n + int(lines[0].boot)"),
+        "dated_ms": along("dates", "lines[dates[n]].dated_ms"),
+    }
+    record = """struct(
+        records[n] AS start, boots[records[n]] AS boots, dated_ms[records[n]] AS dated_ms,
+        slice(lines, records[n] + 1, stop - records[n]) AS lines)"""
+    prepared = blocks.withColumns(marks).withColumns(carried)
+    return prepared.select("log_file", "before", F.inline(between("records", record)))
 
 
 def _nearest(dated_ms: Column, time_ms: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.parsing import parse_timestamp
 from tidemark.operators.reshape import pivot_greatest
 from tidemark.operators.skew import salted_join
-from tidemark.operators.versions import at_latest_version, is_live
+from tidemark.operators.versions import at_latest_version, is_live, last_per_key
 from tidemark.plans.staging import codes
 from tidemark.plans.staging.codes import PERSON_ATTRIBUTES
 

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # Left at its default, this would swallow a NUL character next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
