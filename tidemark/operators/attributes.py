@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import blank_to_null
+from tidemark.operators.reshape import greatest_per_key
 from tidemark.operators.update import CLEAR, KEEP, SET
 from tidemark.operators.versions import at_latest_version, is_live
 
@@ -84,27 +85,30 @@ class AttributeTable:
         )
 
     def pivot(self, versions: DataFrame) -> DataFrame:
-        """One row per entity, with ``<name>_state`` and ``<name>_value`` of each latest version.
+        """One row per entity that has a live version, with the state and value of each attribute."""
+        return self.decide(greatest_per_key(self.entity, self.spread(versions)))
 
-        The state is ``keep`` without a live version, else ``clear`` or ``set``. Having it in a
-        column of its own means that no real value can be mistaken for a marker.
-        """
+    def spread(self, versions: DataFrame) -> DataFrame:
+        """Each live version as a struct in its attribute's column; the latest is the greatest."""
         version = F.struct(self.effective, "cleared", "value", self.modified)
-        latest = (
-            versions.where("live")
-            .groupBy(self.entity)
-            .agg(*[F.max(F.when(self._is(a), version)).alias(a.name) for a in self.attributes])
-        )
-        fields = []
-        for attribute in self.attributes:
-            found = F.col(attribute.name)
-            state = F.when(found.isNull(), KEEP).when(found["cleared"], CLEAR).otherwise(SET)
-            fields += [
-                state.alias(f"{attribute.name}_state"),
-                F.when(~found["cleared"], found["value"]).alias(f"{attribute.name}_value"),
-            ]
-        times = F.array(*[F.col(attribute.name)[self.modified] for attribute in self.attributes])
-        return latest.select(self.entity, *fields, F.array_max(times).alias(self.modified))
+        columns = [F.when(self._is(a), version).alias(a.name) for a in self.attributes]
+        return versions.where("live").select(self.entity, *columns)
+
+    def decide(self, latest: DataFrame) -> DataFrame:
+        """Turn the latest structs into ``<name>_state``, ``<name>_value`` and the last change time.
+
+        The state is ``clear`` or ``set``, or ``keep`` if only other attributes have a version.
+        With a column of its own, it cannot be confused with any real value.
+        """
+        names = [attribute.name for attribute in self.attributes]
+        otherwise = F.when(F.coalesce(*names).isNotNull(), KEEP)
+        fields = {}
+        for name in names:
+            cleared = F.col(f"{name}.cleared")
+            fields[f"{name}_state"] = F.when(cleared, CLEAR).when(~cleared, SET).otherwise(otherwise)
+            fields[f"{name}_value"] = F.when(~cleared, F.col(f"{name}.value"))
+        fields[self.modified] = F.array_max(F.array(*[f"{n}.{self.modified}" for n in names]))
+        return latest.withColumns(fields).drop(*names)
 
     def dated_values(self, versions: DataFrame) -> DataFrame:
         """The ``value`` that each live version puts in force; null where it clears."""

@@ -2,21 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import as_text
 
 
-def pivot_greatest(
-    rows: DataFrame, key: str, value: str, buckets: Mapping[str, Column]
-) -> DataFrame:
-    """One row per key, with the greatest value among the rows that meet each named condition."""
-    return rows.groupBy(key).agg(
-        *[F.max(F.when(belongs, F.col(value))).alias(name) for name, belongs in buckets.items()]
-    )
+def stack(*frames: DataFrame) -> DataFrame:
+    """All rows of all frames. A column that a frame lacks is null in its rows."""
+    return reduce(lambda done, more: done.unionByName(more, allowMissingColumns=True), frames)
+
+
+def greatest_per_key(key: str, *facts: DataFrame) -> DataFrame:
+    """One row per non-null key, with the greatest value of every other column of the frames.
+
+    The result is that of aggregating each frame and joining them all, for one pre-aggregated
+    shuffle. Make a column a struct to pick several values together, such as a latest version.
+    """
+    rows = stack(*facts).where(F.isnotnull(key))
+    return rows.groupBy(key).agg(*[F.max(name).alias(name) for name in rows.columns if name != key])
+
+
+def flagged(rows: DataFrame, key: str, flag: str) -> DataFrame:
+    """The keys of the rows, beside a column that is true."""
+    return rows.select(key, F.lit(True).alias(flag))
 
 
 def field_differences(rows: DataFrame, left: str, right: str, fields: Sequence[str]) -> DataFrame:

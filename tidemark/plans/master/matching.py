@@ -27,7 +27,7 @@ def business_clusters(tables: Tables) -> DataFrame:
 
     Numbers without a digit from 1 to 9, such as ``000000000`` or ``N/A``, are placeholders.
     """
-    businesses = materialize(live_businesses(tables["person"]).select("per_id").toDF("member"))
+    businesses = materialize(live_businesses(tables["person"]).toDF("member"))
     vat = PERSON_ATTRIBUTES.only(VAT)
     vat_numbers = vat.pivot(vat.versions(tables["person_attr"])).select("per_id", "vat_value")
     numbers = (

@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.reshape import field_differences
+from tidemark.operators.reshape import field_differences, flagged
 from tidemark.operators.update import match_source, matched, updated_row
 from tidemark.operators.versions import is_live
 from tidemark.plans.refresh.apply import MATCH_KEY, addressed, assignments
-from tidemark.plans.refresh.changes import VALUE_FIELDS, changed_businesses
+from tidemark.plans.refresh.changes import VALUE_FIELDS, profiles
 from tidemark.plans.staging.codes import BUSINESS, MASTER_SYSTEM
 from tidemark.plans.staging.keys import party_keys
 from tidemark.sources.tables import Tables
@@ -62,22 +62,18 @@ def conflicts(contested: DataFrame) -> DataFrame:
 def outcomes(tables: Tables, since: datetime | None) -> DataFrame:
     """Per staged person, the first hurdle at which the refresh stops, or ``updated``."""
     business = F.col("per_or_bus_flg") == BUSINESS
-    staged = (
-        tables["person"]
-        .where(F.isnotnull("per_id"))
-        .groupBy("per_id")
-        .agg(F.bool_or(business).alias("business"), F.bool_or(business & is_live()).alias("live"))
+    captures = tables["person"].select(
+        "per_id",
+        F.lit(True).alias("staged"),
+        business.alias("business"),
+        (business & is_live()).alias("live"),
     )
     targets = tables["organisation"].where(F.col("sourcesystemidentifier") == MASTER_SYSTEM)
-    targets = targets.select("fkpartyidentifier").distinct().withColumn("target", F.lit(True))
     parties = (
         party_keys(tables["party"], "per_id")
-        .join(targets, "fkpartyidentifier", "left")
-        .groupBy("per_id")
-        .agg(F.lit(True).alias("party"), F.bool_or("target").alias("target"))
+        .join(flagged(targets, "fkpartyidentifier", "target").distinct(), "fkpartyidentifier", "left")
+        .select("per_id", F.lit(True).alias("party"), "target")
     )
-    changed = changed_businesses(tables, since)
-    changed = changed.select("per_id", "registered", F.lit(True).alias("changed"))
     hurdles = {
         "business": "not business",
         "live": "not live",
@@ -87,8 +83,5 @@ def outcomes(tables: Tables, since: datetime | None) -> DataFrame:
         "registered": "unregistered",
     }
     failed = [F.when(~F.col(passed).eqNullSafe(True), why) for passed, why in hurdles.items()]
-    return (
-        staged.join(parties, "per_id", "left")
-        .join(changed, "per_id", "left")
-        .select("per_id", F.coalesce(*failed, F.lit("updated")).alias("outcome"))
-    )
+    outcome = F.coalesce(*failed, F.lit("updated")).alias("outcome")
+    return profiles(tables, since, captures, parties).where("staged").select("per_id", outcome)

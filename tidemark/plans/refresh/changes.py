@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import parse_int
 from tidemark.operators.lookups import key_prefilter
+from tidemark.operators.reshape import greatest_per_key
 from tidemark.operators.versions import changed_since, is_live
 from tidemark.plans.staging import keys, persons
+from tidemark.plans.staging.codes import PERSON_ATTRIBUTES
 from tidemark.sources.tables import Tables
 
 BUSINESS_TABLES = ("person", "party", "person_child", "person_attr", "case_attr", "code_lists")
@@ -68,38 +70,46 @@ def narrow_to_persons(tables: Tables, ids: DataFrame) -> Tables:
     return {**tables, **{name: keep(tables[name], F.col("per_id")) for name in names}}
 
 
-def changed_businesses(tables: Tables, since: datetime | None) -> DataFrame:
-    """One row per live business whose own row or current attributes changed.
+def profiles(tables: Tables, since: datetime | None, *facts: DataFrame) -> DataFrame:
+    """One row per ``per_id`` with its greatest number and names, its attributes and other facts.
 
-    Names and attributes hang on the registration. A business without one gets neither, and its
-    attributes cannot mark it as changed.
+    ``changed`` holds for a live business whose own row or current attributes changed. Names and
+    attributes hang on the registration: a business without one gets neither, and its attributes
+    cannot mark it as changed.
     """
-    registered = _greatest(persons.registrations(tables["person_child"]))
-    attributes = persons.current_attributes(tables["person_attr"])
-    details = (
-        registered.withColumn("registered", F.lit(True))
-        .join(persons.names(tables["person_child"]), "per_id", "left")
-        .join(attributes.withColumnRenamed("modifiedon", "attributes_modifiedon"), "per_id", "left")
+    captures = persons.business_captures(tables["person"])
+    merged = greatest_per_key(
+        "per_id",
+        captures.select("per_id", changed_since(since, "modifiedon").eqNullSafe(True).alias("edited")),
+        persons.identities(tables["person_child"]),
+        PERSON_ATTRIBUTES.spread(PERSON_ATTRIBUTES.versions(tables["person_attr"])),
+        *facts,
     )
-    return (
-        persons.live_businesses(tables["person"])
-        .join(details, "per_id", "left")
-        .where(changed_since(since, "modifiedon", "attributes_modifiedon"))
-        .withColumnsRenamed({"vat_value": "companyvatregistrationnumber"})
-        .withColumn("numberofemployees", parse_int(F.col("employees_value")))
+    hanging = ["organisationname", "tradingname", *[a.name for a in PERSON_ATTRIBUTES.attributes]]
+    merged = merged.withColumns({n: F.when(F.col("registered"), F.col(n)) for n in hanging})
+    is_business = F.isnotnull("edited")
+    return PERSON_ATTRIBUTES.decide(merged).withColumns(
+        {
+            "changed": is_business & (F.col("edited") | changed_since(since, "modifiedon")),
+            "companyvatregistrationnumber": F.col("vat_value"),
+            "numberofemployees": parse_int(F.col("employees_value")),
+        }
     )
 
 
 def changed_providers(ref_data: DataFrame, since: datetime | None) -> DataFrame:
-    """The distinct ``(identifier, organisationname)`` of the live providers that changed."""
+    """The live provider rows that changed, as ``(per_id, provider_name)``.
+
+    Providers and persons draw their identifiers from one range, and some are both.
+    """
     codes = keys.unpack_codes(ref_data.where(is_live() & changed_since(since, "modifiedon")))
     providers = codes.where(keys.is_provider()).select("code_id", "description")
-    return providers.toDF("identifier", "organisationname").distinct()
+    return providers.toDF("per_id", "provider_name")
 
 
 def business_candidates(tables: Tables, since: datetime | None) -> DataFrame:
     """Every distinct change that a business offers, per party key."""
-    offers = changed_businesses(tables, since).drop("businessregistrationnumber")
+    offers = profiles(tables, since).where("changed").drop("businessregistrationnumber")
     for choices in _choices(tables):
         offers = offers.join(choices, choices.columns[0], "left")
     return keys.resolve_keys(offers.select("per_id", *CHANGE_COLUMNS), tables["party"], "per_id")
@@ -107,16 +117,14 @@ def business_candidates(tables: Tables, since: datetime | None) -> DataFrame:
 
 def provider_candidates(tables: Tables, since: datetime | None) -> DataFrame:
     """Every distinct name that a service provider offers, per party key."""
-    providers = changed_providers(tables["ref_data"], since)
-    return keys.resolve_keys(providers, tables["party"], "identifier")
+    names = changed_providers(tables["ref_data"], since).toDF("per_id", "organisationname")
+    return keys.resolve_keys(names.distinct(), tables["party"], "per_id")
 
 
 def winning_changes(tables: Tables, since: datetime | None) -> DataFrame:
     """The one whole candidate that is applied to each party."""
-    providers = _greatest(changed_providers(tables["ref_data"], since))
-    offers = _best_of_business(tables, since).join(_as_offer(providers), "identifier", "full")
-    winners = offers.select("identifier", *_winner())
-    return keys.resolve_keys(winners, tables["party"], "identifier")
+    winners = _best_offers(tables, since).select("per_id", *_winner())
+    return keys.resolve_keys(winners, tables["party"], "per_id")
 
 
 def contested_changes(tables: Tables, since: datetime | None) -> DataFrame:
@@ -125,48 +133,43 @@ def contested_changes(tables: Tables, since: datetime | None) -> DataFrame:
     ``candidates`` counts the distinct candidates, the struct ``value_counts`` their distinct values
     per field (null being one), and ``both_branches`` says whether business and provider compete.
     """
-    businesses = _best_of_business(tables, since)
-    for choices in _choices(tables):
-        key, field = choices.columns
-        tally = F.struct(F.count("*").alias("values"), F.bool_or(F.isnull(field)).alias("null"))
-        businesses = businesses.join(choices.groupBy(key).agg(tally.alias(field)), key, "left")
-
-    names = changed_providers(tables["ref_data"], since)
-    same_name = (F.col("identifier") == F.col("provider_id")) & F.col("provider_name").eqNullSafe(
-        F.col("business.organisationname")
-    )
-    businesses = businesses.join(names.toDF("provider_id", "provider_name"), same_name, "left")
-    providers = names.groupBy("identifier").agg(
-        F.max("organisationname").alias("organisationname"), F.count("*").alias("provider_names")
+    numbers, dates, types = map(_tally, _choices(tables))
+    names = changed_providers(tables["ref_data"], since).distinct()
+    namesakes = names.select("per_id", F.array("provider_name").alias("name"), F.lit(True))
+    offers = (
+        _best_offers(tables, since, numbers, dates, _tally(names))
+        .join(types, "type_value", "left")
+        # Inside arrays, two null names are equal.
+        .withColumn("name", F.array("business.organisationname"))
+        .join(namesakes.toDF("per_id", "name", "namesake"), ["per_id", "name"], "left")
     )
-    offers = businesses.join(_as_offer(providers), "identifier", "full")
-    counted = offers.select("identifier", *_winner(), *_contest())
-    return keys.resolve_keys(counted, tables["party"], "identifier")
-
+    counted = offers.select("per_id", *_winner(), *_contest())
+    return keys.resolve_keys(counted, tables["party"], "per_id")
 
-def _contest() -> list[Column]:
-    """Count candidates and values from the tallies that ``contested_changes`` has gathered."""
-    is_business, is_provider = F.isnotnull("business"), F.isnotnull("provider")
-    provider_names = F.coalesce("provider_names", F.lit(0))
-    shares_name = F.isnotnull("provider_id")
 
-    combinations = is_business.cast("bigint")
-    # A provider's candidate is null but for its name. A business may offer just the same.
-    coincide = shares_name & F.isnull("business.vat_state")
-    counts = {"organisationname": combinations + provider_names - shares_name.cast("bigint")}
-    for field in (name for name in VALUE_FIELDS if name != "organisationname"):
-        values, offers_null = F.lit(1), F.col("business")[field].isNull()
-        if field in CHOICE_FIELDS:
-            values = F.coalesce(F.col(field)["values"], values)
-            offers_null = F.coalesce(F.col(field)["null"], F.lit(True))
-        combinations *= values
-        coincide &= offers_null
-        counts[field] = values + (is_provider & ~offers_null).cast("bigint")
-    return [
-        (combinations + provider_names - coincide.cast("bigint")).alias("candidates"),
-        F.struct(*[counts[field].alias(field) for field in VALUE_FIELDS]).alias("value_counts"),
-        (is_business & is_provider).alias("both_branches"),
+def _best_offers(tables: Tables, since: datetime | None, *facts: DataFrame) -> DataFrame:
+    """Per changed identifier, its greatest candidate as a ``business`` and as a ``provider``."""
+    providers = changed_providers(tables["ref_data"], since).withColumn("provides", F.lit(True))
+    dates = persons.liquidations(tables["person_child"], tables["case_attr"]).drop("case_id")
+    name_alone = [
+        (F.col("provider_name") if field == "organisationname" else F.lit(None)).alias(field)
+        for field in PRECEDENCE
     ]
+    offers = {
+        "business": F.when(F.col("changed"), F.struct(*PRECEDENCE)),
+        "provider": F.when(F.col("provides"), F.struct(*name_alone)),
+    }
+    return (
+        profiles(tables, since, providers, dates, *facts)
+        .where("changed OR provides")
+        .join(greatest_per_key("type_value", _type_codes(tables)), "type_value", "left")
+        .withColumns(offers)
+        .withColumn("winner", F.greatest(*offers))
+    )
+
+
+def _winner() -> list[str]:
+    return [f"winner.{field}" for field in CHANGE_COLUMNS]
 
 
 def _choices(tables: Tables) -> list[DataFrame]:
@@ -180,32 +183,38 @@ def _choices(tables: Tables) -> list[DataFrame]:
     ]
 
 
-def _best_of_business(tables: Tables, since: datetime | None) -> DataFrame:
-    """Each changed business's greatest candidate, as the struct ``business``."""
-    dates = persons.liquidations(tables["person_child"], tables["case_attr"]).drop("case_id")
-    return (
-        changed_businesses(tables, since)
-        .join(_greatest(dates), "per_id", "left")
-        .join(_greatest(_type_codes(tables)), "type_value", "left")
-        .select("per_id", "type_value", F.struct(*PRECEDENCE).alias("business"))
-        .withColumn("identifier", F.col("per_id"))
-    )
-
-
-def _as_offer(providers: DataFrame) -> DataFrame:
-    """Put the struct ``provider``, shaped like a business's candidate, in place of the name."""
-    fields = [(F.col(n) if n == "organisationname" else F.lit(None)).alias(n) for n in PRECEDENCE]
-    return providers.withColumn("provider", F.struct(*fields)).drop("organisationname")
-
+def _type_codes(tables: Tables) -> DataFrame:
+    return keys.crosswalk(tables["code_lists"]).toDF("type_value", "organisationtypecode")
 
-def _winner() -> list[Column]:
-    return [F.greatest("business", "provider")[name].alias(name) for name in CHANGE_COLUMNS]
 
+def _tally(choices: DataFrame) -> DataFrame:
+    """Per key, ``<field>_tally``: how many ``values`` there are, and whether one is ``null``."""
+    key, field = choices.columns
+    tally = F.struct(F.count("*").alias("values"), F.bool_or(F.isnull(field)).alias("null"))
+    return choices.groupBy(key).agg(tally.alias(f"{field}_tally"))
 
-def _type_codes(tables: Tables) -> DataFrame:
-    return keys.crosswalk(tables["code_lists"]).toDF("type_value", "organisationtypecode")
 
+def _contest() -> list[Column]:
+    """Count candidates and values from the tallies that ``contested_changes`` has gathered."""
+    is_business, is_provider = F.isnotnull("business"), F.isnotnull("provider")
+    provider_names = F.coalesce("provider_name_tally.values", F.lit(0))
+    shares_name = is_business & F.isnotnull("namesake")
 
-def _greatest(pairs: DataFrame) -> DataFrame:
-    key, value = pairs.columns
-    return pairs.groupBy(key).agg(F.max(value).alias(value))
+    combinations = is_business.cast("bigint")
+    # A provider's candidate is null but for its name. A business may offer just the same.
+    coincide = shares_name & F.isnull("business.vat_state")
+    counts = {"organisationname": combinations + provider_names - shares_name.cast("bigint")}
+    for field in (name for name in VALUE_FIELDS if name != "organisationname"):
+        values, offers_null = F.lit(1), F.isnull(f"business.{field}")
+        if field in CHOICE_FIELDS:
+            tally = F.when(is_business, F.col(f"{field}_tally"))
+            values = F.coalesce(tally["values"], values)
+            offers_null = F.coalesce(tally["null"], offers_null)
+        combinations *= values
+        coincide &= offers_null
+        counts[field] = values + (is_provider & ~offers_null).cast("bigint")
+    return [
+        (combinations + provider_names - coincide.cast("bigint")).alias("candidates"),
+        F.struct(*[counts[field].alias(field) for field in VALUE_FIELDS]).alias("value_counts"),
+        (is_business & is_provider).alias("both_branches"),
+    ]

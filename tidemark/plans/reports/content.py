@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.maps import layer_maps, text_map
 from tidemark.operators.lookups import key_prefilter
+from tidemark.operators.reshape import flagged, stack
 from tidemark.operators.sequences import block_heavy_keys, row_number, scan
 from tidemark.operators.skew import salted_join
 from tidemark.operators.versions import last_per_key
 from tidemark.plans.workflow.history import TypeIds, mapping_entries, read_status, status_entries
-from tidemark.plans.workflow.state import current_states
+from tidemark.plans.workflow.state import standings
 from tidemark.sources.scratch import materialize
 from tidemark.sources.tables import Tables
 
@@ -43,22 +43,24 @@ def headers(tables: Tables, types: TypeIds, constants: Mapping[str, str | None])
 
     The user-defined fields override the constants, and the workflow state, if any, both.
     """
-    details = _newest_details(tables, "map_name", *USER_FIELDS.values())
+    version = F.struct("detail_seq", "map_name", *USER_FIELDS.values()).alias("newest")
+    mappings = standings(tables, types, tables["mapping_details"].select("map_id", version))
     parameters = layer_maps(
         text_map({"MAPID": F.col("map_id"), **constants}),
-        text_map({name: F.col(column) for name, column in USER_FIELDS.items()}),
+        text_map({name: F.col(f"newest.{column}") for name, column in USER_FIELDS.items()}),
         F.when(F.isnotnull("history_seq"), text_map({"WORKFLOW_STATE": F.col("workflow_state")})),
     )
-    name = F.coalesce(F.nullif("map_name", F.lit("")), F.col("map_id").cast("string"))
-    return details.join(current_states(tables, types), "map_id", "left").select(
+    name = F.coalesce(F.nullif("newest.map_name", F.lit("")), F.col("map_id").cast("string"))
+    return mappings.where("known").select(
         "map_id", name.alias("report_name"), parameters.alias("parameters")
     )
 
 
 def sections(tables: Tables, types: TypeIds) -> dict[str, DataFrame]:
     """The standard sections, each as ``(map_id, position, item, value)`` lines of known mappings."""
-    known = tables["mapping_details"].select("map_id").distinct()
-    header = _newest_details(tables, "map_name").withColumn("position", F.lit(1))
+    names = tables["mapping_details"].select("map_id", "detail_seq", "map_name").dropna(subset="map_id")
+    known = names.select("map_id").distinct()
+    header = last_per_key(names, ["map_id"], ["detail_seq"]).withColumn("position", F.lit(1))
 
     entries = status_entries(tables["object_history"], types).drop("createdon")
     changes = materialize(read_status(salted_join(entries, known, ["map_id"], "left_semi")))
@@ -86,7 +88,7 @@ def stacked(named_sections: Mapping[str, DataFrame]) -> DataFrame:
         lines.select("map_id", F.lit(name).alias("section"), *lines.columns[1:])
         for name, lines in named_sections.items()
     ]
-    return reduce(DataFrame.unionByName, labelled)
+    return stack(*labelled)
 
 
 def nested(report_headers: DataFrame, named_sections: Mapping[str, DataFrame]) -> DataFrame:
@@ -102,11 +104,7 @@ def nested(report_headers: DataFrame, named_sections: Mapping[str, DataFrame]) -
         for name, lines in named_sections.items()
     ]
     arrays = [F.sort_array(F.collect_list(name)).alias(name) for name in named_sections]
-    parts = (
-        reduce(lambda done, more: done.unionByName(more, allowMissingColumns=True), tagged)
-        .groupBy("map_id", "part")
-        .agg(F.struct(*arrays).alias("sections"))
-    )
+    parts = stack(*tagged).groupBy("map_id", "part").agg(F.struct(*arrays).alias("sections"))
     return (
         report_headers.join(parts, "map_id", "left")
         .fillna(0, ["part"])
@@ -117,25 +115,13 @@ def nested(report_headers: DataFrame, named_sections: Mapping[str, DataFrame]) -
 
 def completeness(requested: DataFrame, tables: Tables, types: TypeIds) -> DataFrame:
     """For each distinct requested ``map_id``, whether its report is complete and if not why."""
-    known = tables["mapping_details"].select("map_id", F.lit(True).alias("known")).distinct()
     outcome = (
         F.when(F.isnull("known"), "unknown entity")
         .when(F.isnull("workflow_state"), "no workflow state")
         .otherwise("ok")
     )
-    return (
-        requested.select("map_id")
-        .dropna()
-        .distinct()
-        .join(known, "map_id", "left")
-        .join(current_states(tables, types), "map_id", "left")
-        .select("map_id", outcome.alias("outcome"))
-    )
-
-
-def _newest_details(tables: Tables, *columns: str) -> DataFrame:
-    details = tables["mapping_details"].where(F.isnotnull("map_id"))
-    return last_per_key(details.select("map_id", "detail_seq", *columns), ["map_id"], ["detail_seq"])
+    mappings = standings(tables, types, flagged(requested, "map_id", "requested"))
+    return mappings.where("requested").select("map_id", outcome.alias("outcome"))
 
 
 def _lines(rows: DataFrame, item: str, value: str) -> DataFrame:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.reshape import stack
 from tidemark.plans.defaults import SINCE
 from tidemark.plans.reports import content, jobs
 from tidemark.plans.reports.jobs import Constants
@@ -137,5 +137,4 @@ def named_datasets(
     tables = read_tables(spark, data_dir, "mapping_details", "workflow_status", "object_history")
     datasets = run_catalogue(spark, catalogue, tables, arguments or {"since": SINCE})
     labelled = [rows.select(F.lit(n).alias("dataset"), "map_id") for n, rows in datasets.items()]
-    everything = reduce(DataFrame.union, labelled)
-    return everything.groupBy("dataset", "map_id").agg(F.count("*").alias("row_count"))
+    return stack(*labelled).groupBy("dataset", "map_id").agg(F.count("*").alias("row_count"))

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import parse_timestamp
-from tidemark.operators.reshape import pivot_greatest
+from tidemark.operators.reshape import greatest_per_key
 from tidemark.operators.skew import salted_join
 from tidemark.operators.versions import at_latest_version, is_live, last_per_key
 from tidemark.plans.staging import codes
 from tidemark.plans.staging.codes import PERSON_ATTRIBUTES
 
 
+def business_captures(person: DataFrame) -> DataFrame:
+    """The live rows of businesses. One business may have been captured several times."""
+    business = F.col("per_or_bus_flg") == codes.BUSINESS
+    return person.where(business & is_live() & F.isnotnull("per_id"))
+
+
 def live_businesses(person: DataFrame) -> DataFrame:
-    """One row per business that has a live capture, with the newest ``modifiedon`` among those."""
-    wanted = (F.col("per_or_bus_flg") == codes.BUSINESS) & is_live() & F.isnotnull("per_id")
-    return person.where(wanted).groupBy("per_id").agg(F.max("modifiedon").alias("modifiedon"))
+    """The distinct ids of the businesses that have a live row."""
+    return business_captures(person).select("per_id").distinct()
 
 
 def current_attributes(person_attr: DataFrame) -> DataFrame:
@@ -24,27 +29,37 @@ def current_attributes(person_attr: DataFrame) -> DataFrame:
     return PERSON_ATTRIBUTES.pivot(PERSON_ATTRIBUTES.versions(person_attr))
 
 
+def identities(person_child: DataFrame) -> DataFrame:
+    """The live registration and name rows, each value in the column of the master that it feeds.
+
+    A null number still makes a person ``registered``; a name without a type feeds nothing.
+    """
+    is_name, trading = F.col("kind") == "name", F.col("type_cd") == codes.TRADING_NAME
+    return _live(person_child, _is_registration() | is_name).select(
+        "per_id",
+        _is_registration().alias("registered"),
+        F.when(_is_registration(), F.col("per_id_nbr")).alias("businessregistrationnumber"),
+        F.when(is_name & trading, F.col("entity_name")).alias("tradingname"),
+        F.when(is_name & ~trading, F.col("entity_name")).alias("organisationname"),
+    )
+
+
 def names(person_child: DataFrame) -> DataFrame:
     """Per person, the greatest trading name and the greatest name of any other known type."""
-    trading = F.col("type_cd") == codes.TRADING_NAME
-    buckets = {"tradingname": trading, "organisationname": ~trading}
-    return pivot_greatest(_live_children(person_child, "name"), "per_id", "entity_name", buckets)
+    named = identities(person_child.where(F.col("kind") == "name"))
+    return greatest_per_key("per_id", named.select("per_id", "tradingname", "organisationname"))
 
 
 def registrations(person_child: DataFrame) -> DataFrame:
-    """The distinct live registration numbers of each person. A null number still registers it."""
-    return (
-        _live_children(person_child, "id")
-        .where(F.col("type_cd") == codes.REGISTRATION_ID)
-        .select("per_id", F.col("per_id_nbr").alias("businessregistrationnumber"))
-        .distinct()
-    )
+    """The distinct live registration numbers of each person, null among them."""
+    number = F.col("per_id_nbr").alias("businessregistrationnumber")
+    return _live(person_child, _is_registration()).select("per_id", number).distinct()
 
 
 def insolvency_cases(person_child: DataFrame) -> DataFrame:
     """The distinct live insolvency cases of each person."""
-    cases = _live_children(person_child, "case").where(F.col("type_cd") == codes.INSOLVENCY_CASE)
-    return cases.select("per_id", "case_id").distinct()
+    insolvency = (F.col("kind") == "case") & (F.col("type_cd") == codes.INSOLVENCY_CASE)
+    return _live(person_child, insolvency).select("per_id", "case_id").distinct()
 
 
 def insolvency_dates(case_attr: DataFrame) -> DataFrame:
@@ -66,5 +81,9 @@ def _date_versions(case_attr: DataFrame) -> DataFrame:
     return dates.select("case_id", "adhoc_char_val", "seq_num", time)
 
 
-def _live_children(person_child: DataFrame, kind: str) -> DataFrame:
-    return person_child.where((F.col("kind") == kind) & is_live() & F.isnotnull("per_id"))
+def _is_registration() -> Column:
+    return (F.col("kind") == "id") & (F.col("type_cd") == codes.REGISTRATION_ID)
+
+
+def _live(person_child: DataFrame, wanted: Column) -> DataFrame:
+    return person_child.where(wanted & is_live() & F.isnotnull("per_id"))

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import parse_int
+from tidemark.operators.reshape import stack
 from tidemark.plans.staging.codes import EMPLOYEES, INDUSTRY, PERSON_ATTRIBUTES, TYPE
 from tidemark.plans.staging.keys import crosswalk
 from tidemark.plans.staging.persons import insolvency_dates
@@ -29,8 +28,7 @@ def unreadable_values(person_attr: DataFrame, case_attr: DataFrame) -> DataFrame
         .where(text.isNotNull() & F.isnull("liquidationdate"))
         .select(F.lit("liquidationdate").alias("field"), "case_id", text.alias("raw_value"))
     )
-    rejects = counts.unionByName(dates, allowMissingColumns=True)
-    return rejects.select("field", "per_id", "case_id", "raw_value")
+    return stack(counts, dates).select("field", "per_id", "case_id", "raw_value")
 
 
 def code_coverage(person_attr: DataFrame, code_lists: DataFrame) -> DataFrame:
@@ -84,7 +82,7 @@ def orphans(tables: Tables) -> DataFrame:
             "row_count",
         )
 
-    return reduce(DataFrame.union, [unparented(*link) for link in links.items()])
+    return stack(*[unparented(*link) for link in links.items()])
 
 
 def lateness(tables: Tables) -> DataFrame:
@@ -99,7 +97,7 @@ def lateness(tables: Tables) -> DataFrame:
     ]
     days_late = F.datediff("load_date", "change_date").cast("bigint")
     return (
-        reduce(DataFrame.union, arrivals)
+        stack(*arrivals)
         .groupBy("source_table", "load_date")
         .agg(
             F.count("*").alias("row_count"),

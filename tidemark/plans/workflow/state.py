@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.reshape import flagged, greatest_per_key
 from tidemark.operators.skew import salted_join
-from tidemark.plans.workflow.history import TypeIds, latest_status, mapping_entries, status_entries
+from tidemark.plans.workflow.history import TypeIds, mapping_entries, read_status, status_entries
 from tidemark.sources.tables import Tables
 
 WORKFLOW_TABLES = ("mapping_details", "workflow_status", "object_history", "code_lists")
@@ -18,16 +19,31 @@ def resolved_nodes(code_lists: DataFrame) -> DataFrame:
     return nodes.join(stages, "wfs_id").join(workflows, "wf_id")
 
 
-def current_states(tables: Tables, types: TypeIds) -> DataFrame:
-    """The last status of each known mapping that stands at a node with a stage and a workflow."""
+def standings(tables: Tables, types: TypeIds, *facts: DataFrame) -> DataFrame:
+    """Per ``map_id``: whether it is ``known``, its state, and the greatest of any other facts.
+
+    A known mapping that stands at a node with a stage and a workflow has the ``history_seq`` and,
+    as ``workflow_state``, the status of its last status change. For all others both are null.
+    """
     placed = _placements(tables, types.mapping)
     placed = placed.join(resolved_nodes(tables["code_lists"]), "wfn_id", "left_semi")
-    return (
-        latest_status(status_entries(tables["object_history"], types))
-        .join(placed.select("map_id").distinct(), "map_id", "left_semi")
-        .join(tables["mapping_details"].select("map_id").distinct(), "map_id", "left_semi")
-        .select("map_id", "history_seq", F.col("status").alias("workflow_state"))
+    entry = F.struct("history_seq", "historydesc").alias("last")
+    merged = greatest_per_key(
+        "map_id",
+        flagged(tables["mapping_details"], "map_id", "known"),
+        flagged(placed, "map_id", "placed"),
+        status_entries(tables["object_history"], types).select("map_id", entry),
+        *facts,
     )
+    counting = merged.withColumn("last", F.when(F.col("known") & F.col("placed"), F.col("last")))
+    states = read_status(counting.select("*", "last.*").drop("last", "placed"))
+    return states.withColumnRenamed("status", "workflow_state")
+
+
+def current_states(tables: Tables, types: TypeIds) -> DataFrame:
+    """The mappings that have a state, which is null if its payload cannot be read."""
+    stated = standings(tables, types).where(F.isnotnull("history_seq"))
+    return stated.select("map_id", "history_seq", "workflow_state")
 
 
 def entries_in_context(tables: Tables, mapping_type: int | None) -> DataFrame:
@@ -57,7 +73,7 @@ def broken_placements(tables: Tables, mapping_type: int | None) -> DataFrame:
             F.bool_or(F.col("stage") & F.col("workflow")).alias("workflow"),
         )
     )
-    mappings = tables["mapping_details"].select("map_id", F.lit(True).alias("mapping")).distinct()
+    mappings = flagged(tables["mapping_details"], "map_id", "mapping").distinct()
     links = ("mapping", "node", "stage", "workflow")
     problem = F.coalesce(*[F.when(F.isnull(link), f"no {link}") for link in links])
     return (
