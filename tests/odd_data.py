@@ -32,7 +32,7 @@ DATE_TEXTS = [
     *[None, "", "2022-02-30", "2022-3-1", "2022-03-01T00:00:00", "2022-03-01 24:00:00"],
     *["2022-02-28", " 2022-03-01 ", "2022-03-01 00:00:00", "2024-03-31 01:30:00", "2022-03-01\n"],
 ]
-STATUSES = ["Draft", "Draft", "In Review", "Rework", "Published", "Withdrawn", "", "draft ", 'ô"']
+STATUSES = [*["In Review", "Approved"] * 2, "Rework", "Published", "Withdrawn", "", "rework ", 'ô"']
 PAYLOADS = [
     *[None, "", "moved?", "[]", '{"toStatus":7, "fromNode":1}', '{"toStatus":null}'],
     *['{"toStatus":"Draft", "fromNode":', '{"toStatus":"Draft"} x', "{'toStatus':'Draft'}"],
@@ -112,7 +112,8 @@ def _workflow(random: Random) -> dict[str, list]:
         if random.random() < 0.2:
             return pick(PAYLOADS)
         spacing = pick([(", ", ":"), (", ", ":"), (",", ":"), (", ", ": ")])
-        return json.dumps({"toStatus": pick(STATUSES), "fromNode": 1}, separators=spacing)
+        change = {"toStatus": pick(STATUSES), "fromNode": 1, "user": pick(["u1", "u1", "u2", None])}
+        return json.dumps(change, separators=spacing)
 
     def time() -> datetime | None:
         anywhere = datetime(2023, 12, 1) + timedelta(seconds=random.uniform(0, 420 * 86_400))

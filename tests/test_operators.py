@@ -53,9 +53,9 @@ def test_blockwise_scan_equals_plain_windows(skewed, only_heavy):
     assert bag(scanned.drop("block").withColumn("recent", F.expr("string(recent)"))) == bag(expected)
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(spark, skewed, how):
-    rows = skewed.withColumn("key", F.nullif("key", F.lit("cold1")))
+    rows = skewed.select(F.nullif("key", F.lit("cold1")).alias("key"), "value")
     lookup = [("hot", 1), ("hot", 2), ("cold2", 3), (None, 4)]
     lookup = spark.createDataFrame(lookup, "key string, found int")
     assert bag(skew.salted_join(rows, lookup, ["key"], how)) == bag(rows.join(lookup, "key", how))

@@ -31,16 +31,19 @@ def salted_join(
     task sends every row where its first attempt did. Unlike adaptive skew handling, this also
     works when the lookup is an aggregate that is already partitioned by the keys.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
+    if how not in ("inner", "left", "right", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
     keys = list(keys)
     heavy = heavy_keys(rows, keys)
-    wanted = F.coalesce(F.ceil(F.col("_key_rows") / HEAVY_ROWS), F.lit(1))
-    salts = F.least(wanted, F.lit(MAX_SALTS))
+    salts = F.expr(f"least(coalesce(ceil(_key_rows / {HEAVY_ROWS}), 1), {MAX_SALTS})")
     spread = rows.join(heavy, keys, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt")
+        *rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt"), salts.alias("_met")
     )
-    repeated = lookup.join(heavy, keys, "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
+    repeated = lookup.join(heavy, keys, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    joined = spread.join(repeated, [*keys, "_salt"], how)
+    if how == "right":
+        # A heavy key has partners, even if one of its salts happens to get none.
+        joined = joined.where(F.isnull("_key_rows") | F.isnotnull("_met"))
+    return joined.drop("_salt", "_met", "_key_rows")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,11 +13,15 @@ SUBJECTS = ("refresh", "staging", "master", "reports", "workflow", "logs")
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of each subject's ``queries`` module."""
+    """The queries of all subjects."""
     modules = [import_module(f"tidemark.plans.{subject}.queries") for subject in SUBJECTS]
+    return {name: query for module in modules for name, query in queries_in(module).items()}
+
+
+def queries_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that a ``queries`` module defines."""
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tidemark.plans.logs.records import RECORD_FIELDS, classified, fold, with_detail
 from tidemark.sources.deliveries import LEDGER, pending_delivery
+from tidemark.sources.scratch import releasing_scratch
 from tidemark.sources.store import Append, Store, Upsert
-from tidemark.sources.text_files import read_lines, relative_name
+from tidemark.sources.text_files import in_file_order, read_lines, relative_name
 
 RECORDS = "records"
 
 
+@releasing_scratch()
 def ingest_logs(
     spark: SparkSession,
     folder: str,
@@ -30,7 +32,8 @@ def ingest_logs(
     delivery = pending_delivery(store, folder, reload_resized=True)
     if delivery.count or LEDGER not in store:
         log_file = log_name(relative_name(spark, F.col("log_file"), folder))
-        lines = delivery.rows_of(read_lines(spark, folder)).withColumnRenamed("file", "log_file")
+        lines = delivery.rows_of(read_lines(spark, folder), in_file_order)
+        lines = lines.withColumnRenamed("file", "log_file")
         records = with_detail(fold(classified(lines), RECORD_FIELDS)).drop("position")
         loaded = delivery.files.withColumnRenamed("file", "log_file")
         store.commit(

@@ -19,6 +19,11 @@ def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.numbered_lines(_log(spark, data_dir))
 
 
+def log_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The byte ranges of each file that never arrived, to be asked of the collector again."""
+    return records.missing_ranges(_log(spark, data_dir))
+
+
 def log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line once, with its layout and the date, time, level, thread and logger it names."""
     return parse_lines(records.distinct_lines(_log(spark, data_dir)))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import DAY_MILLIS, epoch_millis, from_epoch_millis
+from tidemark.operators.sequences import previous, scan
 from tidemark.plans.logs.parsing import line_text, parse_lines
 
 # A block holds the lines that start within 2**20 bytes of a file.
@@ -54,6 +55,18 @@ def distinct_lines(server_log: DataFrame) -> DataFrame:
     return lines.withColumnRenamed("position", "byte_pos")
 
 
+def missing_ranges(server_log: DataFrame) -> DataFrame:
+    """The bytes before a file's last delivered line that no line and its LF account for."""
+    end = F.col("position") + F.octet_length("line") + 1
+    spans = in_blocks(server_log).select(*_BLOCK, "position", end.alias("end"))
+    spans = _gather(spans, ["end"]).select(*_BLOCK, F.inline("lines"))
+    spans = scan(spans, ["log_file"], ["position"], reached=previous(F.col("end")))
+    start = F.coalesce("reached", F.lit(0))
+    return spans.where(F.col("position") > start).select(
+        "log_file", start.alias("byte_pos"), (F.col("position") - start).alias("missing_bytes")
+    )
+
+
 def classified(lines: DataFrame) -> DataFrame:
     """Parsed lines with what folding needs. One that ``opens`` a record does so wherever it is."""
     layout = F.col("layout")

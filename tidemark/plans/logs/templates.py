@@ -58,8 +58,7 @@ def _generalise(shapes: DataFrame) -> DataFrame:
     settled = support.groupBy("family", "place").count().where(F.col("count") <= MAX_VARIANTS)
     families = shapes.groupBy("family").agg(F.sum("records").alias("family_records"))
     constants = (
-        support.join(settled, ["family", "place"], "left_semi")
-        .join(families, "family")
+        support.join(materialize(settled.join(families, "family")), ["family", "place"])
         .where(F.col("support") >= F.least(F.lit(MIN_SUPPORT), F.col("family_records") / 2))
         .select(*word, F.col("word").alias("constant"))
     )

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.parsing import parse_int
 from tidemark.functions.text import ascii_upper, normalise_name
 from tidemark.operators.graphs import cluster_by_shared_tokens, follow_to_root
+from tidemark.operators.reshape import flagged, greatest_per_key
 from tidemark.operators.similarity import similar_pairs
 from tidemark.operators.skew import salted_join
 from tidemark.operators.versions import is_live, last_per_key
-from tidemark.plans.staging.codes import PARENT, PERSON_ATTRIBUTES, VAT
-from tidemark.plans.staging.persons import live_businesses, registrations
+from tidemark.plans.staging.codes import EMPLOYEES, PARENT, PERSON_ATTRIBUTES, VAT
+from tidemark.plans.staging.persons import insolvency_cases, live_businesses, registrations
 from tidemark.sources.scratch import materialize
 from tidemark.sources.tables import Tables
 
@@ -69,3 +71,27 @@ def company_groups(person_attr: DataFrame) -> DataFrame:
         "depth",
         F.isnull("root").alias("circular"),
     )
+
+
+def group_totals(tables: Tables) -> DataFrame:
+    """Per top company: its group's size, depth, employees and insolvent members, itself included."""
+    owned = company_groups(tables["person_attr"]).where("not circular")
+    tops = owned.select("ultimate_id", F.col("ultimate_id").alias("per_id"))
+    staff = PERSON_ATTRIBUTES.only(EMPLOYEES)
+    members = greatest_per_key(
+        "per_id",
+        owned,
+        tops,
+        staff.spread(staff.versions(tables["person_attr"])),
+        flagged(insolvency_cases(tables["person_child"]), "per_id", "insolvent"),
+    )
+    return (
+        staff.decide(members.where(F.isnotnull("ultimate_id")))
+        .groupBy("ultimate_id")
+        .agg(
+            F.count("*").alias("member_count"),
+            F.max("depth").alias("depth"),
+            F.sum(parse_int(F.col("employees_value"))).alias("employee_sum"),
+            F.count("insolvent").alias("insolvent_count"),
+        )
+    )

@@ -35,6 +35,11 @@ def ultimate_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.company_groups(read_table(spark, data_dir, "person_attr"))
 
 
+def company_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members, employees and insolvencies added up over each group of companies."""
+    return matching.group_totals(read_tables(spark, data_dir, "person_attr", "person_child"))
+
+
 def organisation_type_prediction(
     spark: SparkSession, data_dir: str, *, trained_before: datetime = datetime(2022, 1, 1)
 ) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.parsing import parse_int
 from tidemark.operators.lookups import key_prefilter
 from tidemark.operators.reshape import greatest_per_key
+from tidemark.operators.skew import salted_join
 from tidemark.operators.versions import changed_since, is_live
 from tidemark.plans.staging import keys, persons
 from tidemark.plans.staging.codes import PERSON_ATTRIBUTES
@@ -109,9 +110,12 @@ def changed_providers(ref_data: DataFrame, since: datetime | None) -> DataFrame:
 
 def business_candidates(tables: Tables, since: datetime | None) -> DataFrame:
     """Every distinct change that a business offers, per party key."""
-    offers = profiles(tables, since).where("changed").drop("businessregistrationnumber")
-    for choices in _choices(tables):
-        offers = offers.join(choices, choices.columns[0], "left")
+    numbers, dates, types = _choices(tables)
+    offers = profiles(tables, since).where("changed").join(types, "type_value", "left")
+    settled = [name for name in CHANGE_COLUMNS if name not in (*numbers.columns, *dates.columns)]
+    offers = offers.select("per_id", *settled)
+    for choices in (numbers, dates):
+        offers = salted_join(choices, offers, ["per_id"], "right")
     return keys.resolve_keys(offers.select("per_id", *CHANGE_COLUMNS), tables["party"], "per_id")
 
 

@@ -17,7 +17,7 @@ from tidemark.plans.refresh.changes import STAGING_TABLES, narrow_to_recent, win
 from tidemark.plans.staging.keys import resolve_keys
 from tidemark.plans.staging.persons import registrations
 from tidemark.plans.staging.quality import unreadable_values
-from tidemark.sources.scratch import materialize
+from tidemark.sources.scratch import materialize, releasing_scratch
 from tidemark.sources.store import Replace, Store, Upsert
 from tidemark.sources.tables import Tables, conform, read_tables
 
@@ -48,6 +48,7 @@ def master_update(
     return Upsert(apply.refreshed(touched, changes, task, run_time), ["fkpartyidentifier"])
 
 
+@releasing_scratch()
 def refresh_master(
     spark: SparkSession,
     source: str,
@@ -71,6 +72,7 @@ def refresh_master(
     return store
 
 
+@releasing_scratch()
 def refresh_on_schedule(
     spark: SparkSession,
     source: str,
@@ -97,6 +99,7 @@ def refresh_on_schedule(
     return store
 
 
+@releasing_scratch()
 def upsert_master(
     spark: SparkSession,
     source: str,
@@ -113,6 +116,7 @@ def upsert_master(
     return store
 
 
+@releasing_scratch()
 def update_registrations(spark: SparkSession, source: str, output: str) -> Store:
     """Save ``organisation`` with the current registration numbers, each row with its ``outcome``.
 

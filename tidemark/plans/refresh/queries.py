@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.operators.reshape import stack
 from tidemark.plans.defaults import RUN_TIME, SINCE, TASK
 from tidemark.plans.refresh import apply, audit, changes, jobs
 from tidemark.plans.refresh.changes import BUSINESS_TABLES, CHANGE_COLUMNS, STAGING_TABLES
@@ -30,6 +31,13 @@ def provider_changes(spark: SparkSession, data_dir: str, *, since: datetime = SI
     return changes.provider_candidates(read_tables(spark, data_dir, "ref_data", "party"), since)
 
 
+def refresh_candidates(spark: SparkSession, data_dir: str, *, since: datetime = SINCE) -> DataFrame:
+    """The distinct candidate changes of businesses and providers together, before any has won."""
+    tables = changes.narrow_to_recent(read_tables(spark, data_dir, *STAGING_TABLES), since)
+    branches = changes.business_candidates(tables, since), changes.provider_candidates(tables, since)
+    return stack(*branches).distinct()
+
+
 def organisation_change_set(
     spark: SparkSession, data_dir: str, *, since: datetime = SINCE
 ) -> DataFrame:

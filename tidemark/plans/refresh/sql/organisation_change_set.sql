@@ -1,6 +1,6 @@
--- uses: change_candidates
+-- uses: refresh_candidates
 SELECT *, count(*) OVER (PARTITION BY fkpartyidentifier) AS candidates
-FROM change_candidates
+FROM refresh_candidates
 QUALIFY 1 = row_number() OVER (
     PARTITION BY fkpartyidentifier
     ORDER BY liquidationdate DESC, businessregistrationnumber DESC, organisationname DESC,

@@ -1,10 +1,10 @@
--- uses: change_candidates
+-- uses: refresh_candidates
 WITH cells AS (
     SELECT *
     FROM (SELECT fkpartyidentifier,
                  COLUMNS(* EXCLUDE (fkpartyidentifier, vat_state, employees_state, type_state))
                      ::VARCHAR
-          FROM change_candidates)
+          FROM refresh_candidates)
     UNPIVOT INCLUDE NULLS (value FOR field IN (COLUMNS(* EXCLUDE (fkpartyidentifier))))
 )
 SELECT fkpartyidentifier, field, count(DISTINCT [value]) AS value_count, count(*) AS candidates,

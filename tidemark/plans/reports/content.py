@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.maps import layer_maps, text_map
 from tidemark.operators.lookups import key_prefilter
-from tidemark.operators.reshape import flagged, stack
-from tidemark.operators.sequences import block_heavy_keys, row_number, scan
-from tidemark.operators.skew import salted_join
+from tidemark.operators.reshape import field_differences, flagged, stack
+from tidemark.operators.sequences import block_heavy_keys, previous, row_number, scan
+from tidemark.operators.skew import MAX_SALTS, salted_join
 from tidemark.operators.versions import last_per_key
 from tidemark.plans.workflow.history import TypeIds, mapping_entries, read_status, status_entries
 from tidemark.plans.workflow.state import standings
@@ -22,6 +22,8 @@ USER_FIELDS = {f"USER_DEFINED_FIELD{number}": f"user_defined{number}" for number
 
 # A saved report takes one row for every so many lines of its longest section.
 PART_LINES = 5_000
+# A heavy mapping is numbered in blocks of at most 2**20 sequence numbers.
+_BLOCK_BITS = 20
 
 
 def only_mappings(tables: Tables, ids: DataFrame | None) -> Tables:
@@ -64,7 +66,7 @@ def sections(tables: Tables, types: TypeIds) -> dict[str, DataFrame]:
 
     entries = status_entries(tables["object_history"], types).drop("createdon")
     changes = materialize(read_status(salted_join(entries, known, ["map_id"], "left_semi")))
-    changes = block_heavy_keys(changes, ["map_id"], F.shiftright("history_seq", 20))
+    changes = block_heavy_keys(changes, ["map_id"], F.shiftright("history_seq", _BLOCK_BITS))
     statuses = scan(changes, ["map_id"], ["history_seq"], position=row_number())
 
     by_type = Window.partitionBy("map_id").orderBy(F.asc_nulls_last("historytypeid"))
@@ -91,25 +93,41 @@ def stacked(named_sections: Mapping[str, DataFrame]) -> DataFrame:
     return stack(*labelled)
 
 
+def dataset_section(dataset: DataFrame, tables: Tables) -> DataFrame:
+    """Any dataset with a ``map_id`` as a section of the known mappings.
+
+    Unless it brings its own ``position``, its lines are sorted by their columns. A mapping with
+    very many has them in several sorted runs, which tasks can number side by side.
+    """
+    known = tables["mapping_details"].select("map_id").distinct()
+    lines = salted_join(dataset, known, ["map_id"], "left_semi")
+    if "position" in lines.columns:
+        return lines
+    run = F.pmod(F.xxhash64(*lines.columns), F.lit(MAX_SALTS))
+    blocked = block_heavy_keys(materialize(lines), ["map_id"], run)
+    return scan(blocked, ["map_id"], lines.columns, position=row_number()).drop("block")
+
+
 def nested(report_headers: DataFrame, named_sections: Mapping[str, DataFrame]) -> DataFrame:
-    """Whole reports: ``map_id``, ``report_name``, ``part``, ``parameters`` and ``sections``.
+    """Whole reports: ``map_id``, ``part``, ``report_name``, ``parameters`` and ``sections``.
 
-    A section is any DataFrame with ``map_id`` and a ``position`` that counts from 1, and becomes
-    an array in the struct ``sections``. Most reports are the single row of part 0, which has the
-    parameters; a long one goes on in further parts, so that no row and no task grows with it.
+    Each section, with its ``position`` counting from 1, becomes an array in the struct
+    ``sections``. Most reports are the single row of part 0, which has the name and parameters. A
+    long one goes on in further parts, so that no row and no task grows with it.
     """
     part = F.floor((F.col("position") - 1) / PART_LINES).alias("part")
     tagged = [
-        lines.select("map_id", part, F.struct("position", *_payload(lines)).alias(name))
+        lines.select("map_id", part, F.struct("position", *_payload(lines)).alias(f"_{name}"))
         for name, lines in named_sections.items()
     ]
-    arrays = [F.sort_array(F.collect_list(name)).alias(name) for name in named_sections]
-    parts = stack(*tagged).groupBy("map_id", "part").agg(F.struct(*arrays).alias("sections"))
+    arrays = [F.sort_array(F.collect_list(f"_{name}")).alias(name) for name in named_sections]
     return (
-        report_headers.join(parts, "map_id", "left")
-        .fillna(0, ["part"])
-        .withColumn("parameters", F.when(F.col("part") == 0, F.col("parameters")))
-        .select("map_id", "report_name", "part", "parameters", "sections")
+        stack(report_headers.withColumn("part", F.lit(0)), *tagged)
+        .groupBy("map_id", "part")
+        .agg(
+            *[F.first(name, ignorenulls=True).alias(name) for name in ("report_name", "parameters")],
+            F.struct(*arrays).alias("sections"),
+        )
     )
 
 
@@ -124,6 +142,16 @@ def completeness(requested: DataFrame, tables: Tables, types: TypeIds) -> DataFr
     return mappings.where("requested").select("map_id", outcome.alias("outcome"))
 
 
+def edits(mapping_details: DataFrame) -> DataFrame:
+    """Each name or user-defined field that a saved version changed from the version before."""
+    fields = ["map_name", *USER_FIELDS.values()]
+    versions = mapping_details.where(F.isnotnull("map_id"))
+    versions = versions.select("map_id", "detail_seq", F.struct(*fields).alias("new"))
+    versions = block_heavy_keys(versions, ["map_id"], F.shiftright("detail_seq", _BLOCK_BITS))
+    paired = scan(versions, ["map_id"], ["detail_seq"], old=previous(F.col("new")))
+    return field_differences(paired.where(F.isnotnull("old")).drop("block"), "old", "new", fields)
+
+
 def _lines(rows: DataFrame, item: str, value: str) -> DataFrame:
     return rows.select(
         "map_id",

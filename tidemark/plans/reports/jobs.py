@@ -13,8 +13,9 @@ from tidemark.operators.versions import changed_since, known_before
 from tidemark.plans.reports import content, layout
 from tidemark.plans.workflow.history import TypeIds, mapping_entries, type_ids
 from tidemark.plans.workflow.state import WORKFLOW_TABLES
+from tidemark.session import in_parallel
 from tidemark.sources.pdf import write_pdfs
-from tidemark.sources.scratch import materialize
+from tidemark.sources.scratch import materialize, releasing_scratch
 from tidemark.sources.sql import run_catalogue
 from tidemark.sources.store import Replace, Store, Upsert
 from tidemark.sources.tables import Tables, read_tables
@@ -25,6 +26,7 @@ DOCUMENTS = "documents"
 Constants = Mapping[str, str | None]
 
 
+@releasing_scratch()
 def export_reports(
     spark: SparkSession,
     source: str,
@@ -35,14 +37,15 @@ def export_reports(
 ) -> Store:
     """Save the reports of all mappings, or replace just those of ``ids``, in the table ``reports``.
 
-    Each query of ``catalogue`` adds a section. It can use the constants as ``:NAME`` and must
-    return ``map_id`` and ``position`` beside its own columns.
+    Each query of ``catalogue`` adds a section of its name. It can use the constants as ``:NAME``
+    and must return ``map_id`` beside its own columns.
     """
     tables = read_tables(spark, source, *WORKFLOW_TABLES)
     reports = _build(tables, type_ids(tables["code_lists"]), constants, ids, catalogue)
     return _save(Store(spark, output), reports, whole=ids is None)
 
 
+@releasing_scratch()
 def export_changed_reports(
     spark: SparkSession,
     source: str,
@@ -73,7 +76,10 @@ def export_changed_reports(
 
 def find_reports(spark: SparkSession, output: str, name: str) -> DataFrame:
     """The saved reports of a name. Files are sorted by name, so little of each is read."""
-    return Store(spark, output).read(REPORTS).where(F.col("report_name") == name)
+    parts = Store(spark, output).read(REPORTS)
+    first = parts.where(F.col("report_name") == name)
+    further = parts.where(F.col("part") > 0).join(first.select("map_id"), "map_id", "left_semi")
+    return first.unionByName(further)
 
 
 def list_reports(store: Store) -> DataFrame:
@@ -91,6 +97,7 @@ def list_reports(store: Store) -> DataFrame:
     )
 
 
+@releasing_scratch()
 def render_reports(
     spark: SparkSession,
     source: str,
@@ -103,12 +110,13 @@ def render_reports(
     """Print one PDF per mapping below ``output``, and list them in the table ``documents``."""
     tables = read_tables(spark, source, *WORKFLOW_TABLES)
     reports = _build(tables, type_ids(tables["code_lists"]), constants, ids, catalogue)
-    chapters = materialize(layout.chapters(reports, template))
+    reports = materialize(reports)
+    files = layout.with_files(reports).select("file", "map_id", "report_name").distinct()
     store = Store(spark, output)
     folder = f"{store.location}/pdf/{store.version + 1:08d}-{uuid4().hex}"
     documents = (
-        write_pdfs(chapters, folder)
-        .join(chapters.select("file", "map_id", "report_name").distinct(), "file")
+        write_pdfs(layout.chapters(reports, template), folder)
+        .join(files, "file")
         .withColumn("location", F.concat(F.lit(f"{folder}/"), "file"))
         .select("map_id", "report_name", "page_count", "byte_count", "location")
     )
@@ -126,7 +134,8 @@ def _build(
     spark = tables["code_lists"].sparkSession
     further = run_catalogue(spark, catalogue or {}, tables, constants)
     wanted = content.only_mappings(tables, ids)
-    sections = {**content.sections(wanted, types), **further}
+    numbered = in_parallel(spark, lambda d: content.dataset_section(d, wanted), [*further.values()])
+    sections = {**content.sections(wanted, types), **dict(zip(further, numbered))}
     return content.nested(content.headers(wanted, types, constants), sections)
 
 

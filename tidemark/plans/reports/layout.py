@@ -30,18 +30,22 @@ _NAME_LENGTH = 48
 
 
 def chapters(reports: DataFrame, template: str = PAGE_TEMPLATE) -> DataFrame:
-    """Each part of the nested reports as the ``paragraphs`` of one chapter of a ``file``."""
+    """Each part of the reports as the ``paragraphs`` of one chapter of a ``file``."""
     front = F.when(F.col("part") == 0, _filled(template))
     tables = [_table(section) for section in reports.schema["sections"].dataType]
-    return reports.select(
-        "map_id",
-        "report_name",
-        _file_name().alias("file"),
+    return with_files(reports).select(
+        "file",
         F.col("part").alias("chapter"),
         F.concat(F.array(front), *tables).alias("paragraphs"),
     )
 
 
+def with_files(reports: DataFrame) -> DataFrame:
+    """Give every part its report's name and the ``file`` that it is printed in."""
+    names = reports.where(F.col("part") == 0).select("map_id", "report_name")
+    return reports.drop("report_name").join(names, "map_id").withColumn("file", _file_name())
+
+
 def _filled(template: str) -> Column:
     pieces = [F.lit("")]
     for text, name, _, _ in Formatter().parse(template):

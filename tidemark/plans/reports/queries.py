@@ -17,7 +17,7 @@ from tidemark.plans.workflow.state import WORKFLOW_TABLES
 from tidemark.sources.scratch import fresh_location
 from tidemark.sources.sql import run_catalogue, run_query
 from tidemark.sources.store import Store
-from tidemark.sources.tables import read_tables
+from tidemark.sources.tables import read_table, read_tables
 
 CONSTANTS = {
     "SUBREPORT_DIR": "sections/",
@@ -83,6 +83,22 @@ def report_export(
     return jobs.list_reports(store).drop("export_run")
 
 
+def catalogue_report_export(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    catalogue: Mapping[str, str] = CATALOGUE,
+    since: datetime = SINCE,
+    output: str | None = None,
+) -> DataFrame:
+    """Save reports that have a section for each named query, and count their lines as read back."""
+    output = output or fresh_location(spark, "reports")
+    constants = {**CONSTANTS, "since": str(since)}
+    parts = jobs.export_reports(spark, data_dir, output, constants, None, catalogue).read(jobs.REPORTS)
+    sizes = [F.sum(F.size(f"sections.{name}.position")).alias(name) for name in catalogue]
+    return parts.groupBy("map_id").agg(*sizes).unpivot("map_id", None, "section", "line_count")
+
+
 def incremental_report_export(
     spark: SparkSession,
     data_dir: str,
@@ -110,6 +126,11 @@ def report_render(
     return jobs.render_reports(spark, data_dir, output, constants).read(jobs.DOCUMENTS)
 
 
+def mapping_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each saved version of a mapping changed in the fields that its report shows."""
+    return content.edits(read_table(spark, data_dir, "mapping_details"))
+
+
 def parameter_query(
     spark: SparkSession,
     data_dir: str,

@@ -11,7 +11,7 @@ from tidemark.plans.staging.quality import unreadable_values
 from tidemark.sources.deliveries import LEDGER, pending_delivery
 from tidemark.sources.extracts import read_extract
 from tidemark.sources.schemas import SCHEMAS
-from tidemark.sources.scratch import materialize
+from tidemark.sources.scratch import materialize, releasing_scratch
 from tidemark.sources.store import Append, Replace, Store, Upsert
 from tidemark.sources.tables import read_tables
 
@@ -27,6 +27,7 @@ CAPTURE_ORDER = [
 ]
 
 
+@releasing_scratch()
 def load_attribute_extracts(spark: SparkSession, folder: str, output: str) -> Store:
     """Add the CSV files not loaded before to the tables ``person_attr`` and ``quarantine``.
 
@@ -50,6 +51,7 @@ def load_attribute_extracts(spark: SparkSession, folder: str, output: str) -> St
     return store
 
 
+@releasing_scratch()
 def compact_attributes(load: DataFrame, output: str) -> Store:
     """Merge captured rows into the saved ``person_attr``, which keeps each version's last capture.
 
@@ -65,6 +67,7 @@ def compact_attributes(load: DataFrame, output: str) -> Store:
     return store
 
 
+@releasing_scratch()
 def assign_party_keys(spark: SparkSession, source: str, output: str) -> Store:
     """Save ``party`` with a key for every live business, and the added rows as ``assigned``.
 

@@ -17,8 +17,10 @@ MAPPING_TYPE = "MM_MAPPING"
 STATUS_CHANGE_TYPE = "STATUSCHANGE"
 STATUS_KEY = "toStatus"
 NODE_KEY = "fromNode"
+USER_KEY = "user"
 
-PUBLISHED, WITHDRAWN, REWORK = "Published", "Withdrawn", "Rework"
+IN_REVIEW, REWORK, APPROVED = "In Review", "Rework", "Approved"
+PUBLISHED, WITHDRAWN = "Published", "Withdrawn"
 
 
 @dataclass(frozen=True)

@@ -73,6 +73,11 @@ def workflow_cycle_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays.cycle_times(_status_entries(spark, data_dir))
 
 
+def self_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews of mappings that were approved by the same user who had asked for them."""
+    return stays.unchecked_approvals(_status_entries(spark, data_dir))
+
+
 def workflow_publish_chance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mapping's chance of ending up published rather than withdrawn."""
     return outlook.publish_chances(_stays(spark, data_dir))

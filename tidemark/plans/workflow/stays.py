@@ -7,15 +7,25 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.parsing import json_string
 from tidemark.functions.times import minute_number, seconds_between
 from tidemark.operators.periods import totals_per_step
 from tidemark.operators.quantiles import values_at_ranks
 from tidemark.operators.sequences import block_heavy_keys, following, previous, row_number, scan
-from tidemark.plans.workflow.history import PUBLISHED, REWORK, read_status
+from tidemark.plans.workflow.history import (
+    APPROVED,
+    IN_REVIEW,
+    PUBLISHED,
+    REWORK,
+    USER_KEY,
+    read_status,
+)
 from tidemark.sources.scratch import materialize
 
 IN_TIME = ["createdon", "history_seq"]
 MOVE = ["status", "next_status"]
+# The changes of a heavy mapping are shared out by periods of this length.
+BLOCK_MINUTES = 30
 
 
 def timed_changes(entries: DataFrame) -> DataFrame:
@@ -26,9 +36,7 @@ def timed_changes(entries: DataFrame) -> DataFrame:
 
 def stays_of(entries: DataFrame) -> DataFrame:
     """One row per unbroken stretch of a mapping in one status, numbered in order of time."""
-    changes = block_heavy_keys(
-        timed_changes(entries), ["map_id"], F.shiftright(minute_number(F.col("createdon")), 4)
-    )
+    changes = _in_time_blocks(timed_changes(entries))
     compared = scan(changes, ["map_id"], IN_TIME, previous_status=previous(F.col("status")))
     stays = scan(
         compared.where(~F.col("previous_status").eqNullSafe(F.col("status"))),
@@ -49,6 +57,21 @@ def stays_of(entries: DataFrame) -> DataFrame:
     )
 
 
+def unchecked_approvals(entries: DataFrame) -> DataFrame:
+    """The approvals given by the very user whose change before it had asked for the review."""
+    users = entries.withColumn("user_id", json_string(F.col("historydesc"), USER_KEY))
+    before = previous(F.struct("status", "user_id", "createdon"))
+    changes = scan(_in_time_blocks(timed_changes(users)), ["map_id"], IN_TIME, before=before)
+    approval = (F.col("status") == APPROVED) & (F.col("before.status") == IN_REVIEW)
+    return changes.where(approval & (F.col("user_id") == F.col("before.user_id"))).select(
+        "map_id",
+        "history_seq",
+        "user_id",
+        F.col("before.createdon").alias("submitted_at"),
+        F.col("createdon").alias("approved_at"),
+    )
+
+
 def move_shares(moves: DataFrame, *measures: Column) -> DataFrame:
     """Per pair of statuses, ``move_count``, its ``share`` of the first one's moves, and measures."""
     counts = materialize(moves.groupBy(*MOVE).agg(F.count("*").alias("move_count"), *measures))
@@ -114,3 +137,8 @@ def cycle_times(entries: DataFrame) -> DataFrame:
     )
     tails = values_at_ranks(mappings, ["cohort_month"], "seconds", p90_seconds=lambda n: n * 9 / 10)
     return cohorts.join(tails, "cohort_month", "left")
+
+
+def _in_time_blocks(changes: DataFrame) -> DataFrame:
+    period = F.floor(minute_number(F.col("createdon")) / BLOCK_MINUTES)
+    return block_heavy_keys(changes, ["map_id"], period)

@@ -47,9 +47,16 @@ class SharedPath:
         if self._files.exists(self._path) or not self._files.rename(draft, self._path):
             raise FileExistsError(self.qualified())
 
-    def temporary_child(self, prefix: str) -> str:
-        """Make a folder with a fresh name in this one; that new folder goes when Spark exits."""
-        child = self._jvm.org.apache.hadoop.fs.Path(self._path, f"{prefix}-{uuid4().hex}")
-        self._files.mkdirs(child)
-        self._files.deleteOnExit(child)
-        return child.toString()
+
+class TemporaryFolder(SharedPath):
+    """A folder with a fresh name that this process makes, and removes when Spark exits at latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.location = f"{parent}/scratch-{uuid4().hex}"
+        super().__init__(spark, self.location)
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.sources.files import SharedPath
+from tidemark.sources.files import TemporaryFolder
+
+_made: ContextVar[list[TemporaryFolder]] = ContextVar("scratch folders of the running job")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,9 +41,23 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     broadcasts the table exactly when it is small.
     """
     spark = spark or rows.sparkSession
-    folder = SharedPath(spark, shared_folder(spark)).temporary_child("scratch")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    _made.get([]).append(folder)
+    rows.write.mode("append").parquet(folder.location)
+    return spark.read.schema(rows.schema).parquet(folder.location)
+
+
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove the scratch tables that a job or batch made as soon as it has saved its results."""
+    folders: list[TemporaryFolder] = []
+    outer = _made.set(folders)
+    try:
+        yield
+    finally:
+        _made.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -120,6 +120,9 @@ class Store:
         table = {"schema": change.rows.schema.jsonValue(), "keys": [], "layers": []}
         if name in self and not isinstance(change, Replace):
             table = self._tables[name]
+            saved = {field.simpleString() for field in StructType.fromJson(table["schema"])}
+            if differing := saved ^ {field.simpleString() for field in change.rows.schema}:
+                raise ValueError(f"the rows do not fit table {name!r}: {sorted(differing)}")
         layers = table["layers"]
         if not layers:
             return {**table, "layers": [{"rows": self._write(name, change.rows), "retired": []}]}

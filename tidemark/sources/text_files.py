@@ -12,18 +12,20 @@ BLOCK_LINE_BITS = 13
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ``line`` of the files in and below a folder. Only LF ends a line.
+    """Each ``line`` of the UTF-8 files in and below a folder. Only LF ends a line."""
+    return spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).toDF("line")
 
-    ``position`` orders the lines of a file: first by the split that they were read from, then by
-    their order within it. ``block`` groups consecutive lines.
+
+def in_file_order(lines: DataFrame) -> DataFrame:
+    """Add a ``position`` and a ``block`` of neighbours to lines that come straight from a scan.
+
+    Lines are ordered by the split that they were read from, then by their place within it.
     """
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     split = F.col("_metadata.file_block_start").alias("split")
-    numbered = lines.withColumn("row", F.monotonically_increasing_id())
-    return numbered.select(
+    return lines.withColumn("row", F.monotonically_increasing_id()).select(
+        *lines.columns,
         F.struct(split, "row").alias("position"),
         F.struct(split, F.shiftright("row", BLOCK_LINE_BITS).alias("rows")).alias("block"),
-        F.col("value").alias("line"),
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.sources.schemas import SCHEMAS
+from tidemark.sources.scratch import releasing_scratch
 from tidemark.sources.store import Change, Store
 
 BatchStep = Callable[[Store, DataFrame], Mapping[str, Change]]
@@ -43,6 +44,7 @@ def maintain(
     """
     spark = stream.sparkSession
 
+    @releasing_scratch()
     def take(batch: DataFrame, number: int) -> None:
         store = Store(spark, output)
         if number > store.notes.get("batch", -1):
