@@ -34,6 +34,7 @@ TINY_LIMITS = {
     "tidemark.plans.reports.content.PART_LINES": 7,
     "tidemark.sources.store.MAX_LAYERS": 3,
     "tidemark.sources.text_files.BLOCK_LINE_BITS": 2,
+    "tidemark.streaming.logs.ZONE_BYTE_BITS": 3,
 }
 
 

@@ -80,7 +80,7 @@ def test_records_equal_folding_everything_at_once(odd_dir, stream_of, finish):
     stream = stream_of("server_log")
     store = finish(lambda output: logs.keep_records(stream, output))
     expected = "SELECT * EXCLUDE (ts, thread, logger) FROM log_records"
-    assert_matches_sql(store.read(logs.RECORDS), odd_dir, with_statements(expected, "log_records"))
+    assert_matches_sql(logs.saved_records(store), odd_dir, with_statements(expected, "log_records"))
 
 
 def test_late_lines_join_and_split_saved_records(spark, stream_of, tmp_path):

@@ -31,19 +31,11 @@ def ingest_logs(
     store = Store(spark, output)
     delivery = pending_delivery(store, folder, reload_resized=True)
     if delivery.count or LEDGER not in store:
-        log_file = log_name(relative_name(spark, F.col("log_file"), folder))
-        lines = delivery.rows_of(read_lines(spark, folder), in_file_order)
-        lines = lines.withColumnRenamed("file", "log_file")
+        name = log_name(relative_name(spark, F.col("file"), folder))
+        logs = delivery.files.select("file", name.alias("log_file"))
+        lines = in_file_order(delivery.recent_rows(read_lines(spark, folder))).join(logs, "file")
         records = with_detail(fold(classified(lines), RECORD_FIELDS)).drop("position")
-        loaded = delivery.files.withColumnRenamed("file", "log_file")
         store.commit(
-            {
-                RECORDS: Upsert(
-                    records.withColumn("log_file", log_file),
-                    ["log_file"],
-                    retired=loaded.withColumn("log_file", log_file),
-                ),
-                LEDGER: Append(delivery.files),
-            }
+            {RECORDS: Upsert(records, ["log_file"], retired=logs), LEDGER: Append(delivery.files)}
         )
     return store

@@ -68,15 +68,10 @@ def missing_ranges(server_log: DataFrame) -> DataFrame:
 
 
 def classified(lines: DataFrame) -> DataFrame:
-    """Parsed lines with what folding needs. One that ``opens`` a record does so wherever it is."""
-    layout = F.col("layout")
-    return parse_lines(lines.withColumn("boot", F.col("line").startswith(BOOT_LINE))).withColumns(
-        {
-            "opens": ~layout.isin("continuation", "blank", "banner"),
-            "banner": layout == "banner",
-            "dated_ms": epoch_millis(F.col("log_date"), F.col("time_ms")),
-        }
-    )
+    """Parsed lines with what ``fold`` needs to know about each."""
+    parsed = parse_lines(lines.withColumn("boot", F.col("line").startswith(BOOT_LINE)))
+    dated_ms = epoch_millis(F.col("log_date"), F.col("time_ms"))
+    return parsed.withColumns({**_roles(), "dated_ms": dated_ms})
 
 
 def fold(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -104,6 +99,17 @@ def fold(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
+def fold_text(lines: DataFrame, fields: Sequence[str], opening: Column) -> DataFrame:
+    """``fold`` for excerpts of files, which give no times or numbers. Lines need only a layout.
+
+    A line that meets ``opening`` is known to start a record, whatever the excerpt has before it.
+    """
+    roles, unknown = _roles(), F.lit(None).cast("bigint")
+    roles["opens"] |= opening
+    blank = {"boot": F.lit(False), "dated_ms": unknown, "time_ms": unknown}
+    return fold(lines.withColumns(roles | blank), fields).drop("line_no", "run_no", "ts")
+
+
 def with_detail(records: DataFrame) -> DataFrame:
     """Put ``line_count``, and the messages after the first as ``detail``, in place of ``lines``."""
     size = F.size("lines")
@@ -125,6 +131,12 @@ def dated_messages(server_log: DataFrame, *phrases: str) -> DataFrame:
     )
 
 
+def _roles() -> dict[str, Column]:
+    """A line that ``opens`` a record does so anywhere, a ``banner`` unless it follows another."""
+    layout = F.col("layout")
+    return {"opens": ~layout.isin("continuation", "blank", "banner"), "banner": layout == "banner"}
+
+
 def _gather(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per block with its distinct ``lines`` in order. Copies merge before the shuffle."""
     # Exploding keeps the parsing in generated code; inside collect_set it would be interpreted.

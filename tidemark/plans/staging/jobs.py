@@ -36,10 +36,10 @@ def load_attribute_extracts(spark: SparkSession, folder: str, output: str) -> St
     store = Store(spark, output)
     delivery = pending_delivery(store, folder)
     if delivery.count or LEDGER not in store:
-        extracts = read_extract(spark, folder, SCHEMAS["person_attr"])
+        rows = delivery.recent_rows(read_extract(spark, folder, SCHEMAS["person_attr"]))
+        rows = rows.join(delivery.files, "file", "left_semi").drop("file")
         missing = F.coalesce(*[F.when(F.isnull(name), name) for name in REQUIRED_COLUMNS])
-        rows = delivery.rows_of(extracts).drop("file").withColumn("missing_column", missing)
-        rows = materialize(rows)
+        rows = materialize(rows.withColumn("missing_column", missing))
         complete = F.isnull("missing_column")
         store.commit(
             {

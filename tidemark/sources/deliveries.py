@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,18 +22,15 @@ class Delivery:
     count: int
     oldest_millis: int
 
-    def rows_of(
-        self, scan: DataFrame, unshuffled: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        """The rows of a scan over the whole folder that come from these files, with their ``file``.
+    def recent_rows(self, scan: DataFrame) -> DataFrame:
+        """A scan of the whole folder with each row's ``file``, to be joined with ``files``.
 
         Spark applies the condition on the modification time to its file listing, so files older
-        than all pending ones are not opened. ``unshuffled`` sees the rows while still in file order.
+        than all pending ones are not opened.
         """
         changed = F.col("_metadata.file_modification_time")
         recent = scan.where(changed >= F.timestamp_millis(F.lit(self.oldest_millis)))
-        named = recent.withColumn("file", F.col("_metadata.file_path"))
-        return unshuffled(named).join(self.files.select("file"), "file", "left_semi")
+        return recent.withColumn("file", F.col("_metadata.file_path"))
 
 
 def pending_delivery(store: Store, folder: str, *, reload_resized: bool = False) -> Delivery:

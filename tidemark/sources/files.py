@@ -15,9 +15,9 @@ class SharedPath:
         self._path = self._jvm.org.apache.hadoop.fs.Path(location)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def qualified(self) -> str:
-        """The absolute location with its scheme."""
-        return self._files.makeQualified(self._path).toString()
+    def uri(self) -> str:
+        """The absolute location with its scheme, percent-encoded."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
 
     def absolute_path(self) -> str:
         """The absolute location without scheme and host."""
@@ -45,7 +45,7 @@ class SharedPath:
         finally:
             stream.close()
         if self._files.exists(self._path) or not self._files.rename(draft, self._path):
-            raise FileExistsError(self.qualified())
+            raise FileExistsError(self.uri())
 
 
 class TemporaryFolder(SharedPath):

@@ -7,7 +7,6 @@ from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 from typing import BinaryIO
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -56,7 +55,7 @@ def write_pdfs(chapters: DataFrame, folder: str) -> DataFrame:
     ``byte_count`` per PDF. Pages are streamed, and a file gets its name only once it is complete,
     so a repeated task does no harm. The folder may be on any file system that PyArrow knows.
     """
-    address = quote(SharedPath(chapters.sparkSession, folder).qualified(), safe=":/@")
+    address = SharedPath(chapters.sparkSession, folder).uri()
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(address)

@@ -2,55 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.times import epoch_millis, from_epoch_millis, minute_number
+from tidemark.operators.reshape import stack
 from tidemark.operators.sequences import following, previous, scan
 from tidemark.plans.logs.parsing import parse_lines
-from tidemark.plans.logs.records import classified, fold, in_blocks, with_detail
+from tidemark.plans.logs.records import fold_text, in_blocks, with_detail
 from tidemark.sources.scratch import materialize
 from tidemark.sources.store import Change, Store, Upsert
 from tidemark.streaming.runner import maintain
 
 RECORDS, COUNTS, BURSTS = "records", "counts", "bursts"
-_LINES = "record_lines"
+# Saved records are replaced by zone: all that start within the same 2**14 bytes of a file.
+ZONE_BYTE_BITS = 14
+
 _LINE = ["log_file", "byte_pos"]
-_RECORD = ["log_file", "record_pos"]
+_ZONE = ["log_file", "zone"]
+_FIELDS = ["layout", "level", "message"]
 
 
 def keep_records(server_log: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep the table ``records`` of header lines with their stack traces.
 
-    Each line is saved with the record that it belongs to. A new line can only change the record
-    that it falls into and the one after it, so just those are taken apart and folded again.
+    A new line can only change the record that it falls into and the one after it. So the records
+    around new lines are taken apart again, with the help of their columns ``zone`` and ``tail``,
+    and folded anew; the rest of the table is neither shuffled nor written.
     """
 
     def step(store: Store, batch: DataFrame) -> dict[str, Change]:
-        batch = materialize(batch, store.spark)
-        lines, reopened = batch.withColumn("stays_first", F.lit(False)), None
-        if _LINES in store:
-            saved = store.read(_LINES)
-            reopened = materialize(_records_next_to(batch, saved))
-            lines = _with_lines_of(reopened, saved, batch)
-        lines = classified(in_blocks(lines).withColumn("raw", F.col("line")))
-        lines = lines.withColumn("opens", F.col("opens") | F.col("stays_first"))
-        folded = fold(lines, ["layout", "level", "message", "raw"])
-        folded = materialize(folded.drop("line_no", "run_no", "ts", "raw"))
-
-        members = folded.select("log_file", "position", F.explode("lines").alias("line"))
-        members = members.select("log_file", "position", "line.position", "line.raw")
-        records = with_detail(folded).withColumnRenamed("position", "byte_pos")
-        outdated = reopened and reopened.withColumnRenamed("record_pos", "byte_pos")
-        return {
-            _LINES: Upsert(members.toDF(*_RECORD, "byte_pos", "line"), _RECORD, retired=reopened),
-            RECORDS: Upsert(records, _LINE, retired=outdated),
-        }
+        lines, zones = parse_lines(batch).select(*_LINE, *_FIELDS), None
+        lines = lines.withColumn("settled", F.lit(False))
+        if RECORDS in store:
+            zones = materialize(_zones_around(batch, store.read(RECORDS)))
+            lines = _taken_apart(store.read(RECORDS).join(zones, _ZONE)).unionByName(lines)
+        folded = fold_text(in_blocks(lines), _FIELDS, opening=F.col("settled"))
+        tail = F.expr("transform(slice(lines, 2, size(lines)), l -> (l.position, l.layout, l.message))")
+        records = with_detail(folded.withColumn("tail", tail)).withColumnRenamed("position", "byte_pos")
+        records = records.select(*_LINE, *_FIELDS, "line_count", "detail", _zone(), "tail")
+        return {RECORDS: Upsert(records, _ZONE, retired=zones)}
 
     return maintain(server_log, output, step, every)
 
 
+def saved_records(store: Store) -> DataFrame:
+    """The records that ``keep_records`` has saved, without the columns that only it needs."""
+    return store.read(RECORDS).drop("zone", "tail")
+
+
 def keep_level_counts(
     server_log: DataFrame,
     output: str,
@@ -93,7 +94,7 @@ def keep_error_bursts(
         if BURSTS in store:
             files = pieces.select("log_file").distinct()
             saved = store.read(BURSTS).join(files, "log_file", "left_semi")
-            pieces = pieces.unionByName(saved, allowMissingColumns=True)
+            pieces = stack(pieces, saved)
         touched = materialize(_touched_bursts(pieces, quiet_minutes))
         bursts = touched.groupBy("log_file", F.col("burst").alias("first_ts")).agg(
             F.max("last_ts").alias("last_ts"), F.sum("error_count").alias("error_count")
@@ -123,30 +124,38 @@ def _touched_bursts(pieces: DataFrame, quiet_minutes: int) -> DataFrame:
     )
 
 
-def _records_next_to(batch: DataFrame, saved: DataFrame) -> DataFrame:
-    """The saved records with a new line at their start, before the next, or since the previous.
+def _zone() -> Column:
+    return F.shiftright("byte_pos", ZONE_BYTE_BITS).alias("zone")
+
+
+def _zones_around(batch: DataFrame, saved: DataFrame) -> DataFrame:
+    """The zones with a new line, and the nearest zone with saved records on either side.
 
-    ``stays_first`` holds if nothing new lies before the record, whose first line then still opens it.
+    A zone is ``settled`` if all that is new lies after it, so that its records keep their starts.
     """
-    starts = saved.where(F.col("byte_pos") == F.col("record_pos")).select(*_LINE)
-    starts = starts.join(batch.select("log_file").distinct(), "log_file", "left_semi")
-    marks = starts.withColumn("new", F.lit(False)).union(
-        batch.select(*_LINE, F.lit(True)).distinct()
+    touched = materialize(batch.select("log_file", _zone()).distinct(), saved.sparkSession)
+    known = saved.select(*_ZONE).distinct().join(touched, "log_file", "left_semi")
+    zones = (
+        stack(known.withColumn("new", F.lit(False)), touched.withColumn("new", F.lit(True)))
+        .groupBy(*_ZONE)
+        .agg(F.max("new").alias("new"))
+        .withColumn("block", F.shiftright("zone", ZONE_BYTE_BITS))
     )
     new = F.col("new")
-    seen = scan(
-        in_blocks(marks), ["log_file"], ["position", "new"], before=previous(new), after=following(new)
-    )
-    return seen.where(~new & (F.col("before") | F.col("after"))).select(
-        "log_file",
-        F.col("position").alias("record_pos"),
-        (~F.col("before").eqNullSafe(True)).alias("stays_first"),
-    )
+    seen = scan(zones, ["log_file"], ["zone"], before=previous(new), after=following(new))
+    settled = ~(new | F.col("before")).eqNullSafe(True)
+    return seen.where("new OR before OR after").select(*_ZONE, settled.alias("settled"))
 
 
-def _with_lines_of(reopened: DataFrame, saved: DataFrame, batch: DataFrame) -> DataFrame:
-    """The lines of the reopened records and of the batch, of which no first line is repeated."""
-    first = F.col("stays_first") & (F.col("byte_pos") == F.col("record_pos"))
-    old = saved.join(reopened, _RECORD).select(*batch.columns, first.alias("stays_first"))
-    new = batch.join(reopened.select(*_RECORD).toDF(*_LINE), _LINE, "left_anti")
-    return old.unionByName(new.withColumn("stays_first", F.lit(False)))
+def _taken_apart(records: DataFrame) -> DataFrame:
+    """The lines of saved records. The first line of a record in a settled zone is ``settled``."""
+    first = F.struct(F.col("byte_pos").alias("position"), "layout", "message")
+    lines = F.posexplode(F.array_prepend("tail", first)).alias("index", "line")
+    return records.select("log_file", "level", "settled", lines).selectExpr(
+        "log_file",
+        "line.position AS byte_pos",
+        "line.layout",
+        "if(index = 0, level, NULL) AS level",
+        "line.message",
+        "settled AND index = 0 AS settled",
+    )

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.operators.reshape import stack
 from tidemark.plans.refresh.changes import narrow_to_persons, recent_persons, winning_changes
 from tidemark.plans.refresh.jobs import MASTER, REFRESH_TABLES, master_update
 from tidemark.plans.staging.codes import PERSON_ATTRIBUTES
 from tidemark.plans.staging.keys import unpack_codes
-from tidemark.sources.scratch import materialize
+from tidemark.sources.scratch import checkpoint, materialize
 from tidemark.sources.store import Change, Store, Upsert
 from tidemark.sources.tables import Tables, read_tables
 from tidemark.streaming.runner import maintain
@@ -39,11 +39,18 @@ def keep_master_refreshed(
     announcements = [
         streams["person"].select("per_id"),
         streams["person_attr"].select("per_id"),
-        unpack_codes(streams["ref_data"]).select("code_id"),
+        unpack_codes(streams["ref_data"]).select(F.col("code_id").alias("per_id")),
     ]
+    handled: list[DataFrame] = []
 
     def step(store: Store, batch: DataFrame) -> dict[str, Change]:
-        announced = materialize(batch.distinct(), store.spark)
+        announced = batch.distinct()
+        if handled:
+            announced = announced.join(stack(*handled), "per_id", "left_anti")
+        announced = materialize(announced, store.spark)
+        if not every:
+            # A backlog was in the tables before this run began, so one look per identifier will do.
+            handled[:] = [checkpoint(stack(announced, *handled))]
         tables = read_tables(store.spark, source, *REFRESH_TABLES)
         parties = announced.toDF("partyidentifier")
         tables["party"] = tables["party"].join(parties, "partyidentifier", "left_semi")
@@ -51,7 +58,7 @@ def keep_master_refreshed(
         changes = materialize(winning_changes(narrow_to_persons(tables, due), since))
         return {MASTER: master_update(store, tables, changes, task, run_time or datetime.now())}
 
-    identifiers = reduce(DataFrame.union, announcements).where(F.isnotnull("per_id"))
+    identifiers = stack(*announcements).where(F.isnotnull("per_id"))
     return maintain(identifiers, output, step, every)
 
 
