@@ -26,13 +26,15 @@ DAYS = [None, date(2019, 1, 1), date(2022, 2, 28), date(2022, 3, 1), date(2030,
 FLAGS = [False] * 7 + [True, None]
 NAMES = [None, "", " ", "Acme", "acme", "Zoë", "Ａ", "\U0001f600", 'a,"b"\r\n\\']
 NUMBERS = [None, "", "000", "N/A", "r1", " R1", "R1\t", "ß1", "SS1", *[f"R{n}" for n in range(90)]]
-COUNTS = ["9", "10", " 007 ", "+5", "-1", "~", "1.5", "\t3", "3\n", "2147483647", "2147483648", "٣"]
+COUNTS = ["9", "10", " 007 ", "+5", "-1", "~", "1.5", "\t3", "3\n", "٣"]
+COUNTS += ["2147483647", "2147483648"]
 TYPE_CODES = [None, " ", "LTD", " LTD", "ltd", "COOP", "UNK", "HALF", "NEW"]
 DATE_TEXTS = [
     *[None, "", "2022-02-30", "2022-3-1", "2022-03-01T00:00:00", "2022-03-01 24:00:00"],
     *["2022-02-28", " 2022-03-01 ", "2022-03-01 00:00:00", "2024-03-31 01:30:00", "2022-03-01\n"],
 ]
-STATUSES = [*["In Review", "Approved"] * 2, "Rework", "Published", "Withdrawn", "", "rework ", 'ô"']
+STATUSES = [*["In Review", "Approved"] * 2, "Rework", "Published", "Withdrawn"]
+STATUSES += ["", "rework ", 'ô"']
 PAYLOADS = [
     *[None, "", "moved?", "[]", '{"toStatus":7, "fromNode":1}', '{"toStatus":null}'],
     *['{"toStatus":"Draft", "fromNode":', '{"toStatus":"Draft"} x', "{'toStatus':'Draft'}"],
@@ -80,18 +82,19 @@ def _staging(random: Random) -> dict[str, list]:
     codes = [None, "CM-DATAC", *[pick(roles) + pick(ids[1:]) for _ in range(120)]]
     texts = [None, " ", *COUNTS, *NUMBERS[:20]]
     kinds = [None, "CM-VATRN", "CM-NOEMP", "CM-EPMTY", "CM-SIC", "CM-PARNT", "cm-sic"]
-    described = ids[:80] + ["7"] * 40
+    some = ids[:80] + ["7"] * 40
+    id_types, date_types = ["COREG"] * 5 + [None], ["CM-INSDT"] * 5 + [None]
     shops = [f"{pick(['North', 'NORTH', 'Nörth'])}-Bakery {n % 9} Trading Ltd" for n in range(40)]
     return {
         "person": rows(260, hot, ["B"] * 6 + ["P", "b", None], FLAGS, TIMES, TIMES),
         "party": [(key, pick(hot), pick([3, 3, 4, 5, 6, None])) for key in range(300)],
         "person_child": [
-            *rows(240, hot, ["id"], ["COREG"] * 5 + [None], NUMBERS + [None] * 30, NAMES, cases, FLAGS),
+            *rows(240, hot, ["id"], id_types, NUMBERS + [None] * 30, NAMES, cases, FLAGS),
             *rows(200, hot, ["name"], ["DBA", "dba", "PRIM", None], NUMBERS, NAMES, cases, FLAGS),
             *rows(130, hot, ["case"], ["CM-INSOLVNCY"] * 4 + ["X"], NUMBERS, NAMES, cases, FLAGS),
         ],
-        "person_attr": rows(900, described, kinds, DAYS, texts, TYPE_CODES, ids, FLAGS, TIMES, TIMES),
-        "case_attr": rows(200, [*cases, 99], ["CM-INSDT"] * 5 + [None], [None, 1, 2], DATE_TEXTS, FLAGS),
+        "person_attr": rows(900, some, kinds, DAYS, texts, TYPE_CODES, ids, FLAGS, TIMES, TIMES),
+        "case_attr": rows(200, [*cases, 99], date_types, [None, 1, 2], DATE_TEXTS, FLAGS),
         "ref_data": rows(300, codes, NAMES + [None] * 4, FLAGS, TIMES, TIMES),
         "organisation": rows(
             320,
@@ -164,7 +167,8 @@ def _server_log(random: Random) -> list[tuple]:
             clock += timedelta(milliseconds=pick([0, 1, 60_000, 300_000, 300_001, -900_000, 2e6]))
             hour = pick([clock.hour, (clock.hour + 12) % 24, 0, 23])
             time = f"{hour:02d}:{clock:%M:%S.%f}"[:-3]
-            head = f"{clock:%d-%b-%Y %H:%M:%S.%f}"[:-3] + f" {pick(['INFO', 'SEVERE'])} [t [1] a.b] "
+            stamp = f"{clock:%d-%b-%Y %H:%M:%S.%f}"[:-3]
+            head = f"{stamp} {pick(['INFO', 'SEVERE'])} [t [1] a.b] "
             path = pick(["/apps/shop.war", "/old/shop", "mail.war.war", "/apps/"])
             start = f"{head}Installing application {path}"
             finish = f"{head}Application {path} installed in {pick(['1', '3', '9', '1,0,0'])} ms"

@@ -59,6 +59,15 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+class Collected(list):
+    """The rows of a DataFrame, with its column names and the plan that produced them."""
+
+    def __init__(self, result: DataFrame):
+        super().__init__(result.collect())
+        self.columns = result.columns
+        self.plan = result._jdf.queryExecution().executedPlan().toString()
+
+
 def sql_rows(data_dir: str, sql: str) -> list[tuple]:
     with database(data_dir) as connection:
         return connection.sql(sql).fetchall()
@@ -73,7 +82,7 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     )
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
+def assert_matches_sql(result: DataFrame | Collected, data_dir: str, sql: str) -> int:
     """Check columns and rows against a statement, and return the number of rows."""
     with database(data_dir) as connection:
         expected = connection.sql(sql)

@@ -26,7 +26,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 
 def test_query_result_is_saved(spark, odd_dir, tmp_path):
     cli.main(["query", "name_pivot", odd_dir, "--save", str(tmp_path / "names")], spark)
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "names")), odd_dir, statement("name_pivot"))
+    saved = spark.read.parquet(str(tmp_path / "names"))
+    assert_matches_sql(saved, odd_dir, statement("name_pivot"))
 
 
 def test_export_takes_constants_and_ids_from_files(spark, odd_dir, tmp_path):

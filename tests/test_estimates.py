@@ -22,7 +22,8 @@ def roughly(count: int):
 
 def test_profile_is_close_to_exact_counts(spark, data_dir):
     exact = """
-        SELECT sourcesystemidentifier, name, count(*), count(*) - count(value), count(DISTINCT value)
+        SELECT sourcesystemidentifier, name, count(*), count(*) - count(value),
+               count(DISTINCT value)
         FROM (SELECT sourcesystemidentifier, COLUMNS(* EXCLUDE (sourcesystemidentifier))::VARCHAR
               FROM organisation)
         UNPIVOT INCLUDE NULLS (value FOR name IN (COLUMNS(* EXCLUDE (sourcesystemidentifier))))

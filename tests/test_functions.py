@@ -63,12 +63,14 @@ def test_json_must_be_one_whole_object_with_a_string_at_the_key(check):
     unreadable = [None, "", "s", '"s"', '[{"s":"a"}]', '{"s":1}', '{"s":{"s":"a"}}', '{"S":"a"}']
     unreadable += ['{"s":"a"', '{"s":"a","n":[1', '{"s":"a"}]', '{"s":"a"},{}', '{"s":"a",}']
     unreadable += ["{'s':'a'}", '{"s":"a","n":NaN}', '{"n":{"s":"a"}}', '{"s":"a"} x']
+    unreadable += ['{"s":"a","n":01}', '{"s":"a\tb"}', '{"n":"s","m":"a"}', '{"s":"a""n":1}']
     readable = {
         ' {"n":1 ,\n"s" : " a "} ': " a ",
         '{"s":"\\u00f4\\"\\ud83d\\ude00"}': 'ô"\U0001f600',
         '{"\\u0073":""}': "",
         '{"s":"null","n":1,"n":2}': "null",
-        '{"s":"a","_closing":"no"}': "a",
+        '{"s":"a","_closing":[]}': "a",
+        "{" + '"n":1,' * 5_000 + '"s":"a"' + ',"n":1' * 5_000 + "}": "a",
     }
     check(lambda given: parsing.json_string(given, "s"), {**dict.fromkeys(unreadable), **readable})
 
@@ -79,11 +81,8 @@ def test_time_arithmetic_ignores_daylight_saving(check):
     check(times.hour_start, {skipped: datetime(2024, 3, 31, 1), None: None}, "timestamp_ntz")
     check(lambda end: times.seconds_between(start, end), {skipped: 5_400}, "timestamp_ntz")
     check(lambda end: times.millis_between(end, start), {skipped: -5_400_999}, "timestamp_ntz")
-    check(
-        lambda day: times.from_epoch_millis(times.epoch_millis(day, F.lit(1))),
-        {date(1, 1, 1): datetime(1, 1, 1, 0, 0, 0, 1_000), date.max: datetime(9999, 12, 31, 0, 0, 0, 1_000)},
-        "date",
-    )
+    extremes = {date.min: datetime(1, 1, 1, 0, 0, 1), date.max: datetime(9999, 12, 31, 0, 0, 1)}
+    check(lambda d: times.from_epoch_millis(times.epoch_millis(d, F.lit(1_000))), extremes, "date")
 
 
 def test_zoned_times_are_refused(spark):

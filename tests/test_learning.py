@@ -74,7 +74,8 @@ def test_planted_templates_are_found(spark, tmp_path):
     }
     planted = random.choices(list(writers), k=400)
     rows = log_rows("f", [f"log4j:INFO {writers[template]()}" for template in planted])
-    found = sorted(log_template_mining(spark, write_tables(tmp_path, server_log=rows * 2)).collect())
+    data_dir = write_tables(tmp_path, server_log=rows * 2)
+    found = sorted(log_template_mining(spark, data_dir).collect())
     assert [row.template for row in found] == planted
     assert len({row.template_id for row in found}) == len(writers)
 

@@ -3,7 +3,7 @@
 import gzip
 from datetime import datetime
 
-from tests.support import assert_matches_sql, bag, log_rows, session_settings, write_tables
+from tests.support import assert_matches_sql, log_rows, session_settings, write_tables
 from tidemark.plans.logs import queries
 from tidemark.plans.logs.jobs import RECORDS, ingest_logs
 from tidemark.plans.statements import with_statements
@@ -27,7 +27,8 @@ NIGHT = [
 
 def test_records_fold_traces_and_banners_and_cross_midnight(spark, tmp_path, tiny_limits):
     rows = log_rows("f", [f"{line}\r" for line in NIGHT])
-    records = sorted(queries.log_records(spark, write_tables(tmp_path, server_log=rows * 2)).collect())
+    data_dir = write_tables(tmp_path, server_log=rows * 2)
+    records = sorted(queries.log_records(spark, data_dir).collect())
     assert [(record.layout, record.ts, record.detail) for record in records] == [
         ("continuation", None, None),
         ("timed", None, None),
@@ -63,6 +64,8 @@ def test_ingest_skips_known_files_and_reloads_grown_ones(spark, tmp_path, stoppe
     assert [ingest_logs(spark, str(folder), output).version for _ in range(2)] == [1, 1]
     (folder / "growing").write_bytes(b"one\r\n\tat a.B\r\ntwo\n")
     records = ingest_logs(spark, str(folder), output).read(RECORDS)
-    assert bag(records.select("log_file", "line_no", "message", "detail")) == bag(
-        [("old.gz", 1, "packed", None), ("growing", 1, "one", "\tat a.B"), ("growing", 3, "two", None)]
-    )
+    assert sorted(records.select("log_file", "line_no", "message", "detail").collect()) == [
+        ("growing", 1, "one", "\tat a.B"),
+        ("growing", 3, "two", None),
+        ("old.gz", 1, "packed", None),
+    ]

@@ -50,7 +50,8 @@ def test_blockwise_scan_equals_plain_windows(skewed, only_heavy):
         F.lead(value).over(window),
         F.collect_list(filled).over(window.rowsBetween(-4, -1)).cast("string"),
     )
-    assert bag(scanned.drop("block").withColumn("recent", F.expr("string(recent)"))) == bag(expected)
+    found = scanned.drop("block").withColumn("recent", F.col("recent").cast("string"))
+    assert bag(found) == bag(expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])

@@ -8,6 +8,7 @@ import pytest
 from tests.support import bag, database, sql_rows, write_tables
 from tidemark.plans.defaults import RUN_TIME, SINCE, TASK
 from tidemark.plans.refresh import jobs, queries
+from tidemark.plans.refresh.apply import MATCH_KEY
 from tidemark.plans.statements import statement
 from tidemark.sources.store import Store
 
@@ -111,7 +112,7 @@ def ruled(spark, tmp_path_factory, odd_rows) -> Store:
         tables["person_child"] += [own | child for child in children]
         tables["person_attr"] += [own | row for row in given.get("attrs", [])]
         tables["ref_data"] += [(f"{given.get('role')}|{per_id}", "Provider", False, SINCE)]
-        tables["organisation"] += [OLD | {"fkpartyidentifier": key, "sourcesystemidentifier": system}]
+        tables["organisation"] += [OLD | dict(zip(MATCH_KEY, (key, system)))]
     folder = tmp_path_factory.mktemp("rules")
     source = write_tables(folder / "in", **tables)
     return jobs.refresh_master(spark, source, str(folder / "out"), SINCE, TASK, RUN_TIME)

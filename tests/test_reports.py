@@ -55,7 +55,8 @@ def test_catalogue_adds_sections_and_a_failing_one_fails_the_job(spark, tmp_path
     details = [(1, 5, "first"), (2, 5, "second"), (3, 6, "")]
     source, output = write_tables(tmp_path / "in", mapping_details=details), str(tmp_path / "out")
     versions = "SELECT map_id, detail_seq AS position, {} FROM mapping_details WHERE map_id = 5"
-    jobs.export_reports(spark, source, output, {"X": "!"}, None, {"v": versions.format("map_name || :X n")})
+    working = {"v": versions.format("map_name || :X n")}
+    jobs.export_reports(spark, source, output, {"X": "!"}, None, working)
     with pytest.raises(Exception, match="no luck"):
         failing = {"v": versions.format("string(raise_error('no luck')) n")}
         jobs.export_reports(spark, source, output, {}, None, failing)

@@ -86,7 +86,7 @@ def test_extracts_bring_back_any_text(spark, tmp_path):
     texts += ["".join(random.choices(pieces, k=random.randrange(2, 6))) for _ in range(1_500)]
     days = [None, date(1, 1, 1), date(1582, 10, 10), date.max]
     times = [None, datetime(2024, 3, 31, 1, 30), datetime.min, datetime.max]
-    rows = [(text, random.choice(days), random.choice(times), random.choice(texts)) for text in texts]
+    rows = [(text, *map(random.choice, (days, times, texts))) for text in texts]
     rows += [(None, None, None, None), ("", None, None, "")]
     schema = "first string, day date, time timestamp_ntz, last string"
     extracts.write_extract(spark.createDataFrame(rows, schema), str(tmp_path))
@@ -95,6 +95,7 @@ def test_extracts_bring_back_any_text(spark, tmp_path):
 
 
 def test_arguments_are_bound_and_never_read_as_query_text(spark, pairs):
+    # An injection attempt made up for the test.
     hostile = "x' OR 1=1 --\\ ${spark.app.name} :k"
     text = "SELECT :v, :k + :k, '?:k{t}', typeof(:at) FROM t WHERE k = :k; "
     arguments = {"k": 1, "v": hostile, "at": datetime(2024, 1, 1)}
@@ -141,7 +142,8 @@ def test_database_answer_comes_once_whatever_the_slicing(spark):
 
 
 def test_pagination_loses_no_character(spark):
-    paragraphs = ["", "word " * 2_000, "x" * 500, "a\n\nb", "\U0001f600" * 95, "y" * pdf.PAGE_COLUMNS]
+    paragraphs = ["", "word " * 2_000, "x" * 500, "a\n\nb", "\U0001f600" * 95]
+    paragraphs.append("y" * pdf.PAGE_COLUMNS)
     (pages,) = spark.range(1).select(pdf.paginate(F.lit(paragraphs))).first()
     lines = [line for page in pages for line in page]
     assert "".join(lines) == "\n".join(paragraphs) + "\n"

@@ -1,25 +1,64 @@
-"""Every query against its plain-SQL statement, which DuckDB computes in a different way."""
+"""Every query against its plain-SQL statement, which DuckDB computes in a different way.
+
+Planning takes most of the time on tables this small, so each class runs its queries side by side.
+"""
+
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.conftest import TINY_LIMITS
+from tests.support import Collected, assert_matches_sql, session_settings
 from tidemark.plans.catalog import all_queries
 from tidemark.plans.statements import statement, statement_names
 
 QUERIES = all_queries()
 STATED = sorted(set(QUERIES) & set(statement_names()))
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
+
+
+def start_selected(request, spark, data_dir):
+    names = [i.callspec.params["name"] for i in request.session.items if i.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+    yield {n: pool.submit(lambda n: Collected(QUERIES[n](spark, data_dir)), n) for n in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="class")
+def sample_results(request, spark, sample_dir):
+    yield from start_selected(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="class")
+def odd_results(request, spark, odd_dir):
+    never_small = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with pytest.MonkeyPatch.context() as patch, session_settings(spark, never_small):
+        for name, value in TINY_LIMITS.items():
+            patch.setattr(name, value)
+        yield from start_selected(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="class")
+def empty_results(request, spark, empty_dir):
+    yield from start_selected(request, spark, empty_dir)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, statement(name)) > 0
+class TestSampleTables:
+    def test_agrees_by_a_plan_that_scales(self, sample_results, sample_dir, name):
+        result = sample_results[name].result()
+        assert assert_matches_sql(result, sample_dir, statement(name)) > 0
+        assert not UNSCALABLE.findall(result.plan)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_split_into_tiny_blocks(spark, odd_dir, tiny_limits, name):
-    assert assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, statement(name)) > 0
+class TestOddRowsOnThePathsForLargeData:
+    def test_agrees(self, odd_results, odd_dir, name):
+        assert assert_matches_sql(odd_results[name].result(), odd_dir, statement(name)) > 0
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+class TestEmptyTables:
+    def test_gives_no_rows(self, empty_results, name):
+        assert empty_results[name].result() == []

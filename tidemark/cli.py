@@ -96,7 +96,10 @@ _STAMP = "--task --run-time"
 _REPORT = "source output --constants --ids --catalogue"
 JOBS = {
     "refresh": (refresh_jobs.refresh_master, f"source output --since {_STAMP}"),
-    "scheduled-refresh": (refresh_jobs.refresh_on_schedule, f"source output --first-since {_STAMP}"),
+    "scheduled-refresh": (
+        refresh_jobs.refresh_on_schedule,
+        f"source output --first-since {_STAMP}",
+    ),
     "upsert": (refresh_jobs.upsert_master, f"source output --since {_STAMP}"),
     "update-registrations": (refresh_jobs.update_registrations, "source output"),
     "assign-keys": (staging_jobs.assign_party_keys, "source output"),

@@ -6,12 +6,18 @@ number, ``2024-1-5``, single quotes, half a document), so each reader checks the
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StructType, VariantType
 
+from tidemark.functions.text import captured
+
 _INTEGER = r"^[+-]?[0-9]+\z"
 _DATE_OR_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+_PLAIN_TEXT = r'[^"\\\x00-\x1F]*+'
+_PLAIN_MEMBER = f'"{_PLAIN_TEXT}": ?(?:"{_PLAIN_TEXT}"|0|[1-9][0-9]*+)'
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -29,9 +35,17 @@ def parse_timestamp(text: Column) -> Column:
 def json_string(document: Column, key: str) -> Column:
     """The string at a top-level key, if the text is exactly one well-formed JSON object.
 
-    Spark stops reading at the end of the first value. The text is therefore parsed as the first
-    element of an array, whose closing element is reached only if nothing else follows the object.
+    Nearly all payloads are a few plain strings and whole numbers. A pattern recognises those at a
+    fraction of the cost of starting a parser, which is left with the rest.
     """
+    wanted = f'"{re.escape(key)}": ?"({_PLAIN_TEXT})"'
+    flat = rf"^\{{(?:{_PLAIN_MEMBER}, ?){{0,8}}?{wanted}(?:, ?{_PLAIN_MEMBER})*+\}}\z"
+    return F.coalesce(captured(document, flat), _parsed_string(document, key))
+
+
+def _parsed_string(document: Column, key: str) -> Column:
+    # Spark stops reading at the end of the first value. The text is therefore parsed as the first
+    # element of an array, whose closing element is reached only if nothing follows the object.
     element = StructType().add(key, VariantType()).add("_closing", BooleanType())
     wrapped = F.concat(F.lit("["), document, F.lit(',{"_closing":true}]'))
 

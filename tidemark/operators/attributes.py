@@ -42,7 +42,7 @@ class AttributeTable:
         return replace(self, attributes=attributes)
 
     def latest_rows(self, rows: DataFrame) -> DataFrame:
-        """The rows, deleted ones too, at the latest date on which their attribute has a live row."""
+        """The rows, deleted ones too, at the last date on which their attribute has a live row."""
         return at_latest_version(
             self._usable(rows), [self.entity, self.code], self.effective, is_live(self.deleted)
         )
@@ -85,7 +85,7 @@ class AttributeTable:
         )
 
     def pivot(self, versions: DataFrame) -> DataFrame:
-        """One row per entity that has a live version, with the state and value of each attribute."""
+        """One row per entity that has a live version, with each attribute's state and value."""
         return self.decide(greatest_per_key(self.entity, self.spread(versions)))
 
     def spread(self, versions: DataFrame) -> DataFrame:
@@ -101,11 +101,11 @@ class AttributeTable:
         With a column of its own, it cannot be confused with any real value.
         """
         names = [attribute.name for attribute in self.attributes]
-        otherwise = F.when(F.coalesce(*names).isNotNull(), KEEP)
+        absent = F.when(F.coalesce(*names).isNotNull(), KEEP)
         fields = {}
         for name in names:
             cleared = F.col(f"{name}.cleared")
-            fields[f"{name}_state"] = F.when(cleared, CLEAR).when(~cleared, SET).otherwise(otherwise)
+            fields[f"{name}_state"] = F.when(cleared, CLEAR).when(~cleared, SET).otherwise(absent)
             fields[f"{name}_value"] = F.when(~cleared, F.col(f"{name}.value"))
         fields[self.modified] = F.array_max(F.array(*[f"{n}.{self.modified}" for n in names]))
         return latest.withColumns(fields).drop(*names)

@@ -101,7 +101,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _nearby_labels(edges: DataFrame) -> DataFrame:
-    """Per node, the lowest by hash of itself, its lowest neighbour, that one's lowest, and so on."""
+    """Per node, the lowest by hash on a short walk from lowest neighbour to lowest neighbour."""
 
     def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(end).alias("rank"), F.col(end).alias("node"))

@@ -20,7 +20,7 @@ HASHED_FEATURES = 1 << 14
 
 
 def predict_class(training: DataFrame, rows: DataFrame, features: str, label: str) -> DataFrame:
-    """Add the naive Bayes ``predicted`` label and its ``confidence``; null with no training rows."""
+    """Add the naive Bayes ``predicted`` label and its ``confidence``; null without training."""
     examples = materialize(training.groupBy(features, label).count())
     if examples.isEmpty():
         nothing = F.lit(None)

@@ -24,9 +24,7 @@ _BITMAPS = ("bits0", "bits1")
 
 def pieces(text: Column) -> Column:
     """The distinct substrings of three code points."""
-    return F.array_distinct(
-        F.transform(F.sequence(F.lit(1), F.length(text) - 2), lambda at: F.substring(text, at, 3))
-    )
+    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...)).")))
 
 
 def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:

@@ -47,7 +47,7 @@ def deployments(server_log: DataFrame) -> DataFrame:
 
 
 def slower_than_usual(all_deployments: DataFrame, recent: int, factor: int) -> DataFrame:
-    """Deployments that took over ``factor`` times the mean of the file's ``recent`` ones of the app."""
+    """Those that took over ``factor`` times the mean of the app's ``recent`` ones in the file."""
     took = F.col("duration_ms")
     finished = all_deployments.where(took.isNotNull())
     finished = materialize(finished.select("log_file", "byte_pos", "app", took))

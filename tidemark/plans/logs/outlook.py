@@ -75,9 +75,8 @@ def unusual_runs(server_log: DataFrame) -> DataFrame:
     rarest = _rarest_templates(assign_templates(messages))
     measured = materialize(runs.join(rarest, RUN, "left").withColumns(measures))
     scored = _ranked(_scored(measured, list(measures)))
-    return scored.select(
-        "rank", *RUN, "outcome", "score", "reason", F.col("rarest.template").alias("rarest_template")
-    )
+    template = F.col("rarest.template").alias("rarest_template")
+    return scored.select("rank", *RUN, "outcome", "score", "reason", template)
 
 
 def _rarest_templates(messages: DataFrame) -> DataFrame:

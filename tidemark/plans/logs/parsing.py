@@ -19,7 +19,7 @@ _FIELDS = {"level": "[A-Z]+", "thread": r"[^\]]+", "logger": "[^ ]+"}
 
 @dataclass(frozen=True)
 class Header:
-    """A pattern of fixed ``width``, then fields, each ended by a fixed text. The rest is message."""
+    """A pattern of fixed ``width``, then fields with the text that ends each, then the message."""
 
     start: str
     width: int
@@ -89,13 +89,7 @@ def _steps() -> list[dict[str, Column]]:
         ending = _of_header([dict(zip(cuts, h.fields.values())).get(cut, "") for h in headers], "")
         steps.append({cut: F.call_function("substring_index", text, ending, F.lit(1))})
         steps.append({"message": skip_bytes(text, F.octet_length(cut) + F.octet_length(ending))})
-    places = [dict(zip(header.fields, cuts)) for header in headers]
-    fields = {
-        name: F.coalesce(
-            *[F.expr(f"if(_layout = {n}, {at.get(name, 'NULL')}, NULL)") for n, at in enumerate(places)]
-        )
-        for name in _FIELDS
-    }
+    fields = {name: _cut_of(name, cuts) for name in _FIELDS}
     layout = F.lit(list(LAYOUTS))[F.col("_layout")]
     return [*steps, {"layout": layout, "time_ms": _millis(F.col("_clock")), **fields}]
 
@@ -118,6 +112,13 @@ def _of_header(values: list, default: object) -> Column:
     return F.lit(values + [default] * (len(LAYOUTS) - len(values)))[F.col("_layout")]
 
 
+def _cut_of(field: str, cuts: list[str]) -> Column:
+    """Whichever cut holds the field in the line's layout; null if the layout lacks it."""
+    held = [dict(zip(header.fields, cuts)).get(field, "NULL") for header in HEADERS.values()]
+    cases = " ".join(f"WHEN {number} THEN {cut}" for number, cut in enumerate(held))
+    return F.expr(f"CASE _layout {cases} END")
+
+
 def _date(text: Column) -> Column:
     month = ((F.instr(F.lit(MONTHS), F.substring(text, 4, 3)) + 3) / 4).cast("int")
     parts = [F.substring(text, 8, 4), month.cast("string"), F.substring(text, 1, 2)]

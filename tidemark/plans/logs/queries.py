@@ -32,8 +32,8 @@ def log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header lines with their stack traces folded in and the date carried forward."""
     folded = records.fold(_lines(spark, data_dir), ["layout", *records.RECORD_FIELDS])
-    place = ["log_file", F.col("position").alias("byte_pos")]
-    return records.with_detail(folded.select(*place, "layout", "ts", *records.RECORD_FIELDS, "lines"))
+    head = ["log_file", F.col("position").alias("byte_pos"), "layout", "ts"]
+    return records.with_detail(folded.select(*head, *records.RECORD_FIELDS, "lines"))
 
 
 def log_summary(spark: SparkSession, data_dir: str) -> DataFrame:

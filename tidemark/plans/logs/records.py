@@ -184,9 +184,9 @@ def _context(blocks: DataFrame) -> DataFrame:
         .agg(
             F.expr("max(before) FILTER (WHERE home = block) AS before"),
             F.expr("flatten(collect_list(lead_in) FILTER (WHERE lines_before = 0)) AS orphaned"),
-            F.expr("collect_list(struct(block, lead_in)) FILTER (WHERE home <> block) AS handed_on"),
+            F.expr("collect_list(struct(block, lead_in)) FILTER (WHERE home <> block) AS later"),
         )
-        .withColumn("overflow", F.expr("flatten(sort_array(handed_on).lead_in)"))
+        .withColumn("overflow", F.expr("flatten(sort_array(later).lead_in)"))
         .withColumnRenamed("home", "block")
     )
 
@@ -198,7 +198,9 @@ def _split(blocks: DataFrame) -> DataFrame:
     """
 
     def cuts(condition: str) -> Column:
-        return F.expr(f"filter(sequence(0, size(lines)), i -> i IN (0, size(lines)) OR {condition})")
+        """Both ends of the array, and each index ``i`` between that meets the condition."""
+        is_cut = f"i IN (0, size(lines)) OR {condition}"
+        return F.expr(f"filter(sequence(0, size(lines)), i -> {is_cut})")
 
     def between(name: str, value: str) -> Column:
         """The value for the ``n``-th stretch of lines, which runs from cut ``n`` up to ``stop``."""

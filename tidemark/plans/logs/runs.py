@@ -23,7 +23,7 @@ BLOCK_RUN_BITS = 14
 
 
 def server_runs(server_log: DataFrame) -> DataFrame:
-    """One row per run, with its extent, its start-up time and the ``outcome`` of its last marker."""
+    """One row per run, with its extent, start-up time and the ``outcome`` of its last marker."""
     telling = F.col("line").contains(READY) | F.col("line").contains(STOPPING)
     lines = classified(in_blocks(server_log).withColumn("telling", telling))
     kept = F.when(F.col("telling"), F.col("message"))

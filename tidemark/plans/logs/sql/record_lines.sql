@@ -3,7 +3,8 @@
 WITH marked AS (
     SELECT *, lag(layout) OVER (PARTITION BY log_file ORDER BY byte_pos) AS layout_before,
            layout_before IS NULL OR NOT (layout IN ('continuation', 'blank')
-                                         OR layout = 'banner' AND layout_before = 'banner') AS starts
+                                         OR layout = 'banner' AND layout_before = 'banner')
+               AS starts
     FROM log_parse
 )
 SELECT *, max(byte_pos) FILTER (starts) OVER so_far AS record_pos,

@@ -24,7 +24,7 @@ _WILDCARD_RUN = r"<\*>(?: <\*>(?![^ ]))++"
 
 
 def assign_templates(records: DataFrame) -> DataFrame:
-    """Put ``template_id`` and ``template`` in place of the ``logger`` and ``message`` of records."""
+    """Put ``template_id`` and ``template`` in place of ``logger`` and ``message``."""
     others = [name for name in records.columns if name not in ("logger", "message")]
     shaped = records.withColumn("shape", _shape(F.col("message")))
     source = F.substring_index("logger", ".", -1)

@@ -57,7 +57,7 @@ def business_clusters(tables: Tables) -> DataFrame:
 
 
 def company_groups(person_attr: DataFrame) -> DataFrame:
-    """Each person that has a parent, with the top of its chain of parents unless that is endless."""
+    """Each person that has a parent, with the top of its chain unless that is endless."""
     versions = (
         person_attr.where((F.col("char_type_cd") == PARENT.code) & is_live())
         .dropna(subset=["per_id", "effdt"])
@@ -74,7 +74,7 @@ def company_groups(person_attr: DataFrame) -> DataFrame:
 
 
 def group_totals(tables: Tables) -> DataFrame:
-    """Per top company: its group's size, depth, employees and insolvent members, itself included."""
+    """Per top company: the size, depth, employees and insolvencies of it and its group."""
     owned = company_groups(tables["person_attr"]).where("not circular")
     tops = owned.select("ultimate_id", F.col("ultimate_id").alias("per_id"))
     staff = PERSON_ATTRIBUTES.only(EMPLOYEES)

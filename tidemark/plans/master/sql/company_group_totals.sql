@@ -4,7 +4,8 @@ WITH members AS (
     UNION
     SELECT ultimate_id, ultimate_id, 0 FROM ultimate_parent WHERE NOT circular
 ), insolvent AS (
-    SELECT per_id FROM person_child WHERE kind = 'case' AND type_cd = 'CM-INSOLVNCY' AND NOT deleteflag
+    SELECT per_id FROM person_child
+    WHERE kind = 'case' AND type_cd = 'CM-INSOLVNCY' AND NOT deleteflag
 )
 SELECT ultimate_id, count(*) AS member_count, max(depth) AS depth,
        (sum(try_cast(employees_value AS INTEGER))

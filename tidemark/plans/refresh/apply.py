@@ -35,7 +35,7 @@ def assignments() -> dict[str, Column]:
 
 
 def addressed(changes: DataFrame) -> DataFrame:
-    """Complete the match key: whichever system issued a party's key, only one system's row changes."""
+    """Complete the match key: whichever system issued a key, only one system's row changes."""
     return changes.withColumn("sourcesystemidentifier", F.lit(MASTER_SYSTEM))
 
 
@@ -62,7 +62,7 @@ def merged(master: DataFrame, changes: DataFrame, task: str, run_time: datetime)
 def with_registrations(master: DataFrame, offered: DataFrame) -> DataFrame:
     """The master with the numbers of the parties that are offered just one, and an ``outcome``.
 
-    ``offered`` has one row per party: a ``businessregistrationnumber`` and the count of ``numbers``.
+    ``offered`` has one row per party: a ``businessregistrationnumber`` and how many ``numbers``.
     """
     field = "businessregistrationnumber"
     certain = source("numbers") == 1

@@ -69,9 +69,10 @@ def outcomes(tables: Tables, since: datetime | None) -> DataFrame:
         (business & is_live()).alias("live"),
     )
     targets = tables["organisation"].where(F.col("sourcesystemidentifier") == MASTER_SYSTEM)
+    targets = flagged(targets, "fkpartyidentifier", "target").distinct()
     parties = (
         party_keys(tables["party"], "per_id")
-        .join(flagged(targets, "fkpartyidentifier", "target").distinct(), "fkpartyidentifier", "left")
+        .join(targets, "fkpartyidentifier", "left")
         .select("per_id", F.lit(True).alias("party"), "target")
     )
     hurdles = {

@@ -78,10 +78,10 @@ def profiles(tables: Tables, since: datetime | None, *facts: DataFrame) -> DataF
     attributes hang on the registration: a business without one gets neither, and its attributes
     cannot mark it as changed.
     """
-    captures = persons.business_captures(tables["person"])
+    edited = changed_since(since, "modifiedon").eqNullSafe(True).alias("edited")
     merged = greatest_per_key(
         "per_id",
-        captures.select("per_id", changed_since(since, "modifiedon").eqNullSafe(True).alias("edited")),
+        persons.business_captures(tables["person"]).select("per_id", edited),
         persons.identities(tables["person_child"]),
         PERSON_ATTRIBUTES.spread(PERSON_ATTRIBUTES.versions(tables["person_attr"])),
         *facts,

@@ -1,4 +1,4 @@
-"""Results of the refresh. Those that save something use the shared folder unless given an output."""
+"""Refresh results. Those that save something use the shared folder unless given an output."""
 
 from __future__ import annotations
 
@@ -34,8 +34,8 @@ def provider_changes(spark: SparkSession, data_dir: str, *, since: datetime = SI
 def refresh_candidates(spark: SparkSession, data_dir: str, *, since: datetime = SINCE) -> DataFrame:
     """The distinct candidate changes of businesses and providers together, before any has won."""
     tables = changes.narrow_to_recent(read_tables(spark, data_dir, *STAGING_TABLES), since)
-    branches = changes.business_candidates(tables, since), changes.provider_candidates(tables, since)
-    return stack(*branches).distinct()
+    businesses = changes.business_candidates(tables, since)
+    return stack(businesses, changes.provider_candidates(tables, since)).distinct()
 
 
 def organisation_change_set(
@@ -69,7 +69,7 @@ def incremental_refresh(
     run_times: Sequence[datetime] = MONTHLY_RUNS,
     output: str | None = None,
 ) -> DataFrame:
-    """Catch up on a series of scheduled refreshes, and return the master that the last one saved."""
+    """Catch up on a series of scheduled refreshes, and return the master as last saved."""
     output = output or fresh_location(spark, "master")
     for run_time in run_times:
         jobs.refresh_on_schedule(spark, data_dir, output, since, task, run_time)

@@ -59,8 +59,9 @@ def headers(tables: Tables, types: TypeIds, constants: Mapping[str, str | None])
 
 
 def sections(tables: Tables, types: TypeIds) -> dict[str, DataFrame]:
-    """The standard sections, each as ``(map_id, position, item, value)`` lines of known mappings."""
-    names = tables["mapping_details"].select("map_id", "detail_seq", "map_name").dropna(subset="map_id")
+    """The standard sections of the known mappings, each as ``(map_id, position, item, value)``."""
+    names = tables["mapping_details"].select("map_id", "detail_seq", "map_name")
+    names = names.where(F.isnotnull("map_id"))
     known = names.select("map_id").distinct()
     header = last_per_key(names, ["map_id"], ["detail_seq"]).withColumn("position", F.lit(1))
 
@@ -121,13 +122,11 @@ def nested(report_headers: DataFrame, named_sections: Mapping[str, DataFrame]) -
         for name, lines in named_sections.items()
     ]
     arrays = [F.sort_array(F.collect_list(f"_{name}")).alias(name) for name in named_sections]
+    heading = [F.any_value(name, True).alias(name) for name in ("report_name", "parameters")]
     return (
         stack(report_headers.withColumn("part", F.lit(0)), *tagged)
         .groupBy("map_id", "part")
-        .agg(
-            *[F.first(name, ignorenulls=True).alias(name) for name in ("report_name", "parameters")],
-            F.struct(*arrays).alias("sections"),
-        )
+        .agg(*heading, F.struct(*arrays).alias("sections"))
     )
 
 

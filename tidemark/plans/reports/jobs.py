@@ -1,4 +1,4 @@
-"""Jobs that save reports. A run that fails or is stopped leaves the current reports as they were."""
+"""Jobs that save reports. A run that fails or is stopped leaves the saved ones as they were."""
 
 from __future__ import annotations
 

@@ -35,9 +35,9 @@ OBJECT_QUESTIONS = """
 
 CATALOGUE = {
     "details": "SELECT map_id, map_name FROM mapping_details",
-    "nodes": "SELECT object_id AS map_id, wfn_id FROM workflow_status",
-    "recent": "SELECT objectid AS map_id, history_seq FROM object_history WHERE createdon >= :since",
-    "earlier": "SELECT objectid AS map_id, createdon FROM object_history WHERE createdon < :since",
+    "nodes": "SELECT object_id map_id, wfn_id FROM workflow_status",
+    "recent": "SELECT objectid map_id, history_seq FROM object_history WHERE createdon >= :since",
+    "earlier": "SELECT objectid map_id, createdon FROM object_history WHERE createdon < :since",
 }
 
 
@@ -94,7 +94,8 @@ def catalogue_report_export(
     """Save reports that have a section for each named query, and count their lines as read back."""
     output = output or fresh_location(spark, "reports")
     constants = {**CONSTANTS, "since": str(since)}
-    parts = jobs.export_reports(spark, data_dir, output, constants, None, catalogue).read(jobs.REPORTS)
+    store = jobs.export_reports(spark, data_dir, output, constants, catalogue=catalogue)
+    parts = store.read(jobs.REPORTS)
     sizes = [F.sum(F.size(f"sections.{name}.position")).alias(name) for name in catalogue]
     return parts.groupBy("map_id").agg(*sizes).unpivot("map_id", None, "section", "line_count")
 

@@ -68,7 +68,7 @@ def insolvency_dates(case_attr: DataFrame) -> DataFrame:
 
 
 def liquidations(person_child: DataFrame, case_attr: DataFrame) -> DataFrame:
-    """The insolvency cases whose current date is readable, each with the greatest if it has ties."""
+    """The insolvency cases whose current date is readable, with the greatest of tied dates."""
     versions = _date_versions(case_attr).drop("adhoc_char_val")
     dates = last_per_key(versions, ["case_id"], ["seq_num", "liquidationdate"]).dropna()
     cases = salted_join(insolvency_cases(person_child), dates, ["case_id"])

@@ -62,7 +62,7 @@ def code_coverage(person_attr: DataFrame, code_lists: DataFrame) -> DataFrame:
 
 
 def orphans(tables: Tables) -> DataFrame:
-    """Per child table and key without a parent row, the number of rows. Null keys have no parent."""
+    """The number of rows per child table and key that has no parent. A null key never has one."""
     persons = tables["person"].select("per_id")
     cases = tables["person_child"].where(F.col("kind") == "case").select("case_id")
     parties = tables["party"].select(F.col("skpartyidentifier").alias("fkpartyidentifier"))
@@ -86,7 +86,7 @@ def orphans(tables: Tables) -> DataFrame:
 
 
 def lateness(tables: Tables) -> DataFrame:
-    """Per table and day of loading, the rows that a nightly cut-off misses and how late they are."""
+    """Per table and day of loading, the rows that a nightly cut-off misses, and by how much."""
     arrivals = [
         rows.select(
             F.lit(name).alias("source_table"),

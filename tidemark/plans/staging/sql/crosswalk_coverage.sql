@@ -7,7 +7,8 @@ WITH held AS (
 SELECT attribute, sourcecode,
        count(DISTINCT per_id) AS person_count,
        count(DISTINCT domainreferencecode) AS target_count,
-       CASE target_count WHEN 0 THEN 'unmapped' WHEN 1 THEN 'mapped' ELSE 'ambiguous' END AS verdict,
+       CASE target_count WHEN 0 THEN 'unmapped' WHEN 1 THEN 'mapped' ELSE 'ambiguous' END
+           AS verdict,
        CASE target_count WHEN 1 THEN max(domainreferencecode) END AS standard_code
 FROM held LEFT JOIN type_crosswalk USING (sourcecode)
 WHERE sourcecode IS NOT NULL

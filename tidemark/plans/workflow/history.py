@@ -99,5 +99,5 @@ def _mapping_id() -> Column:
 
 
 def _status_change_id() -> Column:
-    in_list = F.col("list_name") == "history_type"
-    return F.when(in_list & (F.col("historytypename") == STATUS_CHANGE_TYPE), F.col("historytypeid"))
+    named = F.col("historytypename") == STATUS_CHANGE_TYPE
+    return F.when((F.col("list_name") == "history_type") & named, F.col("historytypeid"))

@@ -69,7 +69,7 @@ def workflow_daily_backlog(
 
 
 def workflow_cycle_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per monthly cohort of mappings: how many were published, after rework or not, and how fast."""
+    """Per monthly cohort of mappings: how many were published, reworked first, and how fast."""
     return stays.cycle_times(_status_entries(spark, data_dir))
 
 

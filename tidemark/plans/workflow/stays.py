@@ -73,7 +73,7 @@ def unchecked_approvals(entries: DataFrame) -> DataFrame:
 
 
 def move_shares(moves: DataFrame, *measures: Column) -> DataFrame:
-    """Per pair of statuses, ``move_count``, its ``share`` of the first one's moves, and measures."""
+    """Per pair of statuses: ``move_count``, any measures, and the ``share`` of moves out."""
     counts = materialize(moves.groupBy(*MOVE).agg(F.count("*").alias("move_count"), *measures))
     totals = counts.groupBy("status").agg(F.sum("move_count").alias("moves_out"))
     share = F.col("move_count") / F.col("moves_out")

@@ -49,7 +49,7 @@ class SharedPath:
 
 
 class TemporaryFolder(SharedPath):
-    """A folder with a fresh name that this process makes, and removes when Spark exits at latest."""
+    """A folder with a fresh name, made by this process and gone when Spark exits."""
 
     def __init__(self, spark: SparkSession, parent: str):
         self.location = f"{parent}/scratch-{uuid4().hex}"

@@ -25,7 +25,8 @@ _FONTS = (
     b"<</Font<</Western<</Type/Font/Subtype/Type1/BaseFont/Courier/Encoding/WinAnsiEncoding>>"
     b"/Wide<</Type/Font/Subtype/Type0/BaseFont/HeiseiKakuGo-W5/Encoding/UniJIS-UTF16-H"
     b"/DescendantFonts[<</Type/Font/Subtype/CIDFontType0/BaseFont/HeiseiKakuGo-W5"
-    b"/CIDSystemInfo<</Registry(Adobe)/Ordering(Japan1)/Supplement 5>>/FontDescriptor 4 0 R>>]>>>>>>"
+    b"/CIDSystemInfo<</Registry(Adobe)/Ordering(Japan1)/Supplement 5>>"
+    b"/FontDescriptor 4 0 R>>]>>>>>>"
 )
 _WIDE_METRICS = (
     b"<</Type/FontDescriptor/FontName/HeiseiKakuGo-W5/Flags 4/FontBBox[0 -250 1000 900]"

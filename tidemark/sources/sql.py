@@ -33,7 +33,7 @@ def run_catalogue(
     tables: Tables,
     arguments: Mapping[str, object],
 ) -> dict[str, DataFrame]:
-    """One dataset per named query. All are analysed at once, so a wrong one fails before any runs."""
+    """One dataset per named query. A wrong query fails here, before any of them runs."""
     return {name: run_query(spark, text, tables, arguments) for name, text in catalogue.items()}
 
 

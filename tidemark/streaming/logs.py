@@ -22,6 +22,7 @@ ZONE_BYTE_BITS = 14
 _LINE = ["log_file", "byte_pos"]
 _ZONE = ["log_file", "zone"]
 _FIELDS = ["layout", "level", "message"]
+_TAIL = "transform(slice(lines, 2, size(lines)), l -> (l.position, l.layout, l.message))"
 
 
 def keep_records(server_log: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -39,9 +40,8 @@ def keep_records(server_log: DataFrame, output: str, every: str | None = None) -
             zones = materialize(_zones_around(batch, store.read(RECORDS)))
             lines = _taken_apart(store.read(RECORDS).join(zones, _ZONE)).unionByName(lines)
         folded = fold_text(in_blocks(lines), _FIELDS, opening=F.col("settled"))
-        tail = F.expr("transform(slice(lines, 2, size(lines)), l -> (l.position, l.layout, l.message))")
-        records = with_detail(folded.withColumn("tail", tail)).withColumnRenamed("position", "byte_pos")
-        records = records.select(*_LINE, *_FIELDS, "line_count", "detail", _zone(), "tail")
+        folded = folded.withColumnRenamed("position", "byte_pos").withColumn("tail", F.expr(_TAIL))
+        records = with_detail(folded.select(*_LINE, *_FIELDS, "lines", _zone(), "tail"))
         return {RECORDS: Upsert(records, _ZONE, retired=zones)}
 
     return maintain(server_log, output, step, every)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.session import session_defaults
 from tidemark.sources.schemas import SCHEMAS
 from tidemark.sources.scratch import releasing_scratch
 from tidemark.sources.store import Change, Store
@@ -55,18 +55,5 @@ def maintain(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(take).trigger(**trigger)
-    with _defaults(spark, STATE_ON_DISK):
+    with session_defaults(spark, STATE_ON_DISK):
         return writer.option("checkpointLocation", f"{output}/_progress").start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a moment, those settings that the session has not chosen itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
