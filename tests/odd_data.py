@@ -135,7 +135,9 @@ def _workflow(random: Random) -> dict[str, list]:
             (number * 30_011, pick(ids), pick([7] * 6 + [2, None]), pick([12] * 5 + [11, None]))
             + (payload(), time())
             for number in range(-20, 700)
-        ],
+        ]
+        # A bulk edit stamped many changes with one time.
+        + [(number * 300_110 + 1, 7, 7, 12, payload(), TIMES[2]) for number in range(30)],
     }
 
 

@@ -54,6 +54,18 @@ def test_blockwise_scan_equals_plain_windows(skewed, only_heavy):
     assert bag(found) == bag(expected)
 
 
+def test_a_block_of_tied_rows_is_divided(skewed):
+    time = F.when(F.col("at") % 3 == 0, F.col("at") % 17).otherwise(5)
+    ties = ("time", F.shiftright("at", 3))
+    blocked = sequences.block_heavy_keys(
+        skewed.withColumn("time", time), ["key"], F.shiftright("time", 2), ties
+    )
+    numbered = sequences.scan(blocked, ["key"], ["time", "at"], number=sequences.row_number())
+    expected = F.row_number().over(Window.partitionBy("key").orderBy(time, "at"))
+    assert bag(numbered.select("at", "number")) == bag(skewed.select("at", expected))
+    assert max(bag(blocked.select("key", "block")).values()) < 20
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(spark, skewed, how):
     rows = skewed.select(F.nullif("key", F.lit("cold1")).alias("key"), "value")

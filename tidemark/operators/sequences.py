@@ -63,13 +63,31 @@ def scan(
     )
 
 
-def block_heavy_keys(rows: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
+def block_heavy_keys(
+    rows: DataFrame, keys: Sequence[str], block: Column, ties: tuple[str, Column] | None = None
+) -> DataFrame:
     """Add the ``block`` column for heavy keys only; the others stay in one piece.
 
-    Use it where most keys have a few rows far apart, which would each be a block of their own.
+    Use it where most keys have a few rows far apart, which would each be a block of their own. It
+    counts the keys at once, so ``rows`` should be cheap to read. If the leading order column can
+    repeat without limit, ``ties`` names it and gives the blocks for rows that tie in it.
     """
-    marked = rows.join(heavy_keys(rows, keys), list(keys), "left")
-    return marked.select(*rows.columns, F.when(F.isnotnull("_key_rows"), block).alias("block"))
+    heavy = heavy_keys(rows, keys)
+    if heavy.isEmpty():
+        return rows.withColumn("block", F.lit(None).cast("bigint"))
+    marked = rows.join(heavy, list(keys), "left")
+    blocked = marked.select(*rows.columns, F.when(F.isnotnull("_key_rows"), block).alias("block"))
+    return _split_ties(blocked, [*keys, "block"], *ties) if ties else blocked
+
+
+def _split_ties(rows: DataFrame, block: list[str], tied: str, finer: Column) -> DataFrame:
+    crowds = heavy_keys(rows.where(F.isnotnull("block")), [*block, tied])
+    if crowds.isEmpty():
+        return rows
+    crowded = crowds.select(*block, F.lit(True).alias("_crowded")).distinct()
+    divided = F.struct("block", F.when(F.col("_crowded"), F.struct(tied, finer)))
+    marked = rows.join(F.broadcast(crowded), block, "left")
+    return marked.withColumn("block", F.when(F.isnotnull("block"), divided)).select(*rows.columns)
 
 
 def _plus(local: Column, inherited: Column) -> Column:

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.sources.scratch import materialize
+from tidemark.sources.scratch import checkpoint, materialize
 
 BUCKET_ROWS = 500
 # A bucket that is still crowded after this many pieces is compared in tiles on many tasks.
@@ -54,7 +54,7 @@ def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
 
 def _rarest_first(texts: DataFrame, least: Fraction) -> DataFrame:
     """Per distinct text: its size, how many pieces a partner may lack, and its rarest pieces."""
-    held = texts.select("text").distinct()
+    held = checkpoint(texts.select("text").distinct())
     held = held.select("text", F.explode(pieces(F.col("text"))).alias("piece"))
     held = held.withColumn("piece", F.xxhash64("piece"))
     frequencies = materialize(held.groupBy("piece").count())

@@ -110,16 +110,10 @@ def render_reports(
     """Print one PDF per mapping below ``output``, and list them in the table ``documents``."""
     tables = read_tables(spark, source, *WORKFLOW_TABLES)
     reports = _build(tables, type_ids(tables["code_lists"]), constants, ids, catalogue)
-    reports = materialize(reports)
-    files = layout.with_files(reports).select("file", "map_id", "report_name").distinct()
     store = Store(spark, output)
     folder = f"{store.location}/pdf/{store.version + 1:08d}-{uuid4().hex}"
-    documents = (
-        write_pdfs(layout.chapters(reports, template), folder)
-        .join(files, "file")
-        .withColumn("location", F.concat(F.lit(f"{folder}/"), "file"))
-        .select("map_id", "report_name", "page_count", "byte_count", "location")
-    )
+    written = write_pdfs(layout.chapters(materialize(reports), template), folder)
+    documents = written.withColumn("location", F.concat(F.lit(f"{folder}/"), "file")).drop("file")
     store.commit({DOCUMENTS: Replace(documents) if ids is None else Upsert(documents, ["map_id"])})
     return store
 

@@ -33,17 +33,19 @@ def chapters(reports: DataFrame, template: str = PAGE_TEMPLATE) -> DataFrame:
     """Each part of the reports as the ``paragraphs`` of one chapter of a ``file``."""
     front = F.when(F.col("part") == 0, _filled(template))
     tables = [_table(section) for section in reports.schema["sections"].dataType]
-    return with_files(reports).select(
-        "file",
+    return _all_named(reports).select(
+        "map_id",
+        "report_name",
+        _file_name().alias("file"),
         F.col("part").alias("chapter"),
         F.concat(F.array(front), *tables).alias("paragraphs"),
     )
 
 
-def with_files(reports: DataFrame) -> DataFrame:
-    """Give every part its report's name and the ``file`` that it is printed in."""
-    names = reports.where(F.col("part") == 0).select("map_id", "report_name")
-    return reports.drop("report_name").join(names, "map_id").withColumn("file", _file_name())
+def _all_named(reports: DataFrame) -> DataFrame:
+    """Give the further parts of long reports the name that their first part has."""
+    first, further = reports.where("part = 0"), reports.where("part > 0").drop("report_name")
+    return first.unionByName(further.join(first.select("map_id", "report_name"), "map_id"))
 
 
 def _filled(template: str) -> Column:

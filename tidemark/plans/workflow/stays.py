@@ -24,8 +24,10 @@ from tidemark.sources.scratch import materialize
 
 IN_TIME = ["createdon", "history_seq"]
 MOVE = ["status", "next_status"]
-# The changes of a heavy mapping are shared out by periods of this length.
+# The changes of a heavy mapping are shared out by periods of this length, and those that a bulk
+# edit made at one instant by ranges of 2**20 sequence numbers.
 BLOCK_MINUTES = 30
+BLOCK_NUMBER_BITS = 20
 
 
 def timed_changes(entries: DataFrame) -> DataFrame:
@@ -141,4 +143,5 @@ def cycle_times(entries: DataFrame) -> DataFrame:
 
 def _in_time_blocks(changes: DataFrame) -> DataFrame:
     period = F.floor(minute_number(F.col("createdon")) / BLOCK_MINUTES)
-    return block_heavy_keys(changes, ["map_id"], period)
+    same_instant = ("createdon", F.shiftright("history_seq", BLOCK_NUMBER_BITS))
+    return block_heavy_keys(changes, ["map_id"], period, ties=same_instant)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -53,9 +54,12 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:
-    """Run independent Spark actions side by side, under the caller's job group."""
+    """Run independent Spark actions side by side, in the caller's job group and context."""
     if len(items) < 2:
         return [action(item) for item in items]
     with ThreadPoolExecutor(len(items)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in running]

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from functools import cache
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import BinaryIO
 from uuid import uuid4
@@ -14,6 +15,8 @@ from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tidemark.sources.files import SharedPath
 
@@ -52,34 +55,39 @@ def paginate(paragraphs: Column) -> Column:
 def write_pdfs(chapters: DataFrame, folder: str) -> DataFrame:
     """Write each ``file`` of ``(file, chapter, paragraphs)`` rows when the result is computed.
 
-    Every chapter starts a page. The result has one row of ``file``, ``page_count`` and
-    ``byte_count`` per PDF. Pages are streamed, and a file gets its name only once it is complete,
-    so a repeated task does no harm. The folder may be on any file system that PyArrow knows.
+    Every chapter starts a page. The result has one row per PDF: its ``file``, any further columns
+    of its first chapter, ``page_count`` and ``byte_count``. Pages are streamed, and a file gets its
+    name only once it is complete, so a repeated task does no harm. The folder may be on any file
+    system that PyArrow knows.
     """
     address = SharedPath(chapters.sparkSession, folder).uri()
+    labels = chapters.drop("chapter", "paragraphs").schema
+    listing = StructType([*labels]).add("page_count", "long").add("byte_count", "long")
+    arrow_listing = to_arrow_schema(listing)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(address)
+        make_folder = cache(files.create_dir)
         rows = (row for batch in batches for row in batch.to_pylist())
         written = []
         for name, pages in groupby(rows, key=itemgetter("file")):
-            parent = f"{root}/{name}".rpartition("/")[0]
+            first, parent = next(pages), f"{root}/{name}".rpartition("/")[0]
             draft = f"{parent}/.{uuid4().hex}.draft"
-            files.create_dir(parent)
+            make_folder(parent)
             with files.open_output_stream(draft, buffer_size=1 << 16) as out:
-                page_count = encode_pdf((page["lines"] for page in pages), out)
-                written.append({"file": name, "page_count": page_count, "byte_count": out.tell()})
+                page_count = encode_pdf((page["lines"] for page in chain([first], pages)), out)
+                sizes = {"page_count": page_count, "byte_count": out.tell()}
             files.move(draft, f"{root}/{name}")
-        if written:
-            yield pa.RecordBatch.from_pylist(written)
+            written.append({label: first[label] for label in labels.names} | sizes)
+        yield pa.RecordBatch.from_pylist(written, arrow_listing)
 
     pages = F.posexplode(paginate(F.col("paragraphs"))).alias("page", "lines")
     return (
-        chapters.select("file", "chapter", pages)
+        chapters.select(*labels.names, "chapter", pages)
         .repartition("file")
         .sortWithinPartitions("file", "chapter", "page")
-        .select("file", "lines")
-        .mapInArrow(write_partition, "file string, page_count bigint, byte_count bigint")
+        .select(*labels.names, "lines")
+        .mapInArrow(write_partition, listing)
     )
 
 
