@@ -9,28 +9,32 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.sources.scratch import materialize
 
+# These two bound the size of a model. Labels beyond the commonest are never predicted.
 HASHED_FEATURES = 1 << 14
+MAX_CLASSES = 256
 
 
 def predict_class(training: DataFrame, rows: DataFrame, features: str, label: str) -> DataFrame:
     """Add the naive Bayes ``predicted`` label and its ``confidence``; null without training."""
     examples = materialize(training.groupBy(features, label).count())
-    if examples.isEmpty():
+    frequencies = examples.groupBy(label).agg(F.sum("count").alias("count"))
+    classes = [row[label] for row in frequencies.orderBy(F.desc("count"), label).take(MAX_CLASSES)]
+    if not classes:
         nothing = F.lit(None)
         return rows.withColumns(
             {"predicted": nothing.cast("string"), "confidence": nothing.cast("double")}
         )
-    labels = StringIndexer(inputCol=label, outputCol="_label").fit(examples)
+    labels = StringIndexerModel.from_labels(classes, label, "_label", handleInvalid="skip")
     model = NaiveBayes(featuresCol="_vector", labelCol="_label", weightCol="count", smoothing=0.01)
     model = model.fit(labels.transform(_hashed(examples, features)))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
+    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes)
     return naming.transform(model.transform(_hashed(rows, features))).select(
         *rows.columns,
         "predicted",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.sources.scratch import checkpoint
 
 # At eight bytes a key, a list of this length is safe to broadcast.
-MAX_FILTER_KEYS = 4_000_000
+MAX_FILTER_KEYS = 2_000_000
 
 
 class AmbiguousLookup(ValueError):

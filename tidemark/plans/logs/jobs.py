@@ -26,7 +26,8 @@ def ingest_logs(
     """Save the records of the log files in and below a folder as the table ``records``.
 
     Files loaded before are skipped, and one that has grown since replaces its earlier records. A
-    log goes by its path below the folder, or by what ``log_name`` makes of that.
+    log goes by its path below the folder, or by what ``log_name`` makes of that. Like all of
+    Spark, it passes over names that start with a dot or an underscore.
     """
     store = Store(spark, output)
     delivery = pending_delivery(store, folder, reload_resized=True)

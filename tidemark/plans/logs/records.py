@@ -38,7 +38,7 @@ def numbered_lines(server_log: DataFrame) -> DataFrame:
     blocks = _gather(in_blocks(server_log), ["line"])
     before = _sum_before(F.size("lines")).alias("lines_before")
     return (
-        blocks.join(blocks.select(*_BLOCK, before), _BLOCK)
+        _attach(blocks, blocks.select(*_BLOCK, before))
         .select("log_file", "lines_before", F.posexplode("lines").alias("index", "line"))
         .select(
             "log_file",
@@ -82,7 +82,7 @@ def fold(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     ``ts``, and as ``run_no`` the number of boots up to it.
     """
     gathered = _gather(lines, [*_FOLDING_FIELDS, *fields])
-    blocks = gathered.join(_context(gathered), _BLOCK).selectExpr(
+    blocks = _attach(gathered, _context(gathered)).selectExpr(
         "log_file",
         "before",
         f"concat(orphaned, slice(lines, {_LEAD_IN_SIZE} + 1, size(lines)), overflow) AS lines",
@@ -145,6 +145,11 @@ def _gather(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     return placed.groupBy(*_BLOCK).agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
+def _attach(blocks: DataFrame, context: DataFrame) -> DataFrame:
+    """Join one small row to each block, where the blocks lie and without sorting their text."""
+    return blocks.join(context.hint("shuffle_hash"), _BLOCK)
+
+
 def _earlier_blocks() -> WindowSpec:
     in_order = Window.partitionBy("log_file").orderBy("block")
     return in_order.rowsBetween(Window.unboundedPreceding, -1)

@@ -26,23 +26,24 @@ _WILDCARD_RUN = r"<\*>(?: <\*>(?![^ ]))++"
 def assign_templates(records: DataFrame) -> DataFrame:
     """Put ``template_id`` and ``template`` in place of ``logger`` and ``message``."""
     others = [name for name in records.columns if name not in ("logger", "message")]
-    shaped = records.withColumn("shape", _shape(F.col("message")))
-    source = F.substring_index("logger", ".", -1)
-    family = F.xxhash64(source, F.substring_index("shape", " ", 1)).alias("family")
-    shaped = materialize(shaped.select(*others, family, "shape"))
-    shapes = shaped.groupBy("family", "shape").agg(F.count("*").alias("records"))
-    templates = materialize(_generalise(materialize(shapes.withColumn("shape_id", _shape_id()))))
+    source = F.substring_index("logger", ".", -1).alias("source")
+    # Levelling the digits is cheap, and leaves the costly patterns far fewer distinct texts.
+    outline = F.regexp_replace("message", "[0-9]+", "0").alias("outline")
+    outlined = materialize(records.select(*others, source, outline))
+    shape_id = F.xxhash64("source", "outline").alias("shape_id")
+    shapes = (
+        outlined.groupBy("source", "outline")
+        .agg(F.count("*").alias("records"))
+        .select(shape_id, "source", "records", _shape(F.col("outline")).alias("shape"))
+        .withColumn("family", F.xxhash64("source", F.substring_index("shape", " ", 1)))
+    )
     return (
-        shaped.select(*others, _shape_id().alias("shape_id"))
-        .join(templates, "shape_id")
+        outlined.select(*others, shape_id)
+        .join(materialize(_generalise(materialize(shapes))), "shape_id")
         .select(*others, F.xxhash64("template").alias("template_id"), "template")
     )
 
 
-def _shape_id() -> Column:
-    return F.xxhash64("family", "shape")
-
-
 def _shape(message: Column) -> Column:
     masked = F.regexp_replace(message, f"{_BRACKETED}|{_WITH_DIGIT}", WILDCARD)
     return F.trim(F.regexp_replace(masked, r"\s{2,}|[^\S ]", " "))
