@@ -2,12 +2,13 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Collected, log_rows, session_settings, write_tables
+from tests.support import Collected, bag, log_rows, session_settings, write_tables
 from tidemark.plans.logs.queries import log_records
 from tidemark.plans.staging.queries import name_pivot
-from tidemark.plans.workflow.queries import status_changes, workflow_history_join
+from tidemark.plans.workflow.queries import status_changes, workflow_history_join, workflow_stays
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -59,3 +60,12 @@ def test_a_single_mapping_is_spread_over_tasks(spark, tmp_path, odd_rows, tiny_l
         object_history=[(number, 5, 7) for number in range(2_000)],
     )
     assert largest_task_share(spark, workflow_history_join, data_dir) < 0.25
+
+
+@pytest.mark.parametrize("query", [log_records, workflow_history_join, workflow_stays])
+def test_lost_shuffle_output_is_rebuilt_alike(spark, odd_dir, tiny_limits, query):
+    result = query(spark, odd_dir)
+    before = bag(result)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert bag(result) == before

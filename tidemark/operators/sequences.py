@@ -75,7 +75,7 @@ def block_heavy_keys(
     heavy = heavy_keys(rows, keys)
     if heavy.isEmpty():
         return rows.withColumn("block", F.lit(None).cast("bigint"))
-    marked = rows.join(heavy, list(keys), "left")
+    marked = rows.join(F.broadcast(heavy), list(keys), "left")
     blocked = marked.select(*rows.columns, F.when(F.isnotnull("_key_rows"), block).alias("block"))
     return _split_ties(blocked, [*keys, "block"], *ties) if ties else blocked
 

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.sources.scratch import checkpoint, materialize
+from tidemark.sources.scratch import materialize
 
 BUCKET_ROWS = 500
 # A bucket that is still crowded after this many pieces is compared in tiles on many tasks.
@@ -35,10 +35,11 @@ def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     least = Fraction(str(threshold))
-    entries = materialize(_rarest_first(texts.where(F.length("text") >= 3), least))
-    pairs = _candidates(_buckets(entries), least)
+    texts = texts.where(F.length("text") >= 3).select("text").distinct()
+    texts = materialize(texts.withColumn("id", F.monotonically_increasing_id()))
+    pairs = _candidates(_buckets(materialize(_rarest_first(texts, least))), least)
     for side in ("a", "b"):
-        named = entries.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}"))
+        named = texts.select(F.col("id").alias(side), F.col("text").alias(f"text_{side}"))
         pairs = pairs.join(named, side)
     shared, either = F.size(F.array_intersect("a", "b")), F.size(F.array_union("a", "b"))
     return (
@@ -53,32 +54,25 @@ def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
 
 
 def _rarest_first(texts: DataFrame, least: Fraction) -> DataFrame:
-    """Per distinct text: its size, how many pieces a partner may lack, and its rarest pieces."""
-    held = checkpoint(texts.select("text").distinct())
-    held = held.select("text", F.explode(pieces(F.col("text"))).alias("piece"))
+    """Per text: its ``size``, the ``slack`` of pieces a partner may lack, and its rarest pieces."""
+    held = texts.select("id", F.explode(pieces(F.col("text"))).alias("piece"))
     held = held.withColumn("piece", F.xxhash64("piece"))
-    frequencies = materialize(held.groupBy("piece").count())
-
-    def bitmap(word: int) -> Column:
-        bit = F.expr("shiftleft(1L, int(pmod(piece, 64)))")
-        mine = F.pmod(F.shiftright("piece", 6), F.lit(len(_BITMAPS))) == word
-        return F.bit_or(F.when(mine, bit).otherwise(0))
-
-    ordered = (
-        held.join(frequencies, "piece")
-        .groupBy("text")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("count", "piece")))["piece"].alias("front"),
-            F.count("*").alias("size"),
-            *[bitmap(word).alias(name) for word, name in enumerate(_BITMAPS)],
-        )
-    )
-    slack = F.expr(f"size * {least.denominator - least.numerator} div {least.denominator}")
-    return ordered.withColumn("slack", slack.cast("int")).withColumns(
-        {
-            "id": F.monotonically_increasing_id(),
-            "front": F.slice("front", 1, F.col("slack") + MAX_DEPTH),
-        }
+    # One number stands for a piece: its frequency in the high bits, its hash in the low 40.
+    code = F.expr("shiftleft(bigint(ln(count) * 1000), 40) + shiftrightunsigned(piece, 24)")
+    codes = materialize(held.groupBy("piece").count().select("piece", code.alias("code")))
+    ordered = held.join(codes, "piece").groupBy("id").agg(F.collect_list("code").alias("codes"))
+
+    def bitmap(word: int) -> str:
+        bit = f"if(code div 64 % {len(_BITMAPS)} = {word}, shiftleft(1L, int(code % 64)), 0L)"
+        return f"aggregate(codes, 0L, (bits, code) -> bits | {bit})"
+
+    slack = f"int(bigint(size(codes)) * {(1 - least).numerator} div {(1 - least).denominator})"
+    return ordered.selectExpr(
+        "id",
+        "bigint(size(codes)) AS size",
+        f"{slack} AS slack",
+        f"slice(sort_array(codes), 1, {slack} + {MAX_DEPTH}) AS front",
+        *[f"{bitmap(word)} AS {name}" for word, name in enumerate(_BITMAPS)],
     )
 
 

@@ -16,10 +16,10 @@ MAX_SALTS = 4_096
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The heaviest keys with their row count as ``_key_rows``, marked for broadcast."""
+    """The heaviest keys with their row count as ``_key_rows``; few enough to broadcast."""
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_key_rows"))
     heavy = counts.where(F.col("_key_rows") > HEAVY_ROWS)
-    return F.broadcast(heavy.orderBy(F.desc("_key_rows"), *keys).limit(MAX_HEAVY_KEYS))
+    return heavy.orderBy(F.desc("_key_rows"), *keys).limit(MAX_HEAVY_KEYS)
 
 
 def salted_join(
@@ -34,7 +34,7 @@ def salted_join(
     if how not in ("inner", "left", "right", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
     keys = list(keys)
-    heavy = heavy_keys(rows, keys)
+    heavy = F.broadcast(heavy_keys(rows, keys))
     salts = F.expr(f"least(coalesce(ceil(_key_rows / {HEAVY_ROWS}), 1), {MAX_SALTS})")
     spread = rows.join(heavy, keys, "left").select(
         *rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt"), salts.alias("_met")
