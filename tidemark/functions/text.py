@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -40,6 +42,11 @@ def skip_bytes(text: Column, count: Column | int) -> Column:
     return F.substr(text.cast("binary"), F.lit(count) + 1).cast("string")
 
 
+def contains_any(text: Column, *phrases: str) -> Column:
+    """Whether the text holds one of the phrases."""
+    return reduce(or_, [text.contains(phrase) for phrase in phrases])
+
+
 def captured(text: Column, pattern: str, group: int = 1) -> Column:
     """What a group of the pattern matches, or null if it matches nothing."""
     return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import captured
-from tidemark.plans.logs.parsing import line_text
+from tidemark.plans.logs.parsing import line_text, message_with
 from tidemark.plans.logs.records import classified, dated_messages, distinct_lines, fold, in_blocks
 from tidemark.sources.scratch import materialize
 
@@ -18,10 +18,9 @@ LEAK = r"^Application \[([^\]]+)\] left thread \[([^\]]+)\] running\z"
 
 def exception_groups(server_log: DataFrame) -> DataFrame:
     """The records with an exception, grouped by first exception, root cause and top frame."""
-    message = F.col("message")
-    lines = classified(in_blocks(server_log)).withColumns(
-        {"thrown": captured(message, EXCEPTION), "frame": _frame(message)}
-    )
+    thrown = captured(message_with("Exception", "Error"), EXCEPTION)
+    frame = _frame(message_with(FRAME_START))
+    lines = classified(in_blocks(server_log)).withColumns({"thrown": thrown, "frame": frame})
     records = fold(lines, ["thrown", "frame"])
     chain = F.array_compact("lines.thrown")
     return (

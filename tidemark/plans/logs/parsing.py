@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import drop_suffix, skip_bytes
+from tidemark.functions.text import contains_any, drop_suffix, skip_bytes
 
 MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
 _DATE = rf"\d\d-(?:{MONTHS})-(?!0000)\d\d\d\d"
@@ -57,15 +57,26 @@ def line_text(line: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Put layout, log_date, time_ms, level, thread, logger and message in place of ``line``.
+    """Add the layout, log_date, time_ms, level, thread, logger and message of each ``line``.
 
     ``layout`` is one of the ``HEADERS``, or else blank, continuation, banner or bare, and then the
     message is the whole text. A header with an impossible date or time is no header.
     """
-    others = [name for name in lines.columns if name != "line"]
+    parsed = lines
     for step in _steps():
-        lines = lines.withColumns(step)
-    return lines.select(*others, "layout", "log_date", "time_ms", *_FIELDS, "message")
+        parsed = parsed.withColumns(step)
+    return parsed.select(*lines.columns, "layout", "log_date", "time_ms", *_FIELDS, "message")
+
+
+def message_with(*phrases: str) -> Column:
+    """The message of those parsed lines that hold one of the phrases; null for all others.
+
+    Where few lines matter, using this instead of ``message`` spares taking every header apart.
+    """
+    text = line_text(F.col("line"))
+    after_header = F.regexp_replace(text, "|".join(h.pattern for h in HEADERS.values()), "")
+    message = F.when(F.col("layout").isin(*HEADERS), after_header).otherwise(text)
+    return F.when(contains_any(F.col("line"), *phrases), message)
 
 
 @cache

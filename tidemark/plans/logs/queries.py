@@ -26,7 +26,7 @@ def log_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line once, with its layout and the date, time, level, thread and logger it names."""
-    return parse_lines(records.distinct_lines(_log(spark, data_dir)))
+    return parse_lines(records.distinct_lines(_log(spark, data_dir))).drop("line")
 
 
 def log_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tidemark.functions.text import contains_any
 from tidemark.functions.times import DAY_MILLIS, epoch_millis, from_epoch_millis
 from tidemark.operators.sequences import previous, scan
 from tidemark.plans.logs.parsing import line_text, parse_lines
@@ -69,9 +70,9 @@ def missing_ranges(server_log: DataFrame) -> DataFrame:
 
 def classified(lines: DataFrame) -> DataFrame:
     """Parsed lines with what ``fold`` needs to know about each."""
-    parsed = parse_lines(lines.withColumn("boot", F.col("line").startswith(BOOT_LINE)))
+    boot = F.col("line").startswith(BOOT_LINE)
     dated_ms = epoch_millis(F.col("log_date"), F.col("time_ms"))
-    return parsed.withColumns({**_roles(), "dated_ms": dated_ms})
+    return parse_lines(lines).withColumns({**_roles(), "boot": boot, "dated_ms": dated_ms})
 
 
 def fold(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -122,9 +123,7 @@ def dated_messages(server_log: DataFrame, *phrases: str) -> DataFrame:
 
     Dated and boot lines always open a record, so all other lines can be dropped unparsed.
     """
-    wanted = F.col("line").startswith(BOOT_LINE)
-    for phrase in phrases:
-        wanted |= F.col("line").contains(phrase)
+    wanted = F.col("line").startswith(BOOT_LINE) | contains_any(F.col("line"), *phrases)
     records = fold(classified(in_blocks(server_log.where(wanted))), ["log_date", "message"])
     return records.where(F.isnotnull("log_date")).select(
         "log_file", F.col("position").alias("byte_pos"), "run_no", "ts", "message"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import split_code
 from tidemark.functions.times import millis_between
 from tidemark.operators.sequences import Running, following, previous, running_sum, scan
+from tidemark.plans.logs.parsing import message_with
 from tidemark.plans.logs.records import classified, dated_messages, fold, in_blocks
 from tidemark.sources.scratch import materialize
 
@@ -24,10 +25,8 @@ BLOCK_RUN_BITS = 14
 
 def server_runs(server_log: DataFrame) -> DataFrame:
     """One row per run, with its extent, start-up time and the ``outcome`` of its last marker."""
-    telling = F.col("line").contains(READY) | F.col("line").contains(STOPPING)
-    lines = classified(in_blocks(server_log).withColumn("telling", telling))
-    kept = F.when(F.col("telling"), F.col("message"))
-    return summarise_runs(fold(lines.withColumn("message", kept), ["layout", "message"]))
+    lines = classified(in_blocks(server_log)).withColumn("message", message_with(READY, STOPPING))
+    return summarise_runs(fold(lines, ["layout", "message"]))
 
 
 def summarise_runs(records: DataFrame, *measures: Column) -> DataFrame:
