@@ -13,6 +13,13 @@ HEAVY_ROWS = 20_000
 # processed unsplit, with the same result.
 MAX_HEAVY_KEYS = 50_000
 MAX_SALTS = 4_096
+# Rows of a few fixed-width columns that make a broadcast of some tens of megabytes at most.
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Mark narrow, materialized rows for broadcast if a count allows it; more are shuffled."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -27,17 +34,19 @@ def salted_join(
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)`` with each heavy key of ``rows`` spread over many tasks.
 
-    Only the lookup rows of heavy keys are repeated. The salt is a hash of the row, so a retried
-    task sends every row where its first attempt did. Unlike adaptive skew handling, this also
-    works when the lookup is an aggregate that is already partitioned by the keys.
+    Only the lookup rows of heavy keys are repeated. The salt is a hash of the row and of the
+    partition that it comes from, so equal rows spread too, and a retried task sends every row
+    where its first attempt did. Unlike adaptive skew handling, this also works when the lookup is
+    an aggregate that is already partitioned by the keys.
     """
     if how not in ("inner", "left", "right", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
     keys = list(keys)
     heavy = F.broadcast(heavy_keys(rows, keys))
     salts = F.expr(f"least(coalesce(ceil(_key_rows / {HEAVY_ROWS}), 1), {MAX_SALTS})")
+    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts)
     spread = rows.join(heavy, keys, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), salts).alias("_salt"), salts.alias("_met")
+        *rows.columns, salt.alias("_salt"), salts.alias("_met")
     )
     repeated = lookup.join(heavy, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
