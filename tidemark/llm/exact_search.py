@@ -31,7 +31,6 @@ from tidemark.llm.vectors import (
     block_of,
     every_block,
     is_finite,
-    on_sphere,
     one_per_id,
 )
 from tidemark.sources.scratch import materialize
@@ -55,7 +54,7 @@ class Diagram:
     greatest_norm: float
 
     def row_distances(self, vectors: pa.Array) -> np.ndarray:
-        return self.distances(on_sphere(self._matrix(vectors), self.greatest_norm))
+        return self.distances(_on_sphere(self._matrix(vectors), self.greatest_norm))
 
     def query_distances(self, vectors: pa.Array) -> np.ndarray:
         """A query's length does not change its ranking. A zero query stays at the centre."""
@@ -134,6 +133,15 @@ def route_to_groups(
     )
 
 
+def _on_sphere(vectors: np.ndarray, greatest_norm: float) -> np.ndarray:
+    """Scale vectors into the unit ball and add the component that brings each to its surface.
+
+    For a query with 0 in that component, the nearest point then has the largest inner product.
+    """
+    scaled = vectors / (greatest_norm or 1.0)
+    return np.c_[scaled, np.sqrt((1 - (scaled**2).sum(axis=1)).clip(min=0))]
+
+
 def _squared_norm() -> Column:
     return F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
 
@@ -145,7 +153,7 @@ def _choose_pivots(rows: DataFrame) -> Diagram:
     ).first()
     chosen = rows.orderBy(F.xxhash64("vec_id")).limit(min(MAX_PIVOTS, math.isqrt(count))).toArrow()
     greatest_norm = math.sqrt(squared)
-    return Diagram(on_sphere(as_matrix(chosen["embedding"], width), greatest_norm), greatest_norm)
+    return Diagram(_on_sphere(as_matrix(chosen["embedding"], width), greatest_norm), greatest_norm)
 
 
 def _radii(rows: DataFrame, diagram: Diagram, answers: int) -> np.ndarray:

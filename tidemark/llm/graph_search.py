@@ -22,7 +22,6 @@ from tidemark.llm.vectors import (
     block_of,
     every_block,
     is_finite,
-    on_sphere,
     one_per_id,
 )
 from tidemark.sources.scratch import materialize
@@ -31,7 +30,7 @@ SHARD_ROWS = 8_192
 DEGREE = 32
 RELAXATION = 1.2
 BUILD_BEAM = 64
-SEARCH_BEAM = 128
+SEARCH_BEAM = 160
 BLOCK_QUERIES = 8_192
 
 _INDEX = pa.schema(
@@ -129,9 +128,7 @@ def _index_shard(shard: pa.Table, degree: int, beam_width: int, relaxation: floa
         return_inverse=True,
         return_counts=True,
     )
-    scaled = vectors / np.abs(vectors).max()
-    points = on_sphere(scaled, np.linalg.norm(scaled, axis=1).max())
-    edges, entries = build_graph(points, degree, beam_width, relaxation)
+    edges, entries = build_graph(_inverted(vectors), degree, beam_width, relaxation)
 
     def lists(sizes: np.ndarray, values: np.ndarray) -> pa.Array:
         return pa.ListArray.from_arrays(np.r_[0, sizes.cumsum()], values)
@@ -149,6 +146,19 @@ def _index_shard(shard: pa.Table, degree: int, beam_width: int, relaxation: floa
     return pa.table(columns, schema=_INDEX)
 
 
+def _inverted(vectors: np.ndarray) -> np.ndarray:
+    """Each vector's direction at the inverse of its length.
+
+    The long vectors, which win inner products, then are each other's neighbours in the middle of
+    the graph (Zhou et al., "Möbius Transformation for Fast Inner Product Search on Graph", 2019).
+    """
+    peaks = np.abs(vectors).max(axis=1, keepdims=True)
+    norms = np.linalg.norm(vectors / peaks, axis=1, keepdims=True)
+    lengths = norms * (peaks / peaks.max())
+    # Moving tiny vectors out any further would only cost the others their precision.
+    return vectors / peaks / norms / (lengths / lengths.max()).clip(min=1e-3)
+
+
 def _search_shard(queries: pa.Table, graph: pa.Table, answers: int, beam_width: int) -> pa.Table:
     if not len(queries) or not len(graph):
         return _FOUND.empty_table()

@@ -43,15 +43,6 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) ->
     return matrix[:, :width]
 
 
-def on_sphere(vectors: np.ndarray, greatest_norm: float) -> np.ndarray:
-    """Scale vectors into the unit ball and add the component that brings each to its surface.
-
-    For a query with 0 in that component, the nearest point then has the largest inner product.
-    """
-    scaled = vectors / (greatest_norm or 1.0)
-    return np.c_[scaled, np.sqrt((1 - (scaled**2).sum(axis=1)).clip(min=0))]
-
-
 def best_per_query(found: DataFrame, k: int) -> DataFrame:
     """Rank ``(query_id, vec_id, score)`` rows, without the query's own, and keep the first k."""
     ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
