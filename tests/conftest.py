@@ -23,6 +23,7 @@ SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.buffer.pageSize": "1m",
+    "spark.sql.maxMetadataStringLength": "2000",
 }
 
 # Limits at which a few hundred rows take the paths that are meant for billions.
@@ -32,12 +33,18 @@ TINY_LIMITS = {
     "tidemark.plans.logs.records.BLOCK_BYTE_BITS": 7,
     "tidemark.plans.logs.runs.BLOCK_RUN_BITS": 1,
     "tidemark.plans.reports.content.PART_LINES": 7,
-    "tidemark.sources.store.MAX_LAYERS": 3,
+    "tidemark.sources.store.MAX_UPSERTS": 2,
     "tidemark.sources.text_files.BLOCK_LINE_BITS": 2,
     "tidemark.streaming.logs.ZONE_BYTE_BITS": 3,
 }
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("tidemark-tests", "local[*]", SETTINGS)
@@ -47,12 +54,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -14,14 +14,16 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Split a skewed join even when the step after it then needs a shuffle of its own.
+_SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a skewed join even when the step after it then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _SPLIT_SKEWED_JOINS: "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One refresh alone generates more than the hundred classes that are kept by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -38,6 +40,12 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def split_skewed_joins(spark: SparkSession) -> None:
+    """Have a caller's own session split the joins on hot keys too, unless it has chosen not to."""
+    if spark.conf.get(_SPLIT_SKEWED_JOINS, None) is None:
+        spark.conf.set(_SPLIT_SKEWED_JOINS, "true")
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for a moment, those settings that the session has not chosen itself."""

@@ -17,13 +17,16 @@ _made: ContextVar[list[TemporaryFolder]] = ContextVar("scratch folders of the ru
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may go without one. It gets a temporary folder that lasts until it exits.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tidemark-")
+        folder = TemporaryFolder(spark, tempfile.gettempdir()).location
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder

@@ -4,32 +4,38 @@ Spark writes each change to a folder of its own. One small commit file, written
 the folders that make up every table, together with notes such as the run time. Readers follow the
 newest commit, so they never see unfinished output, and data and progress move together. Nothing is
 overwritten or deleted; ``Store.unused_folders`` tells a retention job what may go.
+
+A table with keys is partitioned into buckets by a hash of its first key, so that a change reads
+and writes only the buckets that it touches.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.session import in_parallel
 from tidemark.sources.files import SharedPath
 
-# A table that has taken this many upserts is written out whole again, to keep reading it cheap.
-MAX_LAYERS = 16
+# The session setting for the number of buckets of a new table. By default there is one per core.
+BUCKETS_SETTING = "spark.tidemark.buckets"
+# A bucket is written anew after one to two times this many upserts, so not all fall due together.
+MAX_UPSERTS = 12
 
 
 @dataclass(frozen=True)
 class Replace:
-    """The table becomes these rows."""
+    """The table becomes these rows. Name the ``keys`` if upserts are to follow."""
 
     rows: DataFrame
+    keys: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -43,8 +49,8 @@ class Append:
 class Upsert:
     """These rows take the place of all saved rows with the same keys. Only they are written.
 
-    ``retired`` lists the keys to remove, where that is not simply the keys of ``rows``. A table
-    must be upserted by the same key columns every time.
+    ``retired`` lists the keys to remove, where that is not simply the keys of ``rows``. Null
+    equals null. A table that was saved by other keys, or by none, is first divided anew.
     """
 
     rows: DataFrame
@@ -72,26 +78,20 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def read(self, name: str, file_column: str | None = None) -> DataFrame:
-        """The current rows of a table, optionally with the file that holds each of them."""
+    def read(
+        self, name: str, near: DataFrame | None = None, file_column: str | None = None
+    ) -> DataFrame:
+        """The current rows of a table, optionally with the file that holds each of them.
+
+        With ``near``, rows that have the table's first key, only their buckets are opened.
+        """
         if name not in self:
             raise LookupError(f"no finished table {name!r} under {self.location}")
         table = self._tables[name]
-        schema = StructType.fromJson(table["schema"])
-        file = [F.col("_metadata.file_path").alias(file_column)] if file_column else []
-        rows, retired = [], []
-        for number, layer in enumerate(table["layers"]):
-            depth = F.lit(number).alias("_layer")
-            rows.append(self._scan(schema, layer["rows"]).select("*", *file, depth))
-            if layer["retired"]:
-                retired.append(self._scan(schema, layer["retired"]).select(*table["keys"], depth))
-        current = reduce(DataFrame.union, rows).alias("saved")
-        if retired:
-            outdated = [F.col(f"saved.{key}") == F.col(f"retired.{key}") for key in table["keys"]]
-            outdated.append(F.col("saved._layer") < F.col("retired._layer"))
-            keys = reduce(DataFrame.union, retired).distinct().alias("retired")
-            current = current.join(keys, outdated, "left_anti")
-        return current.drop("_layer")
+        if near is not None and table["keys"]:
+            wanted = {bucket for (bucket,) in near.select(_bucket(table)).distinct().collect()}
+            table = _part_of(table, wanted.__contains__)
+        return self._current(table, file_column)
 
     def commit(self, changes: Mapping[str, Change], **notes: str | int | None) -> None:
         """Apply the changes to their tables and update the notes, all or nothing."""
@@ -106,8 +106,8 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """Folders that this version does not read: older versions and unfinished output."""
-        layers = [layer for table in self._tables.values() for layer in table["layers"]]
-        used = {folder for layer in layers for folder in layer["rows"] + layer["retired"]}
+        tables = self._tables.values()
+        used = {f.partition("/_bucket=")[0] for t in tables for f in t["rows"] + t["retired"]}
         return [
             f"{self.location}/{name}/{child}"
             for name in self._tables
@@ -115,36 +115,68 @@ class Store:
             if f"{name}/{child}" not in used
         ]
 
+    def _current(self, table: dict, file_column: str | None = None) -> DataFrame:
+        file = [F.col("_metadata.file_path").alias(file_column)] if file_column else []
+        rows = self._scan(table, "rows").select("*", *file).alias("saved")
+        if table["retired"]:
+            retired = self._scan(table, "retired").select(*table["keys"], "_version").distinct()
+            outdated = [F.expr(f"saved.{key} <=> retired.{key}") for key in table["keys"]]
+            outdated.append(F.expr("saved._version < retired._version"))
+            rows = rows.join(retired.alias("retired"), outdated, "left_anti")
+        return rows.drop("_version")
+
     def _stage(self, name: str, change: Change) -> dict:
         """Write a change, and describe the table as it will be once that is committed."""
-        table = {"schema": change.rows.schema.jsonValue(), "keys": [], "layers": []}
-        if name in self and not isinstance(change, Replace):
-            table = self._tables[name]
-            saved = {field.simpleString() for field in StructType.fromJson(table["schema"])}
-            if differing := saved ^ {field.simpleString() for field in change.rows.schema}:
-                raise ValueError(f"the rows do not fit table {name!r}: {sorted(differing)}")
-        layers = table["layers"]
-        if not layers:
-            return {**table, "layers": [{"rows": self._write(name, change.rows), "retired": []}]}
+        if name not in self or isinstance(change, Replace):
+            return self._create(name, change.rows, getattr(change, "keys", ()))
+        table = self._tables[name]
+        saved = {field.simpleString() for field in StructType.fromJson(table["schema"])}
+        if differing := saved ^ {field.simpleString() for field in change.rows.schema}:
+            raise ValueError(f"the rows do not fit table {name!r}: {sorted(differing)}")
         if isinstance(change, Append):
-            top = {**layers[-1], "rows": layers[-1]["rows"] + self._write(name, change.rows)}
-            return {**table, "layers": [*layers[:-1], top]}
-        keys = list(change.keys)
-        if len(layers) >= MAX_LAYERS:
-            gone = change.rows if change.retired is None else change.retired
-            kept = self.read(name).join(gone.select(*keys), keys, "left_anti")
-            return self._stage(name, Replace(change.rows.unionByName(kept)))
-        rows = self._write(name, change.rows)
-        retired = rows if change.retired is None else self._write(name, change.retired.select(keys))
-        return {**table, "keys": keys, "layers": [*layers, {"rows": rows, "retired": retired}]}
-
-    def _write(self, name: str, rows: DataFrame) -> list[str]:
+            return _extended(table, self._write(name, table, change.rows))
+        if table["keys"] != list(change.keys):
+            table = self._create(name, self._current(table), change.keys)
+        rows = retired = self._write(name, table, change.rows)
+        if change.retired is not None:
+            retired = self._write(name, table, change.retired.select(*change.keys))
+        return self._compact(name, _extended(table, rows, retired))
+
+    def _create(self, name: str, rows: DataFrame, keys: Sequence[str]) -> dict:
+        buckets = self.spark.conf.get(BUCKETS_SETTING, None)
+        table = {
+            "schema": rows.schema.jsonValue(),
+            "keys": list(keys),
+            "buckets": int(buckets or self.spark.sparkContext.defaultParallelism),
+        }
+        return {**table, "rows": self._write(name, table, rows), "retired": []}
+
+    def _compact(self, name: str, table: dict) -> dict:
+        upserts = Counter(map(_bucket_of, table["retired"]))
+        due = {bucket for bucket, n in upserts.items() if n >= MAX_UPSERTS + bucket % MAX_UPSERTS}
+        if not due:
+            return table
+        rows = self._write(name, table, self._current(_part_of(table, due.__contains__)))
+        return _extended(_part_of(table, lambda bucket: bucket not in due), rows)
+
+    def _write(self, name: str, table: dict, rows: DataFrame) -> list[str]:
         folder = f"{name}/{self.version + 1:08d}-{uuid4().hex}"
-        rows.write.parquet(f"{self.location}/{folder}")
-        return [folder]
-
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*[f"{self.location}/{f}" for f in folders])
+        location = f"{self.location}/{folder}"
+        # The rows that a table starts with are older than any that are retired later.
+        rows = rows.withColumn("_version", F.lit(self.version + 1 if "rows" in table else 0))
+        if not table["keys"]:
+            rows.write.parquet(location)
+            return [folder]
+        dealt = rows.withColumn("_bucket", _bucket(table)).hint("rebalance", "_bucket")
+        ordered = dealt.sortWithinPartitions("_bucket", *table["keys"])
+        ordered.write.partitionBy("_bucket").parquet(location)
+        children = SharedPath(self.spark, location).children()
+        return [f"{folder}/{child}" for child in children if child.startswith("_bucket=")]
+
+    def _scan(self, table: dict, kind: str) -> DataFrame:
+        schema = StructType.fromJson(table["schema"]).add("_version", "integer")
+        folders = [f"{self.location}/{folder}" for folder in table[kind]]
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _commit_file(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.location}/_commits/{version:08d}.json")
@@ -152,3 +184,21 @@ class Store:
     def _newest_version(self) -> int:
         names = SharedPath(self.spark, f"{self.location}/_commits").children()
         return max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+
+
+def _bucket(table: dict) -> Column:
+    key = StructType.fromJson(table["schema"])[table["keys"][0]]
+    return F.pmod(F.xxhash64(F.col(key.name).cast(key.dataType)), F.lit(table["buckets"]))
+
+
+def _bucket_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
+def _part_of(table: dict, is_wanted: Callable[[int], bool]) -> dict:
+    kinds = ("rows", "retired")
+    return table | {kind: [f for f in table[kind] if is_wanted(_bucket_of(f))] for kind in kinds}
+
+
+def _extended(table: dict, rows: Sequence[str], retired: Sequence[str] = ()) -> dict:
+    return table | {"rows": [*table["rows"], *rows], "retired": [*table["retired"], *retired]}

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidemark.session import in_parallel
+from tidemark.session import in_parallel, split_skewed_joins
 from tidemark.sources.schemas import SCHEMAS
+from tidemark.sources.store import Store
 
 Tables = Mapping[str, DataFrame]
+Source = str | Sequence[str]
 
 CATALOG_PREFIX = "catalog:"
+STORE_PREFIX = "store:"
 
 
 class SchemaMismatch(ValueError):
@@ -37,13 +40,32 @@ def conform(table: DataFrame, name: str) -> DataFrame:
     return table.selectExpr(*declared.names)
 
 
-def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read ``<location>/<name>.parquet``, or table ``<schema>.<name>`` for ``catalog:<schema>``."""
-    if location.startswith(CATALOG_PREFIX):
-        return conform(spark.table(f"{location.removeprefix(CATALOG_PREFIX)}.{name}"), name)
-    return conform(spark.read.parquet(f"{location}/{name}.parquet"), name)
+def saved_over(source: Source, *outputs: str) -> list[str]:
+    """A source in which the tables that jobs have saved at ``outputs`` come first."""
+    return [*(STORE_PREFIX + output for output in outputs), *_locations(source)]
 
 
-def read_tables(spark: SparkSession, location: str, *names: str) -> dict[str, DataFrame]:
+def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """Read a table from a location, or from the first of several that is to have it.
+
+    A location is a folder of ``<name>.parquet``, ``catalog:<schema>``, or ``store:<output>`` for
+    what a job has saved. A store without the table leaves it to the next location.
+    """
+    split_skewed_joins(spark)
+    for location in _locations(source):
+        if location.startswith(CATALOG_PREFIX):
+            return conform(spark.table(f"{location.removeprefix(CATALOG_PREFIX)}.{name}"), name)
+        if not location.startswith(STORE_PREFIX):
+            return conform(spark.read.parquet(f"{location}/{name}.parquet"), name)
+        if name in (store := Store(spark, location.removeprefix(STORE_PREFIX))):
+            return conform(store.read(name), name)
+    raise LookupError(f"no table {name!r} in {source}")
+
+
+def read_tables(spark: SparkSession, source: Source, *names: str) -> dict[str, DataFrame]:
     """Several tables by name. Their files are listed and checked side by side."""
-    return dict(zip(names, in_parallel(spark, lambda n: read_table(spark, location, n), names)))
+    return dict(zip(names, in_parallel(spark, lambda n: read_table(spark, source, n), names)))
+
+
+def _locations(source: Source) -> Sequence[str]:
+    return [source] if isinstance(source, str) else source
