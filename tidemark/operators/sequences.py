@@ -15,6 +15,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.operators.skew import heavy_keys
+from tidemark.sources.scratch import materialize
+
+# Copies of one row are numbered in runs of this many, each by a task of its own.
+RUN_COPIES = 20_000
 
 _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -80,6 +84,32 @@ def block_heavy_keys(
     return _split_ties(blocked, [*keys, "block"], *ties) if ties else blocked
 
 
+def block_by_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the ``block`` column for an order of any type, by cutting it into ranges of equal size.
+
+    The ranges come from a sample, so the result is saved to keep them fixed.
+    """
+    ranged = rows.repartitionByRange(*keys, *order)
+    return materialize(ranged.withColumn("block", F.spark_partition_id()))
+
+
+def numbered_in_order(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Number each key's rows from 1, sorted by all other columns. Rows may repeat without limit."""
+    neutral = [column if column in keys else f"_{n}" for n, column in enumerate(rows.columns)]
+    order = [*(column for column in neutral if column not in keys), "count"]
+    counted = block_by_ranges(rows.toDF(*neutral).groupBy(*neutral).count(), keys, order)
+    last = F.col("_last")
+    starts = F.sequence(last - F.col("count") + 1, last, F.lit(RUN_COPIES))
+    numbers = F.sequence("_start", F.least(F.col("_start") + RUN_COPIES - 1, last))
+    return (
+        scan(counted, keys, order, _last=running_sum(F.col("count")))
+        .withColumn("_start", F.explode(starts))
+        .repartition(*keys, "_start")
+        .select(*neutral, F.explode(numbers))
+        .toDF(*rows.columns, name)
+    )
+
+
 def _split_ties(rows: DataFrame, block: list[str], tied: str, finer: Column) -> DataFrame:
     crowds = heavy_keys(rows.where(F.isnotnull("block")), [*block, tied])
     if crowds.isEmpty():

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with more rows than this is split over several tasks.
@@ -43,16 +44,47 @@ def salted_join(
         raise ValueError(f"a {how} join cannot be salted")
     keys = list(keys)
     heavy = F.broadcast(heavy_keys(rows, keys))
-    salts = F.expr(f"least(coalesce(ceil(_key_rows / {HEAVY_ROWS}), 1), {MAX_SALTS})")
-    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts)
+    salts = _salts("_key_rows")
     spread = rows.join(heavy, keys, "left").select(
-        *rows.columns, salt.alias("_salt"), salts.alias("_met")
-    )
-    repeated = lookup.join(heavy, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+        *rows.columns, _own_salt(rows, salts).alias("_salt"), salts.alias("_met")
     )
+    repeated = lookup.join(heavy, keys, "left").withColumn("_salt", _every_salt(salts))
     joined = spread.join(repeated, [*keys, "_salt"], how)
     if how == "right":
         # A heavy key has partners, even if one of its salts happens to get none.
         joined = joined.where(F.isnull("_key_rows") | F.isnotnull("_met"))
     return joined.drop("_salt", "_met", "_key_rows")
+
+
+def product_join(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The inner join of two or more tables, of which any may have heavy keys.
+
+    Such a key's rows form a grid with one axis per table. A row takes one place on the axis of its
+    own table and all places on the others.
+    """
+    keys, axes = list(keys), range(len(sides))
+    tagged = [side.select(*keys, F.lit(axis).alias("_axis")) for axis, side in enumerate(sides)]
+    counts = [F.count_if(F.col("_axis") == axis).alias(f"_rows{axis}") for axis in axes]
+    most = F.greatest(*[f"_rows{axis}" for axis in axes])
+    heavy = reduce(DataFrame.union, tagged).groupBy(*keys).agg(*counts).where(most > HEAVY_ROWS)
+    heavy = F.broadcast(heavy.orderBy(most.desc(), *keys).limit(MAX_HEAVY_KEYS))
+    salts = {f"_salt{axis}": _salts(f"_rows{axis}") for axis in axes}
+
+    def placed(side: DataFrame, own: str) -> DataFrame:
+        marked = side.join(heavy, keys, "left").withColumn(own, _own_salt(side, salts[own]))
+        others = [_every_salt(count).alias(name) for name, count in salts.items() if name != own]
+        return marked.select(*side.columns, own, *others)
+
+    return reduce(lambda a, b: a.join(b, [*keys, *salts]), map(placed, sides, salts)).drop(*salts)
+
+
+def _salts(row_count: str) -> Column:
+    return F.expr(f"greatest(least(ceil(coalesce({row_count}, 0) / {HEAVY_ROWS}), {MAX_SALTS}), 1)")
+
+
+def _own_salt(rows: DataFrame, salts: Column) -> Column:
+    return F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts)
+
+
+def _every_salt(salts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), salts - 1))

@@ -24,8 +24,9 @@ RECORD_FIELDS = ("level", "thread", "logger", "message")
 
 _BLOCK = ["log_file", "block"]
 _FOLDING_FIELDS = ("opens", "banner", "boot", "dated_ms", "time_ms")
-# A block's lead-in is its lines before the first that opens a record wherever it stands.
-_LEAD_IN_SIZE = "int(array_position(array_append(lines.opens, true), true) - 1)"
+# A block's lead-in is its lines before the first that opens a record whatever came before them.
+_OPENERS = "transform(lines, (l, i) -> l.opens OR l.banner AND i > 0 AND NOT lines[i - 1].banner)"
+_LEAD_IN_SIZE = f"int(array_position(array_append({_OPENERS}, true), true) - 1)"
 
 
 def in_blocks(server_log: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.reshape import flagged, greatest_per_key
-from tidemark.operators.skew import salted_join
+from tidemark.operators.skew import product_join
 from tidemark.plans.workflow.history import TypeIds, mapping_entries, read_status, status_entries
 from tidemark.sources.tables import Tables
 
@@ -48,14 +48,11 @@ def current_states(tables: Tables, types: TypeIds) -> DataFrame:
 
 def entries_in_context(tables: Tables, mapping_type: int | None) -> DataFrame:
     """Each audit entry with each saved version of its mapping and each place the mapping has."""
-    context = (
-        _placements(tables, mapping_type)
-        .join(resolved_nodes(tables["code_lists"]), "wfn_id")
-        .join(tables["mapping_details"].select("map_id", "detail_seq"), "map_id")
-    )
+    places = _placements(tables, mapping_type).join(resolved_nodes(tables["code_lists"]), "wfn_id")
+    versions = tables["mapping_details"].select("map_id", "detail_seq")
     entries = mapping_entries(tables["object_history"], mapping_type)
     entries = entries.select("map_id", "history_seq", "historytypeid")
-    return salted_join(entries, context, ["map_id"]).select(
+    return product_join([versions, places, entries], ["map_id"]).select(
         "map_id", "detail_seq", "history_seq", "historytypeid", "wfn_id", "wfs_id", "wf_id"
     )
 
