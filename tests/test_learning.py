@@ -33,6 +33,16 @@ def test_types_come_from_training_rows_only(spark, tmp_path):
         assert [row[3:] for row in rows] == [expected] * 4
 
 
+def test_any_number_of_types_can_be_predicted(spark, tmp_path):
+    rows = [
+        {"organisationname": f"Acme form{n}", "organisationtypecode": f"T{n}", "createdon": created}
+        for n in range(400)
+        for created in (datetime(2021, 1, 1), datetime(2023, 1, 1))
+    ]
+    found = organisation_type_prediction(spark, write_tables(tmp_path, organisation=rows)).collect()
+    assert sum(row.predicted_type == row.actual_type for row in found) == 400
+
+
 def test_next_statuses_are_predicted_well(spark, sample_dir):
     rows = next_status_prediction(spark, sample_dir).collect()
     assert gain_over_commonest((row.actual_next, row.predicted_next) for row in rows) > 0.3
@@ -80,6 +90,14 @@ def test_planted_templates_are_found(spark, tmp_path):
     assert len({row.template_id for row in found}) == len(writers)
 
 
+def test_stray_lines_leave_frequent_templates_intact(spark, tmp_path):
+    words = ["hit", "miss"] * 500 + ["ash", "birch", "cedar", "elm", "fir"]
+    rows = log_rows("f", [f"log4j:INFO Cache {word}" for word in words])
+    found = log_template_mining(spark, write_tables(tmp_path, server_log=rows)).collect()
+    templates = Counter(row.template for row in found)
+    assert templates == {"Cache hit": 500, "Cache miss": 500, "Cache <*>": 5}
+
+
 def test_every_odd_record_gets_one_template(spark, odd_dir, tiny_limits):
     places = with_statements("SELECT log_file, byte_pos FROM log_records", "log_records")
     found = log_template_mining(spark, odd_dir).dropna().select("log_file", "byte_pos")
@@ -89,7 +107,8 @@ def test_every_odd_record_gets_one_template(spark, odd_dir, tiny_limits):
 def test_planted_oddities_rank_first(spark, tmp_path):
     random, lines = Random(1), ["\tat the.end.of.a.Trace"]
     for run in range(1, 61):
-        messages = [f"Server ready after {900_000 if run == 7 else random.randrange(900, 1100)} ms"]
+        startup = {7: 900_000, 8: 900_000_000}.get(run) or random.randrange(900, 1100)
+        messages = [f"Server ready after {startup} ms"]
         messages += [f"Served page {page}" for page in range(random.randrange(8, 12))]
         messages += ["Disk is on fire"] * (run == 33)
         times = [datetime(2024, 1, 1) + timedelta(days=run, minutes=n) for n in range(20)]
@@ -97,7 +116,11 @@ def test_planted_oddities_rank_first(spark, tmp_path):
         lines += [f"{at:%d-%b-%Y %H:%M:%S}.000 INFO [t] l {m}" for at, m in zip(times, messages)]
     data_dir = write_tables(tmp_path, server_log=log_rows("f", lines))
     rows = sorted(unusual_server_runs(spark, data_dir).collect())
-    assert [(r.run_no, r.reason) for r in rows[:2]] == [(7, "start-up time"), (33, "rare message")]
-    assert rows[1].rarest_template == "Disk is on fire"
+    assert [(row.rank, row.run_no, row.reason) for row in rows[:3]] == [
+        (1, 8, "start-up time"),
+        (2, 7, "start-up time"),
+        (3, 33, "rare message"),
+    ]
+    assert rows[2].rarest_template == "Disk is on fire"
     assert sorted(row.run_no for row in rows) == list(range(61))
     assert all(row.rank == 1 + sum(other.score > row.score for other in rows) for row in rows)

@@ -8,38 +8,48 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.skew import salted_join
 from tidemark.sources.scratch import materialize
 
-# These two bound the size of a model. Labels beyond the commonest are never predicted.
 HASHED_FEATURES = 1 << 14
-MAX_CLASSES = 256
+# The count that a feature is taken to have had with a label that it was never seen with.
+SMOOTHING = 0.01
 
 
 def predict_class(training: DataFrame, rows: DataFrame, features: str, label: str) -> DataFrame:
-    """Add the naive Bayes ``predicted`` label and its ``confidence``; null without training."""
+    """Add the naive Bayes ``predicted`` label and its ``confidence``; null without training.
+
+    The model is a table of counts, so there may be any number of labels. Each distinct input is
+    scored against the labels that it shares a feature with, or else gets the commonest.
+    """
     examples = materialize(training.groupBy(features, label).count())
-    frequencies = examples.groupBy(label).agg(F.sum("count").alias("count"))
-    classes = [row[label] for row in frequencies.orderBy(F.desc("count"), label).take(MAX_CLASSES)]
-    if not classes:
-        nothing = F.lit(None)
-        return rows.withColumns(
-            {"predicted": nothing.cast("string"), "confidence": nothing.cast("double")}
-        )
-    labels = StringIndexerModel.from_labels(classes, label, "_label", handleInvalid="skip")
-    model = NaiveBayes(featuresCol="_vector", labelCol="_label", weightCol="count", smoothing=0.01)
-    model = model.fit(labels.transform(_hashed(examples, features)))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=classes)
-    return naming.transform(model.transform(_hashed(rows, features))).select(
-        *rows.columns,
-        "predicted",
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+    uses = examples.select(F.explode(features).alias("feature"), label, "count")
+    uses = materialize(uses.groupBy("feature", label).agg(F.sum("count").alias("count")))
+    all_uses = F.sum(F.col("count") * F.size(features))
+    labels = examples.groupBy(label).agg(
+        F.log(F.sum("count")).alias("prior"),
+        (-F.log(all_uses / SMOOTHING + uses.select("feature").distinct().count())).alias("unseen"),
+    )
+    asked = rows.select(features).distinct().withColumn("feature", F.explode(features))
+    score = F.col("prior") + F.size(features) * F.col("unseen") + F.col("evidence")
+    rivals = Window.partitionBy(features)
+    guesses = materialize(
+        salted_join(materialize(asked), uses, ["feature"])
+        .groupBy(features, label)
+        .agg(F.sum(F.log1p(F.col("count") / SMOOTHING)).alias("evidence"))
+        .join(materialize(labels), label)
+        .withColumn("count", F.exp(score - F.max(score).over(rivals)))
+        .transform(_commonest, [features], label)
     )
+    best = F.coalesce("guess", _commonest(examples, [], label).select("guess").scalar())
+    guessed = salted_join(rows, guesses, [features], "left").withColumn("guess", best)
+    return guessed.select(*rows.columns, "guess.*")
 
 
 def predict_risk(training: DataFrame, rows: DataFrame, features: str, label: str) -> DataFrame:

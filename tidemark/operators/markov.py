@@ -1,70 +1,62 @@
-"""The chance that a random walk over observed moves ends in a given state."""
+"""The chance that a random walk over observed moves ends in a given state.
+
+The chain is solved exactly, by taking states out of it: a move into such a state is replaced by
+the moves onward from it. Each pass takes out every state that has fewer ways in than all its
+neighbours, so a long tail of rare states goes at once and adds few moves. Unlike stepping through
+the chain, this takes no longer when walks circle for a long time.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.sources.scratch import materialize
 
-# Up to this many distinct moves the chain is one small linear system; beyond, Spark iterates.
-MAX_DIRECT_MOVES = 2_000
-TOLERANCE = 1e-10
-
 
 def arrival_chances(moves: DataFrame, goal: str, dead_ends: Sequence[str]) -> DataFrame:
     """``(state, chance)`` of reaching the goal before a dead end, for states where it is above 0.
 
     ``moves`` has one row per ``state`` and ``next_state`` with its ``share`` of the state's moves.
     """
-    onward = moves.where(~F.col("state").isin(goal, *dead_ends))
-    onward = materialize(onward.select("state", "next_state", "share"))
-    few = onward.limit(MAX_DIRECT_MOVES + 1).collect()
-    if len(few) > MAX_DIRECT_MOVES:
-        return _iterate(onward, goal)
-    solved = [
-        F.struct(F.lit(state).alias("state"), F.lit(chance).alias("chance"))
-        for state, chance in _solve(few, goal).items()
-    ]
-    return moves.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*solved)))
-
-
-def _solve(moves: Sequence[Row], goal: str) -> dict[str, float]:
-    # Leaving out the states that cannot reach the goal makes the system regular.
-    hopeful = {goal}
-    while more := {move.state for move in moves if move.next_state in hopeful} - hopeful:
-        hopeful |= more
-    index = {state: at for at, state in enumerate(sorted(hopeful))}
-    system = np.eye(len(index))
-    for move in moves:
-        if move.next_state in index:
-            system[index[move.state], index[move.next_state]] -= move.share
-    chances = np.linalg.solve(system, [float(state == goal) for state in index]).clip(0, 1)
-    return {**dict(zip(index, chances.tolist())), goal: 1.0}
-
-
-def _iterate(moves: DataFrame, goal: str) -> DataFrame:
-    """Close in on every chance from below and above until the two bounds meet."""
-    start = moves.sparkSession.range(1, numPartitions=1).select(F.lit(goal).alias("state"))
-    hopeful, known = start, 0
-    while known < (found := hopeful.count()):
-        before = moves.join(hopeful.toDF("next_state"), "next_state").select("state").distinct()
-        hopeful, known = materialize(before.union(start)), found
-
-    def widest(states: DataFrame) -> DataFrame:
-        at_goal = (F.col("state") == goal).cast("double")
-        return states.withColumns({"low": at_goal, "high": F.lit(1.0)})
-
-    bounds, gap = widest(hopeful), 1.0
-    while gap > TOLERANCE:
-        stepped = (
-            moves.join(bounds.withColumnRenamed("state", "next_state"), "next_state")
-            .groupBy("state")
-            .agg(*[F.sum(F.col("share") * F.col(side)).alias(side) for side in ("low", "high")])
-        )
-        bounds = materialize(stepped.unionByName(widest(start)))
-        (gap,) = bounds.agg(F.max(F.col("high") - F.col("low"))).first()
-    return bounds.select("state", F.least("high", F.lit(1.0)).alias("chance"))
+    moves = _without_loops(materialize(moves.where(~F.col("state").isin(goal, *dead_ends))))
+    # A null next state stands for never arriving.
+    while not (undecided := moves.where(F.col("next_state") != goal)).isEmpty():
+        moves = _without_loops(_bypass(moves, _removable(undecided)))
+    arrived = moves.sparkSession.range(1, numPartitions=1).select(F.lit(goal), F.lit(1.0))
+    chances = moves.where(F.col("next_state") == goal).select("state", "share")
+    return chances.union(arrived).toDF("state", "chance")
+
+
+def _removable(moves: DataFrame) -> DataFrame:
+    """States that some move leads to, of which no two are neighbours."""
+    cost = F.struct(F.count("*"), F.xxhash64("next_state"), F.col("next_state").alias("state"))
+    costs = moves.groupBy("next_state").agg(cost.alias("cost"))
+    neighbours = moves.join(costs, "next_state").join(costs.toDF("state", "own_cost"), "state")
+    waiting = neighbours.select(F.greatest("cost", "own_cost")["state"].alias("next_state"))
+    return costs.join(waiting, "next_state", "left_anti").select("cost.state")
+
+
+def _bypass(moves: DataFrame, states: DataFrame) -> DataFrame:
+    """Lead the moves into the states on to where those go. A state without moves goes nowhere."""
+    onward = states.join(moves, "state", "left").select(
+        F.col("state").alias("next_state"),
+        F.col("next_state").alias("beyond"),
+        F.coalesce("share", F.lit(1.0)).alias("factor"),
+    )
+    return moves.join(onward, "next_state", "left").selectExpr(
+        "state",
+        "if(factor IS NULL, next_state, beyond) AS next_state",
+        "share * coalesce(factor, 1) AS share",
+    )
+
+
+def _without_loops(moves: DataFrame) -> DataFrame:
+    """Merge parallel moves. Staying in a state only delays, so its share goes to the others."""
+    leaving = moves.where("NOT state <=> next_state AND share > 0")
+    merged = leaving.groupBy("state", "next_state").agg(F.sum("share").alias("share"))
+    totals = merged.groupBy("state").agg(F.sum("share").alias("total"))
+    share = (F.col("share") / F.col("total")).alias("share")
+    return materialize(merged.join(totals, "state").select("state", "next_state", share))

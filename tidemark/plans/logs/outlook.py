@@ -4,21 +4,19 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import local_time, millis_between
 from tidemark.operators.learning import HASHED_FEATURES, predict_risk
-from tidemark.operators.sequences import trailing
+from tidemark.operators.sequences import block_by_ranges, running_sum, scan, trailing
+from tidemark.operators.skew import salted_join
 from tidemark.plans.logs.records import classified, fold, in_blocks
 from tidemark.plans.logs.runs import RUN, across_runs, launch_options, server_runs, summarise_runs
 from tidemark.plans.logs.templates import assign_templates
 from tidemark.sources.scratch import materialize
 
 RECENT_RUNS = 5
-# Distances are capped and scores rounded, so that there are a few thousand scores at most to rank.
-MAX_DISTANCE = 25.0
-SCORE_DIGITS = 2
 _MIN_SPREAD = 0.25
 
 
@@ -83,7 +81,7 @@ def _rarest_templates(messages: DataFrame) -> DataFrame:
     used = materialize(messages.select(*RUN, "template").distinct())
     spread = materialize(used.groupBy("template").agg(F.count("*").alias("runs")))
     rarest = F.min(F.struct("runs", "template")).alias("rarest")
-    return used.join(spread, "template").groupBy(*RUN).agg(rarest)
+    return salted_join(used, spread, ["template"]).groupBy(*RUN).agg(rarest)
 
 
 def _scored(runs: DataFrame, measures: list[str]) -> DataFrame:
@@ -92,17 +90,17 @@ def _scored(runs: DataFrame, measures: list[str]) -> DataFrame:
     def distance(name: str, low: float = 0, median: float = 0, high: float = 0) -> Column:
         # The outer deciles of a normal distribution lie 2.56 standard deviations apart.
         spread = max((high - low) / 2.56, _MIN_SPREAD)
-        away = F.coalesce(F.abs(F.col(name) - median) / spread, F.lit(0.0))
-        return F.least(away, F.lit(MAX_DISTANCE))
+        return F.coalesce(F.abs(F.col(name) - median) / spread, F.lit(0.0))
 
     distances = {name: distance(name, *(found or [])) for name, found in zip(measures, deciles)}
     named = [F.struct(d.alias("away"), F.lit(name).alias("name")) for name, d in distances.items()]
-    score = F.round(F.sqrt(sum(away * away for away in distances.values())), SCORE_DIGITS)
+    score = F.sqrt(sum(away * away for away in distances.values()))
     return runs.withColumns({"score": score, "reason": F.greatest(*named)["name"]})
 
 
 def _ranked(runs: DataFrame) -> DataFrame:
-    higher = Window.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
-    rank = F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1
-    ranks = runs.groupBy("score").count().select("score", rank.alias("rank"))
-    return runs.join(F.broadcast(ranks), "score")
+    """A run's rank is one more than the number of runs with a higher score."""
+    scores = runs.groupBy("score").count().selectExpr("*", "0 AS ranking", "-score AS place")
+    scores = block_by_ranges(scores, ["ranking"], ["place"])
+    ranks = scan(scores, ["ranking"], ["place"], reached=running_sum(F.col("count")))
+    return salted_join(runs, ranks.selectExpr("score", "reached - count + 1 AS rank"), ["score"])

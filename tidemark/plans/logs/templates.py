@@ -2,20 +2,23 @@
 
 Words with a digit and bracketed text are taken for parameters at once, which reduces all messages
 to far fewer shapes. Shapes from the same kind of logger that start with the same word form a
-family. A place in a family where many different words turn up holds a parameter as well.
+family. A place in a family that is not dominated by a few words holds a parameter as well.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.skew import salted_join
 from tidemark.sources.scratch import materialize
 
 WILDCARD = "<*>"
-# A place with more different words than this holds a parameter.
-MAX_VARIANTS = 6
-# So does a word that fewer records have at its place, unless they are most of their family.
+# A place holds fixed text if so many of its words cover such a share of its records. The share
+# leaves room for stray lines, however large the log grows.
+LEADING_WORDS = 6
+LEADING_SHARE = 0.98
+# Even there, a word of fewer records is a parameter, unless they are most of their family.
 MIN_SUPPORT = 5
 
 _BRACKETED = r"(?<=\[)[^\[\]]+(?=\])|(?<=\()[^()]+(?=\))"
@@ -37,11 +40,9 @@ def assign_templates(records: DataFrame) -> DataFrame:
         .select(shape_id, "source", "records", _shape(F.col("outline")).alias("shape"))
         .withColumn("family", F.xxhash64("source", F.substring_index("shape", " ", 1)))
     )
-    return (
-        outlined.select(*others, shape_id)
-        .join(materialize(_generalise(materialize(shapes))), "shape_id")
-        .select(*others, F.xxhash64("template").alias("template_id"), "template")
-    )
+    templates = materialize(_generalise(materialize(shapes)))
+    assigned = salted_join(outlined.select(*others, shape_id), templates, ["shape_id"])
+    return assigned.select(*others, F.xxhash64("template").alias("template_id"), "template")
 
 
 def _shape(message: Column) -> Column:
@@ -55,8 +56,8 @@ def _generalise(shapes: DataFrame) -> DataFrame:
     words = shapes.select(
         "shape_id", "family", "records", F.posexplode(F.split("shape", " ")).alias("place", "word")
     )
-    support = words.groupBy(*word).agg(F.sum("records").alias("support"))
-    settled = support.groupBy("family", "place").count().where(F.col("count") <= MAX_VARIANTS)
+    support = materialize(words.groupBy(*word).agg(F.sum("records").alias("support")))
+    settled = _settled_places(support)
     families = shapes.groupBy("family").agg(F.sum("records").alias("family_records"))
     constants = (
         support.join(materialize(settled.join(families, "family")), ["family", "place"])
@@ -70,3 +71,15 @@ def _generalise(shapes: DataFrame) -> DataFrame:
         .groupBy("shape_id")
         .agg(F.regexp_replace(spelled, _WILDCARD_RUN, WILDCARD).alias("template"))
     )
+
+
+def _settled_places(support: DataFrame) -> DataFrame:
+    place = ["family", "place"]
+    rank = F.row_number().over(Window.partitionBy(*place).orderBy(F.desc("support")))
+    leading = support.withColumn("rank", rank).where(F.col("rank") <= LEADING_WORDS)
+    covered, records = (
+        words.groupBy(*place).agg(F.sum("support").alias(name))
+        for words, name in ((leading, "covered"), (support, "records"))
+    )
+    dominated = F.col("covered") >= LEADING_SHARE * F.col("records")
+    return covered.join(records, place).where(dominated).select(*place)
