@@ -64,6 +64,7 @@ def test_json_must_be_one_whole_object_with_a_string_at_the_key(check):
     unreadable += ['{"s":"a"', '{"s":"a","n":[1', '{"s":"a"}]', '{"s":"a"},{}', '{"s":"a",}']
     unreadable += ["{'s':'a'}", '{"s":"a","n":NaN}', '{"n":{"s":"a"}}', '{"s":"a"} x']
     unreadable += ['{"s":"a","n":01}', '{"s":"a\tb"}', '{"n":"s","m":"a"}', '{"s":"a""n":1}']
+    unreadable += ['{"s":"a"},{"_closing":true}]']
     readable = {
         ' {"n":1 ,\n"s" : " a "} ': " a ",
         '{"s":"\\u00f4\\"\\ud83d\\ude00"}': 'ô"\U0001f600',

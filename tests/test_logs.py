@@ -1,12 +1,16 @@
 """Log tables on short logs that are made up for the tests."""
 
 import gzip
+import os
 from datetime import datetime
 
+import pytest
+
 from tests.support import assert_matches_sql, log_rows, session_settings, write_tables
 from tidemark.plans.logs import queries
 from tidemark.plans.logs.jobs import RECORDS, ingest_logs
 from tidemark.plans.statements import with_statements
+from tidemark.sources.deliveries import HiddenFiles
 
 NIGHT = [
     "\tat cut.Off(Here.java:1)",
@@ -69,3 +73,21 @@ def test_ingest_skips_known_files_and_reloads_grown_ones(spark, tmp_path, stoppe
         ("growing", 3, "two", None),
         ("old.gz", 1, "packed", None),
     ]
+
+
+def test_a_log_rewritten_at_the_same_size_is_loaded_anew(spark, tmp_path):
+    file = tmp_path / "logs" / "a.log"
+    file.parent.mkdir()
+    for second, text in enumerate(["first", "other"], 1):
+        file.write_text(f"{text}\n")
+        os.utime(file, (second, second))
+        store = ingest_logs(spark, str(file.parent), str(tmp_path / "out"))
+        assert [record.message for record in store.read(RECORDS).collect()] == [text]
+
+
+def test_a_log_that_spark_would_hide_fails_the_job(spark, tmp_path):
+    (tmp_path / "logs" / "host").mkdir(parents=True)
+    for name in ("_SUCCESS", "host/_srv.log"):
+        (tmp_path / "logs" / name).write_text("line\n")
+    with pytest.raises(HiddenFiles, match=": host/_srv.log$"):
+        ingest_logs(spark, str(tmp_path / "logs"), str(tmp_path / "out"))

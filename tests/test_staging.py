@@ -1,3 +1,4 @@
+import os
 from datetime import date
 
 import pytest
@@ -36,6 +37,17 @@ def test_each_extract_file_is_loaded_once(spark, odd_dir, tmp_path, stopped):
         assert row.missing_column == next(n for n in jobs.REQUIRED_COLUMNS if row[n] is None)
 
 
+def test_a_file_under_an_old_name_is_loaded_unless_its_rows_are_the_same(spark, tmp_path):
+    file, output = tmp_path / "landing" / "daily.csv", str(tmp_path / "out")
+    file.parent.mkdir()
+    for second, (who, line_end) in enumerate([("a", "\n"), ("b", "\n"), ("b", "\r\n")], 1):
+        file.write_bytes(f'{HEADER}{line_end}{who},X,2024-01-02,"1\n2",,,true,,{line_end}'.encode())
+        os.utime(file, (second, second))
+        store = jobs.load_attribute_extracts(spark, str(file.parent), output)
+    loaded = store.read("person_attr").select("per_id", "adhoc_char_val")
+    assert bag(loaded) == bag([("a", "1\n2"), ("b", "1\n2")])
+
+
 @pytest.mark.parametrize(
     "content",
     [HEADER.replace("per_id", "person") + "\n1,X,,,,,,,\n", f"{HEADER}\n1,X,soon,,,,,,\n"],

@@ -7,6 +7,7 @@ number, ``2024-1-5``, single quotes, half a document), so each reader checks the
 from __future__ import annotations
 
 import re
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ _DATE_OR_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2
 _PLAIN_TEXT = r'[^"\\\x00-\x1F]*+'
 _PLAIN_MEMBER = f'"{_PLAIN_TEXT}": ?(?:"{_PLAIN_TEXT}"|0|[1-9][0-9]*+)'
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A key that no document can imitate.
+_CLOSING = f"closing_{uuid4().hex}"
 
 
 def parse_int(text: Column) -> Column:
@@ -46,12 +49,12 @@ def json_string(document: Column, key: str) -> Column:
 def _parsed_string(document: Column, key: str) -> Column:
     # Spark stops reading at the end of the first value. The text is therefore parsed as the first
     # element of an array, whose closing element is reached only if nothing follows the object.
-    element = StructType().add(key, VariantType()).add("_closing", BooleanType())
-    wrapped = F.concat(F.lit("["), document, F.lit(',{"_closing":true}]'))
+    element = StructType().add(key, VariantType()).add(_CLOSING, BooleanType())
+    wrapped = F.concat(F.lit("["), document, F.lit(f',{{"{_CLOSING}":true}}]'))
 
     def string_in(elements: Column) -> Column:
         value = F.get(elements, 0)[key]
-        whole = (F.size(elements) == 2) & F.get(elements, 1)["_closing"]
+        whole = (F.size(elements) == 2) & F.get(elements, 1)[_CLOSING]
         return F.when(whole & (F.schema_of_variant(value) == "STRING"), value.cast("string"))
 
     # Going through a one-element array parses the text once, however often the result is used.

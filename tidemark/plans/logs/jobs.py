@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.plans.logs.records import RECORD_FIELDS, classified, fold, with_detail
 from tidemark.sources.deliveries import LEDGER, pending_delivery
 from tidemark.sources.scratch import releasing_scratch
-from tidemark.sources.store import Append, Store, Upsert
+from tidemark.sources.store import Store, Upsert
 from tidemark.sources.text_files import in_file_order, read_lines, relative_name
 
 RECORDS = "records"
@@ -25,18 +25,17 @@ def ingest_logs(
 ) -> Store:
     """Save the records of the log files in and below a folder as the table ``records``.
 
-    Files loaded before are skipped, and one that has grown since replaces its earlier records. A
-    log goes by its path below the folder, or by what ``log_name`` makes of that. Like all of
-    Spark, it passes over names that start with a dot or an underscore.
+    Files loaded before are skipped, and one that has changed since replaces its earlier records.
+    A log goes by its path below the folder, or by what ``log_name`` makes of that. Spark
+    cannot read a name that starts with a dot or an underscore, so such a file fails the job.
     """
     store = Store(spark, output)
-    delivery = pending_delivery(store, folder, reload_resized=True)
+    delivery = pending_delivery(store, folder)
     if delivery.count or LEDGER not in store:
         name = log_name(relative_name(spark, F.col("file"), folder))
         logs = delivery.files.select("file", name.alias("log_file"))
         lines = in_file_order(delivery.recent_rows(read_lines(spark, folder))).join(logs, "file")
         records = with_detail(fold(classified(lines), RECORD_FIELDS)).drop("position")
-        store.commit(
-            {RECORDS: Upsert(records, ["log_file"], retired=logs), LEDGER: Append(delivery.files)}
-        )
+        ledger = Upsert(delivery.files, ["file"])
+        store.commit({RECORDS: Upsert(records, ["log_file"], retired=logs), LEDGER: ledger})
     return store

@@ -13,7 +13,7 @@ from tidemark.sources.extracts import read_extract
 from tidemark.sources.schemas import SCHEMAS
 from tidemark.sources.scratch import materialize, releasing_scratch
 from tidemark.sources.store import Append, Replace, Store, Upsert
-from tidemark.sources.tables import read_tables
+from tidemark.sources.tables import Source, read_tables
 
 VERSION_KEY = ["per_id", "char_type_cd", "effdt"]
 REQUIRED_COLUMNS = [*VERSION_KEY, "deleteflag"]
@@ -32,20 +32,25 @@ def load_attribute_extracts(spark: SparkSession, folder: str, output: str) -> St
     """Add the CSV files not loaded before to the tables ``person_attr`` and ``quarantine``.
 
     A row without a key, a date or a delete flag is quarantined with its first ``missing_column``.
+    A file under an old name is a new delivery and is added whole, unless its rows are the same.
     """
     store = Store(spark, output)
     delivery = pending_delivery(store, folder)
     if delivery.count or LEDGER not in store:
         rows = delivery.recent_rows(read_extract(spark, folder, SCHEMAS["person_attr"]))
-        rows = rows.join(delivery.files, "file", "left_semi").drop("file")
+        rows = rows.join(delivery.files, "file", "left_semi")
         missing = F.coalesce(*[F.when(F.isnull(name), name) for name in REQUIRED_COLUMNS])
         rows = materialize(rows.withColumn("missing_column", missing))
-        complete = F.isnull("missing_column")
+        files = materialize(delivery.files.join(_digests(rows), "file", "left"))
+        if LEDGER in store:
+            repeats = files.join(store.read(LEDGER), ["file", "digest"], "left_semi")
+            rows = rows.join(repeats, "file", "left_anti")
+        rows, complete = rows.drop("file"), F.isnull("missing_column")
         store.commit(
             {
                 "person_attr": Append(rows.where(complete).drop("missing_column")),
                 "quarantine": Append(rows.where(~complete)),
-                LEDGER: Append(delivery.files),
+                LEDGER: Append(files),
             }
         )
     return store
@@ -61,22 +66,25 @@ def compact_attributes(load: DataFrame, output: str) -> Store:
     captures = last_per_key(load.dropna(subset=VERSION_KEY), VERSION_KEY, CAPTURE_ORDER)
     if "person_attr" in store:
         captures = materialize(captures)
-        rivals = store.read("person_attr").join(captures, VERSION_KEY, "left_semi")
+        rivals = store.read("person_attr", near=captures).join(captures, VERSION_KEY, "left_semi")
         captures = last_per_key(captures.unionByName(rivals), VERSION_KEY, CAPTURE_ORDER)
     store.commit({"person_attr": Upsert(captures, VERSION_KEY)})
     return store
 
 
 @releasing_scratch()
-def assign_party_keys(spark: SparkSession, source: str, output: str) -> Store:
+def assign_party_keys(
+    spark: SparkSession, source: Source, output: str, reserved: DataFrame | None = None
+) -> Store:
     """Save ``party`` with a key for every live business, and the added rows as ``assigned``.
 
     The first run takes the party table from the source; from then on the saved one is extended.
+    No new key is among those in the one column of ``reserved``.
     """
     tables = read_tables(spark, source, "person", "party")
     store = Store(spark, output)
     party = store.read("party") if "party" in store else tables["party"]
-    added = materialize(new_parties(tables["person"], party))
+    added = materialize(new_parties(tables["person"], party, reserved))
     if "party" not in store:
         store.commit({"party": Append(party.unionByName(added)), "assigned": Append(added)})
     elif not added.isEmpty():
@@ -84,9 +92,15 @@ def assign_party_keys(spark: SparkSession, source: str, output: str) -> Store:
     return store
 
 
-def validate_staging(spark: SparkSession, source: str, output: str) -> Store:
+def validate_staging(spark: SparkSession, source: Source, output: str) -> Store:
     """Save all current values that cannot be read as the table ``rejects``."""
     store = Store(spark, output)
     rejects = unreadable_values(**read_tables(spark, source, "person_attr", "case_attr"))
     store.commit({"rejects": Replace(rejects)})
     return store
+
+
+def _digests(rows: DataFrame) -> DataFrame:
+    """Per ``file``, a digest of its rows in any order."""
+    row = F.xxhash64(F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in rows.columns])))
+    return rows.groupBy("file").agg(F.sum(row.cast("decimal(28)")).alias("digest"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from tidemark.plans.staging.persons import live_businesses
 
 # New keys are handed out in this many interleaved series, each numbered by a task of its own.
 KEY_SERIES = 4_096
+# The keys in use are summarised per stretch of 2**48, which makes 65,536 rows at most.
+_STRETCH_BITS = 48
 
 
 def party_keys(party: DataFrame, identifier: str = "identifier") -> DataFrame:
@@ -28,17 +32,21 @@ def resolve_keys(rows: DataFrame, party: DataFrame, identifier: str) -> DataFram
     return salted_join(party_keys(party, identifier), rows, [identifier]).drop(identifier)
 
 
-def new_parties(person: DataFrame, party: DataFrame) -> DataFrame:
+def new_parties(
+    person: DataFrame, party: DataFrame, reserved: DataFrame | None = None
+) -> DataFrame:
     """Party rows for the live businesses that have no key.
 
-    The keys lie above all existing ones and depend only on the data, so a retry gives the same.
+    The keys are neither in use nor reserved and depend only on the data, so a retry gives the same.
     """
     known = party_keys(party, "per_id").select("per_id").distinct()
     missing = live_businesses(person).join(known, "per_id", "left_anti")
     numbered = missing.withColumn("series", F.pmod(F.xxhash64("per_id"), F.lit(KEY_SERIES)))
     place = F.row_number().over(Window.partitionBy("series").orderBy("per_id")).cast("bigint")
-    highest = party.select(F.coalesce(F.max("skpartyidentifier"), F.lit(0))).scalar()
-    key = F.try_add(highest, (place - 1) * KEY_SERIES + F.col("series") + 1)
+    used = party.select("skpartyidentifier")
+    first, last = _unused_range(used if reserved is None else used.union(reserved))
+    key = F.try_add(F.lit(first), (place - 1) * KEY_SERIES + F.col("series"))
+    key = F.when(key <= last, key)
     return numbered.select(
         F.col("per_id").alias("partyidentifier"),
         F.lit(codes.MASTER_SYSTEM).alias("sourcesystemidentifier"),
@@ -82,3 +90,13 @@ def code_directory(ref_data: DataFrame, party: DataFrame) -> DataFrame:
     )
     keys = party_keys(party, "code_id").groupBy("code_id").agg(F.count("*").alias("party_keys"))
     return directory.join(keys, "code_id", "left").fillna(0, ["party_keys"])
+
+
+def _unused_range(used: DataFrame) -> tuple[int, int]:
+    """The ends of the range above all used keys or, if that is nearly spent, of the widest gap."""
+    stretches = used.toDF("key").dropna().groupBy(F.shiftright("key", _STRETCH_BITS))
+    taken = sorted(row[1:] for row in stretches.agg(F.min("key"), F.max("key")).collect())
+    fenced = [(None, -(2**63) - 1), *(taken or [(0, 0)]), (2**63, None)]
+    gaps = [(below + 1, above - 1) for (_, below), (above, _) in pairwise(fenced)]
+    first, last = gaps[-1]
+    return gaps[-1] if last - first > 2**_STRETCH_BITS else max(gaps, key=lambda g: g[1] - g[0])

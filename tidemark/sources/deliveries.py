@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.sources.files import SharedPath
 from tidemark.sources.scratch import materialize
 from tidemark.sources.store import Store
 
 # The table in which a store remembers the files it has taken in.
 LEDGER = "loaded_files"
 
+# What Hadoop's writers leave beside their data.
+_WRITER_FILES = re.compile(r"(^|/)(_SUCCESS|_temporary|_spark_metadata|\..*\.crc)($|/)")
+
+
+class HiddenFiles(ValueError):
+    """A landing folder holds data that Spark would pass over without a word."""
+
 
 @dataclass(frozen=True)
 class Delivery:
-    """Files to load. Appending ``files`` to the ledger in the same commit makes the load final."""
+    """Files to load. Putting ``files`` in the ledger in the same commit makes the load final."""
 
     files: DataFrame
     count: int
@@ -33,8 +42,14 @@ class Delivery:
         return recent.withColumn("file", F.col("_metadata.file_path"))
 
 
-def pending_delivery(store: Store, folder: str, *, reload_resized: bool = False) -> Delivery:
-    """The files in and below a folder that the store's ledger lacks. No file is opened."""
+def pending_delivery(store: Store, folder: str) -> Delivery:
+    """The files in and below a folder that the ledger lacks, or has with another size or time.
+
+    No file is opened. A name that starts with a dot or an underscore is an error.
+    """
+    hidden = [p for p in SharedPath(store.spark, folder).hidden() if not _WRITER_FILES.search(p)]
+    if hidden:
+        raise HiddenFiles(f"rename or take out of {folder}: {', '.join(sorted(hidden))}")
     listing = store.spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
     files = listing.select(
         F.col("_metadata.file_path").alias("file"),
@@ -42,8 +57,7 @@ def pending_delivery(store: Store, folder: str, *, reload_resized: bool = False)
         F.unix_millis("modificationTime").alias("modified_millis"),
     )
     if LEDGER in store:
-        identity = ["file", "size"] if reload_resized else ["file"]
-        files = files.join(store.read(LEDGER), identity, "left_anti")
+        files = files.join(store.read(LEDGER), files.columns, "left_anti")
     files = materialize(files)
     count, oldest = files.agg(F.count("*"), F.min("modified_millis")).first()
     return Delivery(files, count, oldest or 0)

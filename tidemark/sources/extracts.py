@@ -15,7 +15,6 @@ _DIALECT = {
     "escape": '"',
     # Left at its default, this would swallow a NUL character next to a quote.
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "dateFormat": "yyyy-MM-dd",
@@ -25,11 +24,15 @@ _DIALECT = {
 
 def write_extract(rows: DataFrame, folder: str) -> None:
     """Add the rows to a folder as new CSV files with a header line."""
-    rows.write.mode("append").options(**_DIALECT).csv(folder)
+    rows.write.mode("append").options(**_DIALECT).csv(folder, lineSep="\n")
 
 
 def read_extract(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The rows of all files. Reading fails on a wrong header or a value of the wrong type."""
+    """The rows of all files. Reading fails on a wrong header or a value of the wrong type.
+
+    Each file's lines end as its header does, in LF or in CRLF. In a CRLF file, a CRLF inside a
+    value is read as LF.
+    """
     return spark.read.options(**_DIALECT).csv(
         folder,
         schema=schema,

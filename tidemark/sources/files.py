@@ -29,6 +29,16 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def hidden(self) -> list[str]:
+        """The folders and non-empty files below that Spark's readers pass over for their names."""
+        found, level = [], self._path
+        while self._files.globStatus(level.suffix("/*")):
+            entries = self._files.globStatus(level.suffix("/[._]*"))
+            found += [e.getPath().toUri().getPath() for e in entries if e.isDir() or e.getLen()]
+            level = level.suffix("/*")
+        root = self.absolute_path()
+        return [path.removeprefix(root).lstrip("/") for path in found]
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
