@@ -7,11 +7,12 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tidemark.sources.schemas import SCHEMAS
 
@@ -65,7 +66,24 @@ class Collected(list):
     def __init__(self, result: DataFrame):
         super().__init__(result.collect())
         self.columns = result.columns
-        self.plan = result._jdf.queryExecution().executedPlan().toString()
+        self.plan = physical_plan(result)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def saved_plans() -> Iterator[list[str]]:
+    """Gather the plans of everything written as Parquet meanwhile, scratch tables included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, *args, **options) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        yield plans
 
 
 def sql_rows(data_dir: str, sql: str) -> list[tuple]:

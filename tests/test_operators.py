@@ -81,11 +81,22 @@ def test_heavy_keys_beyond_the_bounded_list_still_join(spark, skewed, monkeypatc
     assert bag(skew.salted_join(skewed, lookup, ["key"])) == bag(skewed.join(lookup, "key"))
 
 
-def test_prefilter_steps_aside_when_keys_are_too_many(spark, skewed, monkeypatch):
-    keys = spark.createDataFrame([("warm",), ("absent",)], "wanted string")
-    assert bag(lookups.key_prefilter(keys)(skewed, F.col("key"))) == bag(skewed.where("key='warm'"))
-    monkeypatch.setattr(lookups, "MAX_FILTER_KEYS", 1)
-    assert lookups.key_prefilter(keys)(skewed, F.col("key")) is skewed
+def test_key_filter_keeps_exactly_the_wanted_keys(spark, skewed):
+    keys = spark.createDataFrame([("warm",), ("warm",), ("absent",), (None,)], "wanted string")
+    assert bag(lookups.key_filter(keys)(skewed, "key")) == bag(skewed.where("key = 'warm'"))
+
+
+def test_product_join_equals_the_plain_join(spark, tiny_limits):
+    sizes = {"a": (30, 2, 1), "b": (1, 30, 2), "c": (13, 14, 15), "d": (40, 0, 1), None: (20, 1, 1)}
+    sides = [
+        spark.createDataFrame(
+            [(key, n % 9) for key, counts in sizes.items() for n in range(counts[axis])],
+            f"key string, value{axis} int",
+        )
+        for axis in range(3)
+    ]
+    plain = sides[0].join(sides[1], "key").join(sides[2], "key")
+    assert bag(skew.product_join(sides, ["key"])) == bag(plain)
 
 
 def test_values_at_ranks_equal_sorting(skewed):
@@ -150,12 +161,14 @@ def test_similar_pairs_equal_comparing_all(spark, threshold):
     assert bag(similar_pairs(rows, threshold)) == bag(s for s in scored if s[2] >= threshold)
 
 
-@pytest.mark.parametrize("direct_limit", [100, 0])
-def test_arrival_chances_solve_the_chain(spark, monkeypatch, direct_limit):
-    monkeypatch.setattr(markov, "MAX_DIRECT_MOVES", direct_limit)
+def test_arrival_chances_solve_the_chain(spark):
     moves = [("a", "won", 0.5), ("a", "b", 0.01), ("a", "trap", 0.49), ("b", "a", 0.1)]
     moves += [("b", "lost", 0.9), ("lost", "won", 1.0), ("won", "lost", 1.0)]
     moves += [("trap", "pit", 1.0), ("pit", "trap", 1.0)]
+    moves += [("x", "y", 1.0), ("y", "x", 1 - 4e-9), ("y", "won", 1e-9), ("y", "nowhere", 3e-9)]
+    rare = {f"rare{n}": 0.25 for n in range(3_000)}
+    moves += [(state, "x", 1.0) for state in rare]
     moves = spark.createDataFrame(moves, "state string, next_state string, share double")
     chances = dict(markov.arrival_chances(moves, "won", ["lost"]).collect())
-    assert chances == pytest.approx({"won": 1, "a": 0.5 / 0.999, "b": 0.05 / 0.999}, abs=1e-9)
+    expected = {"won": 1, "a": 0.5 / 0.999, "b": 0.05 / 0.999, "x": 0.25, "y": 0.25, **rare}
+    assert chances == pytest.approx(expected, abs=1e-12)

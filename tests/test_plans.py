@@ -1,19 +1,30 @@
 """Properties of physical plans that the cost on large tables depends on."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Collected, bag, log_rows, session_settings, write_tables
+from tests.support import (
+    Collected,
+    bag,
+    log_rows,
+    physical_plan,
+    saved_plans,
+    session_settings,
+    write_tables,
+)
+from tidemark.operators.skew import salted_join
 from tidemark.plans.logs.queries import log_records
+from tidemark.plans.refresh.changes import BUSINESS_TABLES
+from tidemark.plans.refresh.queries import business_changes, organisation_change_set
 from tidemark.plans.staging.queries import name_pivot
 from tidemark.plans.workflow.queries import status_changes, workflow_history_join, workflow_stays
 
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.maxMetadataStringLength": "2000",
 }
 
 
@@ -46,18 +57,36 @@ def test_log_text_is_read_and_shuffled_once(spark, odd_dir):
     assert (plan.count("FileScan"), plan.count("partial_collect_set")) == (1, 1)
 
 
-def test_a_single_log_file_is_spread_over_tasks(spark, tmp_path, tiny_limits):
-    data_dir = write_tables(tmp_path, server_log=log_rows("only", ["head", "\tat a.B"] * 2_000))
+@pytest.mark.parametrize("query", [business_changes, organisation_change_set])
+def test_refresh_scans_no_input_more_than_twice(spark, odd_dir, query):
+    with saved_plans() as plans:
+        plans.append(physical_plan(query(spark, odd_dir)))
+    scans = Counter(re.findall(r"/(\w+)\.parquet\]", "".join(plans)))
+    assert set(scans) >= set(BUSINESS_TABLES) and max(scans.values()) <= 2, scans
+
+
+@pytest.mark.parametrize("lines", [["head", "\tat a.B"], ["# banner", ""]])
+def test_a_single_log_file_is_spread_over_tasks(spark, tmp_path, tiny_limits, lines):
+    data_dir = write_tables(tmp_path, server_log=log_rows("only", lines * 2_000))
     assert largest_task_share(spark, log_records, data_dir) < 0.25
 
 
-def test_a_single_mapping_is_spread_over_tasks(spark, tmp_path, odd_rows, tiny_limits):
+def test_equal_rows_of_a_heavy_key_are_spread_over_tasks(spark, tiny_limits):
+    rows = spark.range(6_400, numPartitions=64).selectExpr("id div 6400 AS id")
+    assert largest_task_share(spark, lambda *_: salted_join(rows, spark.range(3), ["id"]), "") < 0.3
+
+
+@pytest.mark.parametrize("sizes", [(2_000, 1, 1), (1, 2_000, 1), (1, 1, 2_000)])
+def test_a_single_mapping_is_spread_over_tasks(spark, tmp_path, odd_rows, tiny_limits, sizes):
+    versions, nodes, entries = map(range, sizes)
+    model = [{"list_name": "workflow_node", "wfn_id": -n, "node_id": 0, "wf_id": 0} for n in nodes]
+    model += [{"list_name": "workflow_stage", "wfs_id": 0}, {"list_name": "workflow", "wf_id": 0}]
     data_dir = write_tables(
         tmp_path,
-        code_lists=odd_rows["code_lists"],
-        mapping_details=[(1, 5)],
-        workflow_status=[(5, 7, 1)],
-        object_history=[(number, 5, 7) for number in range(2_000)],
+        code_lists=[*odd_rows["code_lists"], *model],
+        mapping_details=[(number, 5) for number in versions],
+        workflow_status=[(5, 7, -number) for number in nodes],
+        object_history=[(number, 5, 7) for number in entries],
     )
     assert largest_task_share(spark, workflow_history_join, data_dir) < 0.25
 

@@ -163,7 +163,10 @@ def test_schedule_resumes_after_a_stop_and_repeats_nothing(spark, odd_dir, tmp_p
     output = str(tmp_path)
     with stopped(2):
         queries.incremental_refresh(spark, odd_dir, output=output)
-    assert Store(spark, output).notes == {"run_time": "2024-11-01T00:00:00"}
+    assert Store(spark, output).notes == {
+        "first_since": "2024-10-01T00:00:00",
+        "run_time": "2024-11-01T00:00:00",
+    }
     for _ in range(2):
         master = queries.incremental_refresh(spark, odd_dir, output=output)
         assert bag(master) == bag(scheduled_by_sql(odd_dir))

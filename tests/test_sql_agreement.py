@@ -9,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.conftest import TINY_LIMITS
-from tests.support import Collected, assert_matches_sql, session_settings
+from tests.support import Collected, assert_matches_sql, saved_plans, session_settings
 from tidemark.plans.catalog import all_queries
 from tidemark.plans.statements import statement, statement_names
 
@@ -27,7 +27,9 @@ def start_selected(request, spark, data_dir):
 
 @pytest.fixture(scope="class")
 def sample_results(request, spark, sample_dir):
-    yield from start_selected(request, spark, sample_dir)
+    with saved_plans() as plans:
+        yield from start_selected(request, spark, sample_dir)
+    assert not [plan for plan in plans if UNSCALABLE.search(plan)]
 
 
 @pytest.fixture(scope="class")

@@ -1,15 +1,16 @@
 """Every streaming job against the batch result, across scrambled batches and stops."""
 
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import groupby
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import arrow_table, assert_matches_sql, bag, log_rows, sql_rows
 from tidemark.plans.defaults import RUN_TIME, SINCE, TASK
-from tidemark.plans.refresh.jobs import CAPTURED_TABLES, MASTER
+from tidemark.plans.refresh.jobs import CAPTURED_TABLES, MASTER, REJECTS
 from tidemark.plans.statements import statement, with_statements
 from tidemark.sources.store import Store
 from tidemark.streaming import logs, master, workflow
@@ -62,6 +63,8 @@ def test_master_equals_one_refresh(odd_dir, stream_of, finish):
     settings = (SINCE, TASK, RUN_TIME)
     store = finish(lambda to: master.keep_master_refreshed(streams, odd_dir, to, *settings))
     assert_matches_sql(store.read(MASTER), odd_dir, statement("organisation_refresh"))
+    rejects = bag(store.read(REJECTS))
+    assert rejects and rejects <= bag(sql_rows(odd_dir, statement("refresh_rejects")))
 
 
 def test_attributes_equal_the_pivot(odd_dir, stream_of, finish):
@@ -70,6 +73,27 @@ def test_attributes_equal_the_pivot(odd_dir, stream_of, finish):
     assert_matches_sql(store.read(master.ATTRIBUTES), odd_dir, statement("attribute_pivot"))
 
 
+def test_a_batch_of_one_person_needs_no_other_bucket(spark, odd_rows, stream_of, tmp_path):
+    def files() -> set:
+        return set((tmp_path / "out").glob("[a-z]*/*/_bucket=*/*.parquet"))
+
+    def deliver(rows: list) -> None:
+        stream = stream_of("person_attr", rows)
+        master.keep_current_attributes(stream, str(tmp_path / "out")).awaitTermination()
+
+    versions = [("p", "CM-VATRN", date(year, 1, 1), str(year), "", "", False) for year in (2, 1)]
+    deliver([*odd_rows["person_attr"], versions[0]])
+    person = spark.createDataFrame([("p",)], "per_id string")
+    (own,) = Store(spark, str(tmp_path / "out")).read(master.ATTRIBUTES, near=person).inputFiles()
+    before, bucket = files(), Path(own).parent.name
+    for file in (file for file in before if file.parent.name != bucket):
+        file.write_text("Deliberately corrupted for the test.")
+    deliver(versions[1:])
+    assert {file.parent.name for file in files() - before} == {bucket}
+    saved = Store(spark, str(tmp_path / "out")).read(master.ATTRIBUTES, near=person)
+    assert saved.join(person, "per_id").first().vat_value == "2"
+
+
 def test_statuses_equal_the_latest_changes(spark, odd_dir, stream_of, finish):
     stream, lists = stream_of("object_history"), spark.read.parquet(f"{odd_dir}/code_lists.parquet")
     store = finish(lambda output: workflow.keep_latest_statuses(stream, lists, output))

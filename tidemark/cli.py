@@ -20,7 +20,7 @@ from tidemark.plans.reports.layout import PAGE_TEMPLATE
 from tidemark.plans.staging import jobs as staging_jobs
 from tidemark.session import build_session
 from tidemark.sources.store import Store
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import Source, read_table, saved_over
 from tidemark.streaming import logs, master, workflow
 from tidemark.streaming.runner import read_stream
 
@@ -37,6 +37,7 @@ _TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
 ARGUMENTS = {
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "see the job 'queries'"},
     "source": {"help": "folder of <table>.parquet, or catalog:<schema>"},
+    "--saved": {"action": "append", "help": "another job's output, whose tables come first"},
     "folder": {"help": "folder in which the input files land"},
     "output": {"help": "location of the saved tables"},
     "--since": {**_TIME, "help": "time of the last run; without it everything is reloaded"},
@@ -53,7 +54,7 @@ ARGUMENTS = {
 }
 
 
-def run_query(spark: SparkSession, name: str, source: str, save: str | None) -> None:
+def run_query(spark: SparkSession, name: str, source: Source, save: str | None) -> None:
     """Run one query with its default arguments."""
     result = all_queries()[name](spark, source)
     if save:
@@ -62,13 +63,13 @@ def run_query(spark: SparkSession, name: str, source: str, save: str | None) ->
         result.show(truncate=40)
 
 
-def compact_attributes(spark: SparkSession, source: str, output: str) -> Store:
+def compact_attributes(spark: SparkSession, source: Source, output: str) -> Store:
     """Merge the source's person_attr into a table of each version's last capture."""
     return staging_jobs.compact_attributes(read_table(spark, source, "person_attr"), output)
 
 
 def stream_master(
-    spark: SparkSession, folder: str, source: str, output: str, **settings: object
+    spark: SparkSession, folder: str, source: Source, output: str, **settings: object
 ) -> StreamingQuery:
     """Keep the master refreshed from files landing in <folder>/person, person_attr and ref_data."""
     streams = {n: read_stream(spark, f"{folder}/{n}", n) for n in refresh_jobs.CAPTURED_TABLES}
@@ -76,7 +77,7 @@ def stream_master(
 
 
 def stream_statuses(
-    spark: SparkSession, folder: str, source: str, output: str, every: str | None
+    spark: SparkSession, folder: str, source: Source, output: str, every: str | None
 ) -> StreamingQuery:
     """Keep each mapping's latest status from landing files of audit entries."""
     entries = read_stream(spark, folder, "object_history")
@@ -101,6 +102,9 @@ JOBS = {
         f"source output --first-since {_STAMP}",
     ),
     "upsert": (refresh_jobs.upsert_master, f"source output --since {_STAMP}"),
+    "catch-up": (refresh_jobs.catch_up_late_changes, f"source output {_STAMP}"),
+    "merge-extracts": (refresh_jobs.merge_extracts, f"folder source output --since {_STAMP}"),
+    "retire": (refresh_jobs.retire_organisations, "source output"),
     "update-registrations": (refresh_jobs.update_registrations, "source output"),
     "assign-keys": (staging_jobs.assign_party_keys, "source output"),
     "validate-staging": (staging_jobs.validate_staging, "source output"),
@@ -129,7 +133,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, (job, arguments) in JOBS.items():
         command = commands.add_parser(name, help=_summary(job), description=job.__doc__)
-        for argument in arguments.split():
+        for argument in arguments.replace("source", "source --saved").split():
             command.add_argument(argument, **ARGUMENTS[argument])
     commands.add_parser("queries", help="List the queries.")
     return parser
@@ -148,6 +152,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     for argument, fallback in {"run_time": datetime.now(), "template": PAGE_TEMPLATE}.items():
         if argument in given:
             given[argument] = given[argument] or fallback
+    if saved := given.pop("saved", None):
+        given["source"] = saved_over(given["source"], *saved)
     if given.get("ids"):
         given["ids"] = spark.read.parquet(given["ids"])
 

@@ -7,10 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.sources.scratch import checkpoint
-
-# At eight bytes a key, a list of this length is safe to broadcast.
-MAX_FILTER_KEYS = 2_000_000
+from tidemark.sources.scratch import materialize
 
 
 class AmbiguousLookup(ValueError):
@@ -29,15 +26,11 @@ def single_values(rows: DataFrame, wanted: Mapping[str, Column]) -> list:
     return [least for least, _ in ranges]
 
 
-def key_prefilter(keys: DataFrame) -> Callable[[DataFrame, Column], DataFrame]:
-    """A function that drops, without a shuffle, rows whose key is not in the one-column ``keys``.
+def key_filter(keys: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that keeps the rows whose named column has a value of the one-column ``keys``.
 
-    It only saves work and may let other rows through: the keys travel as hashes, and where there
-    are too many to broadcast nothing is dropped. Callers still apply their exact conditions.
+    The keys are computed once. The planner sees their size, and spares the rows a shuffle if it
+    is small.
     """
-    hashes = checkpoint(keys.select(F.xxhash64(keys.columns[0]).alias("_wanted")).distinct())
-    if hashes.count() > MAX_FILTER_KEYS:
-        return lambda rows, _: rows
-    return lambda rows, key: rows.join(
-        F.broadcast(hashes), F.xxhash64(key) == F.col("_wanted"), "left_semi"
-    )
+    wanted = materialize(keys.toDF("_wanted").distinct())
+    return lambda rows, key: rows.join(wanted, F.col(key) == F.col("_wanted"), "left_semi")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.operators.sketches import profile_columns
 from tidemark.plans.master import matching
 from tidemark.plans.master.suggestions import suggested_types
+from tidemark.plans.master.survivors import surviving_records
 from tidemark.sources.tables import read_table, read_tables
 
 
@@ -30,6 +31,11 @@ def duplicate_business_clusters(spark: SparkSession, data_dir: str) -> DataFrame
     return matching.business_clusters(tables)
 
 
+def golden_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One surviving record per cluster of duplicates, with the rule that picked each field."""
+    return surviving_records(read_tables(spark, data_dir, "person", "person_child", "person_attr"))
+
+
 def ultimate_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top of each company's group, or a flag where ownership is circular."""
     return matching.company_groups(read_table(spark, data_dir, "person_attr"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.reshape import field_differences, flagged
+from tidemark.functions.times import local_time
+from tidemark.operators.reshape import field_differences, flagged, stack
 from tidemark.operators.update import match_source, matched, updated_row
 from tidemark.operators.versions import is_live
 from tidemark.plans.refresh.apply import MATCH_KEY, addressed, assignments
@@ -48,6 +50,24 @@ def stale_fields(master: DataFrame, incremental: DataFrame, full: DataFrame) ->
     )
 
 
+def validity_periods(masters: Mapping[datetime, DataFrame]) -> DataFrame:
+    """Each state of an organisation, audit stamps aside, per unbroken run of dated masters.
+
+    It is valid from the date of the first until that of the next master without it, if any.
+    """
+    dates = sorted(masters)
+    versions = stack(*[masters[at].withColumn("version", F.lit(n)) for n, at in enumerate(dates)])
+    state = versions.drop("modifiedby", "modifiedon", "createdby", "createdon", "version").columns
+    held = versions.groupBy(*state).agg(F.sort_array(F.collect_set("version")).alias("held"))
+    starts = F.array_except("held", F.transform("held", lambda version: version + 1))
+    ends = F.array_except(F.transform("held", lambda version: version + 1), "held")
+    periods = held.select(*state, F.inline(F.arrays_zip(starts, ends)).alias("start", "end"))
+    dated = F.array(*map(local_time, dates))
+    return periods.select(
+        *state, F.get(dated, "start").alias("valid_from"), F.get(dated, "end").alias("valid_to")
+    )
+
+
 def conflicts(contested: DataFrame) -> DataFrame:
     """From ``contested_changes``, each party and field in which the candidates disagree."""
     party = ["fkpartyidentifier", "candidates", "both_branches"]

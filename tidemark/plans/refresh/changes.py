@@ -10,18 +10,22 @@ and only ``business_candidates`` ever forms the combinations.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import parse_int
-from tidemark.operators.lookups import key_prefilter
-from tidemark.operators.reshape import greatest_per_key
+from tidemark.functions.times import local_time
+from tidemark.operators.lookups import key_filter
+from tidemark.operators.reshape import greatest_per_key, stack
 from tidemark.operators.skew import salted_join
 from tidemark.operators.versions import changed_since, is_live
 from tidemark.plans.staging import keys, persons
-from tidemark.plans.staging.codes import PERSON_ATTRIBUTES
+from tidemark.plans.staging.codes import BUSINESS, PERSON_ATTRIBUTES
+from tidemark.session import in_parallel
+from tidemark.sources.scratch import materialize
 from tidemark.sources.tables import Tables
 
 BUSINESS_TABLES = ("person", "party", "person_child", "person_attr", "case_attr", "code_lists")
@@ -49,26 +53,43 @@ PRECEDENCE = ("liquidationdate", *[name for name in CHANGE_COLUMNS if name != "l
 
 
 def narrow_to_recent(tables: Tables, since: datetime | None) -> Tables:
-    """Drop, before any shuffle, the rows of persons that cannot have changed.
+    """Drop, before anything is aggregated, the rows of parties that cannot have changed.
 
     The others keep their whole history: judged by its recent rows alone, a freshly edited old
     version would pass for the latest.
     """
-    return tables if since is None else narrow_to_persons(tables, recent_persons(tables, since))
+    if since is None:
+        return tables
+    return narrow_to_identifiers(tables, recent_identifiers(tables, since))
 
 
-def recent_persons(tables: Tables, since: datetime) -> DataFrame:
-    """The ids with any recent person or attribute row: every changed business, and some more."""
-    recent = changed_since(since, "modifiedon")
-    own, attributes = (tables[n].where(recent).select("per_id") for n in ("person", "person_attr"))
-    return own.union(attributes).distinct()
+def recent_identifiers(tables: Tables, since: datetime) -> DataFrame:
+    """The ``per_id`` of every recent row: all changed businesses and providers, and some more."""
+    is_recent = changed_since(since, "modifiedon")
+    recent = [tables[name].where(is_recent) for name in ("person", "person_attr")]
+    if "ref_data" in tables:
+        recent.append(changed_providers(tables["ref_data"], since))
+    return stack(*[rows.select("per_id") for rows in recent])
 
 
-def narrow_to_persons(tables: Tables, ids: DataFrame) -> Tables:
-    """Thin out the person tables to the given ids. Rows of other persons may remain."""
-    keep = key_prefilter(ids)
-    names = ("person", "person_child", "person_attr")
-    return {**tables, **{name: keep(tables[name], F.col("per_id")) for name in names}}
+def narrow_to_identifiers(tables: Tables, ids: DataFrame) -> Tables:
+    """The person, case and party tables with the rows of just the given identifiers.
+
+    What is left of ``person_child`` and ``party`` is saved, since both are read several times.
+    """
+    keep = key_filter(ids)
+    children, party = _computed_once(
+        keep(tables["person_child"].where(is_live()), "per_id"),
+        keep(tables["party"], "partyidentifier"),
+    )
+    return {
+        **tables,
+        "person": keep(tables["person"], "per_id"),
+        "person_attr": keep(tables["person_attr"], "per_id"),
+        "person_child": children,
+        "case_attr": tables["case_attr"].join(children, "case_id", "left_semi"),
+        "party": party,
+    }
 
 
 def profiles(tables: Tables, since: datetime | None, *facts: DataFrame) -> DataFrame:
@@ -108,12 +129,47 @@ def changed_providers(ref_data: DataFrame, since: datetime | None) -> DataFrame:
     return providers.toDF("per_id", "provider_name")
 
 
+def late_identifiers(tables: Tables, cutoffs: Sequence[datetime]) -> DataFrame:
+    """The ``per_id`` of each business and provider with a change that a cut-off has missed.
+
+    Such a row was modified before a cut-off and loaded at or after it. It counts where a recent
+    row would, so it is given a time of its own and all other rows none.
+    """
+    straddled = F.exists(
+        F.array(*map(local_time, cutoffs)),
+        lambda cutoff: (F.col("modifiedon") < cutoff) & (cutoff <= F.col("loadedon")),
+    )
+    late = cutoffs[0]
+    marked = {
+        name: rows.withColumn("modifiedon", F.when(straddled, local_time(late)))
+        for name, rows in tables.items()
+        if "loadedon" in rows.columns
+    }
+    businesses = profiles(narrow_to_recent({**tables, **marked}, late), late).where("changed")
+    providers = changed_providers(marked["ref_data"], late)
+    return businesses.select("per_id").union(providers.select("per_id"))
+
+
+def gone_parties(tables: Tables) -> DataFrame:
+    """The parties with a deleted business or provider row and no live one, and ``deleted_on``."""
+    businesses = tables["person"].where(F.col("per_or_bus_flg") == BUSINESS)
+    providers = keys.unpack_codes(tables["ref_data"]).where(keys.is_provider())
+    deleted_on = F.max(F.when(F.col("deleteflag"), F.col("modifiedon"))).alias("deleted_on")
+    gone = (
+        stack(businesses, providers.withColumnRenamed("code_id", "per_id"))
+        .groupBy("per_id")
+        .agg(F.bool_and("deleteflag").alias("gone"), deleted_on)
+        .where("gone")
+    )
+    return keys.resolve_keys(gone.drop("gone"), tables["party"], "per_id")
+
+
 def business_candidates(tables: Tables, since: datetime | None) -> DataFrame:
     """Every distinct change that a business offers, per party key."""
     numbers, dates, types = _choices(tables)
     offers = profiles(tables, since).where("changed").join(types, "type_value", "left")
     settled = [name for name in CHANGE_COLUMNS if name not in (*numbers.columns, *dates.columns)]
-    offers = offers.select("per_id", *settled)
+    offers, numbers, dates = _computed_once(offers.select("per_id", *settled), numbers, dates)
     for choices in (numbers, dates):
         offers = salted_join(choices, offers, ["per_id"], "right")
     return keys.resolve_keys(offers.select("per_id", *CHANGE_COLUMNS), tables["party"], "per_id")
@@ -127,7 +183,9 @@ def provider_candidates(tables: Tables, since: datetime | None) -> DataFrame:
 
 def winning_changes(tables: Tables, since: datetime | None) -> DataFrame:
     """The one whole candidate that is applied to each party."""
-    winners = _best_offers(tables, since).select("per_id", *_winner())
+    names = changed_providers(tables["ref_data"], since)
+    dates = persons.liquidations(tables["person_child"], tables["case_attr"]).drop("case_id")
+    winners = _best_offers(tables, since, names, dates).select("per_id", *_winner())
     return keys.resolve_keys(winners, tables["party"], "per_id")
 
 
@@ -137,12 +195,12 @@ def contested_changes(tables: Tables, since: datetime | None) -> DataFrame:
     ``candidates`` counts the distinct candidates, the struct ``value_counts`` their distinct values
     per field (null being one), and ``both_branches`` says whether business and provider compete.
     """
-    numbers, dates, types = map(_tally, _choices(tables))
-    names = changed_providers(tables["ref_data"], since).distinct()
+    numbers, dates, types = _choices(tables)
+    names, dates = _computed_once(changed_providers(tables["ref_data"], since).distinct(), dates)
     namesakes = names.select("per_id", F.array("provider_name").alias("name"), F.lit(True))
     offers = (
-        _best_offers(tables, since, numbers, dates, _tally(names))
-        .join(types, "type_value", "left")
+        _best_offers(tables, since, names, dates, *map(_tally, (numbers, dates, names)))
+        .join(_tally(types), "type_value", "left")
         # Inside arrays, two null names are equal.
         .withColumn("name", F.array("business.organisationname"))
         .join(namesakes.toDF("per_id", "name", "namesake"), ["per_id", "name"], "left")
@@ -151,10 +209,15 @@ def contested_changes(tables: Tables, since: datetime | None) -> DataFrame:
     return keys.resolve_keys(counted, tables["party"], "per_id")
 
 
-def _best_offers(tables: Tables, since: datetime | None, *facts: DataFrame) -> DataFrame:
+def _computed_once(*frames: DataFrame) -> list[DataFrame]:
+    return in_parallel(frames[0].sparkSession, materialize, frames)
+
+
+def _best_offers(
+    tables: Tables, since: datetime | None, names: DataFrame, dates: DataFrame, *facts: DataFrame
+) -> DataFrame:
     """Per changed identifier, its greatest candidate as a ``business`` and as a ``provider``."""
-    providers = changed_providers(tables["ref_data"], since).withColumn("provides", F.lit(True))
-    dates = persons.liquidations(tables["person_child"], tables["case_attr"]).drop("case_id")
+    providers = names.withColumn("provides", F.lit(True))
     name_alone = [
         (F.col("provider_name") if field == "organisationname" else F.lit(None)).alias(field)
         for field in PRECEDENCE

@@ -2,6 +2,7 @@
 
 Each starts from the master saved at its output, or from the source's on the first run, and commits
 its tables together. A run that fails or is stopped leaves the previous master as it was.
+Employee counts and insolvency dates that cannot be read count as null and go to ``rejects``.
 """
 
 from __future__ import annotations
@@ -11,17 +12,28 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.reshape import flagged, stack
+from tidemark.operators.skew import salted_join
 from tidemark.operators.versions import known_before
 from tidemark.plans.refresh import apply
-from tidemark.plans.refresh.changes import STAGING_TABLES, narrow_to_recent, winning_changes
+from tidemark.plans.refresh.changes import (
+    STAGING_TABLES,
+    gone_parties,
+    late_identifiers,
+    narrow_to_identifiers,
+    narrow_to_recent,
+    winning_changes,
+)
+from tidemark.plans.staging.jobs import assign_party_keys, load_attribute_extracts
 from tidemark.plans.staging.keys import resolve_keys
 from tidemark.plans.staging.persons import registrations
 from tidemark.plans.staging.quality import unreadable_values
 from tidemark.sources.scratch import materialize, releasing_scratch
-from tidemark.sources.store import Replace, Store, Upsert
-from tidemark.sources.tables import Tables, conform, read_tables
+from tidemark.sources.store import Append, Change, Replace, Store, Upsert
+from tidemark.sources.tables import Source, Tables, conform, read_table, read_tables, saved_over
 
-MASTER = "organisation"
+MASTER, REJECTS, ARCHIVE = "organisation", "rejects", "archive"
+PARTY_KEY = ["fkpartyidentifier"]
 REFRESH_TABLES = (*STAGING_TABLES, MASTER)
 # The tables that record when each row reached staging.
 CAPTURED_TABLES = ("person", "person_attr", "ref_data")
@@ -37,45 +49,49 @@ def current_master(store: Store, tables: Tables) -> DataFrame:
     return conform(store.read(MASTER), MASTER) if MASTER in store else tables[MASTER]
 
 
-def master_update(
-    store: Store, tables: Tables, changes: DataFrame, task: str, run_time: datetime
-) -> Replace | Upsert:
-    """What to commit for the changes: the whole master at first, later only the changed parties."""
-    master = current_master(store, tables)
+def refresh_update(
+    store: Store, narrowed: Tables, since: datetime | None, task: str, run_time: datetime
+) -> dict[str, Change]:
+    """What a refresh commits: the whole master at first, later only the changed parties."""
+    changes, master = materialize(winning_changes(narrowed, since)), current_master(store, narrowed)
     if MASTER not in store or store.read(MASTER).columns != master.columns:
-        return Replace(apply.refreshed(master, changes, task, run_time))
-    touched = master.join(changes, "fkpartyidentifier", "left_semi")
-    return Upsert(apply.refreshed(touched, changes, task, run_time), ["fkpartyidentifier"])
+        update = Replace(apply.refreshed(master, changes, task, run_time), PARTY_KEY)
+    else:
+        touched = store.read(MASTER, near=changes).join(changes, PARTY_KEY, "left_semi")
+        update = Upsert(apply.refreshed(touched, changes, task, run_time), PARTY_KEY)
+    return {MASTER: update, REJECTS: rejects_update(narrowed)}
+
+
+def rejects_update(narrowed: Tables) -> Upsert:
+    """Set aside the unreadable values of the persons and cases that a run has looked at.
+
+    They replace all earlier rejects of those persons and cases, so a corrected value drops out.
+    """
+    persons, cases = narrowed["person_attr"], narrowed["case_attr"]
+    looked_at = stack(persons.select("per_id"), cases.select("case_id")).distinct()
+    return Upsert(unreadable_values(persons, cases), ["per_id", "case_id"], looked_at)
 
 
 @releasing_scratch()
 def refresh_master(
     spark: SparkSession,
-    source: str,
+    source: Source,
     output: str,
     since: datetime | None,
     task: str,
     run_time: datetime,
 ) -> Store:
-    """Save ``organisation`` with everything applied that changed at or after ``since``.
-
-    Employee counts and insolvency dates that cannot be read count as null and go to ``rejects``.
-    """
+    """Save ``organisation`` with everything applied that changed at or after ``since``."""
     tables = read_tables(spark, source, *REFRESH_TABLES)
     store = Store(spark, output)
-    store.commit(
-        {
-            MASTER: master_update(store, tables, change_set(tables, since), task, run_time),
-            "rejects": Replace(unreadable_values(tables["person_attr"], tables["case_attr"])),
-        }
-    )
+    store.commit(refresh_update(store, narrow_to_recent(tables, since), since, task, run_time))
     return store
 
 
 @releasing_scratch()
 def refresh_on_schedule(
     spark: SparkSession,
-    source: str,
+    source: Source,
     output: str,
     first_since: datetime,
     task: str,
@@ -94,30 +110,103 @@ def refresh_on_schedule(
     tables = read_tables(spark, source, *REFRESH_TABLES)
     for name in CAPTURED_TABLES:
         tables[name] = tables[name].where(known_before(run_time, "loadedon"))
-    master = master_update(store, tables, change_set(tables, since), task, run_time)
-    store.commit({MASTER: master}, run_time=run_time.isoformat())
+    store.commit(
+        refresh_update(store, narrow_to_recent(tables, since), since, task, run_time),
+        first_since=store.notes.get("first_since", first_since.isoformat()),
+        run_time=run_time.isoformat(),
+    )
+    return store
+
+
+def scheduled_runs(spark: SparkSession, output: str) -> tuple[datetime, dict[datetime, Store]]:
+    """Where the schedule at ``output`` began, and what each finished run saved, by its run time."""
+    newest, runs = Store(spark, output), {}
+    if "first_since" not in newest.notes:
+        raise LookupError(f"no scheduled refresh has finished under {output}")
+    for saved in (Store(spark, output, version) for version in range(1, newest.version + 1)):
+        if "run_time" in saved.notes:
+            runs.setdefault(datetime.fromisoformat(saved.notes["run_time"]), saved)
+    return datetime.fromisoformat(newest.notes["first_since"]), runs
+
+
+@releasing_scratch()
+def catch_up_late_changes(
+    spark: SparkSession, source: Source, output: str, task: str, run_time: datetime
+) -> Store:
+    """Refresh the parties whose rows were loaded after the cut-off that should have caught them.
+
+    ``output`` holds a scheduled refresh. All candidates of such a party compete, late or not. The
+    stored last-run time stays, so the schedule goes on from the repaired master as before.
+    """
+    first_since, runs = scheduled_runs(spark, output)
+    tables = read_tables(spark, source, *REFRESH_TABLES)
+    due = narrow_to_identifiers(tables, late_identifiers(tables, [first_since, *runs]))
+    store = Store(spark, output)
+    store.commit(refresh_update(store, due, None, task, run_time))
     return store
 
 
 @releasing_scratch()
 def upsert_master(
     spark: SparkSession,
-    source: str,
+    source: Source,
     output: str,
     since: datetime | None,
     task: str,
     run_time: datetime,
 ) -> Store:
     """Save ``organisation`` refreshed and with the missing ones added, each with its ``action``."""
-    tables = read_tables(spark, source, *REFRESH_TABLES)
-    store = Store(spark, output)
-    master = apply.merged(current_master(store, tables), change_set(tables, since), task, run_time)
-    store.commit({MASTER: Replace(master)})
+    tables = narrow_to_recent(read_tables(spark, source, *REFRESH_TABLES), since)
+    store, changes = Store(spark, output), materialize(winning_changes(tables, since))
+    master = apply.merged(current_master(store, tables), changes, task, run_time)
+    store.commit({MASTER: Replace(master), REJECTS: rejects_update(tables)})
+    return store
+
+
+def merge_extracts(
+    spark: SparkSession,
+    folder: str,
+    source: Source,
+    output: str,
+    since: datetime | None,
+    task: str,
+    run_time: datetime,
+) -> Store:
+    """Take delivered extracts to the master: load them, assign missing party keys, and upsert.
+
+    Each step commits to ``output``, where the next one reads it. After a stop, run it again.
+    """
+    load_attribute_extracts(spark, folder, output)
+    source = saved_over(source, output)
+    assign_party_keys(spark, source, output, read_table(spark, source, MASTER).select(PARTY_KEY))
+    return upsert_master(spark, source, output, since, task, run_time)
+
+
+def master_with_identifiers(store: Store) -> DataFrame:
+    """What ``merge_extracts`` saved: the master with each ``partyidentifier`` and ``new_key``."""
+    parties = store.read("party").select("skpartyidentifier", "partyidentifier")
+    assigned = flagged(store.read("assigned"), "skpartyidentifier", "new_key")
+    keys = parties.join(assigned, "skpartyidentifier", "left")
+    keys = keys.withColumnRenamed("skpartyidentifier", "fkpartyidentifier")
+    return salted_join(store.read(MASTER), keys, PARTY_KEY, "left").fillna(False, "new_key")
+
+
+@releasing_scratch()
+def retire_organisations(spark: SparkSession, source: Source, output: str) -> Store:
+    """Move the organisations whose business or provider is deleted into the table ``archive``."""
+    tables = read_tables(spark, source, "person", "ref_data", "party", MASTER)
+    store, gone = Store(spark, output), materialize(apply.addressed(gone_parties(tables)))
+    master = tables[MASTER]
+    if MASTER in store:
+        master = store.read(MASTER, near=gone).join(gone, PARTY_KEY, "left_semi")
+    staying = master.join(gone, apply.MATCH_KEY, "left_anti")
+    leaving = conform(master, MASTER).join(gone, apply.MATCH_KEY)
+    store.commit({MASTER: Upsert(staying, PARTY_KEY, retired=gone), ARCHIVE: Append(leaving)})
     return store
 
 
 @releasing_scratch()
-def update_registrations(spark: SparkSession, source: str, output: str) -> Store:
+def update_registrations(spark: SparkSession, source: Source, output: str) -> Store:
     """Save ``organisation`` with the current registration numbers, each row with its ``outcome``.
 
     Editing a number does not mark a business as changed, so the refresh alone never picks it up.

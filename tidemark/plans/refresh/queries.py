@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators.reshape import stack
 from tidemark.plans.defaults import RUN_TIME, SINCE, TASK
@@ -15,7 +16,7 @@ from tidemark.plans.refresh.jobs import MASTER, REFRESH_TABLES
 from tidemark.session import in_parallel
 from tidemark.sources.scratch import fresh_location
 from tidemark.sources.store import Store
-from tidemark.sources.tables import read_tables
+from tidemark.sources.tables import read_table, read_tables
 
 MONTHLY_RUNS = (datetime(2024, 11, 1), datetime(2024, 12, 1), RUN_TIME)
 
@@ -76,6 +77,40 @@ def incremental_refresh(
     return Store(spark, output).read(MASTER)
 
 
+def late_change_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    task: str = "catch_up",
+    run_time: datetime = RUN_TIME + timedelta(days=1),
+    output: str | None = None,
+) -> DataFrame:
+    """After the scheduled refreshes, repair the master for the rows that their cut-offs missed."""
+    output = output or fresh_location(spark, "master")
+    incremental_refresh(spark, data_dir, output=output)
+    return jobs.catch_up_late_changes(spark, data_dir, output, task, run_time).read(MASTER)
+
+
+def organisation_history(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """From when to when each organisation had its values, across the scheduled refreshes."""
+    output = output or fresh_location(spark, "master")
+    incremental_refresh(spark, data_dir, output=output)
+    first_since, runs = jobs.scheduled_runs(spark, output)
+    masters = {run_time: saved.read(MASTER) for run_time, saved in runs.items()}
+    return audit.validity_periods({first_since: read_table(spark, data_dir, MASTER), **masters})
+
+
+def organisation_retirement(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Archive the organisations that staging has deleted, and return master and archive."""
+    store = jobs.retire_organisations(spark, data_dir, output or fresh_location(spark, "master"))
+    staying = store.read(MASTER).withColumn("retired", F.lit(False))
+    return stack(staying, store.read(jobs.ARCHIVE).withColumn("retired", F.lit(True)))
+
+
 def organisation_upsert(
     spark: SparkSession,
     data_dir: str,

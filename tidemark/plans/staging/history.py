@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.parsing import parse_int
-from tidemark.operators.lookups import key_prefilter
+from tidemark.operators.lookups import key_filter
 from tidemark.operators.periods import totals_per_step
 from tidemark.plans.staging.codes import EMPLOYEES, PERSON_ATTRIBUTES, TYPE, VAT
 from tidemark.plans.staging.persons import liquidations, live_businesses
@@ -24,7 +24,7 @@ def attributes_when_insolvent(tables: Tables) -> DataFrame:
         )
     )
     attributes = PERSON_ATTRIBUTES.only(VAT, EMPLOYEES, TYPE)
-    history = key_prefilter(cases.select("per_id"))(tables["person_attr"], F.col("per_id"))
+    history = key_filter(cases.select("per_id"))(tables["person_attr"], "per_id")
     in_force = attributes.as_of(attributes.versions(history), cases)
     return cases.join(in_force, ["per_id", "day"]).drop("day")
 

@@ -16,6 +16,7 @@ from tidemark.sources.store import Change, Store, Upsert
 from tidemark.streaming.runner import maintain
 
 RECORDS, COUNTS, BURSTS = "records", "counts", "bursts"
+SEEN = "seen_lines"
 # Saved records are replaced by zone: all that start within the same 2**14 bytes of a file.
 ZONE_BYTE_BITS = 14
 
@@ -30,15 +31,17 @@ def keep_records(server_log: DataFrame, output: str, every: str | None = None) -
 
     A new line can only change the record that it falls into and the one after it. So the records
     around new lines are taken apart again, with the help of their columns ``zone`` and ``tail``,
-    and folded anew; the rest of the table is neither shuffled nor written.
+    and folded anew. Only the buckets of the batch's files are read.
     """
 
     def step(store: Store, batch: DataFrame) -> dict[str, Change]:
         lines, zones = parse_lines(batch).select(*_LINE, *_FIELDS), None
         lines = lines.withColumn("settled", F.lit(False))
         if RECORDS in store:
-            zones = materialize(_zones_around(batch, store.read(RECORDS)))
-            lines = _taken_apart(store.read(RECORDS).join(zones, _ZONE)).unionByName(lines)
+            touched = materialize(batch.select("log_file", _zone()).distinct(), store.spark)
+            saved = store.read(RECORDS, near=touched)
+            zones = materialize(_zones_around(touched, saved))
+            lines = _taken_apart(saved.join(zones, _ZONE)).unionByName(lines)
         folded = fold_text(in_blocks(lines), _FIELDS, opening=F.col("settled"))
         folded = folded.withColumnRenamed("position", "byte_pos").withColumn("tail", F.expr(_TAIL))
         records = with_detail(folded.select(*_LINE, *_FIELDS, "lines", _zone(), "tail"))
@@ -60,14 +63,21 @@ def keep_level_counts(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the table ``counts`` of dated lines per level in sliding windows of their own time."""
-    counts = (
-        _distinct_dated(server_log)
-        .groupBy(F.window("ts", length, slide), "level")
-        .agg(F.count("*").alias("line_count"))
-        .select(F.col("window.start").alias("window_start"), "level", "line_count")
-    )
     key = ["window_start", "level"]
-    return maintain(counts, output, lambda _, rows: {COUNTS: Upsert(rows, key)}, every)
+
+    def step(store: Store, batch: DataFrame) -> dict[str, Change]:
+        lines, seen = _first_deliveries(store, batch)
+        counts = materialize(
+            lines.groupBy(F.window("ts", length, slide), "level")
+            .agg(F.count("*").alias("line_count"))
+            .select(F.col("window.start").alias("window_start"), "level", "line_count")
+        )
+        if COUNTS in store:
+            earlier = store.read(COUNTS, near=counts).join(counts, key, "left_semi")
+            counts = stack(counts, earlier).groupBy(key).agg(F.expr("sum(line_count) line_count"))
+        return {COUNTS: Upsert(counts, key), SEEN: seen}
+
+    return maintain(_dated(server_log), output, step, every)
 
 
 def keep_error_bursts(
@@ -83,7 +93,8 @@ def keep_error_bursts(
     the new errors are first reduced to one piece per time slot, then merged with the saved bursts.
     """
 
-    def step(store: Store, errors: DataFrame) -> dict[str, Change]:
+    def step(store: Store, batch: DataFrame) -> dict[str, Change]:
+        errors, seen = _first_deliveries(store, batch)
         slot = F.floor(minute_number(F.col("ts")) / quiet_minutes).alias("slot")
         pieces = errors.groupBy("log_file", slot).agg(
             F.min("ts").alias("first_ts"),
@@ -93,22 +104,39 @@ def keep_error_bursts(
         pieces = materialize(pieces, store.spark)
         if BURSTS in store:
             files = pieces.select("log_file").distinct()
-            saved = store.read(BURSTS).join(files, "log_file", "left_semi")
+            saved = store.read(BURSTS, near=files).join(files, "log_file", "left_semi")
             pieces = stack(pieces, saved)
         touched = materialize(_touched_bursts(pieces, quiet_minutes))
         bursts = touched.groupBy("log_file", F.col("burst").alias("first_ts")).agg(
             F.max("last_ts").alias("last_ts"), F.sum("error_count").alias("error_count")
         )
-        return {BURSTS: Upsert(bursts, ["log_file", "first_ts"], retired=touched)}
+        return {BURSTS: Upsert(bursts, ["log_file", "first_ts"], retired=touched), SEEN: seen}
 
     likely = server_log.where(F.col("line").contains(f" {level} ["))
-    return maintain(_distinct_dated(likely).where(F.col("level") == level), output, step, every)
+    return maintain(_dated(likely).where(F.col("level") == level), output, step, every)
 
 
-def _distinct_dated(server_log: DataFrame) -> DataFrame:
+def _dated(server_log: DataFrame) -> DataFrame:
     dated = parse_lines(server_log).where(F.isnotnull("log_date"))
     ts = from_epoch_millis(epoch_millis(F.col("log_date"), F.col("time_ms"))).alias("ts")
-    return dated.select(*_LINE, ts, "level").dropDuplicates(_LINE)
+    return dated.select(*_LINE, ts, "level")
+
+
+def _first_deliveries(store: Store, batch: DataFrame) -> tuple[DataFrame, Upsert]:
+    """The dated lines that no batch has brought before, and the change that remembers them.
+
+    What was seen is one saved row per zone, which lists where in the zone those lines start.
+    """
+    offset = F.pmod("byte_pos", F.lit(1 << ZONE_BYTE_BITS)).cast("smallint").alias("offset")
+    lines = F.collect_set(F.struct(offset, "ts", "level")).alias("lines")
+    zones = materialize(batch.groupBy("log_file", _zone()).agg(lines), store.spark)
+    known = F.array()
+    if SEEN in store:
+        zones = materialize(zones.join(store.read(SEEN, near=zones), _ZONE, "left"))
+        known = F.coalesce("offsets", known)
+    new = F.filter("lines", lambda line: ~F.array_contains(known, line["offset"]))
+    offsets = F.sort_array(F.array_union(known, "lines.offset")).alias("offsets")
+    return zones.select("log_file", F.inline(new)), Upsert(zones.select(*_ZONE, offsets), _ZONE)
 
 
 def _touched_bursts(pieces: DataFrame, quiet_minutes: int) -> DataFrame:
@@ -128,12 +156,11 @@ def _zone() -> Column:
     return F.shiftright("byte_pos", ZONE_BYTE_BITS).alias("zone")
 
 
-def _zones_around(batch: DataFrame, saved: DataFrame) -> DataFrame:
+def _zones_around(touched: DataFrame, saved: DataFrame) -> DataFrame:
     """The zones with a new line, and the nearest zone with saved records on either side.
 
     A zone is ``settled`` if all that is new lies after it, so that its records keep their starts.
     """
-    touched = materialize(batch.select("log_file", _zone()).distinct(), saved.sparkSession)
     known = saved.select(*_ZONE).distinct().join(touched, "log_file", "left_semi")
     zones = (
         stack(known.withColumn("new", F.lit(False)), touched.withColumn("new", F.lit(True)))

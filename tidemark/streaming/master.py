@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.reshape import stack
-from tidemark.plans.refresh.changes import narrow_to_persons, recent_persons, winning_changes
-from tidemark.plans.refresh.jobs import MASTER, REFRESH_TABLES, master_update
+from tidemark.plans.refresh.changes import narrow_to_identifiers, recent_identifiers
+from tidemark.plans.refresh.jobs import REFRESH_TABLES, refresh_update
 from tidemark.plans.staging.codes import PERSON_ATTRIBUTES
 from tidemark.plans.staging.keys import unpack_codes
-from tidemark.sources.scratch import checkpoint, materialize
+from tidemark.sources.scratch import materialize
 from tidemark.sources.store import Change, Store, Upsert
-from tidemark.sources.tables import Tables, read_tables
+from tidemark.sources.tables import Source, Tables, read_tables
 from tidemark.streaming.runner import maintain
 
 ATTRIBUTES = "attributes"
@@ -24,7 +24,7 @@ _VERSIONS = "open_versions"
 
 def keep_master_refreshed(
     streams: Tables,
-    source: str,
+    source: Source,
     output: str,
     since: datetime,
     task: str,
@@ -35,28 +35,20 @@ def keep_master_refreshed(
 
     A streamed row only names an identifier. What is true of it is read from the whole tables at
     ``source``, so order and repeats do not matter. Without ``run_time`` each batch takes the clock.
+    Values that cannot be read go to ``rejects``.
     """
     announcements = [
         streams["person"].select("per_id"),
         streams["person_attr"].select("per_id"),
         unpack_codes(streams["ref_data"]).select(F.col("code_id").alias("per_id")),
     ]
-    handled: list[DataFrame] = []
 
     def step(store: Store, batch: DataFrame) -> dict[str, Change]:
-        announced = batch.distinct()
-        if handled:
-            announced = announced.join(stack(*handled), "per_id", "left_anti")
-        announced = materialize(announced, store.spark)
-        if not every:
-            # A backlog was in the tables before this run began, so one look per identifier will do.
-            handled[:] = [checkpoint(stack(announced, *handled))]
+        announced = materialize(batch.distinct(), store.spark)
         tables = read_tables(store.spark, source, *REFRESH_TABLES)
-        parties = announced.toDF("partyidentifier")
-        tables["party"] = tables["party"].join(parties, "partyidentifier", "left_semi")
-        due = recent_persons(tables, since).join(announced, "per_id", "left_semi")
-        changes = materialize(winning_changes(narrow_to_persons(tables, due), since))
-        return {MASTER: master_update(store, tables, changes, task, run_time or datetime.now())}
+        due = recent_identifiers(tables, since).join(announced, "per_id", "left_semi")
+        tables = narrow_to_identifiers(tables, due)
+        return refresh_update(store, tables, since, task, run_time or datetime.now())
 
     identifiers = stack(*announcements).where(F.isnotnull("per_id"))
     return maintain(identifiers, output, step, every)
@@ -75,7 +67,7 @@ def keep_current_attributes(
         versions = materialize(PERSON_ATTRIBUTES.versions(batch), store.spark)
         if _VERSIONS in store:
             persons = versions.select("per_id").distinct()
-            known = store.read(_VERSIONS).join(persons, "per_id", "left_semi")
+            known = store.read(_VERSIONS, near=persons).join(persons, "per_id", "left_semi")
             versions = PERSON_ATTRIBUTES.merge_versions(versions.unionByName(known))
         versions = materialize(PERSON_ATTRIBUTES.drop_superseded(versions))
         return {
