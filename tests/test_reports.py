@@ -1,15 +1,18 @@
+import re
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 
 from tests.support import bag, pdf_pages, sql_rows, write_tables
 from tidemark.operators.lookups import AmbiguousLookup
-from tidemark.plans.reports import jobs, layout, queries
+from tidemark.plans.reports import content, jobs, queries
 from tidemark.plans.reports.queries import CONSTANTS
 from tidemark.plans.statements import statement
 from tidemark.plans.workflow import queries as workflow
 from tidemark.sources.store import Store
+from tidemark.sources.tables import read_tables
 
 
 def test_export_holds_every_parameter_and_line(spark, odd_dir, tmp_path, tiny_limits):
@@ -92,13 +95,61 @@ def test_each_mapping_gets_one_pdf_with_all_its_text(spark, odd_dir, tmp_path, t
         assert "".join(line.split()) in printed[map_id]
 
 
-def test_a_very_long_report_goes_on_in_volumes(spark, odd_dir, tmp_path, tiny_limits, monkeypatch):
-    monkeypatch.setattr(layout, "VOLUME_PARTS", 5)
-    ids = spark.createDataFrame([(7,)], "map_id bigint")
-    store = jobs.render_reports(spark, odd_dir, str(tmp_path), {}, ids, template="No. {MAPID}")
-    first, *further = sorted(row.location for row in store.read(jobs.DOCUMENTS).collect())
-    assert first.endswith(".7.pdf") and further[0].endswith(".7.volume2.pdf")
-    assert pdf_pages(Path(first).read_bytes())[0].startswith("No. 7\n")
+def test_a_long_report_is_one_pdf_with_its_sections_in_order(spark, odd_rows, tmp_path):
+    count = 2 * content.PART_LINES + 1
+    source = write_tables(
+        tmp_path / "in",
+        code_lists=odd_rows["code_lists"],
+        mapping_details=[(1, 5, "long")],
+        object_history=[(seq, 5, 7, 12, '{"toStatus":"Draft"}') for seq in range(count)],
+    )
+    store = jobs.render_reports(spark, source, str(tmp_path / "out"), {}, template="No. {MAPID}")
+    (document,) = store.read(jobs.DOCUMENTS).collect()
+    text = "\n".join(pdf_pages(Path(document.location).read_bytes()))
+    assert text.startswith("No. 5\n")
+    assert re.findall("^[A-Z]+$", text, re.MULTILINE) == ["HEADER", "STATUSES", "ACTIVITY"]
+    printed = re.findall(r"(\d+) +Draft", text.partition("ACTIVITY")[0])
+    assert printed == [str(seq) for seq in range(count)]
+
+
+def test_names_survive_in_the_path_and_stay_inside_the_output(spark, tmp_path):
+    names = ["顧客マッピング", "Отчёт", "Contrôle é", "😀" * 400, "../../up", "_a:b%2F\n", "." * 52]
+    details = [(number, number, name) for number, name in enumerate(names)]
+    source = write_tables(tmp_path / "in", mapping_details=details)
+    ids = spark.range(len(names) + 1).toDF("map_id")
+    store = jobs.render_reports(spark, source, str(tmp_path / "out"), {}, ids)
+    for row, name in zip(sorted(store.read(jobs.DOCUMENTS).collect()), names, strict=True):
+        parts = Path(row.location).resolve(strict=True).relative_to(tmp_path / "out/pdf").parts
+        assert unquote("".join(parts[2:])) == f"{name}.{row.map_id}.pdf"
+    assert max(store.read(jobs.OUTCOMES).collect()) == (len(names), "unknown entity")
+
+
+def test_a_long_catalogue_section_is_sorted(spark, tmp_path):
+    tables = read_tables(spark, write_tables(tmp_path, mapping_details=[(1, 5)]), "mapping_details")
+    dataset = spark.range(50_001).selectExpr("5L map_id", "if(id % 2 = 0, -id, -7) block")
+    lines = content.dataset_section(dataset, tables).select("position", "block").collect()
+    assert sorted(lines) == list(enumerate(sorted(row.block for row in dataset.collect()), 1))
+
+
+def test_a_catalogue_cannot_replace_a_standard_section(spark, empty_dir, tmp_path):
+    with pytest.raises(ValueError, match="Header"):
+        jobs.export_reports(spark, empty_dir, str(tmp_path), {}, None, {"Header": "SELECT ?"})
+
+
+def test_export_goes_on_after_a_future_entry_and_a_new_name(spark, odd_rows, tmp_path):
+    history = [(1, 5, 7, 12, '{"toStatus":"Draft"}', datetime(2099, 1, 1))]
+    details, output = [(n, n, f"name {n}") for n in range(30)], str(tmp_path / "out")
+    for run in "ab":
+        tables = {"mapping_details": details, "object_history": history}
+        source = write_tables(tmp_path / run, code_lists=odd_rows["code_lists"], **tables)
+        store = jobs.export_changed_reports(spark, source, output, {})
+        history.append((2, 6, 7, 12, '{"toStatus":"Draft"}', datetime(2024, 1, 1)))
+        details.append((99, 6, "renamed"))
+    listed = jobs.list_reports(store).select("export_run", "report_name", "status_lines").collect()
+    assert len(listed) == store.read(jobs.REPORTS).count() == 30
+    assert [row for row in listed if row.export_run == 2] == [(2, "renamed", 1)]
+    found = jobs.find_reports(spark, output, "renamed")
+    assert len({Path(file).parent.name for file in found.inputFiles()}) == found.count() == 1
 
 
 def test_a_type_name_with_two_ids_fails_the_queries_that_need_it(spark, tmp_path, odd_rows):

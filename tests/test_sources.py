@@ -1,6 +1,10 @@
 import io
 import re
+import sqlite3
+from contextlib import closing
 from datetime import date, datetime
+from functools import partial
+from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
@@ -12,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tests.support import arrow_table, bag, pdf_pages
 from tidemark.sources import extracts, jdbc, pdf, scratch, sql
+from tidemark.sources.database import EntityQuery, ask_database
 from tidemark.sources.store import Append, Replace, Store, Upsert
 from tidemark.sources.tables import SchemaMismatch, read_table
 
@@ -59,6 +64,19 @@ def test_store_follows_a_dictionary_through_compactions(spark, tmp_path, pairs,
     assert bag(Store(spark, str(tmp_path), version=1).read("t")) == bag([(None, "keyless")])
 
 
+def test_changes_to_one_key_read_and_write_only_its_bucket(spark, tmp_path, pairs, tiny_limits):
+    store = Store(spark, str(tmp_path))
+    store.commit({"t": Replace(pairs(*[(key, "old") for key in range(99)]), ["k"])})
+    before = set(tmp_path.rglob("*.parquet"))
+    for step in range(3):
+        store.commit({"t": Upsert(pairs((7, str(step))), ["k"])})
+    near = store.read("t", near=pairs((7, None)))
+    (bucket,) = {Path(file).parent.name for file in near.inputFiles()}
+    assert {file.parent.name for file in set(tmp_path.rglob("*.parquet")) - before} == {bucket}
+    assert len(near.inputFiles()) < 3 and near.where("k = 7").collect() == [(7, "2")]
+    assert store.read("t").count() == 99
+
+
 def test_failed_commit_leaves_tables_and_notes_alone(spark, tmp_path, pairs):
     store = Store(spark, str(tmp_path))
     store.commit({"a": Replace(pairs((1, "old")))}, run=1)
@@ -104,9 +122,27 @@ def test_arguments_are_bound_and_never_read_as_query_text(spark, pairs):
 
 
 def test_every_question_mark_outside_literals_is_the_entity(spark, pairs):
-    text = "WITH mine AS (SELECT * FROM t WHERE k = ?) SELECT v, ?, '?' FROM mine -- why?"
-    answer = sql.run_entity_query(spark, text, {"t": pairs((1, "a"), (2, "b"))}, 2)
-    assert bag(answer) == bag([("b", 2, "?")])
+    text = "WITH mine AS (SELECT * FROM t WHERE k = ?) SELECT v, ? id, '?' FROM mine -- why?"
+    table = pairs((1, "a"), (2, "b"), (3, "c"))
+    answer = sql.run_for_each(text, spark.range(3).toDF("k"), {"t": table}, {})
+    assert bag(answer) == bag([(1, "a", 1, "?"), (2, "b", 2, "?")])
+
+
+def test_a_database_answers_each_query_for_each_id(spark, tmp_path):
+    connect = partial(sqlite3.connect, str(tmp_path / "entries.db"))
+    with closing(connect()) as connection, connection:
+        connection.execute("CREATE TABLE t (k, v)")
+        connection.executemany("INSERT INTO t VALUES (?, ?)", [(1, "a"), (1, "a"), (2, None)])
+    catalogue = {
+        "rows": EntityQuery("SELECT v, '?' FROM t WHERE k = ? AND ? > 0", "v string, mark string"),
+        "count": EntityQuery("SELECT count(*) FROM t WHERE k = ?", "n bigint"),
+    }
+    ids = spark.createDataFrame([(1,), (1,), (2,), (3,), (None,)], "k int")
+    answers = ask_database(connect, catalogue, ids, connections=2)
+    assert bag(answers["rows"]) == bag([(1, "a", "?"), (1, "a", "?"), (2, None, "?")])
+    assert bag(answers["count"]) == bag([(1, 2), (2, 1), (3, 0)])
+    with pytest.raises(Exception, match="no such table"):
+        ask_database(connect, {"bad": EntityQuery("SELECT 1 FROM absent", "n int")}, ids, 1)
 
 
 def test_wrong_queries_fail_and_leave_no_views(spark, pairs):
@@ -153,7 +189,7 @@ def test_pagination_loses_no_character(spark):
 
 def test_pdf_index_points_at_every_object():
     out = io.BytesIO()
-    assert pdf.encode_pdf([["(é) \\ 確認", ""], ["two"]], out) == 2
+    assert pdf.encode_pdf(map(pdf.page_content, [["(é) \\ 確認", ""], ["two"]]), out) == 2
     document = out.getvalue()
     table = document[int(document.split()[-2]) :]
     offsets = re.findall(rb"(\d{10}) 00000 n \n", table)

@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.maps import layer_maps, text_map
-from tidemark.operators.lookups import key_prefilter
+from tidemark.operators.lookups import key_filter
 from tidemark.operators.reshape import field_differences, flagged, stack
-from tidemark.operators.sequences import block_heavy_keys, previous, row_number, scan
-from tidemark.operators.skew import MAX_SALTS, salted_join
+from tidemark.operators.sequences import (
+    block_heavy_keys,
+    numbered_in_order,
+    previous,
+    row_number,
+    scan,
+)
 from tidemark.operators.versions import last_per_key
 from tidemark.plans.workflow.history import TypeIds, mapping_entries, read_status, status_entries
 from tidemark.plans.workflow.state import standings
@@ -30,32 +35,35 @@ def only_mappings(tables: Tables, ids: DataFrame | None) -> Tables:
     """The tables for reporting on just the mappings in the ``map_id`` column of ``ids``."""
     if ids is None:
         return tables
-    ids = materialize(ids.select(F.col("map_id").cast("bigint")).distinct())
-    keep = key_prefilter(ids)
+    keep = key_filter(ids.select(F.col("map_id").cast("bigint")))
     return {
         **tables,
-        "mapping_details": tables["mapping_details"].join(ids, "map_id", "left_semi"),
-        "workflow_status": keep(tables["workflow_status"], F.col("object_id")),
-        "object_history": keep(tables["object_history"], F.col("objectid")),
+        "mapping_details": keep(tables["mapping_details"], "map_id"),
+        "workflow_status": keep(tables["workflow_status"], "object_id"),
+        "object_history": keep(tables["object_history"], "objectid"),
     }
 
 
 def headers(tables: Tables, types: TypeIds, constants: Mapping[str, str | None]) -> DataFrame:
-    """Per mapping, its ``report_name`` and a map of ``parameters``.
+    """Per mapping, a map of its ``parameters``.
 
     The user-defined fields override the constants, and the workflow state, if any, both.
     """
-    version = F.struct("detail_seq", "map_name", *USER_FIELDS.values()).alias("newest")
+    version = F.struct("detail_seq", *USER_FIELDS.values()).alias("newest")
     mappings = standings(tables, types, tables["mapping_details"].select("map_id", version))
     parameters = layer_maps(
         text_map({"MAPID": F.col("map_id"), **constants}),
         text_map({name: F.col(f"newest.{column}") for name, column in USER_FIELDS.items()}),
         F.when(F.isnotnull("history_seq"), text_map({"WORKFLOW_STATE": F.col("workflow_state")})),
     )
-    name = F.coalesce(F.nullif("newest.map_name", F.lit("")), F.col("map_id").cast("string"))
-    return mappings.where("known").select(
-        "map_id", name.alias("report_name"), parameters.alias("parameters")
-    )
+    return mappings.where("known").select("map_id", parameters.alias("parameters"))
+
+
+def report_names(mapping_details: DataFrame) -> DataFrame:
+    """Per mapping, the ``report_name``: that of its newest version or, if that is empty, its id."""
+    newest = F.max_by("map_name", "detail_seq")
+    name = F.coalesce(F.nullif(newest, F.lit("")), F.col("map_id").cast("string"))
+    return mapping_details.groupBy("map_id").agg(name.alias("report_name"))
 
 
 def sections(tables: Tables, types: TypeIds) -> dict[str, DataFrame]:
@@ -66,7 +74,7 @@ def sections(tables: Tables, types: TypeIds) -> dict[str, DataFrame]:
     header = last_per_key(names, ["map_id"], ["detail_seq"]).withColumn("position", F.lit(1))
 
     entries = status_entries(tables["object_history"], types).drop("createdon")
-    changes = materialize(read_status(salted_join(entries, known, ["map_id"], "left_semi")))
+    changes = materialize(read_status(entries.join(names, "map_id", "left_semi")))
     changes = block_heavy_keys(changes, ["map_id"], F.shiftright("history_seq", _BLOCK_BITS))
     statuses = scan(changes, ["map_id"], ["history_seq"], position=row_number())
 
@@ -97,23 +105,19 @@ def stacked(named_sections: Mapping[str, DataFrame]) -> DataFrame:
 def dataset_section(dataset: DataFrame, tables: Tables) -> DataFrame:
     """Any dataset with a ``map_id`` as a section of the known mappings.
 
-    Unless it brings its own ``position``, its lines are sorted by their columns. A mapping with
-    very many has them in several sorted runs, which tasks can number side by side.
+    Its lines are sorted by their columns, first by a ``position`` if it brings one, and numbered.
     """
-    known = tables["mapping_details"].select("map_id").distinct()
-    lines = salted_join(dataset, known, ["map_id"], "left_semi")
-    if "position" in lines.columns:
-        return lines
-    run = F.pmod(F.xxhash64(*lines.columns), F.lit(MAX_SALTS))
-    blocked = block_heavy_keys(materialize(lines), ["map_id"], run)
-    return scan(blocked, ["map_id"], lines.columns, position=row_number()).drop("block")
+    lines = dataset.join(tables["mapping_details"].select("map_id"), "map_id", "left_semi")
+    given = [F.col("position").alias("_given")] if "position" in lines.columns else []
+    ordered = lines.select("map_id", *given, *_payload(lines))
+    return numbered_in_order(ordered, ["map_id"], "position").drop("_given")
 
 
 def nested(report_headers: DataFrame, named_sections: Mapping[str, DataFrame]) -> DataFrame:
-    """Whole reports: ``map_id``, ``part``, ``report_name``, ``parameters`` and ``sections``.
+    """Whole reports: ``map_id``, ``part``, ``parameters`` and ``sections``.
 
     Each section, with its ``position`` counting from 1, becomes an array in the struct
-    ``sections``. Most reports are the single row of part 0, which has the name and parameters. A
+    ``sections``. Most reports are the single row of part 0, which has the parameters. A
     long one goes on in further parts, so that no row and no task grows with it.
     """
     part = F.floor((F.col("position") - 1) / PART_LINES).alias("part")
@@ -122,11 +126,11 @@ def nested(report_headers: DataFrame, named_sections: Mapping[str, DataFrame]) -
         for name, lines in named_sections.items()
     ]
     arrays = [F.sort_array(F.collect_list(f"_{name}")).alias(name) for name in named_sections]
-    heading = [F.any_value(name, True).alias(name) for name in ("report_name", "parameters")]
+    parameters = F.any_value("parameters", True).alias("parameters")
     return (
         stack(report_headers.withColumn("part", F.lit(0)), *tagged)
         .groupBy("map_id", "part")
-        .agg(*heading, F.struct(*arrays).alias("sections"))
+        .agg(parameters, F.struct(*arrays).alias("sections"))
     )
 
 

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime, timedelta
+from datetime import datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.versions import changed_since, known_before
@@ -16,12 +16,15 @@ from tidemark.plans.workflow.state import WORKFLOW_TABLES
 from tidemark.session import in_parallel
 from tidemark.sources.pdf import write_pdfs
 from tidemark.sources.scratch import materialize, releasing_scratch
-from tidemark.sources.sql import run_catalogue
-from tidemark.sources.store import Replace, Store, Upsert
-from tidemark.sources.tables import Tables, read_tables
+from tidemark.sources.sql import count_markers, run_for_each, run_query
+from tidemark.sources.store import Change, Replace, Store, Upsert
+from tidemark.sources.tables import Source, Tables, read_tables
 
 REPORTS = "reports"
 DOCUMENTS = "documents"
+OUTCOMES = "outcomes"
+# Saved reports are divided and sorted by these, the name first.
+REPORT_KEY = ["report_name", "map_id"]
 
 Constants = Mapping[str, str | None]
 
@@ -29,7 +32,7 @@ Constants = Mapping[str, str | None]
 @releasing_scratch()
 def export_reports(
     spark: SparkSession,
-    source: str,
+    source: Source,
     output: str,
     constants: Constants,
     ids: DataFrame | None = None,
@@ -38,17 +41,19 @@ def export_reports(
     """Save the reports of all mappings, or replace just those of ``ids``, in the table ``reports``.
 
     Each query of ``catalogue`` adds a section of its name. It can use the constants as ``:NAME``
-    and must return ``map_id`` beside its own columns.
+    and either has ``?`` for the mapping's id or returns ``map_id`` beside its own columns. What
+    became of each of ``ids`` is saved with the reports, in the table ``outcomes``.
     """
     tables = read_tables(spark, source, *WORKFLOW_TABLES)
-    reports = _build(tables, type_ids(tables["code_lists"]), constants, ids, catalogue)
-    return _save(Store(spark, output), reports, whole=ids is None)
+    store, types = Store(spark, output), type_ids(tables["code_lists"])
+    reports = _build(tables, types, constants, ids, catalogue)
+    return _save(store, reports, ids, _outcomes(tables, types, ids))
 
 
 @releasing_scratch()
 def export_changed_reports(
     spark: SparkSession,
-    source: str,
+    source: Source,
     output: str,
     constants: Constants,
     cutoff: datetime | None = None,
@@ -56,34 +61,35 @@ def export_changed_reports(
     """Bring saved reports up to ``cutoff``, redoing only those with history since the last one.
 
     The first run exports every mapping. Without a cut-off the run takes all history there is.
+    History is new if it was recorded after the last run, or was beyond that run's cut-off.
     """
     tables = read_tables(spark, source, *WORKFLOW_TABLES)
-    store = Store(spark, output)
-    if cutoff is None:
-        (newest,) = tables["object_history"].agg(F.max("createdon")).first()
-        cutoff = (newest or datetime.min) + timedelta(microseconds=1)
-    last = datetime.fromisoformat(store.notes["cutoff"]) if "cutoff" in store.notes else None
-    if last and cutoff <= last:
-        return store
-
-    types = type_ids(tables["code_lists"])
-    tables["object_history"] = tables["object_history"].where(known_before(cutoff, "createdon"))
-    recent = tables["object_history"].where(changed_since(last, "createdon"))
-    ids = mapping_entries(recent, types.mapping) if last else None
-    reports = _build(tables, types, constants, ids)
-    return _save(store, reports, whole=ids is None, cutoff=cutoff.isoformat())
+    store, history = Store(spark, output), tables["object_history"]
+    (last_entry,) = history.agg(F.max("history_seq")).first()
+    types, ids = type_ids(tables["code_lists"]), None
+    if cutoff:
+        tables["object_history"] = history = history.where(known_before(cutoff, "createdon"))
+    if "last_entry" in store.notes:
+        seen, reached = store.notes["last_entry"], store.notes["cutoff"]
+        reached = reached and datetime.fromisoformat(reached)
+        if seen == last_entry and (cutoff or datetime.max) <= (reached or datetime.max):
+            return store
+        is_new = F.lit(True) if seen is None else F.col("history_seq") > seen
+        if reached:
+            is_new |= changed_since(reached, "createdon")
+        ids = materialize(mapping_entries(history.where(is_new), types.mapping).select("map_id"))
+    progress = {"last_entry": last_entry, "cutoff": cutoff and cutoff.isoformat()}
+    return _save(store, _build(tables, types, constants, ids), ids, {}, **progress)
 
 
 def find_reports(spark: SparkSession, output: str, name: str) -> DataFrame:
-    """The saved reports of a name. Files are sorted by name, so little of each is read."""
-    parts = Store(spark, output).read(REPORTS)
-    first = parts.where(F.col("report_name") == name)
-    further = parts.where(F.col("part") > 0).join(first.select("map_id"), "map_id", "left_semi")
-    return first.unionByName(further)
+    """All parts of the saved reports of a name. Only that name's bucket is opened."""
+    wanted = spark.range(1).select(F.lit(name).alias("report_name"))
+    return Store(spark, output).read(REPORTS, near=wanted).where(F.col("report_name") == name)
 
 
-def list_reports(store: Store) -> DataFrame:
-    """One row per saved report, with what it holds and the file in which it begins."""
+def list_reports(store: Store, *totals: Column) -> DataFrame:
+    """One row per saved report: what it holds, any further totals, and the file it begins in."""
     parts = store.read(REPORTS, file_column="location")
     lines = {"status_lines": "statuses", "activity_lines": "activity"}
     first = F.col("part") == 0
@@ -93,6 +99,7 @@ def list_reports(store: Store) -> DataFrame:
         F.max(F.col("parameters")["WORKFLOW_STATE"]).alias("workflow_state"),
         F.sum(F.when(first, F.size("parameters"))).alias("parameter_count"),
         *[F.sum(F.size(f"sections.{name}.position")).alias(count) for count, name in lines.items()],
+        *totals,
         F.max(F.when(first, F.col("location"))).alias("location"),
     )
 
@@ -100,21 +107,25 @@ def list_reports(store: Store) -> DataFrame:
 @releasing_scratch()
 def render_reports(
     spark: SparkSession,
-    source: str,
+    source: Source,
     output: str,
     constants: Constants,
     ids: DataFrame | None = None,
     catalogue: Mapping[str, str] | None = None,
     template: str = layout.PAGE_TEMPLATE,
 ) -> Store:
-    """Print one PDF per mapping below ``output``, and list them in the table ``documents``."""
+    """Print one PDF per mapping below ``output``, and list them in the table ``documents``.
+
+    What became of each of ``ids`` is saved with the list, in the table ``outcomes``.
+    """
     tables = read_tables(spark, source, *WORKFLOW_TABLES)
-    reports = _build(tables, type_ids(tables["code_lists"]), constants, ids, catalogue)
-    store = Store(spark, output)
+    store, types = Store(spark, output), type_ids(tables["code_lists"])
+    reports = _build(tables, types, constants, ids, catalogue)
     folder = f"{store.location}/pdf/{store.version + 1:08d}-{uuid4().hex}"
-    written = write_pdfs(layout.chapters(materialize(reports), template), folder)
+    written = write_pdfs(layout.chapters(reports, template), folder)
     documents = written.withColumn("location", F.concat(F.lit(f"{folder}/"), "file")).drop("file")
-    store.commit({DOCUMENTS: Replace(documents) if ids is None else Upsert(documents, ["map_id"])})
+    listed = Replace(documents) if ids is None else Upsert(documents, ["map_id"])
+    store.commit({DOCUMENTS: listed, **_outcomes(tables, types, ids)})
     return store
 
 
@@ -125,18 +136,42 @@ def _build(
     ids: DataFrame | None,
     catalogue: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    spark = tables["code_lists"].sparkSession
-    further = run_catalogue(spark, catalogue or {}, tables, constants)
+    spark, catalogue = tables["code_lists"].sparkSession, catalogue or {}
     wanted = content.only_mappings(tables, ids)
-    numbered = in_parallel(spark, lambda d: content.dataset_section(d, wanted), [*further.values()])
-    sections = {**content.sections(wanted, types), **dict(zip(further, numbered))}
-    return content.nested(content.headers(wanted, types, constants), sections)
+    sections = content.sections(wanted, types)
+    if taken := [name for name in catalogue if name.lower() in sections]:
+        raise ValueError(f"a report has these sections already: {', '.join(taken)}")
+    mappings = wanted["mapping_details"].select("map_id").dropna().distinct()
+
+    def section(text: str) -> DataFrame:
+        if count_markers(text):
+            return content.dataset_section(run_for_each(text, mappings, tables, constants), wanted)
+        return content.dataset_section(run_query(spark, text, tables, constants), wanted)
+
+    sections |= zip(catalogue, in_parallel(spark, section, [*catalogue.values()]))
+    parts = content.nested(content.headers(wanted, types, constants), sections)
+    return content.report_names(wanted["mapping_details"]).join(parts, "map_id")
 
 
-def _save(store: Store, reports: DataFrame, whole: bool, **notes: str) -> Store:
+def _outcomes(tables: Tables, types: TypeIds, ids: DataFrame | None) -> dict[str, Change]:
+    if ids is None:
+        return {}
+    return {OUTCOMES: Upsert(content.completeness(ids, tables, types), ["map_id"])}
+
+
+def _save(
+    store: Store,
+    reports: DataFrame,
+    ids: DataFrame | None,
+    beside: Mapping[str, Change],
+    **notes: str | int | None,
+) -> Store:
     run = store.notes.get("export_run", 0) + 1
     rows = reports.withColumn("export_run", F.lit(run))
-    rows = rows.sortWithinPartitions("report_name", "map_id", "part")
-    change = Replace(rows) if whole else Upsert(rows, ["map_id"])
-    store.commit({REPORTS: change}, export_run=run, **notes)
+    if ids is None or REPORTS not in store:
+        change = Replace(rows, REPORT_KEY)
+    else:
+        # A mapping may have been saved under another name.
+        change = Upsert(rows, REPORT_KEY, store.read(REPORTS).join(ids, "map_id", "left_semi"))
+    store.commit({REPORTS: change, **beside}, export_run=run, **notes)
     return store

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from tidemark.plans.reports import content
+
 # A name in braces stands for the parameter of that name, or for the report's own name.
 PAGE_TEMPLATE = """\
 MAPPING REPORT: {REPORT_NAME}
@@ -23,29 +25,41 @@ Remark          {USER_DEFINED_FIELD5}
 Query
 {USER_DEFINED_FIELD4}"""
 
-# One task writes a whole PDF, so a report goes on in a further volume after this many parts.
-VOLUME_PARTS = 2_000
 _CELL_WIDTH = 14
-_NAME_LENGTH = 48
+# File systems allow about 255 bytes per name and 4,096 per path. A character takes up to four.
+_SEGMENT_CHARS, _MAX_SEGMENTS = 50, 16
+_PATH_CHARACTER = r'[\x00-\x1F\x7F"%*/:<>?\\|]'
 
 
 def chapters(reports: DataFrame, template: str = PAGE_TEMPLATE) -> DataFrame:
-    """Each part of the reports as the ``paragraphs`` of one chapter of a ``file``."""
-    front = F.when(F.col("part") == 0, _filled(template))
-    tables = [_table(section) for section in reports.schema["sections"].dataType]
-    return _all_named(reports).select(
-        "map_id",
-        "report_name",
-        _file_name().alias("file"),
-        F.col("part").alias("chapter"),
-        F.concat(F.array(front), *tables).alias("paragraphs"),
+    """The ``paragraphs`` of each report's ``file``, in chapters that sort by section and part.
+
+    Text runs on from one section to the next, unless a section may go on in a further part.
+    """
+    first_part, opened = F.col("part") == 0, F.lit(0)
+    pieces = [_piece(opened, F.when(first_part, F.array(_filled(template))))]
+    for number, section in enumerate(reports.schema["sections"].dataType):
+        pieces.append(_piece(F.when(first_part, opened).otherwise(number), _table(section)))
+        is_full = F.size(F.col("sections")[section.name]) >= content.PART_LINES
+        opened = F.when(is_full, number + 1).otherwise(opened)
+
+    printed = F.filter(F.array(*pieces), lambda piece: piece["paragraphs"].isNotNull())
+    of_chapter = F.filter("pieces", lambda piece: piece["section"] == F.col("section"))
+    return (
+        reports.select("map_id", "report_name", "part", printed.alias("pieces"))
+        .withColumn("section", F.explode(F.array_distinct("pieces.section")))
+        .select(
+            "map_id",
+            "report_name",
+            _file_name().alias("file"),
+            F.struct("section", "part").alias("chapter"),
+            F.flatten(of_chapter["paragraphs"]).alias("paragraphs"),
+        )
     )
 
 
-def _all_named(reports: DataFrame) -> DataFrame:
-    """Give the further parts of long reports the name that their first part has."""
-    first, further = reports.where("part = 0"), reports.where("part > 0").drop("report_name")
-    return first.unionByName(further.join(first.select("map_id", "report_name"), "map_id"))
+def _piece(section: Column, paragraphs: Column) -> Column:
+    return F.struct(section.alias("section"), paragraphs.alias("paragraphs"))
 
 
 def _filled(template: str) -> Column:
@@ -59,7 +73,7 @@ def _filled(template: str) -> Column:
 
 
 def _table(section: StructField) -> Column:
-    """A section's title, column heads and lines; nothing if this part has none of its lines."""
+    """A section's lines in this part, after its title if this is the first. Null without lines."""
     lines = F.col("sections")[section.name]
     columns = section.dataType.elementType.names
 
@@ -70,14 +84,26 @@ def _table(section: StructField) -> Column:
 
     heads = " ".join(name.ljust(_CELL_WIDTH) for name in columns).rstrip()
     title = F.array(F.lit(f"\n{section.name.upper()}\n{heads}"))
-    whole = F.concat(title, F.transform(lines, printed))
-    return F.when(F.size(lines) > 0, whole).otherwise(F.array())
+    opening = F.when(F.col("part") == 0, title).otherwise(F.array())
+    return F.when(F.size(lines) > 0, F.concat(opening, F.transform(lines, printed)))
 
 
 def _file_name() -> Column:
-    """``<shelf>/<name>.<map_id>.pdf``: the id keeps namesakes apart, the shelf folders small."""
-    safe = F.regexp_replace(F.substring("report_name", 1, _NAME_LENGTH), "[^A-Za-z0-9_-]+", "_")
-    volume = F.floor(F.col("part") / VOLUME_PARTS)
-    further = F.when(volume > 0, F.concat(F.lit("volume"), (volume + 1).cast("string")))
-    name = F.concat_ws(".", safe, F.col("map_id").cast("string"), further, F.lit("pdf"))
-    return F.concat_ws("/", F.substring(F.md5("report_name"), 1, 2), name)
+    """``<shelf>/<name>.<map_id>.pdf``: the id keeps namesakes apart, the shelf folders small.
+
+    Only what has a meaning in paths is percent-encoded. A long name is spread over folders, as far
+    as a path can reach.
+    """
+
+    def escaped(character: Column, place: Column) -> Column:
+        # A leading dot or underscore would hide a file, and two dots would leave the folder.
+        special = character.rlike(_PATH_CHARACTER) | (place == 0) & character.isin(".", "_")
+        return F.when(special, F.format_string("%%%02X", F.ascii(character))).otherwise(character)
+
+    def spelled(segment: Column) -> Column:
+        characters = F.regexp_extract_all(segment, F.lit("(?s)."), 0)
+        return F.array_join(F.transform(characters, escaped), "")
+
+    segments = F.regexp_extract_all("report_name", F.lit(f"(?s).{{1,{_SEGMENT_CHARS}}}"), 0)
+    name = F.array_join(F.transform(F.slice(segments, 1, _MAX_SEGMENTS), spelled), "/")
+    return F.format_string("%s/%s.%d.pdf", F.substring(F.md5("report_name"), 1, 2), name, "map_id")

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from tidemark.operators.reshape import stack
 from tidemark.plans.defaults import SINCE
 from tidemark.plans.reports import content, jobs
+from tidemark.plans.reports.catalogue import mapping_catalogue
 from tidemark.plans.reports.jobs import Constants
 from tidemark.plans.workflow.history import type_ids
 from tidemark.plans.workflow.state import WORKFLOW_TABLES
 from tidemark.sources.scratch import fresh_location
 from tidemark.sources.sql import run_catalogue, run_query
 from tidemark.sources.store import Store
-from tidemark.sources.tables import read_table, read_tables
+from tidemark.sources.tables import Tables, read_table, read_tables
 
 CONSTANTS = {
     "SUBREPORT_DIR": "sections/",
@@ -63,9 +64,7 @@ def report_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_status(spark: SparkSession, data_dir: str, *, ids: DataFrame | None = None) -> DataFrame:
     """Whether each requested report is complete; by default for every id that the tables know."""
     tables = read_tables(spark, data_dir, *WORKFLOW_TABLES)
-    if ids is None:
-        placed = tables["workflow_status"].select("object_id")
-        ids = tables["mapping_details"].select("map_id").union(placed)
+    ids = _known_ids(tables) if ids is None else ids
     return content.completeness(ids, tables, type_ids(tables["code_lists"]))
 
 
@@ -100,6 +99,30 @@ def catalogue_report_export(
     return parts.groupBy("map_id").agg(*sizes).unpivot("map_id", None, "section", "line_count")
 
 
+def requested_report_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    constants: Constants = CONSTANTS,
+    ids: DataFrame | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Serve report requests with the standard catalogue, and list each saved outcome and report."""
+    tables = read_tables(spark, data_dir, "mapping_details", "workflow_status", "code_lists")
+    texts = {name: query.text for name, query in mapping_catalogue(tables["code_lists"]).items()}
+    ids = _known_ids(tables) if ids is None else ids
+    output = output or fresh_location(spark, "reports")
+    store = jobs.export_reports(spark, data_dir, output, constants, ids, texts)
+    totals = {
+        "node_lines": F.sum(F.size("sections.nodes.position")),
+        "last_history_seq": F.max(F.array_max("sections.last_entry.history_seq")),
+        "entry_count": F.max(F.array_max("sections.entries.entry_count")),
+    }
+    reports = jobs.list_reports(store, *[total.alias(name) for name, total in totals.items()])
+    served = store.read(jobs.OUTCOMES).join(reports, "map_id", "left")
+    return served.select("map_id", "outcome", "report_name", "workflow_state", *totals, "location")
+
+
 def incremental_report_export(
     spark: SparkSession,
     data_dir: str,
@@ -160,3 +183,8 @@ def named_datasets(
     datasets = run_catalogue(spark, catalogue, tables, arguments or {"since": SINCE})
     labelled = [rows.select(F.lit(n).alias("dataset"), "map_id") for n, rows in datasets.items()]
     return stack(*labelled).groupBy("dataset", "map_id").agg(F.count("*").alias("row_count"))
+
+
+def _known_ids(tables: Tables) -> DataFrame:
+    placed = tables["workflow_status"].select("object_id")
+    return tables["mapping_details"].select("map_id").union(placed)

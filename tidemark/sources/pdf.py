@@ -1,8 +1,9 @@
-"""A sink for plain text pages: Spark wraps, paginates and sorts, and each task writes its PDFs."""
+"""A sink for text pages: all tasks lay out and encode pages, and one appends a file's."""
 
 from __future__ import annotations
 
 import sys
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
 from itertools import chain, groupby
@@ -75,49 +76,58 @@ def write_pdfs(chapters: DataFrame, folder: str) -> DataFrame:
             draft = f"{parent}/.{uuid4().hex}.draft"
             make_folder(parent)
             with files.open_output_stream(draft, buffer_size=1 << 16) as out:
-                page_count = encode_pdf((page["lines"] for page in chain([first], pages)), out)
+                page_count = encode_pdf((page["content"] for page in chain([first], pages)), out)
                 sizes = {"page_count": page_count, "byte_count": out.tell()}
             files.move(draft, f"{root}/{name}")
             written.append({label: first[label] for label in labels.names} | sizes)
         yield pa.RecordBatch.from_pylist(written, arrow_listing)
 
+    def encode_pages(pages: pa.Array) -> pa.Array:
+        return pa.array([page_content(lines.as_py()) for lines in pages], pa.binary())
+
     pages = F.posexplode(paginate(F.col("paragraphs"))).alias("page", "lines")
     return (
         chapters.select(*labels.names, "chapter", pages)
+        .withColumn("content", F.arrow_udf(encode_pages, "binary")("lines"))
         .repartition("file")
         .sortWithinPartitions("file", "chapter", "page")
-        .select(*labels.names, "lines")
+        .select(*labels.names, "content")
         .mapInArrow(write_partition, listing)
     )
 
 
-def encode_pdf(pages: Iterable[list[str]], out: BinaryIO) -> int:
-    """Write numbered pages of text lines as one PDF, and return how many there were."""
-    offsets: dict[int, int] = {}
+def page_content(lines: list[str]) -> bytes:
+    """The operators that print a page of text lines."""
+    return b"BT 11 TL 40 795 Td %b ET" % b" T*\n".join(map(_show, lines))
+
+
+def encode_pdf(pages: Iterable[bytes], out: BinaryIO) -> int:
+    """Write the contents of pages, with their numbers, as one PDF. Returns how many there were."""
+    offsets = array("Q")
 
-    def put(number: int, body: bytes) -> None:
-        offsets[number] = out.tell()
-        out.write(b"%d 0 obj\n%b\nendobj\n" % (number, body))
+    def put(body: bytes) -> None:
+        offsets.append(out.tell())
+        out.write(b"%d 0 obj\n%b\nendobj\n" % (len(offsets) + 1, body))
 
+    # Object 1, the list of pages, is written last.
     out.write(b"%PDF-1.5\n")
-    put(1, b"<</Type/Catalog/Pages 2 0 R>>")
-    put(3, _FONTS)
-    put(4, _WIDE_METRICS)
-    kids = []
-    for page, lines in enumerate(pages, 1):
-        body = b"BT 11 TL 40 795 Td %b ET " % b" T*\n".join(map(_show, lines))
-        body += b"BT 40 40 Td %b ET" % _show(f"Page {page}")
-        put(3 + 2 * page, b"<</Length %d>>\nstream\n%b\nendstream" % (len(body), body))
-        put(4 + 2 * page, b"<</Type/Page/Parent 2 0 R/Contents %d 0 R>>" % (3 + 2 * page))
-        kids.append(b"%d 0 R" % (4 + 2 * page))
-    tree = b"<</Type/Pages/MediaBox[0 0 595 842]/Resources 3 0 R/Count %d/Kids[%b]>>"
-    put(2, tree % (len(kids), b" ".join(kids)))
+    for body in (b"<</Type/Catalog/Pages 1 0 R>>", _FONTS, _WIDE_METRICS):
+        put(body)
+    count = 0
+    for count, content in enumerate(pages, 1):
+        body = b"%b BT 40 40 Td %b ET" % (content, _show(f"Page {count}"))
+        put(b"<</Length %d>>\nstream\n%b\nendstream" % (len(body), body))
+        put(b"<</Type/Page/Parent 1 0 R/Contents %d 0 R>>" % (3 + 2 * count))
+    offsets.insert(0, out.tell())
+    out.write(b"1 0 obj\n<</Type/Pages/MediaBox[0 0 595 842]/Resources 3 0 R/Kids[")
+    out.writelines(b"%d 0 R " % (6 + 2 * page) for page in range(count))
+    out.write(b"]/Count %d>>\nendobj\n" % count)
 
     table_at, size = out.tell(), len(offsets) + 1
     out.write(b"xref\n0 %d\n0000000000 65535 f \n" % size)
-    out.write(b"".join(b"%010d 00000 n \n" % offsets[number] for number in range(1, size)))
-    out.write(b"trailer\n<</Size %d/Root 1 0 R>>\nstartxref\n%d\n%%%%EOF\n" % (size, table_at))
-    return len(kids)
+    out.writelines(b"%010d 00000 n \n" % offset for offset in offsets)
+    out.write(b"trailer\n<</Size %d/Root 2 0 R>>\nstartxref\n%d\n%%%%EOF\n" % (size, table_at))
+    return count
 
 
 def _show(line: str) -> bytes:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from datetime import datetime
 from uuid import uuid4
@@ -11,6 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.functions.times import local_time
 from tidemark.sources.tables import Tables
 
+# Quoted text and comments, which may hold question marks of their own, or else a question mark.
+_MARKER = re.compile(
+    r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*.*?\*/|(\?)""", re.DOTALL
+)
+
 
 def run_query(
     spark: SparkSession, text: str, tables: Tables, arguments: Mapping[str, object]
@@ -22,9 +28,26 @@ def run_query(
     return _over(spark, text, tables, {name: _literal(value) for name, value in arguments.items()})
 
 
-def run_entity_query(spark: SparkSession, text: str, tables: Tables, entity: object) -> DataFrame:
-    """A query in which every ``?`` outside literals and comments stands for the one entity id."""
-    return _over(spark, text, tables, [_literal(entity)] * text.count("?"))
+def count_markers(text: str) -> int:
+    """How many ``?`` a query has outside quoted text and comments."""
+    return _MARKER.findall(text).count("?")
+
+
+def run_for_each(
+    text: str, entities: DataFrame, tables: Tables, arguments: Mapping[str, object]
+) -> DataFrame:
+    """Answer a query that is written for one entity, as ``?``, for all entities in one plan.
+
+    ``entities`` has one column of distinct ids, which the answer gains in place of any of that
+    name. The query becomes a lateral subquery, which Spark turns into joins. Spark cannot do that
+    for a ``?`` in a subquery within a condition, so such a subquery must move into ``FROM``.
+    """
+    bound = _MARKER.sub(lambda m: "_entities._id" if m[1] else m[0], text.strip().removesuffix(";"))
+    lateral = f"SELECT _id, answer.* FROM _entities, LATERAL ({bound}\n) answer"
+    tables = {**tables, "_entities": entities.toDF("_id")}
+    (name,) = entities.columns
+    answers = run_query(entities.sparkSession, lateral, tables, arguments)
+    return answers.drop(name).withColumnRenamed("_id", name)
 
 
 def run_catalogue(
