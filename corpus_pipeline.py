@@ -6,6 +6,8 @@ learns from. All but the last return the columns of their input.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tidemark.llm.packing import cut_documents, pack_pieces
 from tidemark.llm.personal_data import mask_personal_data
 from tidemark.llm.toxicity import drop_toxic
 from tidemark.llm.vocabulary import tokenizer_file
+from tidemark.session import build_session
 from tidemark.sources.scratch import fresh_location, releasing_scratch
 
 
@@ -67,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    given = parser.parse_args()
+    print(f"{run(build_session('tidemark corpus'), given.source, given.output).count()} pieces")
