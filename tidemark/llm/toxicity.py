@@ -31,11 +31,11 @@ FEATURES = 1_024
 ORDERS = (3, 4, 5, 6)
 BUCKET_BITS = 22
 # An n-gram counts at most this often per text, so that one repetitive text proves nothing.
-REPEATS = 3
-# The G statistic that chance exceeds once in a thousand n-grams.
-SIGNIFICANCE = 10.83
+REPEATS = 6
+# The G statistic that chance exceeds once in 100,000 independent n-grams.
+SIGNIFICANCE = 19.5
 # Occurrences, shared out like all others, that every n-gram is taken to have had.
-PRIOR_COUNT = 2.0
+PRIOR_COUNT = 10.0
 # Densities are per 1,000 characters, in a text taken to be this much longer than it is.
 PRIOR_CHARS = 500
 
