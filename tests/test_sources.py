@@ -128,6 +128,13 @@ def test_every_question_mark_outside_literals_is_the_entity(spark, pairs):
     assert bag(answer) == bag([(1, "a", 1, "?"), (2, "b", 2, "?")])
 
 
+def test_a_question_mark_may_stand_in_a_subquery_of_the_condition(spark, pairs):
+    text = "SELECT * FROM t where k = ? AND v = (SELECT max(v) FROM t WHERE k = ?);"
+    table = pairs((1, "a"), (1, "z"), (2, "b"))
+    answer = sql.run_for_each(text, spark.range(3), {"t": table}, {})
+    assert bag(answer) == bag([(1, 1, "z"), (2, 2, "b")])
+
+
 def test_a_database_answers_each_query_for_each_id(spark, tmp_path):
     connect = partial(sqlite3.connect, str(tmp_path / "entries.db"))
     with closing(connect()) as connection, connection:

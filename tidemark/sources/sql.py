@@ -7,15 +7,15 @@ from collections.abc import Mapping
 from datetime import datetime
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.times import local_time
 from tidemark.sources.tables import Tables
 
-# Quoted text and comments, which may hold question marks of their own, or else a question mark.
-_MARKER = re.compile(
-    r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*.*?\*/|(\?)""", re.DOTALL
-)
+# Quoted text and comments are matched only to pass over what they hold.
+_QUOTED = r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\n]*|/\*.*?\*/"""
+_LANDMARK = re.compile(rf"(?is){_QUOTED}|[?()]|\b(?:SELECT|WHERE|GROUP|HAVING|ORDER)\b")
 
 
 def run_query(
@@ -30,7 +30,7 @@ def run_query(
 
 def count_markers(text: str) -> int:
     """How many ``?`` a query has outside quoted text and comments."""
-    return _MARKER.findall(text).count("?")
+    return _LANDMARK.findall(text).count("?")
 
 
 def run_for_each(
@@ -39,15 +39,21 @@ def run_for_each(
     """Answer a query that is written for one entity, as ``?``, for all entities in one plan.
 
     ``entities`` has one column of distinct ids, which the answer gains in place of any of that
-    name. The query becomes a lateral subquery, which Spark turns into joins. Spark cannot do that
-    for a ``?`` in a subquery within a condition, so such a subquery must move into ``FROM``.
+    name. The query becomes a lateral subquery, which Spark turns into joins. It fails where Spark
+    cannot, as for a ``?`` in a subquery of the select list, or in a subquery of a subquery.
     """
-    bound = _MARKER.sub(lambda m: "_entities._id" if m[1] else m[0], text.strip().removesuffix(";"))
-    lateral = f"SELECT _id, answer.* FROM _entities, LATERAL ({bound}\n) answer"
-    tables = {**tables, "_entities": entities.toDF("_id")}
+    text, tables = text.strip().removesuffix(";"), {**tables, "_entities": entities.toDF("_id")}
     (name,) = entities.columns
-    answers = run_query(entities.sparkSession, lateral, tables, arguments)
-    return answers.drop(name).withColumnRenamed("_id", name)
+
+    def answered(bound: str) -> DataFrame:
+        lateral = f"SELECT _id, answer.* FROM _entities, LATERAL ({bound}\n) answer"
+        answers = run_query(entities.sparkSession, lateral, tables, arguments)
+        return answers.drop(name, "_relayed").withColumnRenamed("_id", name)
+
+    try:
+        return answered(_bound(text, relay=False))
+    except AnalysisException:
+        return answered(_bound(text, relay=True))
 
 
 def run_catalogue(
@@ -60,6 +66,27 @@ def run_catalogue(
     return {name: run_query(spark, text, tables, arguments) for name, text in catalogue.items()}
 
 
+def _bound(text: str, relay: bool) -> str:
+    """The query with the entity's column at each ``?``.
+
+    A subquery in a condition sees only the columns of the query directly around it. For its sake,
+    ``relay`` adds the id to the tables of the outermost ``WHERE``.
+    """
+    depth, relayed = 0, False
+
+    def replaced(landmark: re.Match) -> str:
+        nonlocal depth, relayed
+        depth += {"(": 1, ")": -1}.get(landmark[0], 0)
+        if landmark[0] == "?":
+            return "_relayed" if relayed else "_entities._id"
+        if relay and depth == 0 and landmark[0].isalpha():
+            if relayed := landmark[0].upper() == "WHERE":
+                return ", (SELECT _entities._id AS _relayed) WHERE"
+        return landmark[0]
+
+    return _LANDMARK.sub(replaced, text)
+
+
 def _over(spark: SparkSession, text: str, tables: Tables, arguments: dict | list) -> DataFrame:
     # The table names exist only inside this statement and cannot clash with the session's views.
     # Nesting the text also means that it can only be a query, never a command.
