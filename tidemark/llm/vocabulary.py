@@ -10,6 +10,7 @@ import os
 from collections.abc import Iterator, Sequence
 from itertools import chain, pairwise
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -51,20 +52,24 @@ def load_tokenizer(definition: bytes) -> Tokenizer:
 class TextEncoder:
     """Gives the packed ids that a tokenizer gives for whole texts, without added special tokens.
 
-    A plain byte-level tokenizer never joins white space to the visible character before it. For
-    such a tokenizer, texts are cut there and each distinct word is encoded only once.
+    A plain byte-level tokenizer never joins white space to the visible character before it, nor
+    punctuation to a letter. For such a tokenizer, texts are cut there and each distinct word is
+    encoded only once.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer, self._cache = tokenizer, {}
         self._token_bytes = _token_bytes(tokenizer)
+        special = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self._marks = "".join(mark for mark in punctuation if mark not in special)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         if self._token_bytes is None:
             return [pack_ids(ids) for ids in self._ids(texts)]
-        words, first_words = _split_words(texts)
+        words, first_words = _split_words(texts, self._marks)
         words = words.dictionary_encode()
-        ids = pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary())
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = pa.array(self._look_up(distinct), pa.large_binary())
         _, offsets, packed = ids.take(words.indices).buffers()
         bounds = np.frombuffer(offsets, np.int64)[first_words].tolist()
         return [packed[start:stop].to_pybytes() for start, stop in pairwise(bounds)]
@@ -83,7 +88,8 @@ class TextEncoder:
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """Encode many words per call, and share the ids out by the bytes that they stand for."""
-        ids = np.fromiter(chain.from_iterable(self._ids([run])[0] for run in _runs(words)), ID_TYPE)
+        runs = _runs(words, self._marks)
+        ids = np.fromiter(chain.from_iterable(self._ids([run])[0] for run in runs), ID_TYPE)
         word_ends = np.cumsum([len(word.encode()) for word in words])
         stops = np.searchsorted(self._token_bytes[ids].cumsum(), word_ends, "right")
         packed, bounds = ids.tobytes(), [0, *(stops * ID_TYPE.itemsize).tolist()]
@@ -112,16 +118,17 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
     return sizes
 
 
-def _split_words(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
-    """All words, each with the white space before it, and where in them each text starts."""
+def _split_words(texts: list[str], marks: str) -> tuple[pa.Array, np.ndarray]:
+    """All words, each with the white space or marks before it, and where each text starts."""
     raw = [text.encode() for text in texts]
     text_starts = np.cumsum([0, *map(len, raw)])
-    data = np.frombuffer(b"".join(raw), np.uint8)
-    blank = (data == ord(" ")) | (data == ord("\n"))
-    cuts = np.flatnonzero(blank[1:] & (data[:-1] > ord(" "))) + 1
+    joined = b"".join(raw)
+    data = np.frombuffer(joined, np.uint8)
+    cuts = np.flatnonzero(_is_among(joined, " \n")[1:] & (data[:-1] > ord(" "))) + 1
     # In UTF-8, white space beyond ASCII has two bytes that start with C2, or three with E1 to E3.
     two_back, three_back = (data.take(cuts - back, mode="clip") for back in (2, 3))
     starts = np.zeros(len(data) + 1, bool)
+    starts[1:-1] = _is_among(joined, ascii_letters)[:-1] & _is_among(joined, marks)[1:]
     starts[cuts[(two_back != 0xC2) & ((three_back < 0xE1) | (three_back > 0xE3))]] = True
     starts[text_starts] = True
     offsets = np.flatnonzero(starts)
@@ -131,12 +138,17 @@ def _split_words(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(offsets, text_starts)
 
 
-def _runs(words: list[str]) -> Iterator[str]:
+def _is_among(data: bytes, characters: str) -> np.ndarray:
+    return np.frombuffer(data.translate(bytes(chr(n) in characters for n in range(256))), bool)
+
+
+def _runs(words: list[str], marks: str) -> Iterator[str]:
     """The words in order, joined wherever the tokenizer is sure to split them again."""
-    run: list[str] = []
-    for word in words:
-        if run and (len(run) == _WORDS_PER_CALL or word[0] not in " \n" or run[-1][-1].isspace()):
-            yield "".join(run)
-            run = []
-        run.append(word)
-    yield "".join(run)
+    unsafe = [
+        place
+        for place, (left, right) in enumerate(pairwise(words), 1)
+        if (right[0] not in " \n" or left[-1].isspace())
+        and (right[0] not in marks or left[-1] not in ascii_letters)
+    ]
+    bounds = sorted({*unsafe, *range(0, len(words), _WORDS_PER_CALL), len(words)})
+    return ("".join(words[start:stop]) for start, stop in pairwise(bounds))
