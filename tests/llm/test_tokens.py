@@ -40,9 +40,11 @@ def by_tiktoken(ranks_path):
 @pytest.mark.parametrize("name", FILES[:2])
 def test_word_cache_changes_no_id(name, monkeypatch):
     monkeypatch.setattr(vocabulary, "CACHED_WORDS", 2_000)
+    monkeypatch.setattr(vocabulary, "SEGMENT_CHARS", 300)
     tokenizer = vocabulary.load_tokenizer(read_vocabulary(tokenizer_file(name)))
     encode, expected = vocabulary.TextEncoder(tokenizer), library_encoder(name)
-    for texts in ([], [""], awkward_texts(3_000, 25), awkward_texts(3_000, 4)):
+    lots = [awkward_texts(3_000, 25), awkward_texts(3_000, 4), awkward_texts(20, 2_000)]
+    for texts in ([], [""], *lots):
         assert list(map(unpack_ids, encode(texts))) == list(map(expected, texts))
 
 

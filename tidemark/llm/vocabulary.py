@@ -7,6 +7,7 @@ A file is read once where the job starts and goes to the executors with the task
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator, Sequence
 from itertools import chain, pairwise
 from pathlib import Path
@@ -19,7 +20,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 ID_TYPE = np.dtype("<u4")
 # About 80 MB per task. Frequent words come early, so a full cache is simply left as it is.
 CACHED_WORDS = 500_000
+SEGMENT_CHARS = 1 << 21
 _WORDS_PER_CALL = 500
+_WORD_END = re.compile(r"(?<=\S)[ \n]")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -66,6 +69,11 @@ class TextEncoder:
     def __call__(self, texts: list[str]) -> list[bytes]:
         if self._token_bytes is None:
             return [pack_ids(ids) for ids in self._ids(texts)]
+        if max(map(len, texts), default=0) > SEGMENT_CHARS:
+            return [b"".join(self._by_words([s])[0] for s in _segments(text)) for text in texts]
+        return self._by_words(texts)
+
+    def _by_words(self, texts: list[str]) -> list[bytes]:
         words, first_words = _split_words(texts, self._marks)
         words = words.dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
@@ -118,6 +126,14 @@ def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
     return sizes
 
 
+def _segments(text: str) -> Iterator[str]:
+    start = 0
+    while cut := _WORD_END.search(text, start + SEGMENT_CHARS):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
 def _split_words(texts: list[str], marks: str) -> tuple[pa.Array, np.ndarray]:
     """All words, each with the white space or marks before it, and where each text starts."""
     raw = [text.encode() for text in texts]
