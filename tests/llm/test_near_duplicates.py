@@ -67,6 +67,13 @@ def test_small_blocks_lose_no_link(spark, monkeypatch, tiny_limits):
     assert in_order(find_near_duplicates(documents(spark, texts))) == by_all_pairs(texts, 5)
 
 
+def test_fillings_of_one_template_are_told_apart(spark):
+    template = prose(random.Random(8), 160)
+    texts = [" ".join(template + [f"{row}-{n}" for n in range(25)]) for row in range(5_000)]
+    found = find_near_duplicates(documents(spark, [*texts, texts[7] + " again"]))
+    assert found.where("doc_id != component_id").collect() == [(5_000, 182, 7)]
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = (" ".join(prose(random.Random(seed), 99)) for seed in (1, 2))
     stay = [(2, text), (2, "same id"), (None, "no id"), (7, None), (7, None), (8, ""), (9, "alone")]

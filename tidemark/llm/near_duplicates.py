@@ -144,7 +144,7 @@ def _confirm(documents: DataFrame, clustered: DataFrame, method: MinHash) -> Dat
     weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
     members = materialize(clustered.withColumn("weight", weight).join(sets, "node"))
 
-    payload = ["signature", "shingles"]
+    payload = ["node", "signature", "shingles"]
     links = link_within_groups(members, payload, partial(_by_full_sets, method), BLOCK_SHINGLES)
     labelled = clustered.join(links.labels, "node", "left").select(
         "node", "first", F.coalesce("label", "node").alias("label")
@@ -167,14 +167,33 @@ def _by_estimate(method: MinHash, members: pa.Table) -> Callable[[int, np.ndarra
 def _by_full_sets(method: MinHash, members: pa.Table) -> Callable[[int, np.ndarray], np.ndarray]:
     likely = _by_estimate(method, members)
     sets = [np.frombuffer(packed.as_buffer(), np.uint64) for packed in members["shingles"]]
+    sizes = np.array([len(shingles) for shingles in sets])
+    sharable = sizes - _private_counts(sets, members["node"].to_numpy())
 
-    def similar(own: np.ndarray, other: np.ndarray) -> bool:
-        shared = np.count_nonzero(own.take(own.searchsorted(other), mode="clip") == other)
-        return 100 * shared >= method.percent * (len(own) + len(other) - shared)
+    def suffices(shared: np.ndarray, row: int, others: np.ndarray) -> np.ndarray:
+        return 100 * shared >= method.percent * (sizes[row] + sizes[others] - shared)
 
     def linked(row: int, others: np.ndarray) -> np.ndarray:
-        verdicts = likely(row, others)
-        verdicts[verdicts] = [similar(sets[row], sets[other]) for other in others[verdicts]]
+        verdicts = suffices(np.minimum(sharable[row], sharable[others]), row, others)
+        verdicts[verdicts] = likely(row, others[verdicts])
+        shared = [_shared(sets[row], sets[other]) for other in others[verdicts]]
+        verdicts[verdicts] = suffices(np.array(shared), row, others[verdicts])
         return verdicts
 
     return linked
+
+
+def _shared(own: np.ndarray, other: np.ndarray) -> int:
+    return np.count_nonzero(own.take(own.searchsorted(other), mode="clip") == other)
+
+
+def _private_counts(sets: list[np.ndarray], nodes: np.ndarray) -> np.ndarray:
+    """Per set, its shingles that no other node here has.
+
+    They bound every intersection, which spares comparing texts that fill in one long template.
+    """
+    _, rows, node_of_row = np.unique(nodes, return_index=True, return_inverse=True)
+    shingles, holders = np.unique(np.concatenate([sets[row] for row in rows]), return_counts=True)
+    private = shingles[holders == 1]
+    counts = [_shared(private, sets[row]) if private.size else 0 for row in rows]
+    return np.array(counts)[node_of_row]
