@@ -39,6 +39,13 @@ def test_export_takes_constants_and_ids_from_files(spark, odd_dir, tmp_path):
     assert (report.map_id, report.parameters["OWNER"]) == (7, "us")
 
 
+def test_a_query_reads_what_a_job_has_saved(spark, odd_dir, tmp_path):
+    keys, result = str(tmp_path / "keys"), str(tmp_path / "result")
+    cli.main(["assign-keys", odd_dir, keys], spark)
+    cli.main(["query", "party_key_assignment", odd_dir, "--saved", keys, "--save", result], spark)
+    assert Store(spark, keys).read("assigned").count() > spark.read.parquet(result).count() == 0
+
+
 def test_stream_runs_until_it_has_caught_up(spark, tmp_path, capsys):
     (tmp_path / "in").mkdir()
     pq.write_table(arrow_table("server_log", log_rows("f", ["a"])), tmp_path / "in" / "0.parquet")
