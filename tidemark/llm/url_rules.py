@@ -76,6 +76,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         .groupBy("address")
         .agg(F.max(F.col("rule").dropFields("regex")).alias("winner"))
     )
+    # Addresses compress so well that the size of their files is no bound for a broadcast.
+    decisions = decisions.hint("merge")
     winner = decisions["winner"]
     return pages.join(decisions, address == decisions["address"], "left").select(
         pages["*"],
