@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.sources.scratch import checkpoint
+
 # A key with more rows than this is split over several tasks.
 HEAVY_ROWS = 20_000
 # Bounds the broadcast list. A key that misses it holds at most 1/50,000 of all rows and is
@@ -31,18 +33,25 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    most_rows: int | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)`` with each heavy key of ``rows`` spread over many tasks.
 
     Only the lookup rows of heavy keys are repeated. The salt is a hash of the row and of the
     partition that it comes from, so equal rows spread too, and a retried task sends every row
     where its first attempt did. Unlike adaptive skew handling, this also works when the lookup is
-    an aggregate that is already partitioned by the keys.
+    an aggregate that is already partitioned by the keys. A caller that knows how many rows there
+    are at most can spare the search for heavy keys.
     """
     if how not in ("inner", "left", "right", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
     keys = list(keys)
+    if most_rows is not None and most_rows <= HEAVY_ROWS:
+        return rows.join(lookup, keys, how)
     heavy = F.broadcast(heavy_keys(rows, keys))
     salts = _salts("_key_rows")
     spread = rows.join(heavy, keys, "left").select(
@@ -67,11 +76,14 @@ def product_join(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     counts = [F.count_if(F.col("_axis") == axis).alias(f"_rows{axis}") for axis in axes]
     most = F.greatest(*[f"_rows{axis}" for axis in axes])
     heavy = reduce(DataFrame.union, tagged).groupBy(*keys).agg(*counts).where(most > HEAVY_ROWS)
-    heavy = F.broadcast(heavy.orderBy(most.desc(), *keys).limit(MAX_HEAVY_KEYS))
+    heavy = checkpoint(heavy.orderBy(most.desc(), *keys).limit(MAX_HEAVY_KEYS))
+    if heavy.isEmpty():
+        return reduce(lambda a, b: a.join(b, keys), sides)
     salts = {f"_salt{axis}": _salts(f"_rows{axis}") for axis in axes}
 
     def placed(side: DataFrame, own: str) -> DataFrame:
-        marked = side.join(heavy, keys, "left").withColumn(own, _own_salt(side, salts[own]))
+        marked = side.join(F.broadcast(heavy), keys, "left")
+        marked = marked.withColumn(own, _own_salt(side, salts[own]))
         others = [_every_salt(count).alias(name) for name, count in salts.items() if name != own]
         return marked.select(*side.columns, own, *others)
 

@@ -73,23 +73,22 @@ def recent_identifiers(tables: Tables, since: datetime) -> DataFrame:
 
 
 def narrow_to_identifiers(tables: Tables, ids: DataFrame) -> Tables:
-    """The person, case and party tables with the rows of just the given identifiers.
+    """The staging tables with the rows of just the given identifiers and of their cases.
 
-    What is left of ``person_child`` and ``party`` is saved, since both are read several times.
+    What is left of the tables that a refresh reads several times is saved, side by side.
     """
     keep = key_filter(ids)
-    children, party = _computed_once(
-        keep(tables["person_child"].where(is_live()), "per_id"),
-        keep(tables["party"], "partyidentifier"),
-    )
-    return {
-        **tables,
-        "person": keep(tables["person"], "per_id"),
-        "person_attr": keep(tables["person_attr"], "per_id"),
+    children = keep(tables["person_child"].where(is_live()), "per_id")
+    reread = {
         "person_child": children,
         "case_attr": tables["case_attr"].join(children, "case_id", "left_semi"),
-        "party": party,
+        "party": keep(tables["party"], "partyidentifier"),
     }
+    if "ref_data" in tables:
+        reread["ref_data"] = keep(keys.unpack_codes(tables["ref_data"]), "code_id")
+    saved = in_parallel(children.sparkSession, materialize, [*reread.values()])
+    read_once = {name: keep(tables[name], "per_id") for name in ("person", "person_attr")}
+    return {**tables, **read_once, **dict(zip(reread, saved))}
 
 
 def profiles(tables: Tables, since: datetime | None, *facts: DataFrame) -> DataFrame:
@@ -169,9 +168,9 @@ def business_candidates(tables: Tables, since: datetime | None) -> DataFrame:
     numbers, dates, types = _choices(tables)
     offers = profiles(tables, since).where("changed").join(types, "type_value", "left")
     settled = [name for name in CHANGE_COLUMNS if name not in (*numbers.columns, *dates.columns)]
-    offers, numbers, dates = _computed_once(offers.select("per_id", *settled), numbers, dates)
+    offers, children = offers.select("per_id", *settled), tables["person_child"].count()
     for choices in (numbers, dates):
-        offers = salted_join(choices, offers, ["per_id"], "right")
+        offers = salted_join(choices, offers, ["per_id"], "right", most_rows=children)
     return keys.resolve_keys(offers.select("per_id", *CHANGE_COLUMNS), tables["party"], "per_id")
 
 
@@ -196,10 +195,11 @@ def contested_changes(tables: Tables, since: datetime | None) -> DataFrame:
     per field (null being one), and ``both_branches`` says whether business and provider compete.
     """
     numbers, dates, types = _choices(tables)
-    names, dates = _computed_once(changed_providers(tables["ref_data"], since).distinct(), dates)
+    dates = _tally(dates, F.max("liquidationdate").alias("liquidationdate"))
+    names = changed_providers(tables["ref_data"], since).distinct()
     namesakes = names.select("per_id", F.array("provider_name").alias("name"), F.lit(True))
     offers = (
-        _best_offers(tables, since, names, dates, *map(_tally, (numbers, dates, names)))
+        _best_offers(tables, since, names, dates, _tally(numbers), _tally(names))
         .join(_tally(types), "type_value", "left")
         # Inside arrays, two null names are equal.
         .withColumn("name", F.array("business.organisationname"))
@@ -209,10 +209,6 @@ def contested_changes(tables: Tables, since: datetime | None) -> DataFrame:
     return keys.resolve_keys(counted, tables["party"], "per_id")
 
 
-def _computed_once(*frames: DataFrame) -> list[DataFrame]:
-    return in_parallel(frames[0].sparkSession, materialize, frames)
-
-
 def _best_offers(
     tables: Tables, since: datetime | None, names: DataFrame, dates: DataFrame, *facts: DataFrame
 ) -> DataFrame:
@@ -254,11 +250,11 @@ def _type_codes(tables: Tables) -> DataFrame:
     return keys.crosswalk(tables["code_lists"]).toDF("type_value", "organisationtypecode")
 
 
-def _tally(choices: DataFrame) -> DataFrame:
+def _tally(choices: DataFrame, *beside: Column) -> DataFrame:
     """Per key, ``<field>_tally``: how many ``values`` there are, and whether one is ``null``."""
     key, field = choices.columns
     tally = F.struct(F.count("*").alias("values"), F.bool_or(F.isnull(field)).alias("null"))
-    return choices.groupBy(key).agg(tally.alias(f"{field}_tally"))
+    return choices.groupBy(key).agg(tally.alias(f"{field}_tally"), *beside)
 
 
 def _contest() -> list[Column]:

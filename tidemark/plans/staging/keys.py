@@ -29,7 +29,8 @@ def party_keys(party: DataFrame, identifier: str = "identifier") -> DataFrame:
 
 def resolve_keys(rows: DataFrame, party: DataFrame, identifier: str) -> DataFrame:
     """Put each of an identifier's party keys in its place. Rows without any drop out."""
-    return salted_join(party_keys(party, identifier), rows, [identifier]).drop(identifier)
+    known = party_keys(party, identifier)
+    return salted_join(known, rows, [identifier], most_rows=party.count()).drop(identifier)
 
 
 def new_parties(

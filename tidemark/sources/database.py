@@ -1,6 +1,6 @@
 """Queries that a database answers for one entity at a time, asked by many tasks at once.
 
-JDBC reads cannot bind a value per row, so these go through any Python database driver that marks
+JDBC reads cannot bind a value per row, so these go through any Python DB-API module that marks
 parameters with ``?``. Spark deals out the ids and collects the answers.
 """
 
