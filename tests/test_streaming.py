@@ -1,5 +1,6 @@
 """Every streaming job against the batch result, across scrambled batches and stops."""
 
+import re
 from collections import Counter
 from datetime import date, timedelta
 from itertools import groupby
@@ -8,7 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, assert_matches_sql, bag, log_rows, sql_rows
+from tests.support import arrow_table, assert_matches_sql, bag, log_rows, saved_plans, sql_rows
 from tidemark.plans.defaults import RUN_TIME, SINCE, TASK
 from tidemark.plans.refresh.jobs import CAPTURED_TABLES, MASTER, REJECTS
 from tidemark.plans.statements import statement, with_statements
@@ -67,6 +68,15 @@ def test_master_equals_one_refresh(odd_dir, stream_of, finish):
     assert rejects and rejects <= bag(sql_rows(odd_dir, statement("refresh_rejects")))
 
 
+def test_a_small_batch_names_its_parties_to_the_scans(odd_dir, stream_of, tmp_path):
+    streams = {table: stream_of(table, [("p",)]) for table in CAPTURED_TABLES}
+    with saved_plans() as plans:
+        output = str(tmp_path / "out")
+        master.keep_master_refreshed(streams, odd_dir, output, SINCE, TASK).awaitTermination()
+    scans = re.findall(r"/(?:person\w*|party)\.parquet\].*", "\n".join(plans))
+    assert scans and all(re.search(r"EqualTo\(\w+,p\)", scan) for scan in scans)
+
+
 def test_attributes_equal_the_pivot(odd_dir, stream_of, finish):
     stream = stream_of("person_attr")
     store = finish(lambda output: master.keep_current_attributes(stream, output))

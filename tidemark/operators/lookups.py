@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tidemark.sources.scratch import materialize
 
+# With more keys than this, hardly any part of a file is free of them.
+LISTED_KEYS = 1_000
+
 
 class AmbiguousLookup(ValueError):
     """A name that should stand for one id has several."""
@@ -34,3 +37,12 @@ def key_filter(keys: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
     """
     wanted = materialize(keys.toDF("_wanted").distinct())
     return lambda rows, key: rows.join(wanted, F.col(key) == F.col("_wanted"), "left_semi")
+
+
+def scan_condition(keys: DataFrame) -> Callable[[str], Column]:
+    """A condition on a named column that holds at least for the values of the one-column ``keys``.
+
+    It lists a few keys, which lets Parquet skip the row groups without them. It only saves reading.
+    """
+    listed = [key for (key,) in keys.limit(LISTED_KEYS + 1).collect()]
+    return lambda name: F.col(name).isin(listed) if len(listed) <= LISTED_KEYS else F.lit(True)

@@ -167,7 +167,10 @@ class Store:
         if not table["keys"]:
             rows.write.parquet(location)
             return [folder]
-        dealt = rows.withColumn("_bucket", _bucket(table)).hint("rebalance", "_bucket")
+        rows = rows.withColumn("_bucket", _bucket(table))
+        # Rebalancing splits a large bucket over tasks, but does nothing without adaptive execution.
+        adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        dealt = rows.hint("rebalance", "_bucket") if adaptive else rows.repartition("_bucket")
         ordered = dealt.sortWithinPartitions("_bucket", *table["keys"])
         ordered.write.partitionBy("_bucket").parquet(location)
         children = SharedPath(self.spark, location).children()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidemark.operators.lookups import scan_condition
 from tidemark.operators.reshape import stack
 from tidemark.plans.refresh.changes import narrow_to_identifiers, recent_identifiers
 from tidemark.plans.refresh.jobs import REFRESH_TABLES, refresh_update
@@ -20,6 +21,12 @@ from tidemark.streaming.runner import maintain
 
 ATTRIBUTES = "attributes"
 _VERSIONS = "open_versions"
+_IDENTIFIED = {
+    "person": "per_id",
+    "person_attr": "per_id",
+    "person_child": "per_id",
+    "party": "partyidentifier",
+}
 
 
 def keep_master_refreshed(
@@ -35,7 +42,8 @@ def keep_master_refreshed(
 
     A streamed row only names an identifier. What is true of it is read from the whole tables at
     ``source``, so order and repeats do not matter. Without ``run_time`` each batch takes the clock.
-    Values that cannot be read go to ``rejects``.
+    Values that cannot be read go to ``rejects``. Keep staging sorted by identifier, and a small
+    batch reads only the row groups that hold its parties.
     """
     announcements = [
         streams["person"].select("per_id"),
@@ -46,6 +54,8 @@ def keep_master_refreshed(
     def step(store: Store, batch: DataFrame) -> dict[str, Change]:
         announced = materialize(batch.distinct(), store.spark)
         tables = read_tables(store.spark, source, *REFRESH_TABLES)
+        is_announced = scan_condition(announced)
+        tables |= {name: tables[name].where(is_announced(key)) for name, key in _IDENTIFIED.items()}
         due = recent_identifiers(tables, since).join(announced, "per_id", "left_semi")
         tables = narrow_to_identifiers(tables, due)
         return refresh_update(store, tables, since, task, run_time or datetime.now())
