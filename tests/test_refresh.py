@@ -145,18 +145,36 @@ def test_failed_refresh_keeps_the_master_and_a_rerun_changes_nothing(
     assert bag(queries.organisation_refresh(spark, odd_dir, output=output)) == first
 
 
-def scheduled_by_sql(data_dir: str) -> list[tuple]:
-    """Run the statement of a single refresh once per run time, each on the master before it."""
+def scheduled_by_sql(data_dir: str) -> list[list[tuple]]:
+    """The master as given, after each run and after catching up, by one refresh's statement."""
     with database(data_dir) as connection:
-        for since, run_time in zip((SINCE, *queries.MONTHLY_RUNS), queries.MONTHLY_RUNS):
+        masters = [connection.sql("FROM organisation").fetchall()]
+
+        def refresh(since: datetime | None, task: str, run_time: datetime, known: str) -> None:
             for table in jobs.CAPTURED_TABLES:
                 rows = connection.read_parquet(f"{data_dir}/{table}.parquet")
-                rows.filter(f"loadedon IS NULL OR loadedon < '{run_time}'").create_view(table)
+                rows.filter(known).create_view(table)
             text = statement("organisation_refresh").replace("2025-01-01", str(run_time))
-            saved = f"master_{run_time:%m}"
-            connection.sql(text.replace("2024-10-01", str(since))).to_table(saved)
+            recent = f"changed_at >= '{since}'" if since else "true"
+            text = text.replace("changed_at >= '2024-10-01'", recent)
+            text = text.replace("'refresh'", repr(task))
+            connection.sql(text).to_table(saved := f"master_{len(masters)}")
             connection.table(saved).create_view("organisation")
-        return connection.sql("FROM organisation").fetchall()
+            masters.append(connection.table(saved).fetchall())
+
+        connection.sql(statement("late_parties")).to_table("due")
+        for since, run_time in zip((SINCE, *queries.MONTHLY_RUNS), queries.MONTHLY_RUNS):
+            refresh(since, TASK, run_time, f"loadedon IS NULL OR loadedon < '{run_time}'")
+        connection.table("due").create_view("party")
+        refresh(None, "catch_up", datetime(2025, 1, 2), "true")
+        return masters
+
+
+def assert_periods_cover(periods: list[tuple], masters: list[list[tuple]]) -> None:
+    for day, master in zip((SINCE, *queries.MONTHLY_RUNS), masters):
+        covering = [row[:15] for row in periods if row[15] <= day < (row[16] or datetime.max)]
+        assert bag(covering) == bag({row[:15] for row in master})
+    assert not {row[:16] for row in periods} & {(*row[:15], row[16]) for row in periods}
 
 
 def test_schedule_resumes_after_a_stop_and_repeats_nothing(spark, odd_dir, tmp_path, stopped):
@@ -167,11 +185,16 @@ def test_schedule_resumes_after_a_stop_and_repeats_nothing(spark, odd_dir, tmp_p
         "first_since": "2024-10-01T00:00:00",
         "run_time": "2024-11-01T00:00:00",
     }
+    *masters, repaired = scheduled_by_sql(odd_dir)
     for _ in range(2):
         master = queries.incremental_refresh(spark, odd_dir, output=output)
-        assert bag(master) == bag(scheduled_by_sql(odd_dir))
+        assert bag(master) == bag(masters[-1])
         assert Store(spark, output).version == 3
 
+    assert bag(queries.late_change_catch_up(spark, odd_dir, output=output)) == bag(repaired)
+    periods = queries.organisation_history(spark, odd_dir, output=output).collect()
+    assert_periods_cover(periods, masters)
+
 
 def test_second_upsert_inserts_nothing_and_changes_no_value(spark, odd_dir, tmp_path, stopped):
     with stopped(after=True):
