@@ -151,7 +151,9 @@ def _choose_pivots(rows: DataFrame) -> Diagram:
     count, width, squared = rows.agg(
         F.count("*"), F.max(F.size("embedding")), F.max(_squared_norm())
     ).first()
-    chosen = rows.orderBy(F.xxhash64("vec_id")).limit(min(MAX_PIVOTS, math.isqrt(count))).toArrow()
+    wanted, ticket = min(MAX_PIVOTS, math.isqrt(count)), F.pmod(F.xxhash64("vec_id"), F.lit(count))
+    # Drawing ample lots first keeps each task from sending as many rows as there are pivots.
+    chosen = rows.where(ticket < 2 * wanted + 50).orderBy(ticket, "vec_id").limit(wanted).toArrow()
     greatest_norm = math.sqrt(squared)
     return Diagram(_on_sphere(as_matrix(chosen["embedding"], width), greatest_norm), greatest_norm)
 
