@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.addresses import ascii_lower, url_host
 from tidemark.llm.ngrams import NO_NGRAM, NgramHasher
-from tidemark.llm.texts import TextsToValues, map_texts, portions, whole_text
+from tidemark.llm.texts import TextsToValues, limit_batches, map_texts, portions, whole_text
 from tidemark.operators.skew import broadcast_if_few, salted_join
 from tidemark.sources.scratch import materialize
 
@@ -83,6 +83,7 @@ def train_language_model(examples: DataFrame) -> LanguageModel:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     counts = np.zeros((1 << BUCKET_BITS, len(languages)), np.float32)
     if languages:
+        limit_batches(examples.sparkSession)
         label = F.array_position(F.lit(list(languages)), F.col("lang")) - 1
         cells = (
             examples.select(whole_text("text").alias("text"), label.alias("label"))

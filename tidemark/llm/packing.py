@@ -28,6 +28,7 @@ END_ID = 2
 # Pieces that are packed together in one task. Each lot wastes about one sequence.
 LOT_PIECES = 25_000
 
+_PLACES = "piece long, sequence_id long, offset long"
 _PIECES = pa.list_(
     pa.struct({"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()})
 )
@@ -61,28 +62,27 @@ def pack_pieces(
     The pieces of a sequence lie without gaps from offset 0. A full piece is a sequence of its own
     and is not shuffled. The others are dealt evenly into lots whatever their values, so repeated
     rows or a hot source make no large task. Equal lengths are placed in input order. Columns of
-    the same names are replaced, and all others travel along.
+    the same names are replaced. All others are kept, but only the lengths pass through Python.
     """
-    numbered = materialize(
-        pieces.drop("sequence_id", "offset").withColumns(
-            {"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")}
-        )
-    )
+    pieces = pieces.drop("sequence_id", "offset")
+    numbered = materialize(pieces.withColumn("sequence_id", F.monotonically_increasing_id()))
     length = F.col("length")
     short, unfit = numbered.agg(
         F.count_if(length < capacity), F.count("*") - F.count_if(length.between(1, capacity))
     ).first()
     if unfit:
         raise ValueError(f"{unfit} pieces have no length from 1 to {capacity}")
-    lots = max(1, math.ceil(short / lot_pieces))
-    # Until a piece is placed, its offset holds the number of its lot.
-    dealt = numbered.where(length < capacity).withColumn(
-        "offset", F.pmod(F.xxhash64("sequence_id"), F.lit(lots))
-    )
-    placed = dealt.groupBy("offset").applyInArrow(
-        lambda lot: _place_lot(lot, capacity), numbered.schema
+    lot = F.pmod(F.xxhash64("piece"), F.lit(max(1, math.ceil(short / lot_pieces))))
+    waiting, full = numbered.where(length < capacity), numbered.where(length == capacity)
+    places = (
+        waiting.select(F.col("sequence_id").alias("piece"), "length")
+        .withColumn("lot", lot)
+        .groupBy("lot")
+        .applyInArrow(lambda lengths: _place_lot(lengths, capacity), _PLACES)
     )
-    return placed.union(numbered.where(length == capacity))
+    placed = waiting.join(places, waiting["sequence_id"] == places["piece"])
+    placed = placed.drop(waiting["sequence_id"], places["piece"])
+    return placed.union(full.withColumn("offset", F.lit(0)))
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ def _cut(ids: bytes, capacity: int) -> list[tuple]:
 
 def _place_lot(lot: pa.Table, capacity: int) -> pa.Table:
     """A sequence is named after the piece that opened it, so lots cannot clash."""
-    lot = lot.sort_by([("length", "descending"), ("sequence_id", "ascending")])
+    lot = lot.sort_by([("length", "descending"), ("piece", "ascending")])
     openers, offsets = sum_of_squares(lot["length"].to_pylist(), capacity)
-    places = [lot["sequence_id"].take(openers), pa.array(offsets, pa.int64())]
-    return pa.table([*lot.columns[:-2], *places], schema=lot.schema)
+    pieces = lot["piece"]
+    return pa.table({"piece": pieces, "sequence_id": pieces.take(openers), "offset": offsets})

@@ -7,15 +7,25 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 PORTION_BYTES = 1 << 21
 PORTION_ROWS = 2_048
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 TextsToValues = Callable[[list[str]], pa.Array]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about one portion at a time, unless the session has its own limit.
+
+    By default both sides of every task buffer batches of 64 MB, outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, PORTION_BYTES * 3 // 4)
+
+
 def whole_text(text: Column | str) -> Column:
     """The text with null as empty, and U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
@@ -41,6 +51,11 @@ def map_texts(text: Column | str, prepare: Callable[[], TextsToValues], result:
             compute = compute or prepare()
             for portion in portions(texts):
                 yield compute(texts[portion].to_pylist())
+        # The worker lives on for other stages, so it hands back what a vocabulary has taken.
+        del compute
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
+    limit_batches(SparkSession.active())
     # The mark keeps the optimizer from copying the call into every filter that uses its result.
     return F.arrow_udf(apply, result).asNondeterministic()(whole_text(text))

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tidemark.llm.ngrams import NO_NGRAM, NgramHasher
-from tidemark.llm.texts import TextsToValues, map_texts, portions, whole_text
+from tidemark.llm.texts import TextsToValues, limit_batches, map_texts, portions, whole_text
 from tidemark.operators.skew import broadcast_if_few
 from tidemark.sources.scratch import materialize, releasing_scratch
 
@@ -81,6 +81,7 @@ def train_toxicity(
     examples = examples.where(F.isnotnull("toxic")).select(
         whole_text("text").alias("text"), F.col("toxic").cast("boolean").cast("int").alias("label")
     )
+    limit_batches(examples.sparkSession)
     with releasing_scratch():
         buckets, ratios = _telling_ngrams(examples, features)
         if not buckets:
@@ -157,7 +158,7 @@ class _Features:
 def _telling_ngrams(examples: DataFrame, features: int) -> tuple[tuple, tuple]:
     """The buckets whose counts differ most surely between the classes, and their ratios."""
     counts = materialize(
-        examples.mapInArrow(_count_ngrams, "bucket long, clean long, toxic long")
+        examples.mapInArrow(_count_ngrams, "bucket long, clean int, toxic int")
         .groupBy("bucket")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     )
@@ -178,7 +179,7 @@ def _telling_ngrams(examples: DataFrame, features: int) -> tuple[tuple, tuple]:
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hasher, counts = _hasher(), np.zeros((2, 1 << BUCKET_BITS), np.int64)
+    hasher, counts = _hasher(), np.zeros((2, 1 << BUCKET_BITS), np.int32)
     for batch in batches:
         for portion in portions(batch["text"]):
             labels = batch["label"][portion].to_numpy()
@@ -186,9 +187,9 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 cells, repeats = np.unique(owners << BUCKET_BITS | buckets, return_counts=True)
                 owner, bucket = cells >> BUCKET_BITS, cells & (1 << BUCKET_BITS) - 1
                 cells = labels[owner] << BUCKET_BITS | bucket
-                np.add.at(counts.reshape(-1), cells, repeats.clip(max=REPEATS))
+                np.add.at(counts.reshape(-1), cells, repeats.clip(max=REPEATS).astype(np.int32))
     counts[:, NO_NGRAM] = 0
-    seen = np.flatnonzero(counts[0] | counts[1])
+    seen = np.flatnonzero(counts.any(axis=0))
     yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
 
