@@ -6,12 +6,15 @@ Node number ``len(points)`` stands for no node, and has a row of its own.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 # Searches start from this many nodes, so that no tight cluster can trap them at the outset.
 ENTRY_NODES = 64
 _POINTS_AT_ONCE = 128
-_STEPS_AT_ONCE = 4
+# A walk visits this share of its beam at a time.
+_STRIDE = 0.1
 
 
 def build_graph(
@@ -104,7 +107,7 @@ def _walk(
         scores = scores[best]
         if not waiting.any():
             return beam
-        visited = rows, np.argsort(~waiting, axis=1, kind="stable")[:, :_STEPS_AT_ONCE]
+        visited = rows, np.argsort(~waiting, axis=1, kind="stable")[:, : math.ceil(_STRIDE * width)]
         offered = edges[np.where(waiting[visited], beam[visited], none)].reshape(len(targets), -1)
         waiting[visited] = False
 
