@@ -45,9 +45,14 @@ def cut_documents(
     columns are ignored.
     """
     definition, end = read_vocabulary(tokenizer_path), pack_ids([end_id])
+    # A Python worker holds on to a broadcast until a task comes that does not use it. Its copy of
+    # this list therefore keeps the encoder's word cache warm for just this stage.
+    encoders = documents.sparkSession.sparkContext.broadcast([])
 
     def prepare() -> TextsToValues:
-        encode = TextEncoder(load_tokenizer(definition))
+        if not encoders.value:
+            encoders.value.append(TextEncoder(load_tokenizer(definition)))
+        (encode,) = encoders.value
         return lambda texts: pa.array([_cut(ids + end, capacity) for ids in encode(texts)], _PIECES)
 
     pieces = map_texts("text", prepare, from_arrow_type(_PIECES).simpleString())
