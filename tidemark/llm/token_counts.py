@@ -54,10 +54,15 @@ class JsonTokenizer:
         return [len(packed) // ID_TYPE.itemsize for packed in self._encoder(texts)]
 
     def chunk(self, text: str, start: int, stop: int) -> Chunk:
-        encoded = self._tokenizer.encode(text[start:stop], add_special_tokens=False)
+        part = text[start:stop]
+        ids, first_tokens, offsets = self._encoder.with_word_starts(part) or self._uncached(part)
+        return Chunk(start, stop, ids, first_tokens, start + offsets)
+
+    def _uncached(self, text: str) -> tuple[list[int], np.ndarray, np.ndarray]:
+        encoded = self._tokenizer.encode(text, add_special_tokens=False)
         first_tokens = np.flatnonzero(np.diff(encoded.word_ids, prepend=-1))
         offsets = np.array([begin for begin, _ in encoded.offsets], np.int64)
-        return Chunk(start, stop, encoded.ids, first_tokens, start + offsets[first_tokens])
+        return encoded.ids, first_tokens, offsets[first_tokens]
 
 
 class PieceTokenizer:

@@ -15,6 +15,7 @@ from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 ID_TYPE = np.dtype("<u4")
@@ -22,6 +23,7 @@ ID_TYPE = np.dtype("<u4")
 CACHED_WORDS = 500_000
 SEGMENT_CHARS = 1 << 21
 _WORDS_PER_CALL = 500
+_LONGEST_WORD = 100
 _WORD_END = re.compile(r"(?<=\S)[ \n]")
 
 
@@ -73,6 +75,21 @@ class TextEncoder:
             return [b"".join(self._by_words([s])[0] for s in _segments(text)) for text in texts]
         return self._by_words(texts)
 
+    def with_word_starts(self, text: str) -> tuple[list[int], np.ndarray, np.ndarray] | None:
+        """A text's ids, and the first token and character offset of each word.
+
+        None if the tokenizer is not plain, or the text has a long stretch that is not cut.
+        """
+        if self._token_bytes is None:
+            return None
+        words, _ = _split_words([text], self._marks)
+        chars = pc.utf8_length(words).to_numpy()
+        if chars.max(initial=0) > _LONGEST_WORD:
+            return None
+        encoded = self._look_up(words.to_numpy(zero_copy_only=False).tolist())
+        tokens = np.fromiter(map(len, encoded), np.int64) // ID_TYPE.itemsize
+        return unpack_ids(b"".join(encoded)), tokens.cumsum() - tokens, chars.cumsum() - chars
+
     def _by_words(self, texts: list[str]) -> list[bytes]:
         words, first_words = _split_words(texts, self._marks)
         words = words.dictionary_encode()
