@@ -6,11 +6,18 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import assert_matches_sql, log_rows, session_settings, write_tables
+from tests.support import (
+    assert_matches_sql,
+    log_rows,
+    physical_plan,
+    session_settings,
+    write_tables,
+)
 from tidemark.plans.logs import queries
-from tidemark.plans.logs.jobs import RECORDS, ingest_logs
-from tidemark.plans.statements import with_statements
+from tidemark.plans.logs.jobs import RECORDS, fold_logs, ingest_logs
+from tidemark.plans.statements import statement, with_statements
 from tidemark.sources.deliveries import HiddenFiles
+from tidemark.sources.tables import saved_over
 
 NIGHT = [
     "\tat cut.Off(Here.java:1)",
@@ -45,6 +52,35 @@ def test_records_fold_traces_and_banners_and_cross_midnight(spark, tmp_path, tin
     ]
 
 
+@pytest.fixture(scope="module")
+def folded_alone(spark, tmp_path_factory, odd_dir, empty_dir):
+    """A source with the saved records of the odd tables, and none of their lines."""
+    output = str(tmp_path_factory.mktemp("folded"))
+    fold_logs(spark, odd_dir, output)
+    return saved_over(empty_dir, output)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.log_records,
+        queries.log_summary,
+        queries.log_runs,
+        queries.log_option_changes,
+        queries.log_deployments,
+        queries.log_exception_groups,
+        queries.log_thread_leaks,
+    ],
+)
+def test_saved_records_answer_as_the_lines_do(spark, odd_dir, folded_alone, query):
+    assert_matches_sql(query(spark, folded_alone), odd_dir, statement(query.__name__))
+
+
+def test_saved_records_are_not_folded_again(spark, folded_alone):
+    assert "Exchange" not in physical_plan(queries.log_records(spark, folded_alone))
+    assert "message" not in physical_plan(queries.log_summary(spark, folded_alone))
+
+
 def test_ingest_does_not_depend_on_file_splits(spark, tmp_path, odd_rows, tiny_limits):
     rows = sorted({row for row in odd_rows["server_log"] if row[0][:1].isalpha()})
     folder = tmp_path / "my logs"

@@ -117,6 +117,7 @@ JOBS = {
     ),
     "render-reports": (report_jobs.render_reports, f"{_REPORT} --template"),
     "ingest-logs": (log_jobs.ingest_logs, "folder output"),
+    "fold-logs": (log_jobs.fold_logs, "source output"),
     "stream-master": (stream_master, "folder source output --since --task --every"),
     "stream-attributes": _from_landing("person_attr", master.keep_current_attributes),
     "stream-statuses": (stream_statuses, "folder source output --every"),

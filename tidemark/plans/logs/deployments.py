@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import captured, drop_suffix
 from tidemark.operators.sequences import following, scan, trailing
-from tidemark.plans.logs.records import dated_messages, in_blocks
+from tidemark.plans.logs.records import in_blocks
+from tidemark.plans.logs.server_log import ServerLog
 from tidemark.sources.scratch import materialize
 
 # The messages with which a deployment starts and finishes.
@@ -18,10 +19,10 @@ _PHRASES = ("Installing application ", " installed in ")
 QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 
 
-def deployments(server_log: DataFrame) -> DataFrame:
+def deployments(log: ServerLog) -> DataFrame:
     """One row per start. It is finished if the run's next word on the same path is a finish."""
     message = F.col("message")
-    events = dated_messages(server_log, *_PHRASES).withColumns(
+    events = log.dated_messages(*_PHRASES).withColumns(
         {
             "path": F.coalesce(captured(message, START), captured(message, FINISH)),
             "duration_ms": F.replace(captured(message, FINISH, 2), F.lit(",")).cast("bigint"),

@@ -5,32 +5,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import captured
-from tidemark.plans.logs.parsing import line_text, message_with
-from tidemark.plans.logs.records import classified, dated_messages, distinct_lines, fold, in_blocks
+from tidemark.functions.text import captured, contains_any
+from tidemark.plans.logs.parsing import line_text
+from tidemark.plans.logs.records import distinct_lines
+from tidemark.plans.logs.server_log import ServerLog
 from tidemark.sources.scratch import materialize
 
 # How exceptions, stack frames and leaked threads are reported.
 EXCEPTION = r"^(?: *|Caused by: )([A-Za-z0-9._$]*(?:Exception|Error))(?::|\z)"
+THROWN_ENDINGS = ("Exception", "Error")
 FRAME_START = "\tat "
 LEAK = r"^Application \[([^\]]+)\] left thread \[([^\]]+)\] running\z"
 
 
-def exception_groups(server_log: DataFrame) -> DataFrame:
+def exception_groups(log: ServerLog) -> DataFrame:
     """The records with an exception, grouped by first exception, root cause and top frame."""
-    thrown = captured(message_with("Exception", "Error"), EXCEPTION)
-    frame = _frame(message_with(FRAME_START))
-    lines = classified(in_blocks(server_log)).withColumns({"thrown": thrown, "frame": frame})
-    records = fold(lines, ["thrown", "frame"])
-    chain = F.array_compact("lines.thrown")
+    messages = F.array_prepend("tail", F.col("message"))
+    suspects = F.filter(messages, lambda text: contains_any(text, *THROWN_ENDINGS))
+    chain = F.array_compact(F.transform(suspects, lambda text: captured(text, EXCEPTION)))
+    frames = F.filter(messages, lambda text: text.startswith(FRAME_START))
     return (
-        records.where(F.size(chain) > 0)
+        log.records("message", mentioning=(*THROWN_ENDINGS, FRAME_START))
+        .where(F.size(chain) > 0)
+        .withColumns({"chain": chain, "frame": F.get(frames, 0)})
         .select(
             "log_file",
             "ts",
-            F.element_at(chain, 1).alias("exception"),
-            F.element_at(chain, -1).alias("root_cause"),
-            F.get(F.array_compact("lines.frame"), 0).alias("top_frame"),
+            F.element_at("chain", 1).alias("exception"),
+            F.element_at("chain", -1).alias("root_cause"),
+            _frame(F.col("frame")).alias("top_frame"),
         )
         .groupBy("exception", "root_cause", "top_frame")
         .agg(
@@ -53,9 +56,9 @@ def frequent_frames(server_log: DataFrame, share: float) -> DataFrame:
     )
 
 
-def thread_leaks(server_log: DataFrame) -> DataFrame:
+def thread_leaks(log: ServerLog) -> DataFrame:
     """Per application and kind of thread left running: how often, in how many runs and files."""
-    warnings = dated_messages(server_log, "] left thread [").where(F.col("message").rlike(LEAK))
+    warnings = log.dated_messages("] left thread [").where(F.col("message").rlike(LEAK))
     family = F.regexp_replace(F.regexp_extract("message", LEAK, 2), "[0-9]+", "#")
     leak = ["app", "thread_family"]
     return (

@@ -1,4 +1,4 @@
-"""Loading raw log files into a saved table of records."""
+"""Turning raw log files or delivered lines into saved tables of records."""
 
 from __future__ import annotations
 
@@ -8,14 +8,28 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans.logs.records import RECORD_FIELDS, classified, fold, with_detail
+from tidemark.plans.logs.server_log import FOLDED, DeliveredLog
 from tidemark.sources.deliveries import LEDGER, pending_delivery
 from tidemark.sources.scratch import releasing_scratch
-from tidemark.sources.store import Store, Upsert
+from tidemark.sources.store import Replace, Store, Upsert
+from tidemark.sources.tables import Source, read_table
 from tidemark.sources.text_files import in_file_order, read_lines, relative_name
 
 RECORDS = "records"
 
 
+def fold_logs(spark: SparkSession, source: Source, output: str) -> Store:
+    """Save the records of the delivered lines, for the log queries to start from.
+
+    Each run replaces the table ``folded_log``. Lines that arrive later are missing from it until
+    the next run.
+    """
+    log = DeliveredLog(read_table(spark, source, "server_log"))
+    store = Store(spark, output)
+    store.commit({FOLDED: Replace(log.records("layout", *RECORD_FIELDS))})
+    return store
+
+
 @releasing_scratch()
 def ingest_logs(
     spark: SparkSession,

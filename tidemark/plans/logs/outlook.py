@@ -11,8 +11,8 @@ from tidemark.functions.times import local_time, millis_between
 from tidemark.operators.learning import HASHED_FEATURES, predict_risk
 from tidemark.operators.sequences import block_by_ranges, running_sum, scan, trailing
 from tidemark.operators.skew import salted_join
-from tidemark.plans.logs.records import classified, fold, in_blocks
 from tidemark.plans.logs.runs import RUN, across_runs, launch_options, server_runs, summarise_runs
+from tidemark.plans.logs.server_log import ServerLog
 from tidemark.plans.logs.templates import assign_templates
 from tidemark.sources.scratch import materialize
 
@@ -20,16 +20,16 @@ RECENT_RUNS = 5
 _MIN_SPREAD = 0.25
 
 
-def crash_risks(server_log: DataFrame, trained_before: datetime) -> DataFrame:
+def crash_risks(log: ServerLog, trained_before: datetime) -> DataFrame:
     """Learn from the runs that began before a time, and give each later one its risk of crashing.
 
     The model knows only what is known at launch: the options, and how the runs before ended.
     """
-    runs = materialize(server_runs(server_log).select(*RUN, "first_ts", "outcome"))
+    runs = materialize(server_runs(log).select(*RUN, "first_ts", "outcome"))
     runs = across_runs(runs, recent=trailing(F.col("outcome"), RECENT_RUNS))
     # Hashing first bounds the set, however many options one run reports.
     option = F.pmod(F.xxhash64("name", "value"), F.lit(HASHED_FEATURES)).cast("string")
-    options = launch_options(server_log).groupBy(*RUN).agg(F.collect_set(option).alias("options"))
+    options = launch_options(log).groupBy(*RUN).agg(F.collect_set(option).alias("options"))
     crashes = F.size("recent") - F.size(F.array_remove("recent", "crashed"))
     history = F.array(
         F.concat_ws("=", F.lit("previous"), F.try_element_at("recent", F.lit(-1))),
@@ -49,14 +49,14 @@ def crash_risks(server_log: DataFrame, trained_before: datetime) -> DataFrame:
     return predict_risk(known, later, "features", "crashed").drop("features", "known")
 
 
-def unusual_runs(server_log: DataFrame) -> DataFrame:
+def unusual_runs(log: ServerLog) -> DataFrame:
     """Rank all runs by their distance from the typical one, and name what sets each apart most.
 
     A run is measured by its rarest kind of message, its share of severe records, its size, its
     length and its start-up time. Each measure is compared with its median, in units of its spread.
     """
-    records = fold(classified(in_blocks(server_log)), ["layout", "level", "logger", "message"])
-    records = materialize(records.drop("lines", "line_no"))
+    records = log.records("layout", "level", "logger", "message")
+    records = materialize(records.drop("tail", "line_count"))
     severe = F.count_if(F.col("level") == "SEVERE").alias("severe_count")
     runs = materialize(summarise_runs(records, severe))
     # A file may begin in the middle of a run or of a record, which says nothing about the run.

@@ -1,4 +1,7 @@
-"""Results from delivered log lines, which may come in any order and more than once."""
+"""Results from delivered log lines, which may come in any order and more than once.
+
+Those about records and runs start from the output of ``fold_logs`` if the source includes it.
+"""
 
 from __future__ import annotations
 
@@ -10,41 +13,44 @@ from pyspark.sql import functions as F
 from tidemark.functions.times import hour_start
 from tidemark.plans.logs import deployments, failures, outlook, records, runs
 from tidemark.plans.logs.parsing import parse_lines
+from tidemark.plans.logs.server_log import open_log
 from tidemark.plans.logs.templates import assign_templates
 from tidemark.sources.tables import read_table
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line once, numbered within its file."""
-    return records.numbered_lines(_log(spark, data_dir))
+    return records.numbered_lines(_lines(spark, data_dir))
 
 
 def log_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The byte ranges of each file that never arrived, to be asked of the collector again."""
-    return records.missing_ranges(_log(spark, data_dir))
+    return records.missing_ranges(_lines(spark, data_dir))
 
 
 def log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line once, with its layout and the date, time, level, thread and logger it names."""
-    return parse_lines(records.distinct_lines(_log(spark, data_dir))).drop("line")
+    return parse_lines(records.distinct_lines(_lines(spark, data_dir))).drop("line")
 
 
 def log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header lines with their stack traces folded in and the date carried forward."""
-    folded = records.fold(_lines(spark, data_dir), ["layout", *records.RECORD_FIELDS])
+    folded = open_log(spark, data_dir).records("layout", *records.RECORD_FIELDS)
     head = ["log_file", F.col("position").alias("byte_pos"), "layout", "ts"]
-    return records.with_detail(folded.select(*head, *records.RECORD_FIELDS, "lines"))
+    detail = F.when(F.col("line_count") > 1, F.array_join("tail", "\n")).alias("detail")
+    return folded.select(*head, *records.RECORD_FIELDS, "line_count", detail)
 
 
 def log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records, lines and files per hour, level and logger."""
     return (
-        records.fold(_lines(spark, data_dir), ["level", "logger"])
+        open_log(spark, data_dir)
+        .records("level", "logger")
         .where(F.isnotnull("level"))
         .groupBy(hour_start(F.col("ts")).alias("hour_start"), "level", "logger")
         .agg(
             F.count("*").alias("record_count"),
-            F.sum(F.size("lines")).alias("line_count"),
+            F.sum("line_count").alias("line_count"),
             F.count_distinct("log_file").alias("file_count"),
         )
     )
@@ -52,7 +58,7 @@ def log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The server runs in each log, each labelled started, stopped, crashed or unknown."""
-    return runs.server_runs(_log(spark, data_dir))
+    return runs.server_runs(open_log(spark, data_dir))
 
 
 def log_crash_loops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +68,12 @@ def log_crash_loops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_option_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The launch options that changed from one boot of a server to the next."""
-    return runs.option_changes(runs.launch_options(_log(spark, data_dir)))
+    return runs.option_changes(runs.launch_options(open_log(spark, data_dir)))
 
 
 def log_deployments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each application deployment with its finish and duration, unfinished ones included."""
-    return deployments.deployments(_log(spark, data_dir))
+    return deployments.deployments(open_log(spark, data_dir))
 
 
 def slow_deployments(
@@ -84,22 +90,22 @@ def deployment_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_exception_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stack traces of all servers, grouped by exception, root cause and top frame."""
-    return failures.exception_groups(_log(spark, data_dir))
+    return failures.exception_groups(open_log(spark, data_dir))
 
 
 def frequent_stack_frames(spark: SparkSession, data_dir: str, *, share: float = 0.005) -> DataFrame:
     """The code locations that appear most often in stack traces."""
-    return failures.frequent_frames(_log(spark, data_dir), share)
+    return failures.frequent_frames(_lines(spark, data_dir), share)
 
 
 def log_thread_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which applications leave which kinds of thread running at shutdown, and how widely."""
-    return failures.thread_leaks(_log(spark, data_dir))
+    return failures.thread_leaks(open_log(spark, data_dir))
 
 
 def log_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record with the message template that it was found to follow."""
-    folded = records.fold(_lines(spark, data_dir), ["logger", "message"])
+    folded = open_log(spark, data_dir).records("logger", "message")
     placed = folded.select("log_file", F.col("position").alias("byte_pos"), "logger", "message")
     return assign_templates(placed)
 
@@ -108,17 +114,13 @@ def crash_prediction(
     spark: SparkSession, data_dir: str, *, trained_before: datetime = datetime(2024, 9, 1)
 ) -> DataFrame:
     """Each later run's risk of crashing, learnt from the options and history of earlier ones."""
-    return outlook.crash_risks(_log(spark, data_dir), trained_before)
+    return outlook.crash_risks(open_log(spark, data_dir), trained_before)
 
 
 def unusual_server_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All runs, ranked by how far their messages and timings are from the ordinary."""
-    return outlook.unusual_runs(_log(spark, data_dir))
-
-
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "server_log")
+    return outlook.unusual_runs(open_log(spark, data_dir))
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return records.classified(records.in_blocks(_log(spark, data_dir)))
+    return read_table(spark, data_dir, "server_log")

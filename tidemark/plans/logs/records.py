@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tidemark.functions.text import contains_any
 from tidemark.functions.times import DAY_MILLIS, epoch_millis, from_epoch_millis
 from tidemark.operators.sequences import previous, scan
 from tidemark.plans.logs.parsing import line_text, parse_lines
@@ -119,18 +118,6 @@ def with_detail(records: DataFrame) -> DataFrame:
     return records.withColumns({"line_count": size.cast("bigint"), "detail": detail}).drop("lines")
 
 
-def dated_messages(server_log: DataFrame, *phrases: str) -> DataFrame:
-    """The dated records whose line holds one of the phrases, with their ``run_no``.
-
-    Dated and boot lines always open a record, so all other lines can be dropped unparsed.
-    """
-    wanted = F.col("line").startswith(BOOT_LINE) | contains_any(F.col("line"), *phrases)
-    records = fold(classified(in_blocks(server_log.where(wanted))), ["log_date", "message"])
-    return records.where(F.isnotnull("log_date")).select(
-        "log_file", F.col("position").alias("byte_pos"), "run_no", "ts", "message"
-    )
-
-
 def _roles() -> dict[str, Column]:
     """A line that ``opens`` a record does so anywhere, a ``banner`` unless it follows another."""
     layout = F.col("layout")

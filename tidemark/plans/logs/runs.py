@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import split_code
 from tidemark.functions.times import millis_between
 from tidemark.operators.sequences import Running, following, previous, running_sum, scan
-from tidemark.plans.logs.parsing import message_with
-from tidemark.plans.logs.records import classified, dated_messages, fold, in_blocks
+from tidemark.plans.logs.server_log import ServerLog
 from tidemark.sources.scratch import materialize
 
 # Messages of the server about itself.
@@ -23,10 +22,9 @@ OUTCOMES = ("unknown", "started", "stopped", "crashed")
 BLOCK_RUN_BITS = 14
 
 
-def server_runs(server_log: DataFrame) -> DataFrame:
+def server_runs(log: ServerLog) -> DataFrame:
     """One row per run, with its extent, start-up time and the ``outcome`` of its last marker."""
-    lines = classified(in_blocks(server_log)).withColumn("message", message_with(READY, STOPPING))
-    return summarise_runs(fold(lines, ["layout", "message"]))
+    return summarise_runs(log.records("layout", "message", mentioning=(READY, STOPPING)))
 
 
 def summarise_runs(records: DataFrame, *measures: Column) -> DataFrame:
@@ -85,12 +83,12 @@ def crash_loops(runs: DataFrame) -> DataFrame:
     )
 
 
-def launch_options(server_log: DataFrame) -> DataFrame:
+def launch_options(log: ServerLog) -> DataFrame:
     """Per run and option ``name``, the last ``value`` that the server reported."""
     setting = F.substr("message", F.lit(len(OPTION) + 1))
     name, value = split_code(setting, "=")
     return (
-        dated_messages(server_log, OPTION)
+        log.dated_messages(OPTION)
         .where(F.col("message").startswith(OPTION) & setting.contains("="))
         .groupBy(*RUN, name.alias("name"))
         .agg(F.max_by(value, "byte_pos").alias("value"))

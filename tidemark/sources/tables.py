@@ -55,17 +55,28 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     for location in _locations(source):
         if location.startswith(CATALOG_PREFIX):
             return conform(spark.table(f"{location.removeprefix(CATALOG_PREFIX)}.{name}"), name)
-        if not location.startswith(STORE_PREFIX):
+        if not _is_store(location):
             return conform(spark.read.parquet(f"{location}/{name}.parquet"), name)
         if name in (store := Store(spark, location.removeprefix(STORE_PREFIX))):
             return conform(store.read(name), name)
     raise LookupError(f"no table {name!r} in {source}")
 
 
+def saved_table(spark: SparkSession, source: Source, name: str) -> DataFrame | None:
+    """A table that only jobs make, from the first store of the source that has it."""
+    outputs = [at.removeprefix(STORE_PREFIX) for at in _locations(source) if _is_store(at)]
+    stores = (Store(spark, output) for output in outputs)
+    return next((store.read(name) for store in stores if name in store), None)
+
+
 def read_tables(spark: SparkSession, source: Source, *names: str) -> dict[str, DataFrame]:
     """Several tables by name. Their files are listed and checked side by side."""
     return dict(zip(names, in_parallel(spark, lambda n: read_table(spark, source, n), names)))
 
 
+def _is_store(location: str) -> bool:
+    return location.startswith(STORE_PREFIX)
+
+
 def _locations(source: Source) -> Sequence[str]:
     return [source] if isinstance(source, str) else source
