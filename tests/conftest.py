@@ -19,9 +19,6 @@ SETTINGS = {
     # Many tiny jobs: compile quickly and keep what was compiled.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.driver.memory": "4g",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.useIdInClassName": "false",
-    "spark.sql.ui.explainMode": "simple",
     "spark.buffer.pageSize": "1m",
     "spark.sql.maxMetadataStringLength": "2000",
 }

@@ -27,6 +27,13 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One refresh alone generates more than the hundred classes that are kept by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Equal stages of different plans, and of a stream's batches, then share their compiled code.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
+    # Every sort and hash table clears one page before its first row. This allows a task 32 GB.
+    "spark.buffer.pageSize": "4m",
     # Recording the Python call site of every expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
