@@ -15,7 +15,7 @@ from tests.support import (
     session_settings,
     write_tables,
 )
-from tidemark.operators.skew import salted_join
+from tidemark.operators.skew import lookup_join, salted_join
 from tidemark.plans.logs.queries import log_records
 from tidemark.plans.refresh.changes import BUSINESS_TABLES
 from tidemark.plans.refresh.queries import business_changes, organisation_change_set
@@ -76,6 +76,14 @@ def test_equal_rows_of_a_heavy_key_are_spread_over_tasks(spark, tiny_limits):
     assert largest_task_share(spark, lambda *_: salted_join(rows, spark.range(3), ["id"]), "") < 0.3
 
 
+def test_a_lookup_too_large_to_broadcast_still_spreads_a_heavy_key(spark, tiny_limits, monkeypatch):
+    monkeypatch.setattr("tidemark.operators.skew.BROADCAST_ROWS", 2)
+    rows = spark.range(6_400, numPartitions=64).selectExpr("id div 6400 AS id")
+    joined = lookup_join(rows, spark.range(3), ["id"])
+    assert "_salt" in physical_plan(joined) and joined.count() == 6_400
+    assert largest_task_share(spark, lambda *_: joined, "") < 0.3
+
+
 @pytest.mark.parametrize("sizes", [(2_000, 1, 1), (1, 2_000, 1), (1, 1, 2_000)])
 def test_a_single_mapping_is_spread_over_tasks(spark, tmp_path, odd_rows, tiny_limits, sizes):
     versions, nodes, entries = map(range, sizes)

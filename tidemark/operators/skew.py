@@ -65,6 +65,15 @@ def salted_join(
     return joined.drop("_salt", "_met", "_key_rows")
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a narrow, materialized lookup: by broadcast if a count allows it, or else salted."""
+    if lookup.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
+
+
 def product_join(sides: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """The inner join of two or more tables, of which any may have heavy keys.
 
