@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.skew import broadcast_if_few
+from tidemark.operators.skew import lookup_join
 from tidemark.sources.scratch import materialize
 
 # For a table of members, a test of one row against several that says which are linked to it.
@@ -47,7 +47,7 @@ def link_within_groups(
     anchor = F.max_by("node", F.struct("support", "node")).alias("anchor")
     sizes = members.groupBy("group").agg(_blocks(block_weight).alias("blocks"), anchor)
     crowded = materialize(sizes.where("blocks > 1"))
-    members = members.join(broadcast_if_few(crowded), "group", "left")
+    members = lookup_join(members, crowded, ["group"], "left")
 
     home = F.array(_block_of("node", F.coalesce("blocks", F.lit(1))))
     blocks = F.when(F.col("node") == F.col("anchor"), _every("blocks")).otherwise(home)
@@ -73,7 +73,7 @@ def _bridges(
     """Compare each block of a group's strays with each block of all its members."""
     probe_blocks = _blocks(block_weight).alias("probe_blocks")
     strays = members.where("stray").groupBy("group").agg(probe_blocks)
-    members = members.join(broadcast_if_few(materialize(strays)), "group")
+    members = lookup_join(members, materialize(strays), ["group"])
     probes = members.where("stray").withColumns(
         {"probe_block": _block_of("node", "probe_blocks"), "block": F.explode(_every("blocks"))}
     )

@@ -23,7 +23,7 @@ from tidemark.llm.linking import link_within_groups
 from tidemark.llm.minhash import SKETCH, MinHash
 from tidemark.llm.texts import map_texts
 from tidemark.operators.graphs import connected_components
-from tidemark.operators.skew import broadcast_if_few, salted_join
+from tidemark.operators.skew import broadcast_if_few, lookup_join, salted_join
 from tidemark.sources.scratch import materialize
 
 BLOCK_SIGNATURES = 4_096
@@ -95,7 +95,7 @@ def _with_leaders(documents: DataFrame, method: MinHash) -> DataFrame:
         .select("fingerprint", F.coalesce("leader", "first").alias("leader"))
     )
     rows = sketches.select("document", "n_shingles", "fingerprint")
-    return rows.join(broadcast_if_few(groups), "fingerprint", "left").select(
+    return lookup_join(rows, groups, ["fingerprint"], "left").select(
         "document",
         "n_shingles",
         F.isnotnull("leader").alias("in_group"),
@@ -111,7 +111,7 @@ def _sharing_buckets(nodes: DataFrame) -> DataFrame:
     places = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = materialize(places.groupBy("bucket").count().where("count > 1"))
     meetings = (
-        places.join(broadcast_if_few(shared), "bucket")
+        lookup_join(places, shared, ["bucket"])
         .groupBy("node")
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("support"))
     )
