@@ -1,5 +1,6 @@
 import random
 import zlib
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +37,54 @@ def test_held_out_documents_are_told_apart(spark, large_sample_dir):
     assert caught / (caught + alarms) > 0.95 and caught / (caught + missed) > 0.9
 
 
+def caught_by_language(spark, model, rows: list[dict]) -> Counter:
+    scored = in_order(score_toxicity(documents(spark, [row["text"] for row in rows]), model))
+    return Counter(row["lang"] for row, verdict in zip(rows, scored) if verdict.predicted)
+
+
+@pytest.mark.parametrize("share, ending", [(0.05, ""), (1 / 3, ""), (1 / 3, " reply {}")])
+def test_copies_of_one_toxic_text_hide_no_language(spark, large_sample_dir, share, ending):
+    texts = {row["doc_id"]: row for row in sample_rows(large_sample_dir, "documents")}
+    learned, tested = [], []
+    for row in sample_rows(large_sample_dir, "labels"):
+        held_out = zlib.crc32(b"%d" % row["doc_id"]) % 4 == 2
+        (tested if held_out else learned).append(texts[row["doc_id"]] | row)
+    english = [row for row in learned if row["lang"] == "en" and row["n_chars"] > 2_000]
+    copied = next(row["text"] for row in english if row["toxic"])
+    rows = [(row["text"], row["toxic"]) for row in learned]
+    # The copies and their endings are made up for the test.
+    rows += [(copied + ending.format(i), 1) for i in range(round(len(rows) * share / (1 - share)))]
+    model = train_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    clean, toxic = ([row for row in tested if row["toxic"] == y] for y in (0, 1))
+    alarms, caught = (caught_by_language(spark, model, part) for part in (clean, toxic))
+    recall = {lang: caught[lang] / n for lang, n in Counter(row["lang"] for row in toxic).items()}
+    assert len(recall) == 4 and min(recall.values()) > 0.75
+    assert caught.total() > 0.9 * len(toxic) and alarms.total() < 0.05 * caught.total()
+
+
+def test_every_telling_ngram_is_kept(spark):
+    chance = random.Random(3)
+    # Insults made up for the test. The n-grams of the common ones outrank those of the rare ones.
+    common = ["".join(chance.choices("jkqvwxyz", k=12)) for _ in range(80)]
+    rows = [(" ".join(prose(chance, 200)), 0) for _ in range(300)]
+    rows += [(" ".join(prose(chance, 200) + chance.sample(common, 40)), 1) for _ in range(80)]
+    rows += [(" ".join([*prose(chance, 200), "ñøßþðæœ"]), 1) for _ in range(15)]
+    model = train_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    texts = [" ".join(prose(chance, 200) + insults) for insults in ([], ["ñøßþðæœ"], common[:40])]
+    scored = in_order(score_toxicity(documents(spark, texts), model))
+    assert [row.predicted for row in scored] == [0, 1, 1]
+    assert len(model.buckets) > 2_000
+
+
+def test_a_near_copy_with_another_label_is_learned_too(spark):
+    chance = random.Random(4)
+    clean = [made_up_text(chance, 80, False) for _ in range(60)]
+    rows = [(text, 0) for text in clean] + [(f"{text} {INSULTS[0]}", 1) for text in clean[:16]]
+    model = train_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    scored = in_order(score_toxicity(documents(spark, [text for text, _ in rows]), model))
+    assert [row.predicted for row in scored] == [toxic for _, toxic in rows]
+
+
 def test_insults_count_anywhere_and_in_any_dress(spark, model):
     chance = random.Random(2)
     texts = [

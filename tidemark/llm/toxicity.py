@@ -19,14 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from tidemark.llm.near_duplicates import find_near_duplicates
 from tidemark.llm.ngrams import NO_NGRAM, NgramHasher
 from tidemark.llm.texts import TextsToValues, limit_batches, map_texts, portions, whole_text
 from tidemark.operators.skew import broadcast_if_few
 from tidemark.sources.scratch import materialize, releasing_scratch
 
 THRESHOLD = 0.3
-TRAINING_DOCUMENTS = 200_000
-FEATURES = 1_024
 
 ORDERS = (3, 4, 5, 6)
 BUCKET_BITS = 22
@@ -51,44 +50,45 @@ class ToxicityModel:
 
 
 def labelled_sample(
-    documents: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCUMENTS
+    documents: DataFrame, labels: DataFrame, max_documents: int | None = None
 ) -> DataFrame:
-    """``(text, toxic)`` of at most ``max_documents`` labelled documents, chosen by hashed id.
+    """``(text, toxic)`` of all labelled documents, or of ``max_documents`` chosen by hashed id.
 
-    Labels without id or value are ignored, and a document labelled both ways counts as toxic. The
-    bound lets the labels travel to the texts, so the corpus is not shuffled.
+    Labels without id or value are ignored, and a document labelled both ways counts as toxic.
+    While the labels are few they travel to the texts, so the corpus is not shuffled.
     """
     chosen = (
         labels.where(F.isnotnull("doc_id") & F.isnotnull("toxic"))
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_documents)
     )
+    if max_documents is not None:
+        chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     texts = documents.select("doc_id", "text")
     return texts.join(broadcast_if_few(materialize(chosen)), "doc_id").select("text", "toxic")
 
 
-def train_toxicity(
-    examples: DataFrame, features: int = FEATURES, penalty: float = 1.0
-) -> ToxicityModel:
-    """Fit the model to ``(text, toxic)`` rows, on the ``features`` most telling n-grams.
+def train_toxicity(examples: DataFrame, *, penalty: float = 1.0) -> ToxicityModel:
+    """Fit the model to ``(text, toxic)`` rows, on every n-gram that tells the classes apart.
 
-    Rows without label are ignored and repeated rows count each time. If no n-gram tells the
-    classes apart, as with one class or no rows, the model gives every text the smoothed share of
-    toxic examples, which starts from one in ten.
+    Rows without label are ignored, and copies and near copies with the same label count once. If
+    no n-gram tells the classes apart, as with one class or no rows, the model gives every text the
+    share of toxic examples, smoothed towards one in ten with the weight of one row.
     """
     examples = examples.where(F.isnotnull("toxic")).select(
         whole_text("text").alias("text"), F.col("toxic").cast("boolean").cast("int").alias("label")
     )
     limit_batches(examples.sparkSession)
     with releasing_scratch():
-        buckets, ratios = _telling_ngrams(examples, features)
+        examples = materialize(examples.withColumn("doc_id", F.monotonically_increasing_id()))
+        distinct = _without_copies(examples)
+        buckets, ratios = _telling_ngrams(distinct)
         if not buckets:
-            rows, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+            rows = examples.count()
+            toxic = rows * (distinct.agg(F.avg("label")).first()[0] or 0)
             return ToxicityModel((), (), (), float(np.log((toxic + 0.1) / (rows - toxic + 0.9))))
         schema = StructType().add("features", VectorUDT()).add("label", "integer")
-        vectors = materialize(examples.mapInArrow(partial(_vectors, buckets, ratios), schema))
+        vectors = materialize(distinct.mapInArrow(partial(_vectors, buckets, ratios), schema))
         # Standardizing the features would undo their scaling by the ratios.
         learner = LogisticRegression(
             regParam=penalty / vectors.count(), standardization=False, maxIter=60, tol=1e-5
@@ -121,10 +121,11 @@ def toxicity(text: Column | str, model: ToxicityModel) -> Column:
     """The probability that a text is toxic."""
 
     def prepare() -> TextsToValues:
-        features = _Features(model.buckets, model.ratios)
+        features, weights = _Features(model.buckets, model.ratios), np.array(model.weights)
 
         def score(texts: list[str]) -> pa.Array:
-            logits = (features(texts) * model.weights).sum(axis=1) + model.bias
+            rows, columns, values = features(texts)
+            logits = np.bincount(rows, values * weights[columns], len(texts)) + model.bias
             return pa.array(np.exp(-np.logaddexp(0, -logits)))
 
         return score
@@ -137,7 +138,7 @@ def _hasher() -> NgramHasher:
 
 
 class _Features:
-    """Turns texts into one row each of scaled densities."""
+    """Turns texts into one sparse row each of scaled densities."""
 
     def __init__(self, buckets: tuple[int, ...], ratios: tuple[float, ...]):
         self._hasher, self._ratios = _hasher(), np.array(ratios)
@@ -145,18 +146,47 @@ class _Features:
         self._columns[list(buckets)] = np.arange(len(buckets))
         self._chosen = self._columns >= 0
 
-    def __call__(self, texts: list[str]) -> np.ndarray:
-        counts = np.zeros((len(texts), len(self._ratios)))
+    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, column and value of each bucket that occurs, ordered by row and column."""
+        cells, counts = map(np.concatenate, zip(*self._counted_cells(texts)))
+        rows, columns = cells >> BUCKET_BITS, cells & (1 << BUCKET_BITS) - 1
+        thousands = (np.array([len(text) for text in texts]) + PRIOR_CHARS) / 1_000
+        return rows, columns, np.sqrt(counts / thousands[rows]) * self._ratios[columns]
+
+    def _counted_cells(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        cells, counts = np.empty(0, np.int64), np.empty(0)
         for owners, buckets in self._hasher.windows(texts):
             hits = np.flatnonzero(self._chosen.take(buckets))
-            cells = owners[hits % len(owners)] * counts.shape[1] + self._columns[buckets.take(hits)]
-            np.add.at(counts.reshape(-1), cells, 1.0)
-        thousands = (np.array([len(text) for text in texts]) + PRIOR_CHARS) / 1_000
-        return np.sqrt(counts / thousands[:, None]) * self._ratios
+            found = owners[hits % len(owners)] << BUCKET_BITS | self._columns[buckets.take(hits)]
+            cells, places = np.unique(np.r_[cells, found], return_inverse=True)
+            counts = np.bincount(places, np.r_[counts, np.ones(len(found))])
+            # The window's last text may go on in the next one, so its counts stay open.
+            if done := cells.searchsorted(owners[-1] << BUCKET_BITS):
+                yield cells[:done], counts[:done]
+                cells, counts = cells[done:], counts[done:]
+        yield cells, counts
+
+
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """One example per label of each group of near copies. Texts without words are one group.
+
+    Copies are no new evidence: counted each time, they would make their text's ordinary n-grams
+    look telling and rare insults look like chance. The text's hash picks the example, so the
+    choice does not depend on how the rows were numbered.
+    """
+    group = F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("group")
+    kept = materialize(
+        examples.select("doc_id", "label", F.xxhash64("text").alias("text_hash"))
+        .join(find_near_duplicates(examples).select("doc_id", group), "doc_id")
+        .groupBy("group", "label")
+        .agg(F.min_by("doc_id", "text_hash").alias("doc_id"))
+        .select("doc_id")
+    )
+    return examples.join(broadcast_if_few(kept), "doc_id", "left_semi").select("text", "label")
 
 
-def _telling_ngrams(examples: DataFrame, features: int) -> tuple[tuple, tuple]:
-    """The buckets whose counts differ most surely between the classes, and their ratios."""
+def _telling_ngrams(examples: DataFrame) -> tuple[tuple, tuple]:
+    """All buckets whose counts differ significantly between the classes, and their ratios."""
     counts = materialize(
         examples.mapInArrow(_count_ngrams, "bucket long, clean int, toxic int")
         .groupBy("bucket")
@@ -173,9 +203,9 @@ def _telling_ngrams(examples: DataFrame, features: int) -> tuple[tuple, tuple]:
         for name, share in shares.items()
     )
     clean, toxic = (F.log(F.col(name) / share + PRIOR_COUNT) for name, share in shares.items())
-    telling = counts.where(surprise >= SIGNIFICANCE).orderBy(surprise.desc(), "bucket")
-    rows = telling.limit(features).select("bucket", toxic - clean).collect()
-    return tuple(bucket for bucket, _ in rows), tuple(ratio for _, ratio in rows)
+    telling = counts.where(surprise >= SIGNIFICANCE).withColumn("ratio", toxic - clean)
+    found = telling.select("bucket", "ratio").toArrow().sort_by("bucket")
+    return tuple(found["bucket"].to_pylist()), tuple(found["ratio"].to_pylist())
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,14 +230,14 @@ def _vectors(
     features, fields = _Features(buckets, ratios), list(to_arrow_type(VectorUDT.sqlType()))
     for batch in batches:
         for portion in portions(batch["text"]):
-            matrix = features(batch["text"][portion].to_pylist())
-            rows, columns = np.nonzero(matrix)
-            starts = np.searchsorted(rows, np.arange(len(matrix) + 1))
+            texts = batch["text"][portion].to_pylist()
+            rows, columns, values = features(texts)
+            starts = np.searchsorted(rows, np.arange(len(texts) + 1))
             parts = [
-                np.zeros(len(matrix), np.int8),
-                np.full(len(matrix), len(buckets), np.int32),
+                np.zeros(len(texts), np.int8),
+                np.full(len(texts), len(buckets), np.int32),
                 pa.ListArray.from_arrays(starts, columns.astype(np.int32), fields[2].type),
-                pa.ListArray.from_arrays(starts, matrix[rows, columns], fields[3].type),
+                pa.ListArray.from_arrays(starts, values, fields[3].type),
             ]
             vectors = pa.StructArray.from_arrays(parts, fields=fields)
             yield pa.record_batch({"features": vectors, "label": batch["label"][portion]})
