@@ -152,6 +152,43 @@ def test_a_database_answers_each_query_for_each_id(spark, tmp_path):
         ask_database(connect, {"bad": EntityQuery("SELECT 1 FROM absent", "n int")}, ids, 1)
 
 
+def test_ids_that_share_a_statement_get_the_answers_they_get_alone(spark):
+    time, least, greatest = datetime(2024, 3, 31, 1, 30, 0, 1), -(2**63), 2**63 - 1
+    rows = [(1, 5, None), (1, 5, None), (1, 6, time), (2, None, None), (greatest, 7, time)]
+
+    def connect():
+        connection = duckdb.connect()
+        connection.execute("CREATE TABLE t (k BIGINT, v BIGINT, made TIMESTAMP)")
+        connection.executemany("INSERT INTO t VALUES (?, ?, ?)", [*rows, (None, 8, time)])
+        return connection
+
+    catalogue = {
+        "rows": EntityQuery("SELECT v, '?' FROM t WHERE k = ? -- why?", "v bigint, mark string"),
+        "count": EntityQuery("SELECT count(*) FROM t WHERE k = ?; -- all", "n bigint"),
+        "first": EntityQuery("SELECT v FROM t WHERE k = ? ORDER BY v LIMIT 1", "v bigint"),
+        "last": EntityQuery(
+            "SELECT made FROM t WHERE k = ? AND v = (SELECT max(v) FROM t WHERE k = ?)",
+            "made timestamp_ntz",
+        ),
+        "fixed": EntityQuery("SELECT ';'", "mark string"),
+    }
+    known = [least, 1, 2, 3, greatest]
+    ids = spark.createDataFrame([(k,) for k in [*known, 1, None]], "k bigint")
+    for ids_per_statement in 1, 2:
+        answers = ask_database(connect, catalogue, ids, 2, ids_per_statement)
+        assert {name: bag(answer) for name, answer in answers.items()} == {
+            "rows": bag([(k, v, "?") for k, v, _ in rows]),
+            "count": bag(zip(known, [0, 3, 1, 0, 1])),
+            "first": bag([(1, 5), (2, None), (greatest, 7)]),
+            "last": bag([(1, time), (greatest, time)]),
+            "fixed": bag([(k, ";") for k in known]),
+        }
+    with pytest.raises(Exception, match="absent does not exist"):
+        ask_database(connect, {"bad": EntityQuery("SELECT 1 FROM absent", "n int")}, ids, 1, 2)
+    with pytest.raises(ValueError, match="ids_per_statement"):
+        ask_database(connect, catalogue, ids, ids_per_statement=0)
+
+
 def test_wrong_queries_fail_and_leave_no_views(spark, pairs):
     tables, views = {"t": pairs((1, "a"))}, spark.catalog.listTables()
     with pytest.raises(AnalysisException, match="UNBOUND_SQL_PARAMETER"):

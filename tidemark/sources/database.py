@@ -1,4 +1,4 @@
-"""Queries that a database answers for one entity at a time, asked by many tasks at once.
+"""Queries written for one entity, which a database answers for all, asked by many tasks at once.
 
 JDBC reads cannot bind a value per row, so these go through any Python DB-API module that marks
 parameters with ``?``. Spark deals out the ids and collects the answers.
@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidemark.sources.scratch import materialize
-from tidemark.sources.sql import count_markers
+from tidemark.sources.sql import as_subquery, count_markers
 
 FETCH_ROWS = 10_000
 
@@ -36,27 +36,52 @@ def ask_database(
     catalogue: Mapping[str, EntityQuery],
     ids: DataFrame,
     connections: int = 8,
+    ids_per_statement: int = 1,
 ) -> dict[str, DataFrame]:
     """One dataset per named query: its answers for every distinct non-null id, beside that id.
 
     ``connect`` opens a DB-API connection on an executor, and no more than ``connections`` are open
     at a time. The answers are saved at once, so a failing query fails this call, and the database
     is not asked again when a dataset is used twice.
-    """
-    ids = materialize(ids.dropna().distinct()).repartition(connections, *ids.columns)
-    return {name: materialize(_answers(connect, query, ids)) for name, query in catalogue.items()}
-
 
-def _answers(connect: Callable[[], Any], query: EntityQuery, ids: DataFrame) -> DataFrame:
+    Raise ``ids_per_statement`` for a database that has ``VALUES`` lists and ``LATERAL`` joins. It
+    then plans a query once for that many ids, and each id still gets the rows it would get alone.
+    The ids of a statement are neighbours, so it needs only one stretch of an index or sorted table.
+    """
+    if ids_per_statement < 1:
+        raise ValueError("ids_per_statement must be at least 1")
+    ids = materialize(ids.dropna().distinct())
+    ids = ids.repartitionByRange(connections, *ids.columns).sortWithinPartitions(*ids.columns)
+    return {
+        name: materialize(_answers(connect, query, ids, ids_per_statement))
+        for name, query in catalogue.items()
+    }
+
+
+def _for_several(text: str, count: int) -> str:
+    """A statement that takes ``count`` ids and gives each one's answer, with the id in front."""
+    return (
+        f"SELECT _entities._id, _answer.* FROM (VALUES {', '.join(['(?)'] * count)}) "
+        f"AS _entities (_id), LATERAL {as_subquery(text, '_entities._id')} AS _answer"
+    )
+
+
+def _answers(
+    connect: Callable[[], Any], query: EntityQuery, ids: DataFrame, ids_per_statement: int
+) -> DataFrame:
     schema = StructType([*ids.schema, *StructType.fromDDL(query.columns)])
     arrow_schema, text, markers = to_arrow_schema(schema), query.text, count_markers(query.text)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        entities = (entity for batch in batches for entity in batch[0].to_pylist())
         with closing(connect()) as connection, closing(connection.cursor()) as cursor:
-            for entity in (entity for batch in batches for entity in batch[0].to_pylist()):
-                cursor.execute(text, [entity] * markers)
+            while asked := list(islice(entities, ids_per_statement)):
+                if alone := len(asked) == 1:
+                    cursor.execute(text, asked * markers)
+                else:
+                    cursor.execute(_for_several(text, len(asked)), asked)
                 while fetched := cursor.fetchmany(FETCH_ROWS):
-                    yield from ((entity, *row) for row in fetched)
+                    yield from ((*asked, *row) for row in fetched) if alone else fetched
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         answers = rows(batches)

@@ -33,6 +33,13 @@ def count_markers(text: str) -> int:
     return _LANDMARK.findall(text).count("?")
 
 
+def as_subquery(text: str, column: str) -> str:
+    """A query in brackets, with a column of the statement around it at each ``?``."""
+    swaps = {"?": column, ";": ""}
+    inner = re.sub(rf"(?s){_QUOTED}|[?;]", lambda found: swaps.get(found[0], found[0]), text)
+    return f"({inner}\n)"
+
+
 def run_for_each(
     text: str, entities: DataFrame, tables: Tables, arguments: Mapping[str, object]
 ) -> DataFrame:
