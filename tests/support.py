@@ -86,6 +86,11 @@ def saved_plans() -> Iterator[list[str]]:
         yield plans
 
 
+def scanned_tables(plans: Iterable[str]) -> Counter:
+    """How often the plans scan each input table."""
+    return Counter(re.findall(r"/(\w+)\.parquet\]", "".join(plans)))
+
+
 def sql_rows(data_dir: str, sql: str) -> list[tuple]:
     with database(data_dir) as connection:
         return connection.sql(sql).fetchall()

@@ -134,6 +134,28 @@ def test_unreadable_values_are_set_aside(ruled):
     assert bag(ruled.read("rejects")) == bag([reject])
 
 
+@pytest.mark.parametrize("since", [SINCE, None])
+def test_a_reject_drops_out_whatever_rows_its_person_has_left(spark, tmp_path, since):
+    unreadable = attribute("NOEMP", "many")
+    afterwards = {
+        "corrected": [attribute("NOEMP", "5")],
+        "deleted": [attribute("NOEMP", "many", deleted=True)],
+        "unflagged": [attribute("NOEMP", "many", deleted=None)],
+        "undated": [unreadable | {"effdt": None}],
+        "uncoded": [unreadable | {"char_type_cd": None}],
+        "other attribute": [attribute("OTHER", "many")],
+        "repeated": [unreadable, unreadable],
+        "no rows": [],
+        None: [unreadable],
+    }
+    person = [(per_id, "B", False, SINCE) for per_id in afterwards]
+    for run, rows_of in enumerate([dict.fromkeys(afterwards, [unreadable]), afterwards]):
+        rows = [row | {"per_id": per_id} for per_id in rows_of for row in rows_of[per_id]]
+        source = write_tables(tmp_path / f"in{run}", person=person, person_attr=rows)
+        store = jobs.refresh_master(spark, source, str(tmp_path / "out"), since, TASK, RUN_TIME)
+    assert bag(store.read("rejects").select("per_id")) == bag([("repeated",), ("no rows",)])
+
+
 def test_failed_refresh_keeps_the_master_and_a_rerun_changes_nothing(
     spark, odd_dir, tmp_path, stopped
 ):

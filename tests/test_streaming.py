@@ -9,7 +9,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, assert_matches_sql, bag, log_rows, saved_plans, sql_rows
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    bag,
+    log_rows,
+    saved_plans,
+    scanned_tables,
+    sql_rows,
+)
 from tidemark.plans.defaults import RUN_TIME, SINCE, TASK
 from tidemark.plans.refresh.jobs import CAPTURED_TABLES, MASTER, REJECTS
 from tidemark.plans.statements import statement, with_statements
@@ -77,6 +85,17 @@ def test_a_small_batch_names_its_parties_to_the_scans(odd_dir, stream_of, tmp_pa
     assert scans and all(re.search(r"EqualTo\(\w+,p\)", scan) for scan in scans)
 
 
+def test_a_batch_scans_attributes_once_to_find_changes_and_once_to_apply_them(
+    odd_dir, odd_rows, stream_of, tmp_path
+):
+    batches = {table: (odd_rows[table][:20], odd_rows[table][20:]) for table in CAPTURED_TABLES}
+    streams = {table: stream_of(table, *rows) for table, rows in batches.items()}
+    with saved_plans() as plans:
+        output = str(tmp_path / "out")
+        master.keep_master_refreshed(streams, odd_dir, output, SINCE, TASK).awaitTermination()
+    assert scanned_tables(plans)["person_attr"] == 2 * 2
+
+
 def test_attributes_equal_the_pivot(odd_dir, stream_of, finish):
     stream = stream_of("person_attr")
     store = finish(lambda output: master.keep_current_attributes(stream, output))

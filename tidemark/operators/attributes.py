@@ -47,17 +47,22 @@ class AttributeTable:
             self._usable(rows), [self.entity, self.code], self.effective, is_live(self.deleted)
         )
 
-    def versions(self, rows: DataFrame) -> DataFrame:
+    def versions(self, rows: DataFrame, *, every_entity: bool = False) -> DataFrame:
         """One row per version, with the time it was last modified.
 
         It is ``live`` if one of its rows is, and ``cleared`` if one is deleted or is live and
-        blank. ``value`` is the greatest live value without outer spaces.
+        blank. ``value`` is the greatest live value without outer spaces. Rows of other attributes
+        or without a date drop out, or with ``every_entity`` make versions without a code.
         """
+        if every_entity:
+            rows = rows.withColumn(self.code, F.when(self._is_usable(), F.col(self.code)))
+        else:
+            rows = self._usable(rows)
         value = blank_to_null(
             F.coalesce(*[F.when(self._is(a), F.col(a.column)) for a in self.attributes])
         )
         live = F.col(self.deleted).eqNullSafe(False)
-        single_rows = self._usable(rows).select(
+        single_rows = rows.select(
             self.entity,
             self.code,
             self.effective,
@@ -84,15 +89,23 @@ class AttributeTable:
             .drop("_current")
         )
 
-    def pivot(self, versions: DataFrame) -> DataFrame:
-        """One row per entity that has a live version, with each attribute's state and value."""
-        return self.decide(greatest_per_key(self.entity, self.spread(versions)))
+    def pivot(self, versions: DataFrame, *, every_entity: bool = False) -> DataFrame:
+        """One row per entity that has a live version, with each attribute's state and value.
 
-    def spread(self, versions: DataFrame) -> DataFrame:
+        With ``every_entity`` the other entities get a row too, of nulls.
+        """
+        spread = self.spread(versions, every_entity=every_entity)
+        return self.decide(greatest_per_key(self.entity, spread))
+
+    def spread(self, versions: DataFrame, *, every_entity: bool = False) -> DataFrame:
         """Each live version as a struct in its attribute's column; the latest is the greatest."""
         version = F.struct(self.effective, "cleared", "value", self.modified)
+        if every_entity:
+            version = F.when(F.col("live"), version)
+        else:
+            versions = versions.where("live")
         columns = [F.when(self._is(a), version).alias(a.name) for a in self.attributes]
-        return versions.where("live").select(self.entity, *columns)
+        return versions.select(self.entity, *columns)
 
     def decide(self, latest: DataFrame) -> DataFrame:
         """Turn the latest structs into ``<name>_state``, ``<name>_value`` and the last change time.
@@ -161,5 +174,8 @@ class AttributeTable:
         return F.col(self.code) == attribute.code
 
     def _usable(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self._is_usable())
+
+    def _is_usable(self) -> Column:
         wanted = F.col(self.code).isin([attribute.code for attribute in self.attributes])
-        return rows.where(wanted & F.isnotnull(self.entity) & F.isnotnull(self.effective))
+        return wanted & F.isnotnull(self.entity) & F.isnotnull(self.effective)

@@ -91,25 +91,32 @@ def narrow_to_identifiers(tables: Tables, ids: DataFrame) -> Tables:
     return {**tables, **read_once, **dict(zip(reread, saved))}
 
 
-def profiles(tables: Tables, since: datetime | None, *facts: DataFrame) -> DataFrame:
+def profiles(
+    tables: Tables, since: datetime | None, *facts: DataFrame, attributes: DataFrame | None = None
+) -> DataFrame:
     """One row per ``per_id`` with its greatest number and names, its attributes and other facts.
 
     ``changed`` holds for a live business whose own row or current attributes changed. Names and
     attributes hang on the registration: a business without one gets neither, and its attributes
-    cannot mark it as changed.
+    cannot mark it as changed. ``attributes`` is the pivot of ``person_attr``, if the caller has it
+    already; otherwise the latest versions are picked in the same shuffle as the other facts.
     """
+    pivoted = attributes is not None
+    if not pivoted:
+        attributes = PERSON_ATTRIBUTES.spread(PERSON_ATTRIBUTES.versions(tables["person_attr"]))
     edited = changed_since(since, "modifiedon").eqNullSafe(True).alias("edited")
     merged = greatest_per_key(
         "per_id",
         persons.business_captures(tables["person"]).select("per_id", edited),
         persons.identities(tables["person_child"]),
-        PERSON_ATTRIBUTES.spread(PERSON_ATTRIBUTES.versions(tables["person_attr"])),
+        attributes,
         *facts,
     )
-    hanging = ["organisationname", "tradingname", *[a.name for a in PERSON_ATTRIBUTES.attributes]]
+    hanging = ["organisationname", "tradingname", *attributes.drop("per_id").columns]
     merged = merged.withColumns({n: F.when(F.col("registered"), F.col(n)) for n in hanging})
+    decided = merged if pivoted else PERSON_ATTRIBUTES.decide(merged)
     is_business = F.isnotnull("edited")
-    return PERSON_ATTRIBUTES.decide(merged).withColumns(
+    return decided.withColumns(
         {
             "changed": is_business & (F.col("edited") | changed_since(since, "modifiedon")),
             "companyvatregistrationnumber": F.col("vat_value"),
@@ -180,12 +187,17 @@ def provider_candidates(tables: Tables, since: datetime | None) -> DataFrame:
     return keys.resolve_keys(names.distinct(), tables["party"], "per_id")
 
 
-def winning_changes(tables: Tables, since: datetime | None) -> DataFrame:
-    """The one whole candidate that is applied to each party."""
+def winning_changes(
+    tables: Tables, since: datetime | None, attributes: DataFrame | None = None
+) -> DataFrame:
+    """The one whole candidate that is applied to each party.
+
+    ``attributes`` is the pivot of ``person_attr``, if the caller has it already.
+    """
     names = changed_providers(tables["ref_data"], since)
     dates = persons.liquidations(tables["person_child"], tables["case_attr"]).drop("case_id")
-    winners = _best_offers(tables, since, names, dates).select("per_id", *_winner())
-    return keys.resolve_keys(winners, tables["party"], "per_id")
+    offers = _best_offers(tables, since, names, dates, attributes=attributes)
+    return keys.resolve_keys(offers.select("per_id", *_winner()), tables["party"], "per_id")
 
 
 def contested_changes(tables: Tables, since: datetime | None) -> DataFrame:
@@ -210,7 +222,12 @@ def contested_changes(tables: Tables, since: datetime | None) -> DataFrame:
 
 
 def _best_offers(
-    tables: Tables, since: datetime | None, names: DataFrame, dates: DataFrame, *facts: DataFrame
+    tables: Tables,
+    since: datetime | None,
+    names: DataFrame,
+    dates: DataFrame,
+    *facts: DataFrame,
+    attributes: DataFrame | None = None,
 ) -> DataFrame:
     """Per changed identifier, its greatest candidate as a ``business`` and as a ``provider``."""
     providers = names.withColumn("provides", F.lit(True))
@@ -223,7 +240,7 @@ def _best_offers(
         "provider": F.when(F.col("provides"), F.struct(*name_alone)),
     }
     return (
-        profiles(tables, since, providers, dates, *facts)
+        profiles(tables, since, providers, dates, *facts, attributes=attributes)
         .where("changed OR provides")
         .join(greatest_per_key("type_value", _type_codes(tables)), "type_value", "left")
         .withColumns(offers)

@@ -26,7 +26,7 @@ from tidemark.plans.refresh.changes import (
 )
 from tidemark.plans.staging.jobs import assign_party_keys, load_attribute_extracts
 from tidemark.plans.staging.keys import resolve_keys
-from tidemark.plans.staging.persons import registrations
+from tidemark.plans.staging.persons import attributes_of_everyone, registrations
 from tidemark.plans.staging.quality import unreadable_values
 from tidemark.sources.scratch import materialize, releasing_scratch
 from tidemark.sources.store import Append, Change, Replace, Store, Upsert
@@ -49,27 +49,36 @@ def current_master(store: Store, tables: Tables) -> DataFrame:
     return conform(store.read(MASTER), MASTER) if MASTER in store else tables[MASTER]
 
 
+def changes_and_rejects(narrowed: Tables, since: datetime | None) -> tuple[DataFrame, Upsert]:
+    """The winning changes and the update of ``rejects``, from one pass over the attribute rows."""
+    attributes = materialize(attributes_of_everyone(narrowed["person_attr"]))
+    changes = materialize(winning_changes(narrowed, since, attributes))
+    return changes, rejects_update(narrowed, attributes)
+
+
 def refresh_update(
     store: Store, narrowed: Tables, since: datetime | None, task: str, run_time: datetime
 ) -> dict[str, Change]:
     """What a refresh commits: the whole master at first, later only the changed parties."""
-    changes, master = materialize(winning_changes(narrowed, since)), current_master(store, narrowed)
+    changes, rejects = changes_and_rejects(narrowed, since)
+    master = current_master(store, narrowed)
     if MASTER not in store or store.read(MASTER).columns != master.columns:
         update = Replace(apply.refreshed(master, changes, task, run_time), PARTY_KEY)
     else:
         touched = store.read(MASTER, near=changes).join(changes, PARTY_KEY, "left_semi")
         update = Upsert(apply.refreshed(touched, changes, task, run_time), PARTY_KEY)
-    return {MASTER: update, REJECTS: rejects_update(narrowed)}
+    return {MASTER: update, REJECTS: rejects}
 
 
-def rejects_update(narrowed: Tables) -> Upsert:
+def rejects_update(narrowed: Tables, attributes: DataFrame) -> Upsert:
     """Set aside the unreadable values of the persons and cases that a run has looked at.
 
     They replace all earlier rejects of those persons and cases, so a corrected value drops out.
+    ``attributes`` has one row for each of the persons, also for those with no live value left.
     """
     persons, cases = narrowed["person_attr"], narrowed["case_attr"]
-    looked_at = stack(persons.select("per_id"), cases.select("case_id")).distinct()
-    return Upsert(unreadable_values(persons, cases), ["per_id", "case_id"], looked_at)
+    looked_at = stack(attributes.select("per_id"), cases.select("case_id").distinct())
+    return Upsert(unreadable_values(persons, cases, attributes), ["per_id", "case_id"], looked_at)
 
 
 @releasing_scratch()
@@ -157,9 +166,10 @@ def upsert_master(
 ) -> Store:
     """Save ``organisation`` refreshed and with the missing ones added, each with its ``action``."""
     tables = narrow_to_recent(read_tables(spark, source, *REFRESH_TABLES), since)
-    store, changes = Store(spark, output), materialize(winning_changes(tables, since))
+    store = Store(spark, output)
+    changes, rejects = changes_and_rejects(tables, since)
     master = apply.merged(current_master(store, tables), changes, task, run_time)
-    store.commit({MASTER: Replace(master), REJECTS: rejects_update(tables)})
+    store.commit({MASTER: Replace(master), REJECTS: rejects})
     return store
 
 

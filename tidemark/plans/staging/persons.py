@@ -29,6 +29,12 @@ def current_attributes(person_attr: DataFrame) -> DataFrame:
     return PERSON_ATTRIBUTES.pivot(PERSON_ATTRIBUTES.versions(person_attr))
 
 
+def attributes_of_everyone(person_attr: DataFrame) -> DataFrame:
+    """``current_attributes``, and a row of nulls for each other person who has any row here."""
+    versions = PERSON_ATTRIBUTES.versions(person_attr, every_entity=True)
+    return PERSON_ATTRIBUTES.pivot(versions, every_entity=True)
+
+
 def identities(person_child: DataFrame) -> DataFrame:
     """The live registration and name rows, each value in the column of the master that it feeds.
 

@@ -13,14 +13,19 @@ from tidemark.plans.staging.persons import insolvency_dates
 from tidemark.sources.tables import Tables
 
 
-def unreadable_values(person_attr: DataFrame, case_attr: DataFrame) -> DataFrame:
-    """Current employee counts and insolvency dates that are given but cannot be read."""
+def unreadable_values(
+    person_attr: DataFrame, case_attr: DataFrame, attributes: DataFrame | None = None
+) -> DataFrame:
+    """Current employee counts and insolvency dates that are given but cannot be read.
+
+    ``attributes`` is the pivot of ``person_attr``, if the caller has it already.
+    """
     employees = PERSON_ATTRIBUTES.only(EMPLOYEES)
+    if attributes is None:
+        attributes = employees.pivot(employees.versions(person_attr))
     count = F.col("employees_value")
-    counts = (
-        employees.pivot(employees.versions(person_attr))
-        .where(count.isNotNull() & parse_int(count).isNull())
-        .select(F.lit("numberofemployees").alias("field"), "per_id", count.alias("raw_value"))
+    counts = attributes.where(count.isNotNull() & parse_int(count).isNull()).select(
+        F.lit("numberofemployees").alias("field"), "per_id", count.alias("raw_value")
     )
     text = F.col("adhoc_char_val")
     dates = (
