@@ -12,13 +12,19 @@ from tests.support import (
     log_rows,
     physical_plan,
     saved_plans,
+    scanned_tables,
     session_settings,
     write_tables,
 )
 from tidemark.operators.skew import lookup_join, salted_join
 from tidemark.plans.logs.queries import log_records
 from tidemark.plans.refresh.changes import BUSINESS_TABLES
-from tidemark.plans.refresh.queries import business_changes, organisation_change_set
+from tidemark.plans.refresh.queries import (
+    MONTHLY_RUNS,
+    business_changes,
+    organisation_change_set,
+    organisation_history,
+)
 from tidemark.plans.staging.queries import name_pivot
 from tidemark.plans.workflow.queries import status_changes, workflow_history_join, workflow_stays
 
@@ -65,6 +71,13 @@ def test_refresh_scans_no_input_more_than_twice(spark, odd_dir, query):
     assert set(scans) >= set(BUSINESS_TABLES) and max(scans.values()) <= 2, scans
 
 
+def test_each_run_behind_the_history_scans_children_and_cases_once(spark, odd_dir):
+    with saved_plans() as plans:
+        organisation_history(spark, odd_dir)
+    scans = scanned_tables(plans)
+    assert scans["person_child"] == scans["case_attr"] == len(MONTHLY_RUNS), scans
+
+
 @pytest.mark.parametrize("lines", [["head", "\tat a.B"], ["# banner", ""]])
 def test_a_single_log_file_is_spread_over_tasks(spark, tmp_path, tiny_limits, lines):
     data_dir = write_tables(tmp_path, server_log=log_rows("only", lines * 2_000))

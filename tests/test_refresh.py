@@ -156,6 +156,19 @@ def test_a_reject_drops_out_whatever_rows_its_person_has_left(spark, tmp_path, s
     assert bag(store.read("rejects").select("per_id")) == bag([("repeated",), ("no rows",)])
 
 
+def test_only_the_live_cases_of_changed_persons_are_looked_at(spark, tmp_path):
+    links = [("a", 1, False), ("a", 1, False), ("b", 1, False), ("a", 2, True), ("a", 3, None)]
+    links += [("a", None, False), (None, 4, False), ("unchanged", 5, False)]
+    source = write_tables(
+        tmp_path / "in",
+        person=[(per_id, "B", False, SINCE) for per_id in ("a", "b", None)],
+        person_child=[(who, "case", "CM-INSOLVNCY", None, None, *link) for who, *link in links],
+        case_attr=[(case, "CM-INSDT", 1, "soon", False) for case in (1, 1, 2, 3, 4, 5, None)],
+    )
+    store = jobs.refresh_master(spark, source, str(tmp_path / "out"), SINCE, TASK, RUN_TIME)
+    assert bag(store.read("rejects")) == bag([("liquidationdate", None, 1, "soon")])
+
+
 def test_failed_refresh_keeps_the_master_and_a_rerun_changes_nothing(
     spark, odd_dir, tmp_path, stopped
 ):

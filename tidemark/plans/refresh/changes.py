@@ -75,20 +75,20 @@ def recent_identifiers(tables: Tables, since: datetime) -> DataFrame:
 def narrow_to_identifiers(tables: Tables, ids: DataFrame) -> Tables:
     """The staging tables with the rows of just the given identifiers and of their cases.
 
-    What is left of the tables that a refresh reads several times is saved, side by side.
+    What is left of the tables that a refresh reads several times is saved. The cases come last,
+    so that they are looked up in the saved children and not in the whole table again.
     """
     keep = key_filter(ids)
-    children = keep(tables["person_child"].where(is_live()), "per_id")
     reread = {
-        "person_child": children,
-        "case_attr": tables["case_attr"].join(children, "case_id", "left_semi"),
+        "person_child": keep(tables["person_child"].where(is_live()), "per_id"),
         "party": keep(tables["party"], "partyidentifier"),
     }
     if "ref_data" in tables:
         reread["ref_data"] = keep(keys.unpack_codes(tables["ref_data"]), "code_id")
-    saved = in_parallel(children.sparkSession, materialize, [*reread.values()])
+    saved = dict(zip(reread, in_parallel(ids.sparkSession, materialize, [*reread.values()])))
+    cases = tables["case_attr"].join(saved["person_child"], "case_id", "left_semi")
     read_once = {name: keep(tables[name], "per_id") for name in ("person", "person_attr")}
-    return {**tables, **read_once, **dict(zip(reread, saved))}
+    return {**tables, **read_once, **saved, "case_attr": materialize(cases)}
 
 
 def profiles(
