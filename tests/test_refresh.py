@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.support import bag, database, sql_rows, write_tables
+from tests.support import bag, database, saved_plans, scanned_tables, sql_rows, write_tables
 from tidemark.plans.defaults import RUN_TIME, SINCE, TASK
 from tidemark.plans.refresh import jobs, queries
 from tidemark.plans.refresh.apply import MATCH_KEY
@@ -231,6 +231,50 @@ def test_schedule_resumes_after_a_stop_and_repeats_nothing(spark, odd_dir, tmp_p
     assert_periods_cover(periods, masters)
 
 
+@pytest.fixture(scope="module")
+def caught_up(spark, tmp_path_factory) -> tuple[Store, list[str]]:
+    """A master caught up on late and nearly late rows, and the plans that this took."""
+    late, undated = (LONG_AGO, SINCE), (None, SINCE)
+    vat = attribute("VATRN", "A") | {"loadedon": SINCE}
+    businesses = {
+        "late twice": ([late, late], []),
+        "late attribute": ([undated], [vat]),
+        "superseded": ([undated], [vat, attribute("VATRN", "B", 2001), attribute("NOEMP", "x")]),
+        "never loaded": ([(LONG_AGO, None)], []),
+        None: ([late], [vat]),
+    }
+    tables = defaultdict(list)
+    for per_id, (captures, attributes) in businesses.items():
+        tables["person"] += [(per_id, "B", False, *times) for times in captures]
+        tables["person_attr"] += [row | {"per_id": per_id} for row in attributes]
+        tables["person_child"] += [(per_id, "id", "COREG", "R1", None, None, False)]
+    tables["ref_data"] = [(code, "Late", False, *late) for code in ("CM-DATAC|provider", "", None)]
+    tables["ref_data"] += [("CM-DATAA|provider", "Older", False, LONG_AGO, LONG_AGO)]
+    for key, per_id in enumerate([*businesses, "provider"]):
+        tables["party"] += [(key, per_id, 3)]
+        tables["organisation"] += [OLD | dict(zip(MATCH_KEY, (key, 3))) | {"createdby": per_id}]
+    folder = tmp_path_factory.mktemp("late")
+    source, output = write_tables(folder / "in", **tables), str(folder / "out")
+    jobs.refresh_on_schedule(spark, source, output, SINCE, TASK, RUN_TIME)
+    with saved_plans() as plans:
+        return jobs.catch_up_late_changes(spark, source, output, "catch_up", RUN_TIME), plans
+
+
+def test_catching_up_refreshes_only_the_due_parties_from_all_their_rows(caught_up):
+    store, _ = caught_up
+    repaired = store.read(jobs.MASTER).where("modifiedby = 'catch_up'")
+    assert bag(repaired.select("createdby", VAT, "organisationname")) == bag(
+        [("late twice", None, None), ("late attribute", "A", None), ("provider", None, "Older")]
+    )
+    assert store.read("rejects").isEmpty()
+
+
+def test_catching_up_scans_a_table_once_to_find_late_rows_and_once_to_narrow_it(caught_up):
+    _, plans = caught_up
+    once = dict.fromkeys(["person_child", "case_attr", "party", "code_lists"], 1)
+    assert scanned_tables(plans) == once | dict.fromkeys(jobs.CAPTURED_TABLES, 2)
+
+
 def test_second_upsert_inserts_nothing_and_changes_no_value(spark, odd_dir, tmp_path, stopped):
     with stopped(after=True):
         queries.organisation_upsert(spark, odd_dir, output=str(tmp_path))

late_change_catch_up: narrow the whole of staging only once

Symptom: The catch-up narrowed all staging tables to find the due parties, left three of the saved results unused, and then narrowed the whole tables again to refresh those parties.
Evidence: On ten times sf0.1 the catch-up step alone made 16 scans of the six large staging tables and read 5,835,577 rows to repair 3,453 master rows.
Fix: Save the history of the identifiers that have a late row once, and use it both to tell who is due and to refresh them. party and case_attr are read only for the due ones. The notes give the figures for the refresh queries.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1037 -> 785 s, shuffle 1.21 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 3.16 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 159 -> 155 MB; at 6 GB of input CPU 3525 -> 2734 s, shuffle 19.41 -> 17.46 GB, spill 0.30 -> 0.46 GB, read 26.50 -> 18.59 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 1479 -> 1678 MB; with hot keys, at 1 GB of input CPU 911 -> 838 s, shuffle 0.78 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 3.08 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 155 -> 153 MB.

@@ -135,23 +135,32 @@ def changed_providers(ref_data: DataFrame, since: datetime | None) -> DataFrame:
     return providers.toDF("per_id", "provider_name")
 
 
+def narrow_to_late(tables: Tables, cutoffs: Sequence[datetime]) -> Tables:
+    """The staging tables with the rows of just the ``late_identifiers`` and of their cases.
+
+    Only an identifier with a late row can be one of them. The whole history of those is saved
+    once, and serves both to tell which they are and to refresh them.
+    """
+    keep = key_filter(recent_identifiers(_late_as_recent(tables, cutoffs), cutoffs[0]))
+    suspects = {
+        "person": keep(tables["person"], "per_id"),
+        "person_attr": keep(tables["person_attr"], "per_id"),
+        "person_child": keep(tables["person_child"].where(is_live()), "per_id"),
+        "ref_data": keep(keys.unpack_codes(tables["ref_data"]), "code_id"),
+    }
+    saved = in_parallel(tables["person"].sparkSession, materialize, [*suspects.values()])
+    tables = {**tables, **dict(zip(suspects, saved))}
+    return narrow_to_identifiers(tables, late_identifiers(tables, cutoffs))
+
+
 def late_identifiers(tables: Tables, cutoffs: Sequence[datetime]) -> DataFrame:
     """The ``per_id`` of each business and provider with a change that a cut-off has missed.
 
     Such a row was modified before a cut-off and loaded at or after it. It counts where a recent
-    row would, so it is given a time of its own and all other rows none.
+    row would.
     """
-    straddled = F.exists(
-        F.array(*map(local_time, cutoffs)),
-        lambda cutoff: (F.col("modifiedon") < cutoff) & (cutoff <= F.col("loadedon")),
-    )
-    late = cutoffs[0]
-    marked = {
-        name: rows.withColumn("modifiedon", F.when(straddled, local_time(late)))
-        for name, rows in tables.items()
-        if "loadedon" in rows.columns
-    }
-    businesses = profiles(narrow_to_recent({**tables, **marked}, late), late).where("changed")
+    marked, late = _late_as_recent(tables, cutoffs), cutoffs[0]
+    businesses = profiles(marked, late).where("changed")
     providers = changed_providers(marked["ref_data"], late)
     return businesses.select("per_id").union(providers.select("per_id"))
 
@@ -221,6 +230,20 @@ def contested_changes(tables: Tables, since: datetime | None) -> DataFrame:
     return keys.resolve_keys(counted, tables["party"], "per_id")
 
 
+def _late_as_recent(tables: Tables, cutoffs: Sequence[datetime]) -> Tables:
+    """The tables with the first cut-off as ``modifiedon`` of the late rows, and none elsewhere."""
+    straddled = F.exists(
+        F.array(*map(local_time, cutoffs)),
+        lambda cutoff: (F.col("modifiedon") < cutoff) & (cutoff <= F.col("loadedon")),
+    )
+    marked = {
+        name: rows.withColumn("modifiedon", F.when(straddled, local_time(cutoffs[0])))
+        for name, rows in tables.items()
+        if "loadedon" in rows.columns
+    }
+    return {**tables, **marked}
+
+
 def _best_offers(
     tables: Tables,
     since: datetime | None,

@@ -19,8 +19,7 @@ from tidemark.plans.refresh import apply
 from tidemark.plans.refresh.changes import (
     STAGING_TABLES,
     gone_parties,
-    late_identifiers,
-    narrow_to_identifiers,
+    narrow_to_late,
     narrow_to_recent,
     winning_changes,
 )
@@ -149,7 +148,7 @@ def catch_up_late_changes(
     """
     first_since, runs = scheduled_runs(spark, output)
     tables = read_tables(spark, source, *REFRESH_TABLES)
-    due = narrow_to_identifiers(tables, late_identifiers(tables, [first_since, *runs]))
+    due = narrow_to_late(tables, [first_since, *runs])
     store = Store(spark, output)
     store.commit(refresh_update(store, due, None, task, run_time))
     return store
